@@ -1,0 +1,21 @@
+"""Join helpers.
+
+``bounded_broadcast`` broadcasts a dimension-sized side only after counting it: below the bound the join
+avoids shuffling the large side (which would concentrate a hot experiment in one reducer); above it the
+plain join is kept and the planner's sort-merge join with AQE skew splitting takes over.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
