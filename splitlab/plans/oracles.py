@@ -1,3 +1,418 @@
-"""DuckDB SQL stating the results of some queries, for cross-checking (tables registered as views)."""
+"""DuckDB SQL stating what some queries return, used to cross-check the Spark jobs.
 
-ORACLE_SQL: dict[str, str] = {}
+Each constant is one SELECT over the operational tables registered as views under their names. The SQL
+is written from the same definitions as the jobs, independently of the DataFrame code.
+"""
+
+# Shared fragments -----------------------------------------------------------------------------------------
+ETYPE = "lower(trim(event_type))"
+UTC_DATE = "CAST(timezone('UTC', {c}) AS DATE)"
+UTC_HOUR = "hour(timezone('UTC', {c}))"
+VALID = "(assignment_at IS NULL OR \"timestamp\" >= assignment_at)"
+POST = "(\"timestamp\" >= assignment_at)"
+
+
+def _num(key: str, integral: bool = False) -> str:
+    types = "('UBIGINT','BIGINT')" if integral else "('UBIGINT','BIGINT','DOUBLE')"
+    target = "BIGINT" if integral else "DOUBLE"
+    return (f"COALESCE(CASE WHEN json_valid(properties) AND json_type(properties, '$.{key}') IN {types} "
+            f"THEN TRY_CAST(json_extract_string(properties, '$.{key}') AS {target}) END, 0)")
+
+
+def _num_or_null(key: str) -> str:
+    return (f"CASE WHEN json_valid(properties) AND json_type(properties, '$.{key}') IN ('UBIGINT','BIGINT','DOUBLE') "
+            f"THEN TRY_CAST(json_extract_string(properties, '$.{key}') AS DOUBLE) END")
+
+
+EVENTS_TYPED = f"""
+  SELECT *, {ETYPE} AS etype, {UTC_DATE.format(c='"timestamp"')} AS event_date,
+         {UTC_HOUR.format(c='"timestamp"')} AS event_hour,
+         {_num('value')} AS value_n, {_num('score', True)} AS score_n, {_num('duration', True)} AS duration_n,
+         {_num('session_duration', True)} AS sd_n
+  FROM exp_events
+"""
+
+EXPERIMENT_METRICS_SQL = f"""
+WITH ev AS (
+  SELECT variant_id, user_id, {ETYPE} = 'conversion' AS conv, {_num_or_null('value')} AS v
+  FROM exp_events WHERE variant_id IS NOT NULL AND {POST}
+), agg AS (
+  SELECT variant_id, count(DISTINCT user_id) AS uu, count(*) AS n,
+         count(DISTINCT CASE WHEN conv THEN user_id END) AS cc, avg(v) AS avg_value
+  FROM ev GROUP BY variant_id
+)
+SELECT v.experiment_id, v.id AS variant_id, v.key AS variant_key,
+       CAST(COALESCE(uu, 0) AS BIGINT) AS unique_users, CAST(COALESCE(n, 0) AS BIGINT) AS total_events,
+       CAST(COALESCE(cc, 0) AS BIGINT) AS conversion_count,
+       CASE WHEN COALESCE(uu, 0) > 0 THEN round(100.0 * cc / uu, 2) ELSE 0.0 END AS conversion_rate,
+       avg_value
+FROM variants v LEFT JOIN agg ON agg.variant_id = v.id
+"""
+
+VARIANT_PERFORMANCE_SQL = f"""
+WITH ev AS (SELECT e.*, v.key AS variant_key FROM ({EVENTS_TYPED}) e LEFT JOIN variants v ON v.id = e.variant_id)
+SELECT experiment_id, variant_key, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE etype = 'exposure') AS BIGINT) AS exposures,
+       CAST(count(*) FILTER (WHERE etype = 'conversion') AS BIGINT) AS conversions,
+       round(100.0 * count(*) FILTER (WHERE etype = 'conversion') / count(*), 2) AS conversion_rate,
+       sum(value_n) AS total_revenue,
+       avg(score_n) FILTER (WHERE etype = 'conversion') AS avg_score_converters
+FROM ev GROUP BY experiment_id, variant_key
+"""
+
+VARIANT_EVENT_COUNTS_SQL = """
+SELECT e.experiment_id, v.key AS variant_key, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT e.user_id) AS BIGINT) AS users
+FROM exp_events e LEFT JOIN variants v ON v.id = e.variant_id GROUP BY 1, 2
+"""
+
+EVENT_TYPE_DISTRIBUTION_SQL = f"""
+SELECT {ETYPE} AS event_type, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users
+FROM exp_events GROUP BY 1
+"""
+
+DAILY_EVENT_TRENDS_SQL = f"""
+SELECT {UTC_DATE.format(c='"timestamp"')} AS event_date, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(*) FILTER (WHERE {ETYPE} = 'conversion') AS BIGINT) AS conversions
+FROM exp_events GROUP BY 1
+"""
+
+HOURLY_BREAKDOWN_SQL = f"""
+SELECT experiment_id, {UTC_DATE.format(c='"timestamp"')} AS event_date,
+       CAST({UTC_HOUR.format(c='"timestamp"')} AS INTEGER) AS event_hour, {ETYPE} AS event_type,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM exp_events GROUP BY 1, 2, 3, 4
+"""
+
+EVENT_TYPE_STATS_SQL = f"""
+SELECT experiment_id, 'conversion' AS event_type, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users
+FROM exp_events WHERE {POST} AND {ETYPE} = 'conversion' GROUP BY experiment_id
+"""
+
+DAILY_SCORE_STATS_SQL = f"""
+SELECT experiment_id, variant_id, event_date, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users, CAST(sum(score_n) AS BIGINT) AS total_score,
+       avg(score_n) AS avg_score, avg(CASE WHEN etype = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate,
+       avg(sd_n) AS avg_session_duration
+FROM ({EVENTS_TYPED}) GROUP BY 1, 2, 3
+"""
+
+DAILY_STATS_SQL = f"""
+SELECT experiment_id, variant_id, event_date, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(*) FILTER (WHERE etype = 'exposure') AS BIGINT) AS exposures,
+       CAST(count(*) FILTER (WHERE etype = 'conversion') AS BIGINT) AS conversions,
+       CAST(count(*) FILTER (WHERE etype = 'click') AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE etype = 'page_view') AS BIGINT) AS pageviews,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS unique_sessions,
+       COALESCE(count(*) FILTER (WHERE etype = 'conversion') * 1.0
+                / NULLIF(count(*) FILTER (WHERE etype = 'exposure'), 0), 0) AS conversion_rate,
+       COALESCE(count(*) FILTER (WHERE etype = 'click') * 1.0
+                / NULLIF(count(*) FILTER (WHERE etype = 'page_view'), 0), 0) AS click_through_rate,
+       sum(value_n) AS total_value,
+       sum(value_n) / NULLIF(count(DISTINCT user_id), 0) AS avg_value_per_user,
+       COALESCE(sum(value_n) / NULLIF(count(*) FILTER (WHERE etype = 'conversion'), 0), 0) AS avg_value_per_conversion,
+       avg(sd_n) AS avg_session_duration,
+       count(*) * 1.0 / NULLIF(count(DISTINCT user_id), 0) AS avg_events_per_user,
+       avg(CASE WHEN duration_n <= 5000 THEN 1.0 ELSE 0.0 END) AS bounce_rate
+FROM ({EVENTS_TYPED}) WHERE {VALID} GROUP BY 1, 2, 3
+"""
+
+HOURLY_STATS_SQL = f"""
+SELECT experiment_id, variant_id, event_date, CAST(event_hour AS INTEGER) AS event_hour,
+       CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(*) FILTER (WHERE etype = 'exposure') AS BIGINT) AS exposures,
+       CAST(count(*) FILTER (WHERE etype = 'conversion') AS BIGINT) AS conversions,
+       CAST(count(*) FILTER (WHERE etype = 'click') AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE etype = 'page_view') AS BIGINT) AS pageviews,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS unique_sessions,
+       sum(value_n) AS total_value, avg(value_n) AS avg_value,
+       CAST(sum(score_n) AS BIGINT) AS total_score, avg(score_n) AS avg_score,
+       avg(sd_n) AS avg_session_duration,
+       avg(CASE WHEN duration_n <= 5000 THEN 1.0 ELSE 0.0 END) AS bounce_rate
+FROM ({EVENTS_TYPED}) WHERE {VALID} GROUP BY 1, 2, 3, 4
+"""
+
+HOURLY_TYPE_METRICS_SQL = f"""
+SELECT experiment_id, variant_id, etype AS event_type, date_trunc('hour', timezone('UTC', "timestamp")) AS hour,
+       CAST(count(*) AS BIGINT) AS event_count, CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(*) FILTER (WHERE {VALID}) AS BIGINT) AS valid_events, avg(value_n) AS avg_value
+FROM ({EVENTS_TYPED}) GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_TYPE_QUANTILES_SQL = f"""
+SELECT experiment_id, variant_id, etype AS event_type, event_date AS day, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users, avg(value_n) AS avg_value,
+       quantile_cont(value_n, 0.5) AS median_value, quantile_cont(value_n, 0.95) AS p95_value,
+       quantile_cont(value_n, 0.99) AS p99_value
+FROM ({EVENTS_TYPED}) WHERE {VALID} GROUP BY 1, 2, 3, 4
+"""
+
+USER_EXPERIMENT_STATS_SQL = f"""
+SELECT experiment_id, variant_id, user_id, timezone('UTC', min("timestamp")) AS first_event,
+       timezone('UTC', min("timestamp") FILTER (WHERE etype = 'exposure')) AS first_exposure,
+       CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(*) FILTER (WHERE etype = 'conversion') AS BIGINT) AS total_conversions,
+       CAST(count(*) FILTER (WHERE etype = 'click') AS BIGINT) AS total_clicks,
+       CAST(count(*) FILTER (WHERE etype = 'page_view') AS BIGINT) AS total_pageviews,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS session_count,
+       CAST(sum(sd_n) AS BIGINT) AS total_session_duration,
+       CAST(count(DISTINCT event_date) AS BIGINT) AS days_active, sum(value_n) AS total_value,
+       sum(value_n) / count(*) AS avg_event_value,
+       count(*) FILTER (WHERE etype = 'conversion') > 0 AS has_converted,
+       max(event_date) >= DATE '2025-03-25' AS is_active
+FROM ({EVENTS_TYPED}) WHERE {VALID} GROUP BY 1, 2, 3
+"""
+
+USER_JOURNEY_ANALYSIS_SQL = f"""
+WITH u AS ({USER_EXPERIMENT_STATS_SQL})
+SELECT experiment_id, variant_id, CAST(count(*) AS BIGINT) AS total_assigned_users,
+       CAST(count(first_exposure) AS BIGINT) AS exposed_users,
+       CAST(count(*) FILTER (WHERE has_converted) AS BIGINT) AS converted_users,
+       count(first_exposure) * 1.0 / count(*) AS exposure_rate,
+       count(*) FILTER (WHERE has_converted) * 1.0 / NULLIF(count(first_exposure), 0) AS conversion_rate,
+       avg(total_events) AS avg_events_per_user, avg(session_count) AS avg_sessions_per_user,
+       avg(total_session_duration) AS avg_total_session_duration, avg(days_active) AS avg_days_active,
+       avg(total_value) AS avg_total_value, avg(total_value) FILTER (WHERE has_converted) AS avg_value_per_converter
+FROM u GROUP BY 1, 2
+"""
+
+ASSIGN_VARIANTS_MD5_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT e.experiment_id, e.user_id FROM exp_events e
+  WHERE e.user_id IN (SELECT user_id FROM app_users)
+), ranges AS (
+  SELECT experiment_id, id, key,
+         sum(allocation_pct * 100) OVER (PARTITION BY experiment_id ORDER BY id ROWS UNBOUNDED PRECEDING) AS upper,
+         row_number() OVER (PARTITION BY experiment_id ORDER BY id DESC) AS from_last
+  FROM variants
+), b AS (
+  SELECT p.experiment_id, p.user_id,
+         CAST(('0x' || substr(md5(p.user_id || ':' || x.seed), 1, 8))::BIGINT % 10000 AS INTEGER) AS bucket
+  FROM pairs p JOIN experiments x ON x.id = p.experiment_id
+  WHERE x.status = 'ACTIVE' AND EXISTS (SELECT 1 FROM variants v WHERE v.experiment_id = x.id)
+)
+SELECT b.experiment_id, b.user_id, b.bucket,
+       COALESCE((SELECT min_by(r.id, r.id) FROM ranges r WHERE r.experiment_id = b.experiment_id AND r.upper > b.bucket),
+                (SELECT r.id FROM ranges r WHERE r.experiment_id = b.experiment_id AND r.from_last = 1)) AS variant_id,
+       (SELECT key FROM variants v WHERE v.id = COALESCE(
+          (SELECT min_by(r.id, r.id) FROM ranges r WHERE r.experiment_id = b.experiment_id AND r.upper > b.bucket),
+          (SELECT r.id FROM ranges r WHERE r.experiment_id = b.experiment_id AND r.from_last = 1))) AS variant_key,
+       'hash' AS source
+FROM b
+"""
+
+ATTACH_ASSIGNMENT_SQL = """
+SELECT e.id, e.experiment_id, e.user_id, a.variant_id, v.key AS variant_key,
+       timezone('UTC', a.assigned_at) AS assigned_at,
+       CASE WHEN a.id IS NULL THEN 'NO_ASSIGNMENT' ELSE 'SUCCESS' END AS status,
+       COALESCE(a.id IS NOT NULL AND e."timestamp" >= a.assigned_at, false) AS is_valid
+FROM exp_events e
+LEFT JOIN assignments a ON a.experiment_id = e.experiment_id AND a.user_id = e.user_id
+LEFT JOIN variants v ON v.id = a.variant_id
+"""
+
+ENROLL_ON_EXPOSURE_SQL = f"""
+WITH fx AS (
+  SELECT a.id, min(e."timestamp") AS first_exposure
+  FROM assignments a JOIN exp_events e ON e.experiment_id = a.experiment_id AND e.user_id = a.user_id
+  WHERE {ETYPE.replace('event_type', 'e.event_type')} = 'exposure' AND e."timestamp" >= a.assigned_at
+  GROUP BY a.id
+)
+SELECT a.id, a.experiment_id, a.user_id, timezone('UTC', COALESCE(a.enrolled_at, fx.first_exposure)) AS enrolled_at,
+       a.enrolled_at IS NULL AND fx.first_exposure IS NOT NULL AS newly_enrolled
+FROM assignments a LEFT JOIN fx ON fx.id = a.id
+"""
+
+ASSIGNMENT_DISTRIBUTION_SQL = """
+WITH pv AS (SELECT variant_id, count(*) AS n FROM assignments GROUP BY 1),
+     pe AS (SELECT experiment_id, count(*) AS n FROM assignments GROUP BY 1)
+SELECT v.experiment_id, v.id AS variant_id, CAST(COALESCE(pv.n, 0) AS BIGINT) AS assigned,
+       COALESCE(100.0 * COALESCE(pv.n, 0) / pe.n, 0) AS share_pct, v.allocation_pct,
+       COALESCE(100.0 * COALESCE(pv.n, 0) / pe.n, 0) - v.allocation_pct AS deviation_pts,
+       abs(COALESCE(100.0 * COALESCE(pv.n, 0) / pe.n, 0) - v.allocation_pct) <= 5 AS within_tolerance
+FROM variants v LEFT JOIN pv ON pv.variant_id = v.id LEFT JOIN pe ON pe.experiment_id = v.experiment_id
+"""
+
+ASSIGNMENTS_ENRICHED_SQL = """
+SELECT a.id, a.experiment_id, x.key AS experiment_key, x.name AS experiment_name, a.user_id, a.variant_id,
+       v.key AS variant_key, v.name AS variant_name, a.source, timezone('UTC', a.assigned_at) AS assigned_at,
+       timezone('UTC', a.enrolled_at) AS enrolled_at
+FROM assignments a LEFT JOIN experiments x ON x.id = a.experiment_id LEFT JOIN variants v ON v.id = a.variant_id
+"""
+
+DASHBOARD_OVERVIEW_SQL = f"""
+WITH ev AS (SELECT *, {UTC_DATE.format(c='"timestamp"')} AS event_date FROM exp_events
+            WHERE {UTC_DATE.format(c='"timestamp"')} >= DATE '2025-03-02'),
+agg AS (SELECT experiment_id, variant_id, event_date, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+               avg(CASE WHEN {ETYPE} = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate
+        FROM ev GROUP BY 1, 2, 3)
+SELECT agg.experiment_id, agg.variant_id, agg.event_date, x.name AS experiment_name, x.status AS experiment_status,
+       v.name AS variant_name, v.is_control, v.allocation_pct, CAST(total_events AS BIGINT) AS total_events,
+       CAST(unique_users AS BIGINT) AS unique_users, conversion_rate
+FROM agg LEFT JOIN experiments x ON x.id = agg.experiment_id LEFT JOIN variants v ON v.id = agg.variant_id
+"""
+
+REALTIME_METRICS_SQL = f"""
+WITH agg AS (SELECT experiment_id, variant_id, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+                    avg(CASE WHEN {ETYPE} = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate
+             FROM exp_events WHERE {UTC_DATE.format(c='"timestamp"')} = DATE '2025-03-31' GROUP BY 1, 2)
+SELECT agg.experiment_id, agg.variant_id, x.name AS experiment_name, v.name AS variant_name, v.is_control,
+       CAST(total_events AS BIGINT) AS total_events, CAST(unique_users AS BIGINT) AS unique_users, conversion_rate
+FROM agg LEFT JOIN experiments x ON x.id = agg.experiment_id LEFT JOIN variants v ON v.id = agg.variant_id
+"""
+
+TOP_EXPERIMENTS_SQL = f"""
+WITH agg AS (SELECT experiment_id, count(*) AS total_events, count(DISTINCT user_id) AS total_users,
+                    avg(CASE WHEN etype = 'conversion' THEN 1.0 ELSE 0.0 END) AS avg_conversion_rate,
+                    avg(score_n) AS avg_score
+             FROM ({EVENTS_TYPED}) WHERE event_date >= DATE '2025-03-02' GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total_events DESC, experiment_id) AS rank FROM agg)
+SELECT r.experiment_id, x.name AS experiment_name, x.status AS experiment_status,
+       CAST(total_events AS BIGINT) AS total_events, CAST(total_users AS BIGINT) AS total_users,
+       avg_conversion_rate, avg_score, CAST(rank AS INTEGER) AS rank
+FROM ranked r LEFT JOIN experiments x ON x.id = r.experiment_id WHERE rank <= 10
+"""
+
+EXPERIMENT_HEALTH_SQL = f"""
+WITH ev AS (SELECT *, {UTC_DATE.format(c='"timestamp"')} AS d FROM exp_events
+            WHERE {UTC_DATE.format(c='"timestamp"')} >= DATE '2025-03-02')
+SELECT ev.experiment_id, x.name AS experiment_name, x.status AS experiment_status,
+       CAST(count(DISTINCT variant_id) AS BIGINT) AS variant_count, CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS total_users, min(d) AS first_event_date, max(d) AS last_event_date,
+       CAST(count(DISTINCT d) AS BIGINT) AS active_days
+FROM ev LEFT JOIN experiments x ON x.id = ev.experiment_id GROUP BY 1, 2, 3
+"""
+
+EXPERIMENT_STATS_SQL = """
+WITH a AS (SELECT experiment_id, count(*) AS n, count(enrolled_at) AS enrolled FROM assignments GROUP BY 1),
+     e AS (SELECT experiment_id, count(*) AS n FROM exp_events GROUP BY 1)
+SELECT x.id AS experiment_id, x.status, CAST(COALESCE(a.n, 0) AS BIGINT) AS total_users,
+       CAST(COALESCE(a.enrolled, 0) AS BIGINT) AS enrolled_users, CAST(COALESCE(e.n, 0) AS BIGINT) AS total_events,
+       CASE WHEN COALESCE(a.n, 0) > 0 THEN round(COALESCE(e.n, 0) * 1.0 / a.n, 2) ELSE 0 END AS avg_events_per_user,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(x.starts_at)) / 86400000000.0) AS BIGINT)
+         AS days_running,
+       CASE WHEN COALESCE(a.n, 0) > 0 THEN round(100.0 * a.enrolled / a.n, 2) ELSE 0 END AS enrollment_rate
+FROM experiments x LEFT JOIN a ON a.experiment_id = x.id LEFT JOIN e ON e.experiment_id = x.id
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT experiment_id, user_id, {UTC_DATE.format(c='assigned_at')} AS cohort_date FROM assignments),
+     s AS (SELECT experiment_id, cohort_date, count(*) AS cohort_size FROM c GROUP BY 1, 2),
+     act AS (SELECT DISTINCT experiment_id, user_id, {UTC_DATE.format(c='"timestamp"')} AS d FROM exp_events),
+     j AS (SELECT c.experiment_id, c.cohort_date, c.user_id, CAST(act.d - c.cohort_date AS INTEGER) AS day_offset
+           FROM c JOIN act ON act.experiment_id = c.experiment_id AND act.user_id = c.user_id
+           WHERE act.d >= c.cohort_date)
+SELECT j.experiment_id, j.cohort_date, j.day_offset, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       CAST(count(DISTINCT j.user_id) AS BIGINT) AS active_users,
+       round(100.0 * count(DISTINCT j.user_id) / s.cohort_size, 2) AS retention_pct
+FROM j JOIN s ON s.experiment_id = j.experiment_id AND s.cohort_date = j.cohort_date GROUP BY 1, 2, 3, 4, s.cohort_size
+"""
+
+PLATFORM_SUMMARY_SQL = """
+SELECT CAST((SELECT count(*) FROM experiments) AS BIGINT) AS total_experiments,
+       CAST((SELECT count(*) FROM experiments WHERE status = 'ACTIVE') AS BIGINT) AS active_experiments,
+       CAST((SELECT count(*) FROM variants) AS BIGINT) AS total_variants,
+       CAST((SELECT count(*) FROM assignments) AS BIGINT) AS total_assignments,
+       CAST((SELECT count(*) FROM app_users WHERE is_active) AS BIGINT) AS active_users,
+       CAST((SELECT count(*) FROM exp_events) AS BIGINT) AS total_events,
+       CAST((SELECT count(*) FROM experiments) + (SELECT count(*) FROM variants) + (SELECT count(*) FROM assignments)
+            + (SELECT count(*) FROM app_users) + (SELECT count(*) FROM exp_events) AS BIGINT) AS total_records
+"""
+
+FUNNEL_SUMMARY_SQL = f"""
+WITH q AS (SELECT experiment_id, variant_id, user_id, "timestamp" AS ts, {ETYPE} AS t FROM exp_events
+           WHERE variant_id IS NOT NULL AND {POST}),
+g AS (SELECT DISTINCT experiment_id, variant_id FROM q),
+s1 AS (SELECT experiment_id, variant_id, user_id, min(ts) AS t1 FROM q WHERE t = 'exposure' GROUP BY 1, 2, 3),
+s2 AS (SELECT s1.experiment_id, s1.variant_id, s1.user_id, min(q.ts) AS t2 FROM s1 JOIN q USING (experiment_id, variant_id, user_id)
+       WHERE q.t = 'click' AND q.ts >= s1.t1 GROUP BY 1, 2, 3),
+s3 AS (SELECT s2.experiment_id, s2.variant_id, s2.user_id, min(q.ts) AS t3 FROM s2 JOIN q USING (experiment_id, variant_id, user_id)
+       WHERE q.t = 'conversion' AND q.ts >= s2.t2 GROUP BY 1, 2, 3),
+c1 AS (SELECT experiment_id, variant_id, count(*) AS n FROM s1 GROUP BY 1, 2),
+c3 AS (SELECT experiment_id, variant_id, count(*) AS n FROM s3 GROUP BY 1, 2)
+SELECT g.experiment_id, g.variant_id, CAST(COALESCE(c1.n, 0) AS BIGINT) AS entered,
+       CAST(COALESCE(c3.n, 0) AS BIGINT) AS completed,
+       CASE WHEN COALESCE(c1.n, 0) > 0 THEN round(100.0 * COALESCE(c3.n, 0) / c1.n, 2) ELSE 0 END AS overall_rate
+FROM g LEFT JOIN c1 USING (experiment_id, variant_id) LEFT JOIN c3 USING (experiment_id, variant_id)
+"""
+
+VALIDATE_BATCH_EVENTS_SQL = """
+SELECT e.id, e.experiment_id, e.user_id,
+       len(list_filter([
+         CASE WHEN NOT COALESCE(e.experiment_id > 0, false) OR x.id IS NULL THEN 'unknown_experiment' END,
+         CASE WHEN length(e.user_id) NOT BETWEEN 1 AND 255 OR e.user_id IS NULL THEN 'bad_user_id' END,
+         CASE WHEN length(e.event_type) NOT BETWEEN 1 AND 50 OR e.event_type IS NULL THEN 'bad_event_type' END,
+         CASE WHEN length(e.session_id) > 255 THEN 'bad_session_id' END,
+         CASE WHEN length(e.request_id) > 255 THEN 'bad_request_id' END,
+         CASE WHEN a.experiment_id IS NULL THEN 'no_assignment' END], lambda c: c IS NOT NULL)) = 0 AS accepted,
+       list_filter([
+         CASE WHEN NOT COALESCE(e.experiment_id > 0, false) OR x.id IS NULL THEN 'unknown_experiment' END,
+         CASE WHEN length(e.user_id) NOT BETWEEN 1 AND 255 OR e.user_id IS NULL THEN 'bad_user_id' END,
+         CASE WHEN length(e.event_type) NOT BETWEEN 1 AND 50 OR e.event_type IS NULL THEN 'bad_event_type' END,
+         CASE WHEN length(e.session_id) > 255 THEN 'bad_session_id' END,
+         CASE WHEN length(e.request_id) > 255 THEN 'bad_request_id' END,
+         CASE WHEN a.experiment_id IS NULL THEN 'no_assignment' END], lambda c: c IS NOT NULL) AS errors
+FROM exp_events e LEFT JOIN experiments x ON x.id = e.experiment_id
+LEFT JOIN (SELECT DISTINCT experiment_id, user_id FROM assignments) a
+  ON a.experiment_id = e.experiment_id AND a.user_id = e.user_id
+"""
+
+TABLE_STATS_SQL = """
+SELECT 'experiments' AS table_name, CAST(count(*) AS BIGINT) AS row_count, timezone('UTC', min(created_at)) AS min_time,
+       timezone('UTC', max(created_at)) AS max_time FROM experiments
+UNION ALL SELECT 'variants', count(*), timezone('UTC', min(created_at)), timezone('UTC', max(created_at)) FROM variants
+UNION ALL SELECT 'app_users', count(*), timezone('UTC', min(created_at)), timezone('UTC', max(created_at)) FROM app_users
+UNION ALL SELECT 'assignments', count(*), timezone('UTC', min(assigned_at)), timezone('UTC', max(assigned_at)) FROM assignments
+UNION ALL SELECT 'exp_events', count(*), timezone('UTC', min("timestamp")), timezone('UTC', max("timestamp")) FROM exp_events
+UNION ALL SELECT 'outbox_events', count(*), timezone('UTC', min(created_at)), timezone('UTC', max(created_at)) FROM outbox_events
+"""
+
+TOPIC_METRICS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, value FROM stream_records)
+SELECT topic, CAST(count(*) AS BIGINT) AS consumed, CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_messages,
+       CAST(count(*) FILTER (WHERE value IS NOT NULL AND NOT json_valid(value)) AS BIGINT) AS undecodable,
+       CAST(count(*) - count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS processed,
+       COALESCE((count(*) FILTER (WHERE value IS NOT NULL) - count(*) FILTER (WHERE value IS NOT NULL AND NOT json_valid(value)))
+                * 1.0 / NULLIF(count(*) FILTER (WHERE value IS NOT NULL), 0), 0) AS success_rate
+FROM m GROUP BY topic
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "experiment_metrics": EXPERIMENT_METRICS_SQL,
+    "variant_performance": VARIANT_PERFORMANCE_SQL,
+    "variant_event_counts": VARIANT_EVENT_COUNTS_SQL,
+    "event_type_distribution": EVENT_TYPE_DISTRIBUTION_SQL,
+    "daily_event_trends": DAILY_EVENT_TRENDS_SQL,
+    "hourly_breakdown": HOURLY_BREAKDOWN_SQL,
+    "event_type_stats": EVENT_TYPE_STATS_SQL,
+    "daily_score_stats": DAILY_SCORE_STATS_SQL,
+    "daily_stats_direct": DAILY_STATS_SQL,
+    "build_daily_stats": DAILY_STATS_SQL,
+    "build_hourly_stats": HOURLY_STATS_SQL,
+    "stream_hourly_stats": HOURLY_STATS_SQL,
+    "hourly_type_metrics": HOURLY_TYPE_METRICS_SQL,
+    "daily_type_quantiles": DAILY_TYPE_QUANTILES_SQL,
+    "build_user_experiment_stats": USER_EXPERIMENT_STATS_SQL,
+    "user_journey_analysis": USER_JOURNEY_ANALYSIS_SQL,
+    "assign_variants_md5": ASSIGN_VARIANTS_MD5_SQL,
+    "attach_assignment": ATTACH_ASSIGNMENT_SQL,
+    "enroll_on_exposure": ENROLL_ON_EXPOSURE_SQL,
+    "assignment_distribution": ASSIGNMENT_DISTRIBUTION_SQL,
+    "assignments_enriched": ASSIGNMENTS_ENRICHED_SQL,
+    "dashboard_overview": DASHBOARD_OVERVIEW_SQL,
+    "realtime_metrics": REALTIME_METRICS_SQL,
+    "top_experiments": TOP_EXPERIMENTS_SQL,
+    "experiment_health": EXPERIMENT_HEALTH_SQL,
+    "experiment_stats": EXPERIMENT_STATS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "platform_summary": PLATFORM_SUMMARY_SQL,
+    "funnel_summary": FUNNEL_SUMMARY_SQL,
+    "validate_batch_events": VALIDATE_BATCH_EVENTS_SQL,
+    "table_stats": TABLE_STATS_SQL,
+    "topic_metrics": TOPIC_METRICS_SQL,
+}

@@ -150,7 +150,8 @@ def validate_batch_events(spark: SparkSession, base_dir: str, path: str | None =
     t = open_tables(spark, base_dir)
     checked = RP.validate_batch_events(t.exp_events, t.experiments, t.assignments)
     out = output_dir(spark, "validated_events", path)
-    write_table(checked, out, ["accepted"], ["experiment_id", "id"])
+    outcome = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    write_table(checked.withColumn("outcome", outcome), out, ["outcome"], ["experiment_id", "id"])
     return spark.read.parquet(out).select("id", "experiment_id", "user_id", "accepted", "errors")
 
 
