@@ -29,8 +29,16 @@ def _struct(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
+# The ``after`` row of all three captured tables, typed as one struct (ids as text: events use UUIDs, the
+# outbox and assignments use numbers; a JSON number read as text keeps its digits).
+AFTER_SCHEMA = _struct(
+    ("id", S), ("event_id", S), ("experiment_id", L), ("user_id", S), ("variant_id", L), ("variant_key", S),
+    ("event_type", S), ("timestamp", S), ("assignment_at", S), ("properties", S), ("session_id", S),
+    ("aggregate_id", S), ("aggregate_type", S), ("payload", S), ("created_at", S), ("processed_at", S),
+    ("version", I), ("source", S), ("context", S), ("assigned_at", S), ("enrolled_at", S), ("updated_at", S),
+)
 ENVELOPE_SCHEMA = _struct(
-    ("before", S), ("after", S), ("source", _struct(("table", S), ("ts_ms", L), ("snapshot", S))),
+    ("after", AFTER_SCHEMA), ("source", _struct(("table", S), ("ts_ms", L), ("snapshot", S))),
     ("op", S), ("ts_ms", L), ("_corrupt", S),
 )
 # Malformed or truncated values land in _corrupt instead of failing the batch.
@@ -39,17 +47,8 @@ EVENT_ROW_SCHEMA = _struct(
     ("id", S), ("event_id", S), ("experiment_id", L), ("user_id", S), ("variant_id", L), ("variant_key", S),
     ("event_type", S), ("timestamp", S), ("assignment_at", S), ("properties", S), ("session_id", S),
 )
-OUTBOX_ROW_SCHEMA = _struct(
-    ("id", L), ("aggregate_id", S), ("aggregate_type", S), ("event_type", S), ("payload", S),
-    ("created_at", S), ("processed_at", S),
-)
-ASSIGNMENT_ROW_SCHEMA = _struct(
-    ("id", L), ("experiment_id", L), ("user_id", S), ("variant_id", L), ("version", I), ("source", S),
-    ("context", S), ("assigned_at", S), ("enrolled_at", S), ("created_at", S), ("updated_at", S),
-)
-OUTBOX_ASSIGNMENT_PAYLOAD = _struct(
-    ("experiment_id", L), ("user_id", S), ("variant_id", L), ("assigned_at", S), ("enrolled_at", S),
-)
+EVENT_FIELDS = ["experiment_id", "user_id", "variant_id", "variant_key", "event_type", "timestamp",
+                "assignment_at", "properties", "session_id"]
 
 EVENT_COLUMNS = [
     "id", "experiment_id", "user_id", "variant_id", "variant_key", "event_type", "timestamp", "assignment_at",
@@ -68,11 +67,30 @@ def parse_ts(col: Column | str) -> Column:
     return F.try_to_timestamp(c)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer partitions than cores (few large files), so the JSON
+    parsing below runs on all cores. Inputs that already have enough partitions pass unchanged."""
+    if df.isStreaming:
+        return df
+    par = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(par) if df.rdd.getNumPartitions() < par else df
+
+
+def parse_barrier(df: DataFrame) -> DataFrame:
+    """Keep later filters above the JSON parse.
+
+    Without it Catalyst pushes each filter on a parsed field below the projection and inlines the parser
+    into every reference, so a value would be parsed once per condition. A non-deterministic column (the
+    partition id, free to compute) stops that pushdown; the parse then runs exactly once per row.
+    """
+    return df.withColumn("_part", F.spark_partition_id())
+
+
 def with_envelope(messages: DataFrame) -> DataFrame:
-    """Messages with ``env`` (parsed envelope or NULL) and ``parsable``."""
+    """Messages with ``env`` (the parsed envelope) and ``parsable``, parsed once per message."""
     env = F.from_json("value", ENVELOPE_SCHEMA, JSON_OPTIONS)
-    parsable = F.col("value").isNotNull() & F.col("env._corrupt").isNull()
-    return messages.withColumn("env", env).withColumn("parsable", parsable)
+    parsed = parse_barrier(spread(messages).withColumn("env", env))
+    return parsed.withColumn("parsable", F.col("value").isNotNull() & F.col("env._corrupt").isNull())
 
 
 def usable(df: DataFrame) -> Column:
@@ -81,22 +99,28 @@ def usable(df: DataFrame) -> Column:
 
 def event_candidates(messages: DataFrame) -> DataFrame:
     """One candidate row per usable event message (direct or outbox shape), with message ordering."""
-    m = with_envelope(messages.filter(F.col("topic").isin(EVENTS_TOPIC, OUTBOX_TOPIC)))
+    return event_candidates_from(with_envelope(messages.filter(F.col("topic").isin(EVENTS_TOPIC, OUTBOX_TOPIC))))
+
+
+def event_candidates_from(enveloped: DataFrame) -> DataFrame:
+    """``event_candidates`` over messages already parsed by ``with_envelope``."""
+    m = enveloped.filter(F.col("topic").isin(EVENTS_TOPIC, OUTBOX_TOPIC))
     m = m.filter(usable(m))
-    ob = F.from_json(F.col("env.after"), OUTBOX_ROW_SCHEMA)
-    m = m.withColumn("_ob", F.when(F.col("topic") == OUTBOX_TOPIC, ob))
-    m = m.filter((F.col("topic") == EVENTS_TOPIC) | (F.lower(F.col("_ob.aggregate_type")) == "event"))
-    row_text = F.when(F.col("topic") == EVENTS_TOPIC, F.col("env.after")).otherwise(F.col("_ob.payload"))
-    m = m.withColumn("_r", F.from_json(row_text, EVENT_ROW_SCHEMA))
-    return m.select(
-        F.coalesce(F.col("_r.id"), F.col("_r.event_id"), F.col("_ob.aggregate_id")).alias("id"),
-        F.col("_r.experiment_id").alias("experiment_id"), F.col("_r.user_id").alias("user_id"),
-        F.col("_r.variant_id").alias("variant_id"), F.col("_r.variant_key").alias("variant_key"),
-        F.col("_r.event_type").alias("event_type"), F.col("_r.timestamp").alias("ts_text"),
-        F.col("_r.assignment_at").alias("assignment_at_text"), F.col("_r.properties").alias("properties"),
-        F.col("_r.session_id").alias("session_id"),
+    is_outbox = F.col("topic") == OUTBOX_TOPIC
+    m = m.filter(~is_outbox | (F.lower(F.col("env.after.aggregate_type")) == "event"))
+    payload = F.when(is_outbox, F.from_json(F.col("env.after.payload"), EVENT_ROW_SCHEMA))
+    m = parse_barrier(m.withColumn("_p", payload))
+
+    def field(name: str) -> Column:
+        return F.when(is_outbox, F.col(f"_p.{name}")).otherwise(F.col(f"env.after.{name}"))
+
+    ident = F.when(is_outbox, F.coalesce(F.col("_p.id"), F.col("_p.event_id"), F.col("env.after.aggregate_id"))) \
+        .otherwise(F.coalesce(F.col("env.after.id"), F.col("env.after.event_id")))
+    out = m.select(
+        ident.alias("id"), *[field(f).alias(f) for f in EVENT_FIELDS],
         "topic", "kafka_partition", "kafka_offset", "kafka_ts",
-    ).filter(F.col("id").isNotNull())
+    ).withColumnsRenamed({"timestamp": "ts_text", "assignment_at": "assignment_at_text"})
+    return out.filter(F.col("id").isNotNull())
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -137,7 +161,12 @@ def typed_events(latest_candidates: DataFrame) -> DataFrame:
 
 def cdc_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be used, with topic, partition, offset and reason."""
-    m = with_envelope(messages)
+    return quarantine_from(with_envelope(messages))
+
+
+def quarantine_from(enveloped: DataFrame) -> DataFrame:
+    """``cdc_quarantine`` over messages already parsed by ``with_envelope``."""
+    m = enveloped
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("parsable"), F.lit("unparsable"))
@@ -145,16 +174,16 @@ def cdc_quarantine(messages: DataFrame) -> DataFrame:
         .when(~F.col("env.op").isin(*ACCEPTED_OPS), F.lit("unknown_op"))
         .when(F.col("env.after").isNull(), F.lit("missing_row"))
     )
-    return m.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    bad = m.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", reason.alias("reason"))
+    return bad.filter(F.col("reason").isNotNull()).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
 
 
 def cdc_assignment_candidates(messages: DataFrame) -> DataFrame:
     m = with_envelope(messages.filter(F.col("topic") == ASSIGNMENTS_TOPIC))
-    m = m.filter(usable(m)).withColumn("_a", F.from_json(F.col("env.after"), ASSIGNMENT_ROW_SCHEMA))
+    m = m.filter(usable(m)).withColumn("_a", F.col("env.after"))
     return m.select(
         F.col("_a.experiment_id").alias("experiment_id"), F.col("_a.user_id").alias("user_id"),
-        F.col("_a.id").alias("id"), F.col("_a.variant_id").alias("variant_id"),
+        F.col("_a.id").cast("long").alias("id"), F.col("_a.variant_id").alias("variant_id"),
         F.col("_a.version").alias("version"), F.col("_a.source").alias("source"),
         F.col("_a.context").alias("context"),
         parse_ts(F.col("_a.assigned_at")).alias("assigned_at"), parse_ts(F.col("_a.enrolled_at")).alias("enrolled_at"),
@@ -196,13 +225,10 @@ def cdc_change_times(messages: DataFrame) -> DataFrame:
     """Per usable message: source table, broker time and the change time it carries."""
     m = with_envelope(messages.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
     m = m.filter(usable(m))
-    ob = F.from_json(F.col("env.after"), OUTBOX_ROW_SCHEMA)
-    direct_ts = F.get_json_object("env.after", "$.timestamp")
-    payload_ts = F.get_json_object(ob["payload"], "$.timestamp")
-    updated = F.get_json_object("env.after", "$.updated_at")
-    change = (F.when(F.col("topic") == EVENTS_TOPIC, parse_ts(direct_ts))
+    payload_ts = F.get_json_object(F.col("env.after.payload"), "$.timestamp")
+    change = (F.when(F.col("topic") == EVENTS_TOPIC, parse_ts(F.col("env.after.timestamp")))
               .when(F.col("topic") == OUTBOX_TOPIC, parse_ts(payload_ts))
-              .when(F.col("topic") == ASSIGNMENTS_TOPIC, parse_ts(updated)))
+              .when(F.col("topic") == ASSIGNMENTS_TOPIC, parse_ts(F.col("env.after.updated_at"))))
     return m.select(F.col("env.source.table").alias("source_table"), "kafka_ts", change.alias("change_ts"))
 
 
