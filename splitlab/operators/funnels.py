@@ -16,8 +16,11 @@ DEFAULT_STEPS = ("exposure", "click", "conversion")
 KEY = ["experiment_id", "variant_id", "user_id"]
 
 
-def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS) -> tuple[DataFrame, list[DataFrame]]:
-    """(qualifying variant groups, [reached_k]) where reached_k has KEY + t (time step k was reached)."""
+def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> tuple[DataFrame, list[DataFrame]]:
+    """(qualifying variant groups, [reached_k]) where reached_k has KEY + t (time step k was reached).
+
+    ``ordered=False`` counts a step as reached by any event of its type, independently of the others.
+    """
     q = events.filter(F.col("variant_id").isNotNull() & post_assignment()).select(
         *KEY, "timestamp", norm_type("event_type").alias("etype"))
     groups = q.select("experiment_id", "variant_id").distinct()
@@ -26,7 +29,7 @@ def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS) -> tuple[DataFrame, lis
     prev = None
     for step in steps:
         ev = step_events.filter(F.col("etype") == step)
-        if prev is None:
+        if prev is None or not ordered:
             cur = ev.groupBy(*KEY).agg(F.min("timestamp").alias("t"))
         else:
             cur = (ev.join(prev.withColumnRenamed("t", "t_prev"), KEY)
@@ -37,8 +40,8 @@ def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS) -> tuple[DataFrame, lis
     return groups, reached
 
 
-def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
-    groups, reached = funnel_reach(events, steps)
+def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    groups, reached = funnel_reach(events, steps, ordered)
     counts = None
     for i, r in enumerate(reached, start=1):
         c = r.groupBy("experiment_id", "variant_id").agg(F.count("*").alias("users_reached")).withColumn(
@@ -59,8 +62,8 @@ def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS)
                       "users_reached", rate.alias("conversion_rate"))
 
 
-def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
-    groups, reached = funnel_reach(events, steps)
+def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    groups, reached = funnel_reach(events, steps, ordered)
     entered = reached[0].groupBy("experiment_id", "variant_id").agg(F.count("*").alias("entered"))
     completed = reached[-1].groupBy("experiment_id", "variant_id").agg(F.count("*").alias("completed"))
     out = groups.join(entered, ["experiment_id", "variant_id"], "left").join(

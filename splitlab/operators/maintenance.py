@@ -8,7 +8,7 @@ on the key followed by a write of the merged table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
@@ -129,12 +129,13 @@ def apply_transitions_to_table(experiments: DataFrame, decisions: DataFrame) ->
                           "version": F.coalesce("new_version", "version")}).drop("new_status", "new_version")
 
 
-def cascade_delete(experiment_ids: DataFrame, tables: dict[str, tuple[DataFrame, str]]) -> tuple[dict, DataFrame]:
-    """Remove rows whose key column is in ``experiment_ids`` from each table.
+def cascade_delete(keys: DataFrame, tables: dict[str, tuple[DataFrame, str]]) -> tuple[dict, DataFrame]:
+    """Remove rows whose key column is in ``keys`` (first column) from each table.
 
-    ``tables`` maps name -> (df, key column). Returns ({name: remaining df}, per-table counts).
+    ``tables`` maps name -> (df, key column). Returns ({name: remaining df}, per-table counts). The key set
+    is broadcast only when counted small; otherwise the anti-joins shuffle.
     """
-    ids = bounded_broadcast(experiment_ids.select(F.col("id").alias("_k")).distinct())
+    ids = bounded_broadcast(keys.select(F.col(keys.columns[0]).alias("_k")).distinct())
     remaining, counts = {}, None
     for name, (df, key) in tables.items():
         flagged = df.join(ids.withColumn("_d", F.lit(True)), F.col(key) == F.col("_k"), "left")
@@ -146,6 +147,29 @@ def cascade_delete(experiment_ids: DataFrame, tables: dict[str, tuple[DataFrame,
     return remaining, counts
 
 
+def cascade_delete_users(user_ids: DataFrame, users: DataFrame, assignments: DataFrame,
+                         events: DataFrame) -> tuple[dict, DataFrame]:
+    """Delete users together with their assignments and events."""
+    return cascade_delete(user_ids, {"app_users": (users, "user_id"), "assignments": (assignments, "user_id"),
+                                     "exp_events": (events, "user_id")})
+
+
+def delete_variants(variants: DataFrame, ids: DataFrame) -> DataFrame:
+    """Decide deletion of requested variants: a variant is kept when deleting it would leave its experiment
+    with no variant at all (the last variant is protected)."""
+    req = ids.select(F.col(ids.columns[0]).alias("id")).distinct().withColumn("_req", F.lit(True))
+    v = variants.select("id", "experiment_id").join(req, "id", "left")
+    per_exp = v.groupBy("experiment_id").agg(F.count("*").alias("n"), F.count("_req").alias("n_req"))
+    out = v.join(per_exp, "experiment_id")
+    asked = F.col("_req").isNotNull()
+    protected = asked & (F.col("n_req") >= F.col("n"))
+    # when every variant of an experiment is requested, the one with the highest id is kept
+    last = F.max("id").over(Window.partitionBy("experiment_id"))
+    keep_last = protected & (F.col("id") == last)
+    return out.select("id", "experiment_id", (asked & ~keep_last).alias("deleted"),
+                      F.when(keep_last, F.lit("last variant of the experiment")).alias("reason"))
+
+
 def retention_plan(tables: dict[str, tuple[DataFrame, str, int, Column | None]], as_of: str,
                    dry_run: bool = False) -> DataFrame:
     """Per table: cutoff, matched (expired) rows, deleted rows and rows after the job.

@@ -174,18 +174,47 @@ def experiment_trend_history(events: DataFrame, experiment_id: int, points: int
 
 
 # -------------------------------------------------------------------------------------------- listings
-def event_listing_page(events: DataFrame, experiment_id: int, event_type: str | None = None, limit: int = 100,
-                       offset: int = 0) -> DataFrame:
-    ev = events.filter(F.col("experiment_id") == experiment_id)
-    if event_type is not None:
-        ev = ev.filter(norm_type("event_type") == F.lit(event_type))
-    total = ev.agg(F.count("*")).scalar()
-    order = [F.col("timestamp").desc(), F.col("id").asc()]
-    head = ev.select("id", "user_id", "event_type", "timestamp").orderBy(*order).limit(offset + limit)
+def filter_events(events: DataFrame, experiment_id: int | None = None, user_id: str | None = None,
+                  event_types: list[str] | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Optional equality / IN / time-range predicates (types compared trimmed and lower-cased); each given
+    predicate is a plain filter that reaches the Parquet scan."""
+    out = events
+    if experiment_id is not None:
+        out = out.filter(F.col("experiment_id") == experiment_id)
+    if user_id is not None:
+        out = out.filter(F.col("user_id") == user_id)
+    if event_types:
+        out = out.filter(norm_type("event_type").isin(*[t.strip().lower() for t in event_types]))
+    if start is not None:
+        out = out.filter(F.col("timestamp") >= F.to_timestamp(F.lit(start)))
+    if end is not None:
+        out = out.filter(F.col("timestamp") < F.to_timestamp(F.lit(end)))
+    return out
+
+
+def list_page(df: DataFrame, order: list[Column], limit: int, offset: int = 0, filters: dict | None = None,
+              with_total: bool = True) -> DataFrame:
+    """One page (positions offset+1 .. offset+limit) of ``df`` in ``order`` (give a unique tie-breaker last),
+    with 1-based ``position``, and ``total`` / ``page`` when asked. Only offset+limit rows ever leave the
+    per-partition top-k; the total is a scalar subquery."""
+    for col, value in (filters or {}).items():
+        if value is not None:
+            df = df.filter(F.col(col) == F.lit(value))
+    head = df.orderBy(*order).limit(offset + limit)
     page = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long")).filter(
         F.col("position") > offset)
-    return page.select("id", "user_id", "event_type", "timestamp", "position", total.cast("long").alias("total"),
-                       F.lit(offset // limit + 1).cast("int").alias("page"))
+    if with_total:
+        page = page.withColumns({"total": df.agg(F.count("*")).scalar().cast("long"),
+                                 "page": F.lit(offset // limit + 1).cast("int")})
+    return page
+
+
+def event_listing_page(events: DataFrame, experiment_id: int, event_type: str | None = None, limit: int = 100,
+                       offset: int = 0) -> DataFrame:
+    ev = filter_events(events, experiment_id=experiment_id, event_types=[event_type] if event_type else None)
+    page = list_page(ev.select("id", "user_id", "event_type", "timestamp"),
+                     [F.col("timestamp").desc(), F.col("id").asc()], limit, offset)
+    return page.select("id", "user_id", "event_type", "timestamp", "position", "total", "page")
 
 
 def user_timeline(events: DataFrame, variants: DataFrame, user_id: Column | str, limit: int = 100) -> DataFrame:
@@ -338,6 +367,36 @@ def storage_distribution(events: DataFrame, daily_stats: DataFrame, reports: Dat
                       F.round(F.try_divide(F.col("hot_rows") * 100.0, F.col("total_rows")), 2).alias("hot_percentage"))
 
 
+def source_counts(sources: dict[str, DataFrame]) -> DataFrame:
+    """Labelled row counts (``metric``, ``value``), one row per source, as one union."""
+    parts = [df.agg(F.count("*").alias("value")).select(F.lit(label).alias("metric"), F.col("value").cast("long"))
+             for label, df in sources.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def treatment_lift_vs_control(experiments: DataFrame, variants: DataFrame, events: DataFrame, as_of: str,
+                              days: int = 7) -> DataFrame:
+    """Every non-control variant next to its experiment's control over the last ``days`` days: event
+    conversion share, distinct users and relative lift in percent (0 when the control rate is 0)."""
+    ev = events.filter(since_days(as_of, days) & F.col("variant_id").isNotNull())
+    agg = _window_totals(ev, GROUP)
+    info = variants.select(F.col("id").alias("variant_id"), F.col("name").alias("variant_name"), "is_control")
+    rows = agg.join(info, "variant_id")
+    ctrl = rows.filter(F.col("is_control")).groupBy("experiment_id").agg(
+        F.min_by(F.struct(F.col("conversion_rate").alias("control_rate"),
+                          F.col("unique_users").alias("control_users")), F.col("variant_id")).alias("c"))
+    out = rows.filter(~F.col("is_control")).join(ctrl, "experiment_id").join(
+        _exp_names(experiments), "experiment_id", "left")
+    lift = F.when(F.col("c.control_rate") > 0,
+                  (F.col("conversion_rate") - F.col("c.control_rate")) / F.col("c.control_rate") * 100.0).otherwise(0.0)
+    return out.select("experiment_id", "experiment_name", "variant_id", "variant_name", "conversion_rate",
+                      F.col("c.control_rate").alias("control_rate"), F.col("unique_users").alias("users"),
+                      F.col("c.control_users").alias("control_users"), lift.alias("lift_percentage"))
+
+
 def table_stats(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Row count and time range per named table: ``{name: (df, time_column)}``."""
     parts = [df.agg(F.count("*").alias("row_count"), F.min(col).alias("min_time"), F.max(col).alias("max_time"))

@@ -277,6 +277,20 @@ def experiment_stats(experiments: DataFrame, assignments: DataFrame, events: Dat
     )
 
 
+def experiment_stats_simple(assignments: DataFrame, events: DataFrame) -> DataFrame:
+    """Per experiment: distinct assigned users, events of assigned users, and events per user x 100
+    (rounded to 2). Events are counted per (experiment, user) before the join, so the join is 1:1."""
+    users = assignments.select("experiment_id", "user_id").distinct()
+    per_user = events.groupBy("experiment_id", "user_id").agg(F.count("*").alias("n"))
+    j = users.join(per_user, ["experiment_id", "user_id"], "left")
+    agg = j.groupBy("experiment_id").agg(F.count("*").alias("total_assignments"),
+                                         F.sum(F.coalesce("n", F.lit(0))).alias("total_events"))
+    return agg.select("experiment_id", F.col("total_assignments").cast("long"), F.col("total_events").cast("long"),
+                      F.when(F.col("total_assignments") > 0,
+                             F.round(F.col("total_events") * 100.0 / F.col("total_assignments"), 2))
+                      .otherwise(0.0).alias("events_per_user_pct"))
+
+
 def event_type_stats(events: DataFrame, event_type: str = CONVERSION) -> DataFrame:
     ev = events.filter(post_assignment() & (norm_type("event_type") == F.lit(event_type)))
     return ev.groupBy("experiment_id").agg(

@@ -177,3 +177,54 @@ def confidence_scores(past: DataFrame, neighbours: DataFrame, matches: DataFrame
     opt = F.least(F.lit(1.0), F.lit(0.5) + F.least(F.lit(0.3), 0.03 * F.col("m")) + F.least(F.lit(0.2), 0.02 * w))
     return x.select("experiment_id", s.alias("similar_count"), F.col("m").alias("pattern_count"),
                     pred.alias("prediction_confidence"), opt.alias("optimization_confidence"))
+
+
+def journey_documents(journeys: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
+    """Searchable descriptions of user journeys (one per experiment and user with a journey).
+
+    Parts, '. '-joined when present: the ordered steps, the user's segment (user properties), the device of
+    the latest event, the summed session duration, the outcome (converted or not) and the total value.
+    """
+    from ..functions.events import prepare_events
+
+    ev = prepare_events(events)
+    ctx = ev.groupBy("experiment_id", "user_id").agg(
+        F.max_by("device", "timestamp").alias("device"), F.sum("session_duration").alias("session_seconds"),
+        F.max(F.col("is_conversion").cast("int")).alias("converted"))
+    seg = users.select("user_id", F.get_json_object("properties", "$.segment").alias("user_segment"))
+    j = journeys.join(ctx, ["experiment_id", "user_id"], "left").join(seg, "user_id", "left")
+    outcome = F.when(F.col("converted") == 1, "converted").otherwise("not_converted")
+    desc = F.concat_ws(". ", F.array_compact(F.array(
+        _part("User journey: ", F.array_join("journey", " -> "), F.size("journey") > 0),
+        _part("User segment: ", F.col("user_segment")),
+        _part("Device: ", F.col("device")),
+        _part("Session duration: ", F.concat(F.col("session_seconds").cast("string"), F.lit(" seconds")),
+              F.col("session_seconds") != 0),
+        _part("Outcome: ", outcome),
+        _part("Value: $", F.format_string("%.2f", F.col("total_value")), F.col("total_value") != 0),
+    )))
+    out = j.withColumn("description", desc)
+    return out.select(
+        F.concat(F.lit("journey_"), F.col("experiment_id").cast("string"), F.lit("_"), F.col("user_id"), F.lit("_"),
+                 F.substring(F.md5(F.encode("description", "UTF-8")), 1, 8)).alias("doc_id"),
+        "experiment_id", "user_id", "variant_key", "description", "event_count", "total_value")
+
+
+def event_documents(events: DataFrame) -> DataFrame:
+    """Searchable descriptions of events: type, user, experiment and the full properties text."""
+    desc = F.concat_ws(". ", F.array_compact(F.array(
+        _part("Event: ", F.col("event_type")), _part("User: ", F.col("user_id")),
+        _part("Experiment: ", F.col("experiment_id").cast("string")), _part("Context: ", F.col("properties")),
+    )))
+    return events.select(
+        F.concat(F.lit("event_"), F.col("id"), F.lit("_"),
+                 F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("doc_id"),
+        "id", "experiment_id", "user_id", F.col("event_type"), desc.alias("description"))
+
+
+def analysis_confidence(power: Column, sample_size_total: Column, similar_count: Column) -> Column:
+    """Confidence of an analysis from its power, total sample and number of similar experiments."""
+    stat = F.when(power > 0.8, 0.3).when(power > 0.5, 0.2).otherwise(0.1)
+    size = F.when(sample_size_total > 5000, 0.3).when(sample_size_total > 1000, 0.2).otherwise(0.1)
+    sim = F.when(similar_count > 10, 0.4).when(similar_count > 5, 0.3).otherwise(0.2)
+    return F.least(F.lit(1.0), stat + size + sim)

@@ -53,3 +53,14 @@ def confidence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     t = open_tables(spark, base_dir)
     past = t.past_experiments
     return S.confidence_scores(past, S.similar_experiments(past), S.similar_optimizations(past, t.optimization_patterns))
+
+
+def index_journey_memory(spark: SparkSession, base_dir: str, min_len: int = 3) -> DataFrame:
+    from ..operators import funnels as FN
+
+    t = open_tables(spark, base_dir)
+    return S.journey_documents(FN.user_journeys(t.exp_events, t.variants, min_len), t.exp_events, t.app_users)
+
+
+def index_event_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.event_documents(open_tables(spark, base_dir).exp_events)

@@ -172,3 +172,23 @@ def user_journeys(spark: SparkSession, base_dir: str, min_len: int = 3) -> DataF
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     t = open_tables(spark, base_dir)
     return FN.cohort_retention(t.assignments, t.exp_events)
+
+
+def treatment_lift_vs_control(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = open_tables(spark, base_dir)
+    return RP.treatment_lift_vs_control(t.experiments, t.variants, t.exp_events, as_of)
+
+
+def source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events captured and processed, events stored, assignments created."""
+    from ..sources import cdc as C
+
+    t = open_tables(spark, base_dir)
+    return RP.source_counts({"Events processed": C.cdc_event_rows(t.cdc_messages), "Events stored": t.exp_events,
+                             "Assignments created": t.assignments})
+
+
+def funnel_any_order(spark: SparkSession, base_dir: str, steps=FN.DEFAULT_STEPS) -> DataFrame:
+    """Funnel where each step counts users with any event of its type, regardless of order."""
+    t = open_tables(spark, base_dir)
+    return FN.funnel_metrics(t.exp_events, t.variants, steps, ordered=False)

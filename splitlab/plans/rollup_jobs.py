@@ -109,3 +109,13 @@ def variant_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def variant_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     t = open_tables(spark, base_dir)
     return R.variant_performance(t.exp_events, t.variants)
+
+
+def experiment_stats_simple(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = open_tables(spark, base_dir)
+    return R.experiment_stats_simple(t.assignments, t.exp_events)
+
+
+def weekly_unique_users_approx(spark: SparkSession, base_dir: str, unit: str = "week") -> DataFrame:
+    """Distinct users per experiment and week, merged from the daily HLL sketches (no event reread)."""
+    return R.merge_unique_users(R.daily_unique_users_state(open_tables(spark, base_dir).exp_events), unit)
