@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events
 from ..functions.joins import bounded_broadcast
 from ..functions.stats import Z95, pooled_z_pvalue, wilson_bounds
+from .results import with_control
 from .rollups import daily_stats_direct
 
 GROUP = ["experiment_id", "variant_id"]
@@ -308,11 +309,9 @@ def experiment_reports(experiments: DataFrame, variants: DataFrame, events: Data
     lo, hi = wilson_bounds(F.col("conversions"), F.col("total_events"), z)
     rows = rows.withColumns({"conversion_rate": F.col("conversions") / F.col("total_events"),
                              "ci_lower": lo, "ci_upper": hi})
-    ctrl = rows.filter(F.coalesce(F.col("is_control"), F.lit(False))).groupBy("experiment_id", "report_date").agg(
-        F.min_by(F.struct("conversions", "total_events"), F.col("variant_id")).alias("c"))
-    out = rows.join(ctrl, ["experiment_id", "report_date"], "left")
-    p = pooled_z_pvalue(F.col("c.conversions"), F.col("c.total_events"), F.col("conversions"), F.col("total_events"))
-    sig = F.when(F.col("c").isNotNull() & ~F.coalesce(F.col("is_control"), F.lit(False)), p)
+    out = with_control(rows, ["variant_id", "conversions", "total_events"], ("experiment_id", "report_date"))
+    p = pooled_z_pvalue(F.col("c_conversions"), F.col("c_total_events"), F.col("conversions"), F.col("total_events"))
+    sig = F.when(F.col("c_variant_id").isNotNull() & ~F.coalesce(F.col("is_control"), F.lit(False)), p)
     return out.select(
         "experiment_id", "variant_id", "report_date", "experiment_name", "variant_name", "is_control",
         F.col("total_events").cast("long"), F.col("unique_users").cast("long"), "total_score", "avg_score",
@@ -384,17 +383,15 @@ def treatment_lift_vs_control(experiments: DataFrame, variants: DataFrame, event
     ev = events.filter(since_days(as_of, days) & F.col("variant_id").isNotNull())
     agg = _window_totals(ev, GROUP)
     info = variants.select(F.col("id").alias("variant_id"), F.col("name").alias("variant_name"), "is_control")
-    rows = agg.join(info, "variant_id")
-    ctrl = rows.filter(F.col("is_control")).groupBy("experiment_id").agg(
-        F.min_by(F.struct(F.col("conversion_rate").alias("control_rate"),
-                          F.col("unique_users").alias("control_users")), F.col("variant_id")).alias("c"))
-    out = rows.filter(~F.col("is_control")).join(ctrl, "experiment_id").join(
+    rows = with_control(agg.join(info, "variant_id"), ["variant_id", "conversion_rate", "unique_users"])
+    out = rows.filter(F.col("c_variant_id").isNotNull() & ~F.col("is_control")).join(
         _exp_names(experiments), "experiment_id", "left")
-    lift = F.when(F.col("c.control_rate") > 0,
-                  (F.col("conversion_rate") - F.col("c.control_rate")) / F.col("c.control_rate") * 100.0).otherwise(0.0)
+    lift = F.when(F.col("c_conversion_rate") > 0,
+                  (F.col("conversion_rate") - F.col("c_conversion_rate")) / F.col("c_conversion_rate") * 100.0
+                  ).otherwise(0.0)
     return out.select("experiment_id", "experiment_name", "variant_id", "variant_name", "conversion_rate",
-                      F.col("c.control_rate").alias("control_rate"), F.col("unique_users").alias("users"),
-                      F.col("c.control_users").alias("control_users"), lift.alias("lift_percentage"))
+                      F.col("c_conversion_rate").alias("control_rate"), F.col("unique_users").alias("users"),
+                      F.col("c_unique_users").alias("control_users"), lift.alias("lift_percentage"))
 
 
 def table_stats(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
