@@ -125,6 +125,29 @@ def test_dedup_stream_matches_rule(spark, folder, request, scratch):
     assert got == expected
 
 
+def _split_source(spark, df, order_col, folder, name):
+    """Two input files of ``df`` split at the median of ``order_col``; yields the folder after each file."""
+    df = df.withColumn("_o", F.unix_micros(order_col) if dict(df.dtypes)[order_col] == "timestamp"
+                       else F.col(order_col))
+    cut = df.approxQuantile("_o", [0.5], 0.0)[0]
+    os.makedirs(os.path.join(folder, "in"), exist_ok=True)
+    halves = [df.filter(F.col("_o") <= cut).drop("_o"), df.filter(F.col("_o") > cut).drop("_o")]
+    for i, part in enumerate(halves, start=1):
+        part.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        f = [x for x in os.listdir(os.path.join(folder, f"part{i}")) if x.endswith(".parquet")][0]
+        os.link(os.path.join(folder, f"part{i}", f), os.path.join(folder, "in", f"{name}_{i}.parquet"))
+        yield os.path.join(folder, "in")
+
+
+def test_dedup_restart_keeps_state(spark, sf001, scratch):
+    records = open_tables(spark, sf001).stream_records
+    out = os.path.join(scratch, "out")
+    for src in _split_source(spark, records, "kafka_ts", os.path.join(scratch, "src"), "stream_records"):
+        got = SJ.dedup_stream(table_stream(spark, src, "stream_records", 1), out)
+    decided = {(r.topic, r.kafka_partition, r.kafka_offset): r.kept for r in got.collect()}
+    assert decided == brute_dedup(records.toPandas())
+
+
 def test_hourly_state_merges_like_direct(spark, sf001):
     ev = open_tables(spark, sf001).exp_events
     merged = R.daily_from_hourly(R.hourly_state(ev))
