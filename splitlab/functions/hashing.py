@@ -1,94 +1,88 @@
 """Deterministic bucketing of users into experiment variants.
 
-Two hashes are offered:
+Two hashes are offered, both as plain Spark SQL expressions (no Python in the tasks):
 * MurmurHash3 x86 32-bit, seed 0, read unsigned -- the canonical bucketing. Spark's built-in ``hash()`` is a
-  Murmur3 variant with seed 42 and a different tail rule, so it cannot be used; the hash runs in an Arrow
-  batched pandas UDF that mixes all rows of a batch at once with NumPy uint32 arithmetic.
-* The first 32 bits of MD5, read unsigned -- computable with built-in SQL in any store (stays in codegen).
+  Murmur3 variant with seed 42 and a different tail rule, so the function is spelled out here over the UTF-8
+  bytes: 4-byte little-endian blocks folded with ``aggregate``, the tail, and the final mix. Values are kept
+  as non-negative longs below 2^32; 32-bit products are formed from 16-bit halves so that no intermediate
+  leaves the long range (ANSI arithmetic stays exact).
+* The first 32 bits of MD5, read unsigned -- computable with built-in SQL in any store.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
 
 BUCKETS = 10000
 
-# Ship this module's code with the UDF so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def murmur3_32_bytes(values: list[bytes]) -> np.ndarray:
-    """MurmurHash3 x86 32 (seed 0) of each byte string, as uint32, vectorised over the list."""
-    n = len(values)
-    if n == 0:
-        return np.zeros(0, dtype=np.uint32)
-    lengths = np.fromiter((len(v) for v in values), dtype=np.int64, count=n)
-    flat = np.frombuffer(b"".join(values) + b"\0\0\0\0", dtype=np.uint8)
-    offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    width = int(((lengths.max() + 3) // 4) * 4) if lengths.max() > 0 else 4
-    cols = np.arange(width)
-    inside = cols[None, :] < lengths[:, None]
-    idx = np.where(inside, offsets[:, None] + cols[None, :], len(flat) - 1)
-    buf = np.where(inside, flat[idx], 0).astype(np.uint32)
-
-    nblocks = lengths // 4
-    h = np.zeros(n, dtype=np.uint32)
-    with np.errstate(over="ignore"):
-        for j in range(width // 4):
-            active = j < nblocks
-            if not active.any():
-                break
-            b = buf[:, 4 * j: 4 * j + 4]
-            k = b[:, 0] | (b[:, 1] << np.uint32(8)) | (b[:, 2] << np.uint32(16)) | (b[:, 3] << np.uint32(24))
-            k = _rotl(k * _C1, 15) * _C2
-            mixed = _rotl(h ^ k, 13) * np.uint32(5) + np.uint32(0xE6546B64)
-            h = np.where(active, mixed, h)
-        rem = lengths % 4
-        base = (nblocks * 4)[:, None] + np.arange(3)[None, :]
-        tail = np.take_along_axis(buf, np.minimum(base, width - 1), axis=1)
-        k1 = np.zeros(n, dtype=np.uint32)
-        k1 = np.where(rem >= 3, k1 ^ (tail[:, 2] << np.uint32(16)), k1)
-        k1 = np.where(rem >= 2, k1 ^ (tail[:, 1] << np.uint32(8)), k1)
-        k1 = np.where(rem >= 1, k1 ^ tail[:, 0], k1).astype(np.uint32)
-        k1 = _rotl(k1 * _C1, 15) * _C2
-        h = np.where(rem > 0, h ^ k1, h)
-        h = h ^ lengths.astype(np.uint32)
-        h ^= h >> np.uint32(16)
-        h *= np.uint32(0x85EBCA6B)
-        h ^= h >> np.uint32(13)
-        h *= np.uint32(0xC2B2AE35)
-        h ^= h >> np.uint32(16)
-    return h
-
-
-@pandas_udf(LongType())
-def murmur3_32_unsigned(s: pd.Series) -> pd.Series:
-    """Unsigned MurmurHash3 x86 32 (seed 0) of the UTF-8 bytes of each string; NULL stays NULL."""
-    present = s.notna().to_numpy()
-    out = pd.Series(pd.array([None] * len(s), dtype="Int64"), index=s.index)
-    if present.any():
-        encoded = [v.encode("utf-8") for v in s[present].tolist()]
-        out[present] = murmur3_32_bytes(encoded).astype(np.int64)
-    return out
+# MurmurHash3 x86-32 constants: block multipliers, block mixing addend, and finalisation multipliers.
+C1, C2 = 0xCC9E2D51, 0x1B873593
+BLOCK_ADD = 0xE6546B64
+FMIX1, FMIX2 = 0x85EBCA6B, 0xC2B2AE35
+MASK32 = 0xFFFFFFFF
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable (keeps the expression tree linear
+    where a value is used more than once)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _mul32(a: Column, c: int) -> Column:
+    """(a * c) mod 2^32 for 0 <= a < 2^32 and a constant c, without overflowing a long."""
+    lo, hi = c & 0xFFFF, c >> 16
+    return _let(a, lambda x: ((x * F.lit(lo)) + F.shiftleft((x * F.lit(hi)).bitwiseAND(F.lit(0xFFFF)), 16))
+                .bitwiseAND(F.lit(MASK32)))
+
+
+def _rotl32(x: Column, r: int) -> Column:
+    return _let(x, lambda v: F.shiftleft(v, r).bitwiseOR(F.shiftright(v, 32 - r)).bitwiseAND(F.lit(MASK32)))
+
+
+def _xorshift(h: Column, r: int) -> Column:
+    return _let(h, lambda v: v.bitwiseXOR(F.shiftright(v, r)))
+
+
+def _mix_block(k: Column) -> Column:
+    return _mul32(_rotl32(_mul32(k, C1), 15), C2)
+
+
+def _murmur3_hex(hexed: Column) -> Column:
+    """MurmurHash3 of the bytes whose hex text is ``hexed`` (a lambda variable)."""
+    n = (F.length(hexed) / 2).cast("int")
+    nblocks = F.floor(n / 4).cast("int")
+    blocks = F.when(nblocks > 0, F.sequence(F.lit(0), nblocks - 1)).otherwise(F.array().cast("array<int>"))
+
+    def word(i: Column) -> Column:
+        little_endian = F.concat(*[F.substring(hexed, i * 8 + off, 2) for off in (7, 5, 3, 1)])
+        return F.conv(little_endian, 16, 10).cast("long")
+
+    def fold(h: Column, i: Column) -> Column:
+        mixed = _rotl32(h.bitwiseXOR(_mix_block(word(i))), 13)
+        return (mixed * 5 + F.lit(BLOCK_ADD)).bitwiseAND(F.lit(MASK32))
+
+    h = F.aggregate(blocks, F.lit(0).cast("long"), fold)
+    rem = n % 4
+
+    def tail(j: int) -> Column:
+        byte = F.conv(F.substring(hexed, (nblocks * 4 + j) * 2 + 1, 2), 16, 10).cast("long")
+        return F.when(rem > j, byte).otherwise(F.lit(0).cast("long"))
+
+    k1 = _mix_block(F.shiftleft(tail(2), 16).bitwiseXOR(F.shiftleft(tail(1), 8)).bitwiseXOR(tail(0)))
+    h = F.when(rem > 0, h.bitwiseXOR(k1)).otherwise(h).bitwiseXOR(n.cast("long"))
+    h = _mul32(_xorshift(h, 16), FMIX1)
+    h = _mul32(_xorshift(h, 13), FMIX2)
+    return _xorshift(h, 16)
+
+
+def murmur3_32(text: Column) -> Column:
+    """Unsigned MurmurHash3 x86 32 (seed 0) of the UTF-8 bytes of ``text`` (NULL stays NULL)."""
+    return F.when(text.isNotNull(), _let(F.hex(F.encode(text, "UTF-8")), _murmur3_hex))
 
 
 def murmur3_bucket(key: Column, buckets: int = BUCKETS) -> Column:
-    return (murmur3_32_unsigned(key) % F.lit(buckets)).cast("int")
+    return (murmur3_32(key) % F.lit(buckets)).cast("int")
 
 
 def md5_prefix_unsigned(key: Column) -> Column:

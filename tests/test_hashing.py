@@ -1,56 +1,54 @@
+import hashlib
+
 from pyspark.sql import functions as F
 
-from splitlab.functions.hashing import md5_bucket, murmur3_32_bytes, murmur3_32_unsigned
+from splitlab.functions.hashing import md5_bucket, murmur3_32
 
 # Published MurmurHash3 x86 32 (seed 0) check values.
 VECTORS = {"": 0, "foo": 4138058784, "user123:seed-1:s": 299385813, "user456:seed-1:s": 1746910457,
            "a": 1009084850}
 
 
-def test_vectors_numpy():
-    keys = list(VECTORS)
-    got = murmur3_32_bytes([k.encode() for k in keys])
-    assert [int(x) for x in got] == [VECTORS[k] for k in keys]
-
-
-def test_vectors_udf_and_nulls(spark):
-    rows = [(k,) for k in VECTORS] + [(None,), ("café:ß",)]
-    df = spark.createDataFrame(rows, "k string").select("k", murmur3_32_unsigned("k").alias("h"))
-    got = {r.k: r.h for r in df.collect()}
+def reference_murmur3(data: bytes) -> int:
+    """Straightforward MurmurHash3 x86 32 (seed 0) used as the test's reference."""
+    c1, c2, h, n = 0xCC9E2D51, 0x1B873593, 0, len(data)
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    for i in range(0, n - n % 4, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail, k = data[n - n % 4:], 0
+    for j in reversed(range(len(tail))):
+        k = (k << 8) | tail[j]
+    if tail:
+        h ^= rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+    h ^= n
+    for s, m in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        h = ((h ^ (h >> s)) * m) & 0xFFFFFFFF
+    return h ^ (h >> 16)
+
+
+def test_reference_matches_vectors():
+    assert {k: reference_murmur3(k.encode()) for k in VECTORS} == VECTORS
+
+
+def test_spark_expression(spark):
+    keys = list(VECTORS) + ["café:ß:ü", "x" * 37, "ab", "abc", "abcd", "abcde", "user_0_000459:seed-9:s"] + \
+        [str(i) * (i % 11) for i in range(40)]
+    rows = [(k,) for k in keys] + [(None,)]
+    got = spark.createDataFrame(rows, "k string").select("k", murmur3_32(F.col("k")).alias("h")).collect()
+    by_key = {r.k: r.h for r in got}
+    assert by_key[None] is None
+    for k in keys:
+        assert by_key[k] == reference_murmur3(k.encode("utf-8")), k
     for k, v in VECTORS.items():
-        assert got[k] == v
-    assert got[None] is None
-    assert got["café:ß"] == int(murmur3_32_bytes(["café:ß".encode()])[0])
-
-
-def test_all_tail_lengths_against_reference_loop():
-    def ref(data: bytes) -> int:
-        c1, c2, h, n = 0xCC9E2D51, 0x1B873593, 0, len(data)
-
-        def rotl(x, r):
-            return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
-
-        for i in range(0, n - n % 4, 4):
-            k = int.from_bytes(data[i:i + 4], "little")
-            k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
-            h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
-        tail, k = data[n - n % 4:], 0
-        for j in reversed(range(len(tail))):
-            k = (k << 8) | tail[j]
-        if tail:
-            h ^= rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
-        h ^= n
-        for s, m in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
-            h = ((h ^ (h >> s)) * m) & 0xFFFFFFFF
-        return h ^ (h >> 16)
-
-    data = [bytes(range(i, i + n)) for i in range(3) for n in range(0, 23)]
-    assert [int(x) for x in murmur3_32_bytes(data)] == [ref(d) for d in data]
+        assert by_key[k] == v
 
 
 def test_md5_bucket_is_unsigned_prefix(spark):
-    import hashlib
-
     keys = ["user_0_000001:seed-1", "x", ""]
     got = spark.createDataFrame([(k,) for k in keys], "k string").select(md5_bucket(F.col("k")).alias("b")).collect()
     assert [r.b for r in got] == [int(hashlib.md5(k.encode()).hexdigest()[:8], 16) % 10000 for k in keys]
