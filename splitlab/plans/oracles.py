@@ -382,6 +382,159 @@ SELECT topic, CAST(count(*) AS BIGINT) AS consumed, CAST(count(*) FILTER (WHERE
 FROM m GROUP BY topic
 """
 
+USER_ANALYTICS_SQL = f"""
+WITH agg AS (
+  SELECT user_id, count(*) AS event_count, count(*) FILTER (WHERE {ETYPE} = 'conversion') AS conversions,
+         count(*) FILTER (WHERE {ETYPE} = 'click') AS clicks, count(*) FILTER (WHERE {ETYPE} = 'page_view') AS views
+  FROM exp_events WHERE "timestamp" >= TIMESTAMPTZ '2025-03-31 00:00:00+00' GROUP BY user_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY event_count DESC, user_id) AS rank FROM agg)
+SELECT r.user_id, u.name AS user_name, u.email AS user_email, u.is_active, CAST(event_count AS BIGINT) AS event_count,
+       CAST(conversions AS BIGINT) AS conversions, CAST(clicks AS BIGINT) AS clicks, CAST(views AS BIGINT) AS views,
+       CAST(rank AS INTEGER) AS rank
+FROM ranked r LEFT JOIN app_users u ON u.user_id = r.user_id WHERE rank <= 100
+"""
+
+USER_SEGMENT_ANALYSIS_SQL = f"""
+WITH agg AS (
+  SELECT user_id, experiment_id, variant_id, count(*) AS event_count,
+         count(*) FILTER (WHERE {ETYPE} = 'conversion') AS conversions,
+         count(*) FILTER (WHERE {ETYPE} = 'click') AS clicks
+  FROM exp_events WHERE "timestamp" >= TIMESTAMPTZ '2025-03-25 00:00:00+00' GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (ORDER BY event_count DESC, user_id NULLS FIRST, experiment_id NULLS FIRST,
+                                         variant_id NULLS FIRST) AS rank FROM agg)
+SELECT r.user_id, r.experiment_id, r.variant_id, u.name AS user_name, u.is_active, x.name AS experiment_name,
+       v.name AS variant_name, CAST(event_count AS BIGINT) AS event_count, CAST(conversions AS BIGINT) AS conversions,
+       CAST(clicks AS BIGINT) AS clicks, CAST(rank AS INTEGER) AS rank
+FROM ranked r LEFT JOIN app_users u ON u.user_id = r.user_id LEFT JOIN experiments x ON x.id = r.experiment_id
+LEFT JOIN variants v ON v.id = r.variant_id WHERE rank <= 50
+"""
+
+EXPERIMENT_USER_WIDE_SQL = """
+SELECT a.id AS assignment_id, x.key AS experiment_key, x.name AS experiment_name, x.status AS experiment_status,
+       v.key AS variant_key, v.is_control, a.user_id, u.email AS user_email, u.is_active AS user_active,
+       timezone('UTC', a.assigned_at) AS assigned_at, timezone('UTC', a.enrolled_at) AS enrolled_at
+FROM assignments a JOIN experiments x ON x.id = a.experiment_id
+JOIN variants v ON v.id = a.variant_id AND v.experiment_id = a.experiment_id JOIN app_users u ON u.user_id = a.user_id
+"""
+
+USER_PROFILE_WIDE_SQL = """
+SELECT u.user_id, u.name, u.email, u.is_active, a.id AS assignment_id, a.experiment_id, x.name AS experiment_name,
+       x.status AS experiment_status, a.variant_id, timezone('UTC', a.assigned_at) AS assigned_at
+FROM app_users u LEFT JOIN assignments a ON a.user_id = u.user_id LEFT JOIN experiments x ON x.id = a.experiment_id
+"""
+
+TREND_ANALYSIS_SQL = f"""
+WITH ev AS (SELECT *, {UTC_DATE.format(c='"timestamp"')} AS event_date FROM exp_events
+            WHERE {UTC_DATE.format(c='"timestamp"')} >= DATE '2025-03-18'),
+agg AS (SELECT event_date, experiment_id, variant_id, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+               avg(CASE WHEN {ETYPE} = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate FROM ev GROUP BY 1, 2, 3)
+SELECT agg.event_date, agg.experiment_id, agg.variant_id, x.name AS experiment_name, v.name AS variant_name,
+       v.is_control, CAST(total_events AS BIGINT) AS total_events, CAST(unique_users AS BIGINT) AS unique_users,
+       conversion_rate
+FROM agg LEFT JOIN experiments x ON x.id = agg.experiment_id LEFT JOIN variants v ON v.id = agg.variant_id
+"""
+
+EXPERIMENT_TREND_HISTORY_SQL = f"""
+WITH agg AS (SELECT {UTC_DATE.format(c='"timestamp"')} AS event_date, count(*) AS total_events,
+                    count(DISTINCT user_id) AS unique_users,
+                    avg(CASE WHEN {ETYPE} = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate
+             FROM exp_events WHERE experiment_id = 1 GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY event_date DESC) AS days_back FROM agg)
+SELECT event_date, CAST(total_events AS BIGINT) AS total_events, CAST(unique_users AS BIGINT) AS unique_users,
+       conversion_rate, CAST(days_back AS INTEGER) AS days_back FROM ranked WHERE days_back <= 90
+"""
+
+EXPERIMENT_DETAILS_SQL = f"""
+WITH agg AS (SELECT variant_id, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+                    avg(CASE WHEN etype = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate, avg(score_n) AS avg_score
+             FROM ({EVENTS_TYPED}) WHERE experiment_id = 1 AND event_date >= DATE '2025-03-25' GROUP BY 1)
+SELECT agg.variant_id, v.name AS variant_name, v.is_control, v.allocation_pct, CAST(total_events AS BIGINT) AS total_events,
+       CAST(unique_users AS BIGINT) AS unique_users, conversion_rate, avg_score
+FROM agg LEFT JOIN variants v ON v.id = agg.variant_id
+"""
+
+EVENT_LISTING_PAGE_SQL = f"""
+WITH m AS (SELECT id, user_id, event_type, "timestamp" FROM exp_events WHERE experiment_id = 1 AND {ETYPE} = 'click'),
+ranked AS (SELECT *, row_number() OVER (ORDER BY "timestamp" DESC, id) AS position FROM m)
+SELECT id, user_id, event_type, timezone('UTC', "timestamp") AS "timestamp", CAST(position AS BIGINT) AS position,
+       CAST((SELECT count(*) FROM m) AS BIGINT) AS total, 3 AS page
+FROM ranked WHERE position > 200 AND position <= 300
+"""
+
+ACTIVE_EXPERIMENTS_SQL = """
+WITH a AS (SELECT * FROM experiments WHERE status = 'ACTIVE'),
+ranked AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, id) AS position FROM a),
+vc AS (SELECT experiment_id, count(*) AS n FROM variants GROUP BY 1)
+SELECT r.id, r.key, r.name, timezone('UTC', r.created_at) AS created_at, CAST(COALESCE(vc.n, 0) AS BIGINT) AS variant_count,
+       CAST(position AS BIGINT) AS position, CAST((SELECT count(*) FROM a) AS BIGINT) AS total
+FROM ranked r LEFT JOIN vc ON vc.experiment_id = r.id WHERE position <= 20
+"""
+
+DAILY_METRICS_SQL = f"""
+WITH ev AS (SELECT e.experiment_id, e.variant_id, e.user_id, {UTC_DATE.format(c='e."timestamp"')} AS date,
+                   {ETYPE.replace('event_type', 'e.event_type')} = 'conversion' AS conv, v.key AS variant_key
+            FROM exp_events e LEFT JOIN variants v ON v.id = e.variant_id
+            WHERE e.variant_id IS NOT NULL AND e."timestamp" >= e.assignment_at)
+SELECT experiment_id, date, variant_key, CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(*) AS BIGINT) AS total_events, CAST(count(DISTINCT CASE WHEN conv THEN user_id END) AS BIGINT) AS conversions
+FROM ev WHERE date >= DATE '2025-03-25' AND date < DATE '2025-04-01' GROUP BY 1, 2, 3
+"""
+
+TIER_EVENTS_SQL = f"""
+SELECT id, experiment_id, {UTC_DATE.format(c='"timestamp"')} AS event_date,
+       CASE WHEN {UTC_DATE.format(c='"timestamp"')} >= DATE '2025-03-01' THEN 'hot'
+            WHEN {UTC_DATE.format(c='"timestamp"')} >= DATE '2024-10-01' THEN 'warm'
+            WHEN {UTC_DATE.format(c='"timestamp"')} >= DATE '2023-04-01' THEN 'cold' ELSE 'expired' END AS tier
+FROM exp_events
+"""
+
+RETENTION_CLEANUP_SQL = """
+SELECT 'exp_events' AS table_name, 90 AS retention_days, TIMESTAMP '2025-01-15 00:00:00' AS cutoff,
+       CAST(count(*) FILTER (WHERE "timestamp" < TIMESTAMPTZ '2025-01-15 00:00:00+00') AS BIGINT) AS matched_rows,
+       CAST(count(*) FILTER (WHERE "timestamp" < TIMESTAMPTZ '2025-01-15 00:00:00+00') AS BIGINT) AS deleted_rows,
+       CAST(count(*) FILTER (WHERE NOT COALESCE("timestamp" < TIMESTAMPTZ '2025-01-15 00:00:00+00', false)) AS BIGINT)
+         AS remaining_rows FROM exp_events
+UNION ALL
+SELECT 'outbox_events', 30, TIMESTAMP '2025-03-16 00:00:00',
+       count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2025-03-16 00:00:00+00' AND processed_at IS NOT NULL),
+       count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2025-03-16 00:00:00+00' AND processed_at IS NOT NULL),
+       count(*) FILTER (WHERE NOT COALESCE(created_at < TIMESTAMPTZ '2025-03-16 00:00:00+00' AND processed_at IS NOT NULL, false))
+FROM outbox_events
+UNION ALL
+SELECT 'assignments', 365, TIMESTAMP '2024-04-15 00:00:00',
+       count(*) FILTER (WHERE assigned_at < TIMESTAMPTZ '2024-04-15 00:00:00+00'),
+       count(*) FILTER (WHERE assigned_at < TIMESTAMPTZ '2024-04-15 00:00:00+00'),
+       count(*) FILTER (WHERE NOT COALESCE(assigned_at < TIMESTAMPTZ '2024-04-15 00:00:00+00', false)) FROM assignments
+UNION ALL
+SELECT 'experiments', 730, TIMESTAMP '2023-04-16 00:00:00',
+       count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2023-04-16 00:00:00+00'),
+       count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2023-04-16 00:00:00+00'),
+       count(*) FILTER (WHERE NOT COALESCE(created_at < TIMESTAMPTZ '2023-04-16 00:00:00+00', false)) FROM experiments
+"""
+
+CASCADE_DELETE_EXPERIMENTS_SQL = """
+WITH doomed AS (SELECT id FROM experiments WHERE status = 'ARCHIVED')
+SELECT 'experiments' AS table_name, CAST(count(*) FILTER (WHERE id IN (SELECT id FROM doomed)) AS BIGINT) AS deleted_rows,
+       CAST(count(*) FILTER (WHERE id NOT IN (SELECT id FROM doomed)) AS BIGINT) AS remaining_rows FROM experiments
+UNION ALL SELECT 'variants', count(*) FILTER (WHERE experiment_id IN (SELECT id FROM doomed)),
+       count(*) FILTER (WHERE experiment_id NOT IN (SELECT id FROM doomed) OR experiment_id IS NULL) FROM variants
+UNION ALL SELECT 'assignments', count(*) FILTER (WHERE experiment_id IN (SELECT id FROM doomed)),
+       count(*) FILTER (WHERE experiment_id NOT IN (SELECT id FROM doomed) OR experiment_id IS NULL) FROM assignments
+UNION ALL SELECT 'exp_events', count(*) FILTER (WHERE experiment_id IN (SELECT id FROM doomed)),
+       count(*) FILTER (WHERE experiment_id NOT IN (SELECT id FROM doomed) OR experiment_id IS NULL) FROM exp_events
+"""
+
+CDC_ROUTE_TABLES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, value
+           FROM cdc_messages)
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN regexp_matches(topic, '^experiments[.]public[.]')
+            THEN 'experiments_' || regexp_extract(topic, '^experiments[.]public[.](.*)$', 1) ELSE topic END AS target_table,
+       CASE WHEN json_valid(value) THEN json_extract_string(value, '$.op') END AS op,
+       CASE WHEN json_valid(value) THEN json_extract_string(value, '$.source.table') END AS source_table
+FROM m
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -415,4 +568,18 @@ ORACLE_SQL: dict[str, str] = {
     "validate_batch_events": VALIDATE_BATCH_EVENTS_SQL,
     "table_stats": TABLE_STATS_SQL,
     "topic_metrics": TOPIC_METRICS_SQL,
+    "user_analytics": USER_ANALYTICS_SQL,
+    "user_segment_analysis": USER_SEGMENT_ANALYSIS_SQL,
+    "experiment_user_wide": EXPERIMENT_USER_WIDE_SQL,
+    "user_profile_wide": USER_PROFILE_WIDE_SQL,
+    "trend_analysis": TREND_ANALYSIS_SQL,
+    "experiment_trend_history": EXPERIMENT_TREND_HISTORY_SQL,
+    "experiment_details": EXPERIMENT_DETAILS_SQL,
+    "event_listing_page": EVENT_LISTING_PAGE_SQL,
+    "active_experiments": ACTIVE_EXPERIMENTS_SQL,
+    "daily_metrics": DAILY_METRICS_SQL,
+    "tier_events": TIER_EVENTS_SQL,
+    "retention_cleanup": RETENTION_CLEANUP_SQL,
+    "cascade_delete_experiments": CASCADE_DELETE_EXPERIMENTS_SQL,
+    "cdc_route_tables": CDC_ROUTE_TABLES_SQL,
 }
