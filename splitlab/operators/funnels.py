@@ -16,62 +16,59 @@ DEFAULT_STEPS = ("exposure", "click", "conversion")
 KEY = ["experiment_id", "variant_id", "user_id"]
 
 
-def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> tuple[DataFrame, list[DataFrame]]:
-    """(qualifying variant groups, [reached_k]) where reached_k has KEY + t (time step k was reached).
-
-    ``ordered=False`` counts a step as reached by any event of its type, independently of the others.
+def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    """One row per (experiment, variant, user) with qualifying events, with t1..tn = the time each step was
+    reached (NULL when not reached).
+
+    Step 1 comes from one aggregation over all qualifying events. Step k joins that user table with the
+    step-k events on the user key and ``ts >= t(k-1)`` (left join, so users who stop stay) and takes the
+    minimum per user; the join output is already partitioned by the key, so the minimum needs no further
+    shuffle and the user table is never recomputed. ``ordered=False`` takes each step's earliest event
+    regardless of the previous steps.
     """
     q = events.filter(F.col("variant_id").isNotNull() & post_assignment()).select(
         *KEY, "timestamp", norm_type("event_type").alias("etype"))
-    groups = q.select("experiment_id", "variant_id").distinct()
-    step_events = q.filter(F.col("etype").isin(*steps))
-    reached = []
-    prev = None
-    for step in steps:
-        ev = step_events.filter(F.col("etype") == step)
-        if prev is None or not ordered:
-            cur = ev.groupBy(*KEY).agg(F.min("timestamp").alias("t"))
-        else:
-            cur = (ev.join(prev.withColumnRenamed("t", "t_prev"), KEY)
-                   .filter(F.col("timestamp") >= F.col("t_prev"))
-                   .groupBy(*KEY).agg(F.min("timestamp").alias("t")))
-        reached.append(cur)
-        prev = cur
-    return groups, reached
+    if not ordered:
+        return q.groupBy(*KEY).agg(*[F.min(F.when(F.col("etype") == s, F.col("timestamp"))).alias(f"t{i}")
+                                     for i, s in enumerate(steps, start=1)])
+    wide = q.groupBy(*KEY).agg(F.min(F.when(F.col("etype") == steps[0], F.col("timestamp"))).alias("t1"))
+    for i, step in enumerate(steps[1:], start=2):
+        ev = q.filter(F.col("etype") == step).select(*[F.col(k).alias(f"_{k}") for k in KEY],
+                                                      F.col("timestamp").alias("_ts"))
+        cond = [F.col(k) == F.col(f"_{k}") for k in KEY] + [F.col("_ts") >= F.col(f"t{i - 1}")]
+        prev = [f"t{j}" for j in range(1, i)]
+        wide = wide.join(ev, cond, "left").groupBy(*KEY).agg(
+            *[F.min(c).alias(c) for c in prev], F.min("_ts").alias(f"t{i}"))
+    return wide
+
+
+def funnel_counts(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    """Per (experiment, variant) with qualifying events: users who reached each step (r1..rn)."""
+    reach = funnel_reach(events, steps, ordered)
+    return reach.groupBy("experiment_id", "variant_id").agg(
+        *[F.count(f"t{i}").alias(f"r{i}") for i in range(1, len(steps) + 1)])
 
 
 def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
-    groups, reached = funnel_reach(events, steps, ordered)
-    counts = None
-    for i, r in enumerate(reached, start=1):
-        c = r.groupBy("experiment_id", "variant_id").agg(F.count("*").alias("users_reached")).withColumn(
-            "step_order", F.lit(i))
-        counts = c if counts is None else counts.unionByName(c)
-    step_list = F.array(*[F.struct(F.lit(i).alias("step_order"), F.lit(s).alias("step"))
-                          for i, s in enumerate(steps, start=1)])
-    grid = groups.select("experiment_id", "variant_id", F.explode(step_list).alias("s")).select(
-        "experiment_id", "variant_id", "s.step_order", "s.step")
-    out = grid.join(counts, ["experiment_id", "variant_id", "step_order"], "left").withColumn(
-        "users_reached", F.coalesce(F.col("users_reached"), F.lit(0)).cast("long"))
-    first = out.filter(F.col("step_order") == 1).select("experiment_id", "variant_id",
-                                                         F.col("users_reached").alias("first"))
+    counts = funnel_counts(events, steps, ordered)
+    per_step = F.array(*[F.struct(F.lit(i).alias("step_order"), F.lit(s).alias("step"),
+                                  F.col(f"r{i}").alias("users_reached"))
+                         for i, s in enumerate(steps, start=1)])
+    rows = counts.select("experiment_id", "variant_id", F.col("r1").alias("first"), F.explode(per_step).alias("s"))
     v = variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key"))
-    out = out.join(first, ["experiment_id", "variant_id"]).join(v, "variant_id", "left")
-    rate = F.when(F.col("first") > 0, F.round(F.col("users_reached") * 100.0 / F.col("first"), 2)).otherwise(0.0)
-    return out.select("experiment_id", "variant_id", "variant_key", F.col("step_order").cast("int"), "step",
-                      "users_reached", rate.alias("conversion_rate"))
+    out = rows.join(v, "variant_id", "left")
+    reached = F.col("s.users_reached").cast("long")
+    rate = F.when(F.col("first") > 0, F.round(reached * 100.0 / F.col("first"), 2)).otherwise(0.0)
+    return out.select("experiment_id", "variant_id", "variant_key", F.col("s.step_order").cast("int").alias("step_order"),
+                      F.col("s.step").alias("step"), reached.alias("users_reached"), rate.alias("conversion_rate"))
 
 
 def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
-    groups, reached = funnel_reach(events, steps, ordered)
-    entered = reached[0].groupBy("experiment_id", "variant_id").agg(F.count("*").alias("entered"))
-    completed = reached[-1].groupBy("experiment_id", "variant_id").agg(F.count("*").alias("completed"))
-    out = groups.join(entered, ["experiment_id", "variant_id"], "left").join(
-        completed, ["experiment_id", "variant_id"], "left")
-    ent = F.coalesce(F.col("entered"), F.lit(0)).cast("long")
-    comp = F.coalesce(F.col("completed"), F.lit(0)).cast("long")
-    return out.select("experiment_id", "variant_id", ent.alias("entered"), comp.alias("completed"),
-                      F.when(ent > 0, F.round(comp * 100.0 / ent, 2)).otherwise(0.0).alias("overall_rate"))
+    counts = funnel_counts(events, steps, ordered)
+    ent = F.col("r1").cast("long")
+    comp = F.col(f"r{len(steps)}").cast("long")
+    return counts.select("experiment_id", "variant_id", ent.alias("entered"), comp.alias("completed"),
+                         F.when(ent > 0, F.round(comp * 100.0 / ent, 2)).otherwise(0.0).alias("overall_rate"))
 
 
 def user_journeys(events: DataFrame, variants: DataFrame, min_len: int = 3) -> DataFrame:
