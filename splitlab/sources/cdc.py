@@ -183,7 +183,7 @@ def cdc_assignment_candidates(messages: DataFrame) -> DataFrame:
     m = m.filter(usable(m)).withColumn("_a", F.col("env.after"))
     return m.select(
         F.col("_a.experiment_id").alias("experiment_id"), F.col("_a.user_id").alias("user_id"),
-        F.col("_a.id").cast("long").alias("id"), F.col("_a.variant_id").alias("variant_id"),
+        F.col("_a.id").try_cast("long").alias("id"), F.col("_a.variant_id").alias("variant_id"),
         F.col("_a.version").alias("version"), F.col("_a.source").alias("source"),
         F.col("_a.context").alias("context"),
         parse_ts(F.col("_a.assigned_at")).alias("assigned_at"), parse_ts(F.col("_a.enrolled_at")).alias("enrolled_at"),
