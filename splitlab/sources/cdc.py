@@ -90,7 +90,14 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     """Messages with ``env`` (the parsed envelope) and ``parsable``, parsed once per message."""
     env = F.from_json("value", ENVELOPE_SCHEMA, JSON_OPTIONS)
     parsed = parse_barrier(spread(messages).withColumn("env", env))
-    return parsed.withColumn("parsable", F.col("value").isNotNull() & F.col("env._corrupt").isNull())
+    # Converters that emit ``after`` as JSON text instead of an object: that text is parsed with the same row
+    # schema (only for messages whose ``after`` did not come out as an object).
+    after_text = F.get_json_object("value", "$.after")
+    text_after = F.when(F.col("env.after").isNull() & after_text.startswith("{"), F.from_json(after_text, AFTER_SCHEMA))
+    parsed = parse_barrier(parsed.withColumn("_text_after", text_after))
+    parsed = parsed.withColumn("env", F.col("env").withField("after", F.coalesce("env.after", "_text_after")))
+    ok = F.col("value").isNotNull() & (F.col("env._corrupt").isNull() | F.col("_text_after").isNotNull())
+    return parsed.withColumn("parsable", ok).drop("_text_after")
 
 
 def usable(df: DataFrame) -> Column:

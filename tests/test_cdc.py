@@ -133,3 +133,33 @@ def test_latest_assignment_wins(spark, sf001):
     for k, (_, a) in best.items():
         assert got[k].variant_id == a["variant_id"] and got[k].version == a["version"]
         assert got[k].is_enrolled == (a.get("enrolled_at") is not None)
+
+
+def test_envelope_forms_on_made_up_messages(spark):
+    """Made-up change messages: direct row, outbox row, 'after' as text, delete, tombstone, malformed."""
+    from splitlab.sources.tables import SCHEMAS
+
+    ts = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    direct = json.dumps({"before": None, "op": "c", "source": {"table": "events"}, "after": {
+        "id": "e1", "experiment_id": 1, "user_id": "u1", "event_type": "Click", "timestamp": "2025-03-01 10:00:00",
+        "assignment_at": "2025-03-01T09:00:00Z", "properties": json.dumps({"value": 2.5, "page": ""})}})
+    payload = json.dumps({"event_id": "e2", "experiment_id": 1, "user_id": "", "event_type": "exposure",
+                          "timestamp": "2025-03-01T11:00:00+00:00", "properties": json.dumps({"score": 7})})
+    outbox = json.dumps({"op": "r", "source": {"table": "outbox_events"}, "after": {
+        "id": 5000000001, "aggregate_id": "e2", "aggregate_type": "Event", "payload": payload}})
+    as_text = json.dumps({"op": "u", "source": {"table": "events"}, "after": json.dumps({
+        "id": "e3", "experiment_id": 2, "user_id": "u3", "event_type": "conversion", "timestamp": "bad"})})
+    delete = json.dumps({"op": "d", "source": {"table": "events"}, "before": {"id": "e4"}, "after": None})
+    rows = [(C.EVENTS_TOPIC, 0, 1, ts, "e1", direct), (C.OUTBOX_TOPIC, 0, 2, ts, "e2", outbox),
+            (C.EVENTS_TOPIC, 0, 3, ts, "e3", as_text), (C.EVENTS_TOPIC, 0, 4, ts, "e4", delete),
+            (C.EVENTS_TOPIC, 0, 5, ts, "e4", None), (C.EVENTS_TOPIC, 0, 6, ts, None, '{"op": "c", "after": {"id"')]
+    msgs = spark.createDataFrame(rows, SCHEMAS["cdc_messages"])
+    got = {r.id: r for r in C.cdc_events(msgs).collect()}
+    assert set(got) == {"e1", "e2", "e3"}
+    assert got["e1"].is_click and got["e1"].value == 2.5 and got["e1"].page is None and got["e1"].is_valid
+    assert got["e2"].user_id is None and got["e2"].score == 7 and got["e2"].is_exposure
+    assert got["e3"].timestamp is None and got["e3"].experiment_id == 2
+    reasons = {r.kafka_offset: r.reason for r in C.cdc_quarantine(msgs).collect()}
+    assert reasons == {4: "delete", 5: "tombstone", 6: "unparsable"}
+    routes = {r.kafka_offset: (r.target_table, r.op) for r in C.cdc_route_tables(msgs).collect()}
+    assert routes[2] == ("experiments_outbox_events", "r") and routes[6] == ("experiments_events", None)
