@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events
+from ..functions.events import CONVERSION, filter_events, norm_type, post_assignment, prepare_events
 from ..functions.joins import bounded_broadcast
 from ..functions.stats import Z95, pooled_z_pvalue, wilson_bounds
 from .results import with_control
@@ -175,24 +175,6 @@ def experiment_trend_history(events: DataFrame, experiment_id: int, points: int
 
 
 # -------------------------------------------------------------------------------------------- listings
-def filter_events(events: DataFrame, experiment_id: int | None = None, user_id: str | None = None,
-                  event_types: list[str] | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Optional equality / IN / time-range predicates (types compared trimmed and lower-cased); each given
-    predicate is a plain filter that reaches the Parquet scan."""
-    out = events
-    if experiment_id is not None:
-        out = out.filter(F.col("experiment_id") == experiment_id)
-    if user_id is not None:
-        out = out.filter(F.col("user_id") == user_id)
-    if event_types:
-        out = out.filter(norm_type("event_type").isin(*[t.strip().lower() for t in event_types]))
-    if start is not None:
-        out = out.filter(F.col("timestamp") >= F.to_timestamp(F.lit(start)))
-    if end is not None:
-        out = out.filter(F.col("timestamp") < F.to_timestamp(F.lit(end)))
-    return out
-
-
 def list_page(df: DataFrame, order: list[Column], limit: int, offset: int = 0, filters: dict | None = None,
               with_total: bool = True) -> DataFrame:
     """One page (positions offset+1 .. offset+limit) of ``df`` in ``order`` (give a unique tie-breaker last),
