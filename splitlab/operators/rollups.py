@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.events import (
-    CONVERSION, PAGE_VIEW, CLICK, EXPOSURE, norm_type, post_assignment, prepare_events, ratio_or_null, share,
-)
+from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events, ratio_or_null, share
+from ..functions.joins import bounded_broadcast
 
 THETA_LG_NOM = 16
 HLL_LG_K = 14
@@ -319,8 +318,6 @@ def hourly_breakdown(events: DataFrame) -> DataFrame:
 
 
 def _with_variant_key(events: DataFrame, variants: DataFrame) -> DataFrame:
-    from ..functions.joins import bounded_broadcast
-
     v = bounded_broadcast(variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key")))
     return events.join(v, "variant_id", "left")
 
