@@ -16,15 +16,16 @@ DEFAULT_STEPS = ("exposure", "click", "conversion")
 KEY = ["experiment_id", "variant_id", "user_id"]
 
 
-def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True, cut_lineage: bool = False) -> DataFrame:
     """One row per (experiment, variant, user) with qualifying events, with t1..tn = the time each step was
     reached (NULL when not reached).
 
-    Step 1 comes from one aggregation over all qualifying events. Step k joins that user table with the
-    step-k events on the user key and ``ts >= t(k-1)`` (left join, so users who stop stay) and takes the
-    minimum per user; the join output is already partitioned by the key, so the minimum needs no further
-    shuffle and the user table is never recomputed. ``ordered=False`` takes each step's earliest event
-    regardless of the previous steps.
+    Step 1 comes from one aggregation over all qualifying events. Step k inner-joins the step-k events with
+    the users who reached step k-1 on the user key and ``ts >= t(k-1)`` -- an inner join, so adaptive
+    execution can split a hot user's events across tasks -- takes the minimum per user (partial aggregation
+    first) and left-joins that one-row-per-user result back. ``cut_lineage`` checkpoints the user table after
+    each step so no step is computed twice. ``ordered=False`` takes each step's earliest event regardless of
+    the previous steps.
     """
     q = events.filter(F.col("variant_id").isNotNull() & post_assignment()).select(
         *KEY, "timestamp", norm_type("event_type").alias("etype"))
@@ -33,24 +34,30 @@ def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -
                                      for i, s in enumerate(steps, start=1)])
     wide = q.groupBy(*KEY).agg(F.min(F.when(F.col("etype") == steps[0], F.col("timestamp"))).alias("t1"))
     for i, step in enumerate(steps[1:], start=2):
-        ev = q.filter(F.col("etype") == step).select(*[F.col(k).alias(f"_{k}") for k in KEY],
-                                                      F.col("timestamp").alias("_ts"))
-        cond = [F.col(k) == F.col(f"_{k}") for k in KEY] + [F.col("_ts") >= F.col(f"t{i - 1}")]
-        prev = [f"t{j}" for j in range(1, i)]
-        wide = wide.join(ev, cond, "left").groupBy(*KEY).agg(
-            *[F.min(c).alias(c) for c in prev], F.min("_ts").alias(f"t{i}"))
+        prev = wide.select(*KEY, F.col(f"t{i - 1}").alias("_t")).filter(F.col("_t").isNotNull())
+        # inner join (AQE may split a hot user's events over several tasks), then a partially aggregated minimum
+        reached = (q.filter(F.col("etype") == step).join(prev, KEY)
+                   .filter(F.col("timestamp") >= F.col("_t"))
+                   .groupBy(*KEY).agg(F.min("timestamp").alias(f"t{i}")))
+        wide = wide.join(reached, KEY, "left")
+        if cut_lineage:
+            # the per-user table feeds both the next step and the result: store it once (reliable
+            # checkpoint in spark.checkpoint.dir) instead of recomputing earlier steps
+            wide = wide.checkpoint()
     return wide
 
 
-def funnel_counts(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+def funnel_counts(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True,
+                  cut_lineage: bool = False) -> DataFrame:
     """Per (experiment, variant) with qualifying events: users who reached each step (r1..rn)."""
-    reach = funnel_reach(events, steps, ordered)
+    reach = funnel_reach(events, steps, ordered, cut_lineage)
     return reach.groupBy("experiment_id", "variant_id").agg(
         *[F.count(f"t{i}").alias(f"r{i}") for i in range(1, len(steps) + 1)])
 
 
-def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
-    counts = funnel_counts(events, steps, ordered)
+def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True,
+                   cut_lineage: bool = False) -> DataFrame:
+    counts = funnel_counts(events, steps, ordered, cut_lineage)
     per_step = F.array(*[F.struct(F.lit(i).alias("step_order"), F.lit(s).alias("step"),
                                   F.col(f"r{i}").alias("users_reached"))
                          for i, s in enumerate(steps, start=1)])
@@ -63,8 +70,9 @@ def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS,
                       F.col("s.step").alias("step"), reached.alias("users_reached"), rate.alias("conversion_rate"))
 
 
-def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
-    counts = funnel_counts(events, steps, ordered)
+def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True,
+                   cut_lineage: bool = False) -> DataFrame:
+    counts = funnel_counts(events, steps, ordered, cut_lineage)
     ent = F.col("r1").cast("long")
     comp = F.col(f"r{len(steps)}").cast("long")
     return counts.select("experiment_id", "variant_id", ent.alias("entered"), comp.alias("completed"),

@@ -158,11 +158,11 @@ def validate_batch_events(spark: SparkSession, base_dir: str, path: str | None =
 
 def funnel_metrics(spark: SparkSession, base_dir: str, steps=FN.DEFAULT_STEPS) -> DataFrame:
     t = open_tables(spark, base_dir)
-    return FN.funnel_metrics(t.exp_events, t.variants, steps)
+    return FN.funnel_metrics(t.exp_events, t.variants, steps, cut_lineage=True)
 
 
 def funnel_summary(spark: SparkSession, base_dir: str, steps=FN.DEFAULT_STEPS) -> DataFrame:
-    return FN.funnel_summary(open_tables(spark, base_dir).exp_events, steps)
+    return FN.funnel_summary(open_tables(spark, base_dir).exp_events, steps, cut_lineage=True)
 
 
 def user_journeys(spark: SparkSession, base_dir: str, min_len: int = 3) -> DataFrame:
