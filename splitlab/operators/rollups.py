@@ -19,7 +19,7 @@ from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_e
 from ..functions.joins import bounded_broadcast
 
 THETA_LG_NOM = 16
-HLL_LG_K = 14
+HLL_LG_K = 16
 BOUNCE_MS = 5000
 GROUP = ["experiment_id", "variant_id"]
 
