@@ -22,3 +22,11 @@ def output_dir(spark: SparkSession, name: str, path: str | None) -> str:
     from ..session import new_work_dir
 
     return path or new_work_dir(spark, name)
+
+
+def store(df, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None):
+    """Write ``df`` below ``path`` (one commit) and return the stored table."""
+    from ..sources.sinks import write_table
+
+    write_table(df, path, partition_by, sort_by)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import maintenance as M
 from ..sources.sinks import write_table
-from .common import DEFAULT_AS_OF, open_tables, output_dir
+from .common import DEFAULT_AS_OF, open_tables, output_dir, store
 
 RETENTION_AS_OF = "2025-04-15T00:00:00Z"
 UPDATE_TIME = "2025-04-01T00:00:00Z"
@@ -24,7 +24,7 @@ def cascade_delete_experiments(spark: SparkSession, base_dir: str, status: str =
                                path: str | None = None) -> DataFrame:
     """Delete experiments of ``status`` with their variants, assignments and events; counts per table.
 
-    With ``path`` the four remaining tables are written below it.
+    The four remaining tables are written below ``path`` (default: a fresh work folder).
     """
     t = open_tables(spark, base_dir)
     doomed = t.experiments.filter(F.col("status") == status).select("id")
@@ -32,15 +32,16 @@ def cascade_delete_experiments(spark: SparkSession, base_dir: str, status: str =
         "experiments": (t.experiments, "id"), "variants": (t.variants, "experiment_id"),
         "assignments": (t.assignments, "experiment_id"), "exp_events": (t.exp_events, "experiment_id"),
     })
-    if path:
-        for name, df in remaining.items():
-            write_table(df, f"{path}/{name}")
+    out = output_dir(spark, "cascade_delete", path)
+    for name, df in remaining.items():
+        write_table(df, f"{out}/{name}")
     return counts
 
 
 def retention_cleanup(spark: SparkSession, base_dir: str, as_of: str = RETENTION_AS_OF, dry_run: bool = False,
                       path: str | None = None) -> DataFrame:
-    """Retention policy counts; with ``path`` (and not a dry run) the kept rows are written below it."""
+    """Retention policy counts; unless a dry run, the kept rows of each table are written below ``path``
+    (default: a fresh work folder), events by month so expired months are simply absent."""
     t = open_tables(spark, base_dir)
     tables = {
         "exp_events": (t.exp_events, "timestamp", RETENTION_DAYS["exp_events"], None),
@@ -50,13 +51,19 @@ def retention_cleanup(spark: SparkSession, base_dir: str, as_of: str = RETENTION
         "experiments": (t.experiments, "created_at", RETENTION_DAYS["experiments"], None),
     }
     plan = M.retention_plan(tables, as_of, dry_run)
-    if path and not dry_run:
+    if not dry_run:
+        out = output_dir(spark, "retention", path)
         for name, (df, col, days, extra) in tables.items():
             cutoff = F.to_timestamp(F.lit(as_of)) - F.make_interval(days=F.lit(days))
             expired = F.col(col) < cutoff
             if extra is not None:
                 expired = expired & extra
-            write_table(df.filter(~F.coalesce(expired, F.lit(False))), f"{path}/{name}")
+            kept = df.filter(~F.coalesce(expired, F.lit(False)))
+            if name == "exp_events":
+                write_table(kept.withColumn("event_month", F.date_format(col, "yyyy-MM")), f"{out}/{name}",
+                            ["event_month"])
+            else:
+                write_table(kept, f"{out}/{name}")
     return plan
 
 
@@ -76,9 +83,29 @@ def update_assignments(spark: SparkSession, base_dir: str, updates: DataFrame,
     return M.update_assignments(open_tables(spark, base_dir).assignments, updates, updated_at)
 
 
-def delete_assignments(spark: SparkSession, base_dir: str, ids: DataFrame) -> DataFrame:
-    return M.delete_assignments(open_tables(spark, base_dir).assignments, ids)
+def delete_assignments(spark: SparkSession, base_dir: str, ids: DataFrame, path: str | None = None) -> DataFrame:
+    """Delete assignments by id: the remaining table is written, every row is returned with ``deleted``."""
+    t = open_tables(spark, base_dir)
+    out = output_dir(spark, "assignments_after_delete", path)
+    decided = store(M.delete_assignments(t.assignments, ids), f"{out}/decisions")
+    kept = t.assignments.join(decided.filter(~F.col("deleted")).select("id"), "id", "left_semi")
+    store(kept, f"{out}/assignments", sort_by=["experiment_id", "user_id"])
+    return decided
 
 
-def apply_status_transitions(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
-    return M.apply_status_transitions(open_tables(spark, base_dir).experiments, requests)
+def apply_status_transitions(spark: SparkSession, base_dir: str, requests: DataFrame,
+                             path: str | None = None) -> DataFrame:
+    """Decide transition requests and write the updated experiments table."""
+    t = open_tables(spark, base_dir)
+    out = output_dir(spark, "experiments_transitioned", path)
+    decided = store(M.apply_status_transitions(t.experiments, requests), f"{out}/decisions")
+    store(M.apply_transitions_to_table(t.experiments, decided), f"{out}/experiments")
+    return decided
+
+
+def bulk_create_experiments(spark: SparkSession, definitions: DataFrame, path: str | None = None) -> DataFrame:
+    """Create draft experiments and their variants from definitions; both tables are written in one job
+    (a single commit of one partitioned table), so a failed batch leaves nothing behind."""
+    created = M.bulk_create_experiments(definitions)
+    out = output_dir(spark, "experiments_created", path)
+    return store(created, out)

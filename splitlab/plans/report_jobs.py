@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from ..sources import cdc as C
 from ..sources.sinks import write_table
 from .common import DEFAULT_AS_OF, open_tables, output_dir
 
+log = logging.getLogger(__name__)
+
 LAST_DAY = "2025-03-31"
 HOT_FROM = "2025-03-01"
 
@@ -153,7 +157,10 @@ def validate_batch_events(spark: SparkSession, base_dir: str, path: str | None =
     out = output_dir(spark, "validated_events", path)
     outcome = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
     write_table(checked.withColumn("outcome", outcome), out, ["outcome"], ["experiment_id", "id"])
-    return spark.read.parquet(out).select("id", "experiment_id", "user_id", "accepted", "errors")
+    stored = spark.read.parquet(out)
+    counts = {r.outcome: r.n for r in stored.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
+    log.info("validated events: %d accepted, %d rejected", counts.get("accepted", 0), counts.get("quarantine", 0))
+    return stored.select("id", "experiment_id", "user_id", "accepted", "errors")
 
 
 def funnel_metrics(spark: SparkSession, base_dir: str, steps=FN.DEFAULT_STEPS) -> DataFrame:
