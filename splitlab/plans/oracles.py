@@ -535,6 +535,89 @@ SELECT topic, kafka_partition, kafka_offset,
 FROM m
 """
 
+EXPERIMENT_COMPARISON_SQL = f"""
+WITH ev AS (SELECT * FROM ({EVENTS_TYPED}) WHERE event_date >= DATE '2025-03-25' AND event_date < DATE '2025-04-01'),
+agg AS (SELECT experiment_id, variant_id, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+               avg(CASE WHEN etype = 'conversion' THEN 1.0 ELSE 0.0 END) AS conversion_rate, avg(score_n) AS avg_score
+        FROM ev GROUP BY 1, 2),
+rows AS (SELECT agg.*, v.name AS variant_name, v.is_control FROM agg JOIN variants v ON v.id = agg.variant_id),
+ctrl AS (SELECT experiment_id, arg_min(conversion_rate, variant_id) AS c_rate FROM rows WHERE is_control GROUP BY 1)
+SELECT r.experiment_id, r.variant_id, x.name AS experiment_name, r.variant_name, r.is_control,
+       CAST(r.total_events AS BIGINT) AS total_events, CAST(r.unique_users AS BIGINT) AS unique_users,
+       r.conversion_rate, r.avg_score,
+       CASE WHEN r.is_control THEN 0.0 ELSE (r.conversion_rate - c.c_rate) * 100 END AS lift_percentage
+FROM rows r LEFT JOIN ctrl c ON c.experiment_id = r.experiment_id LEFT JOIN experiments x ON x.id = r.experiment_id
+"""
+
+EXPERIMENT_PERFORMANCE_SQL = f"""
+WITH d AS (
+  SELECT experiment_id, variant_id, CAST(count(*) AS BIGINT) AS total_events,
+         CAST(count(*) FILTER (WHERE etype = 'exposure') AS BIGINT) AS exposures,
+         CAST(count(*) FILTER (WHERE etype = 'conversion') AS BIGINT) AS conversions,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+         COALESCE(count(*) FILTER (WHERE etype = 'conversion') * 1.0
+                  / NULLIF(count(*) FILTER (WHERE etype = 'exposure'), 0), 0) AS conversion_rate,
+         sum(value_n) / count(DISTINCT user_id) AS avg_value_per_user, avg(sd_n) AS avg_session_duration
+  FROM ({EVENTS_TYPED}) WHERE {VALID} AND event_date = DATE '2025-03-31' GROUP BY 1, 2)
+SELECT x.id AS experiment_id, v.id AS variant_id, x.name AS experiment_name, x.status, v.name AS variant_name,
+       v.is_control, v.allocation_pct, d.total_events, d.exposures, d.conversions, d.unique_users, d.conversion_rate,
+       d.avg_value_per_user, d.avg_session_duration
+FROM experiments x LEFT JOIN variants v ON v.experiment_id = x.id
+LEFT JOIN d ON d.experiment_id = x.id AND d.variant_id = v.id
+WHERE x.status = 'ACTIVE'
+"""
+
+BUCKETED_EVENT_COUNTS_SQL = f"""
+SELECT experiment_id, variant_id, date_trunc('day', timezone('UTC', "timestamp")) AS time_bucket,
+       {ETYPE} AS event_type, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users
+FROM exp_events WHERE {POST} GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT user_id) >= 100
+"""
+
+STORAGE_DISTRIBUTION_SQL = f"""
+WITH ev AS ({EVENTS_TYPED}),
+t AS (
+  SELECT 'events' AS table_name, count(*) AS total_rows, count(*) FILTER (WHERE event_date >= DATE '2025-03-01') AS hot_rows
+  FROM ev
+  UNION ALL
+  SELECT 'daily_stats', count(*), count(*) FILTER (WHERE event_date >= DATE '2025-03-01')
+  FROM (SELECT DISTINCT experiment_id, variant_id, event_date FROM ev WHERE {VALID})
+  UNION ALL
+  SELECT 'reports', count(*), count(*) FILTER (WHERE event_date >= DATE '2025-03-01')
+  FROM (SELECT DISTINCT experiment_id, variant_id, event_date FROM ev WHERE variant_id IS NOT NULL))
+SELECT table_name, CAST(total_rows AS BIGINT) AS total_rows, CAST(hot_rows AS BIGINT) AS hot_rows,
+       CAST(total_rows - hot_rows AS BIGINT) AS cold_rows, round(100.0 * hot_rows / total_rows, 2) AS hot_percentage
+FROM t
+"""
+
+INGEST_CDC_ASSIGNMENTS_SQL = """
+WITH m AS (
+  SELECT kafka_ts, kafka_offset, value FROM cdc_messages
+  WHERE topic = 'experiments.public.assignments' AND value IS NOT NULL AND json_valid(value)
+    AND json_extract_string(value, '$.op') IN ('r', 'c', 'u') AND json_type(value, '$.after') = 'OBJECT'),
+a AS (
+  SELECT CAST(json_extract(value, '$.after.experiment_id') AS BIGINT) AS experiment_id,
+         json_extract_string(value, '$.after.user_id') AS user_id,
+         TRY_CAST(json_extract_string(value, '$.after.id') AS BIGINT) AS id,
+         CAST(json_extract(value, '$.after.variant_id') AS BIGINT) AS variant_id,
+         CAST(json_extract(value, '$.after.version') AS INTEGER) AS version,
+         json_extract_string(value, '$.after.source') AS source,
+         TRY_CAST(json_extract_string(value, '$.after.assigned_at') AS TIMESTAMPTZ) AS assigned_at,
+         TRY_CAST(json_extract_string(value, '$.after.enrolled_at') AS TIMESTAMPTZ) AS enrolled_at,
+         TRY_CAST(json_extract_string(value, '$.after.updated_at') AS TIMESTAMPTZ) AS updated_at,
+         kafka_ts, kafka_offset
+  FROM m),
+w AS (SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id
+                                   ORDER BY version DESC NULLS LAST, updated_at DESC NULLS LAST, kafka_ts DESC,
+                                            kafka_offset DESC) AS rn
+      FROM a WHERE experiment_id IS NOT NULL AND user_id IS NOT NULL)
+SELECT experiment_id, user_id, id, variant_id, version, source, timezone('UTC', assigned_at) AS assigned_at,
+       timezone('UTC', enrolled_at) AS enrolled_at, timezone('UTC', updated_at) AS updated_at,
+       CAST(timezone('UTC', assigned_at) AS DATE) AS assignment_date,
+       CAST(hour(timezone('UTC', assigned_at)) AS INTEGER) AS assignment_hour, enrolled_at IS NOT NULL AS is_enrolled
+FROM w WHERE rn = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -582,4 +665,9 @@ ORACLE_SQL: dict[str, str] = {
     "retention_cleanup": RETENTION_CLEANUP_SQL,
     "cascade_delete_experiments": CASCADE_DELETE_EXPERIMENTS_SQL,
     "cdc_route_tables": CDC_ROUTE_TABLES_SQL,
+    "experiment_comparison": EXPERIMENT_COMPARISON_SQL,
+    "experiment_performance": EXPERIMENT_PERFORMANCE_SQL,
+    "bucketed_event_counts": BUCKETED_EVENT_COUNTS_SQL,
+    "storage_distribution": STORAGE_DISTRIBUTION_SQL,
+    "ingest_cdc_assignments": INGEST_CDC_ASSIGNMENTS_SQL,
 }

@@ -49,3 +49,24 @@ def run_sql(base_dir: str, sql: str):
 
 def spark_rows(df, cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
+
+
+def _sort_key(row):
+    return tuple((x is None, round(x, 3) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_match(got, expected):
+    """Same multiset of rows; floats compared with a relative tolerance of 1e-9."""
+    g = sorted([tuple(norm(x, 12) for x in r) for r in got], key=_sort_key)
+    e = sorted([tuple(norm(x, 12) for x in r) for r in expected], key=_sort_key)
+    assert len(g) == len(e), (len(g), len(e))
+    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y)]
+    assert not bad, bad[:3]
