@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .columns import let
+
 BUCKETS = 10000
 
 # MurmurHash3 x86-32 constants: block multipliers, block mixing addend, and finalisation multipliers.
@@ -23,25 +25,19 @@ FMIX1, FMIX2 = 0x85EBCA6B, 0xC2B2AE35
 MASK32 = 0xFFFFFFFF
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable (keeps the expression tree linear
-    where a value is used more than once)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _mul32(a: Column, c: int) -> Column:
     """(a * c) mod 2^32 for 0 <= a < 2^32 and a constant c, without overflowing a long."""
     lo, hi = c & 0xFFFF, c >> 16
-    return _let(a, lambda x: ((x * F.lit(lo)) + F.shiftleft((x * F.lit(hi)).bitwiseAND(F.lit(0xFFFF)), 16))
+    return let(a, lambda x: ((x * F.lit(lo)) + F.shiftleft((x * F.lit(hi)).bitwiseAND(F.lit(0xFFFF)), 16))
                 .bitwiseAND(F.lit(MASK32)))
 
 
 def _rotl32(x: Column, r: int) -> Column:
-    return _let(x, lambda v: F.shiftleft(v, r).bitwiseOR(F.shiftright(v, 32 - r)).bitwiseAND(F.lit(MASK32)))
+    return let(x, lambda v: F.shiftleft(v, r).bitwiseOR(F.shiftright(v, 32 - r)).bitwiseAND(F.lit(MASK32)))
 
 
 def _xorshift(h: Column, r: int) -> Column:
-    return _let(h, lambda v: v.bitwiseXOR(F.shiftright(v, r)))
+    return let(h, lambda v: v.bitwiseXOR(F.shiftright(v, r)))
 
 
 def _mix_block(k: Column) -> Column:
@@ -78,7 +74,7 @@ def _murmur3_hex(hexed: Column) -> Column:
 
 def murmur3_32(text: Column) -> Column:
     """Unsigned MurmurHash3 x86 32 (seed 0) of the UTF-8 bytes of ``text`` (NULL stays NULL)."""
-    return F.when(text.isNotNull(), _let(F.hex(F.encode(text, "UTF-8")), _murmur3_hex))
+    return F.when(text.isNotNull(), let(F.hex(F.encode(text, "UTF-8")), _murmur3_hex))
 
 
 def murmur3_bucket(key: Column, buckets: int = BUCKETS) -> Column:

@@ -618,6 +618,69 @@ SELECT experiment_id, user_id, id, variant_id, version, source, timezone('UTC',
 FROM w WHERE rn = 1
 """
 
+
+def _normal_tail(a: str) -> str:
+    """P(Z > a) for a >= 0, the same rational approximation as functions/stats.normal_tail."""
+    num = ["3.52624965998911e-2", "0.700383064443688", "6.37396220353165", "33.912866078383",
+           "112.079291497871", "221.213596169931", "220.206867912376"]
+    den = ["8.83883476483184e-2", "1.75566716318264", "16.064177579207", "86.7807322029461",
+           "296.564248779674", "637.333633378831", "793.826512519948", "440.413735824752"]
+
+    def horner(cs):
+        acc = cs[0]
+        for c in cs[1:]:
+            acc = f"({acc}) * {a} + {c}"
+        return acc
+
+    far = f"{a} + 0.65"
+    for k in ("4.0", "3.0", "2.0", "1.0"):
+        far = f"{a} + {k} / ({far})"
+    e = f"exp(-({a}) * ({a}) / 2)"
+    return (f"CASE WHEN {a} > 37 THEN 0.0 WHEN {a} < 7.07106781186547 THEN {e} * ({horner(num)}) / ({horner(den)}) "
+            f"ELSE {e} / ({far}) / 2.506628274631 END")
+
+
+EXPERIMENT_RESULTS_SQL = f"""
+WITH ev AS (
+  SELECT variant_id, user_id, {ETYPE} = 'conversion' AS conv, {_num_or_null('value')} AS v
+  FROM exp_events WHERE variant_id IS NOT NULL AND {POST}),
+agg AS (SELECT variant_id, count(DISTINCT user_id) AS uu, count(*) AS n,
+               count(DISTINCT CASE WHEN conv THEN user_id END) AS cc, avg(v) AS avg_value FROM ev GROUP BY 1),
+kept AS (
+  SELECT v.experiment_id, v.id AS variant_id, v.key AS variant_key, v.name AS variant_name, v.is_control,
+         agg.uu, agg.n, agg.cc, agg.avg_value, round(100.0 * agg.cc / agg.uu, 2) AS rate,
+         agg.cc * 1.0 / agg.uu AS p_hat
+  FROM variants v JOIN agg ON agg.variant_id = v.id
+  WHERE v.experiment_id IN (SELECT id FROM experiments) AND agg.uu >= 100),
+ci AS (
+  SELECT *, (p_hat + 3.841458820694124 / (2 * uu)) / (1 + 3.841458820694124 / uu) AS center,
+         1.959963984540054 * sqrt((p_hat * (1 - p_hat) + 3.841458820694124 / (4 * uu)) / uu)
+           / (1 + 3.841458820694124 / uu) AS margin
+  FROM kept),
+ctrl AS (SELECT experiment_id, arg_min(variant_id, variant_id) AS c_id, arg_min(rate, variant_id) AS c_rate,
+                arg_min(cc, variant_id) AS c_cc, arg_min(uu, variant_id) AS c_uu
+         FROM kept WHERE is_control GROUP BY 1),
+z AS (
+  SELECT ci.*, c.c_id, c.c_rate, c.c_cc, c.c_uu,
+         (c.c_cc + ci.cc) * 1.0 / (c.c_uu + ci.uu) AS pool
+  FROM ci LEFT JOIN ctrl c ON c.experiment_id = ci.experiment_id),
+zz AS (
+  SELECT *, sqrt(pool * (1 - pool) * (1.0 / c_uu + 1.0 / uu)) AS se FROM z),
+zs AS (
+  SELECT *, CASE WHEN se > 0 THEN abs((cc * 1.0 / uu - c_cc * 1.0 / c_uu) / se) END AS az FROM zz)
+SELECT experiment_id, variant_id, variant_key, variant_name, is_control, CAST(uu AS BIGINT) AS unique_users,
+       CAST(n AS BIGINT) AS total_events, CAST(cc AS BIGINT) AS conversion_count, rate AS conversion_rate, avg_value,
+       least(100.0, greatest(0.0, center - margin) * 100) AS ci_lower, least(100.0, least(1.0, center + margin) * 100) AS ci_upper,
+       CASE WHEN c_id IS NOT NULL AND NOT is_control
+            THEN CASE WHEN c_rate = 0 THEN 0.0 ELSE round((rate - c_rate) / c_rate * 100, 2) END END AS lift_vs_control,
+       CASE WHEN c_id IS NOT NULL AND NOT is_control
+            THEN CASE WHEN az IS NULL THEN 1.0 ELSE round(least(1.0, 2 * ({_normal_tail('az')})), 4) END END AS p_value,
+       CASE WHEN c_id IS NOT NULL AND NOT is_control
+            THEN (CASE WHEN az IS NULL THEN 1.0 ELSE round(least(1.0, 2 * ({_normal_tail('az')})), 4) END) < 0.05 END
+         AS is_significant
+FROM zs
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -670,4 +733,5 @@ ORACLE_SQL: dict[str, str] = {
     "bucketed_event_counts": BUCKETED_EVENT_COUNTS_SQL,
     "storage_distribution": STORAGE_DISTRIBUTION_SQL,
     "ingest_cdc_assignments": INGEST_CDC_ASSIGNMENTS_SQL,
+    "experiment_results": EXPERIMENT_RESULTS_SQL,
 }
