@@ -681,6 +681,75 @@ SELECT experiment_id, variant_id, variant_key, variant_name, is_control, CAST(uu
 FROM zs
 """
 
+_RECORDS = """
+  SELECT topic, kafka_partition, kafka_offset, value,
+         CASE WHEN value IS NULL THEN []::VARCHAR[] ELSE json_keys(value) END AS k,
+         json_extract_string(value, '$.event_type') AS et
+  FROM (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, value
+        FROM stream_records)
+  WHERE value IS NULL OR (json_valid(value) AND json_type(value) = 'OBJECT')
+"""
+
+_TYPED_RECORDS = f"""
+  SELECT *,
+    CASE WHEN list_contains(k, 'event_type') OR list_contains(k, 'event_name') THEN 'event'
+         WHEN list_contains(k, 'experiment_id') AND list_contains(k, 'variants') THEN 'experiment'
+         WHEN list_contains(k, 'user_id') AND list_contains(k, 'assignment_id') THEN 'assignment'
+         WHEN list_contains(k, 'optimization_type') OR list_contains(k, 'improvement_percentage') THEN 'optimization'
+         WHEN list_contains(k, 'user_id') AND (list_contains(k, 'profile') OR list_contains(k, 'preferences')
+              OR list_contains(k, 'segment')) THEN 'user_data'
+         WHEN list_contains(k, 'metrics') OR list_contains(k, 'aggregates') OR list_contains(k, 'timestamp')
+              OR list_contains(k, 'dimensions') THEN 'analytics'
+         WHEN len(k) > 10 AND list_contains(k, 'timestamp') THEN 'event'
+         ELSE 'unknown' END AS data_type,
+    len(list_intersect(k, ['user_journey', 'session_id', 'referrer', 'page_content', 'interaction_sequence',
+                           'device_info', 'location', 'experiment_variants', 'personalization_data'])) >= 3 AS rich
+  FROM ({_RECORDS})
+"""
+
+CLASSIFY_RECORDS_SQL = f"""
+WITH t AS ({_TYPED_RECORDS})
+SELECT topic, kafka_partition, kafka_offset, data_type,
+  CASE WHEN data_type = 'event' AND et IN ('conversion', 'signup', 'purchase', 'error') THEN 'real_time'
+       WHEN data_type = 'event' THEN 'near_real_time' WHEN data_type = 'assignment' THEN 'real_time'
+       WHEN data_type IN ('experiment', 'optimization') THEN 'ai_enhanced' WHEN data_type = 'analytics' THEN 'batch'
+       WHEN data_type = 'user_data' THEN 'near_real_time' ELSE 'batch' END AS processing_type,
+  CASE WHEN data_type = 'unknown' THEN ['operational'] ELSE list_filter([
+       CASE WHEN data_type IN ('experiment', 'assignment', 'user_data') THEN 'operational' END,
+       CASE WHEN data_type IN ('event', 'analytics') THEN 'analytical' END,
+       CASE WHEN data_type IN ('experiment', 'optimization') OR (data_type = 'event' AND rich) THEN 'semantic' END,
+       CASE WHEN data_type IN ('assignment', 'user_data') THEN 'cache' END], lambda x: x IS NOT NULL) END AS storage_types,
+  CAST(CASE WHEN data_type = 'event' AND et IN ('error', 'failure') THEN 1 WHEN data_type = 'assignment' THEN 2
+       WHEN data_type = 'event' AND et IN ('conversion', 'purchase') THEN 3 WHEN data_type = 'experiment' THEN 4
+       WHEN data_type = 'event' THEN 5 WHEN data_type = 'user_data' THEN 6
+       WHEN data_type IN ('analytics', 'optimization') THEN 7 ELSE 8 END AS INTEGER) AS priority,
+  data_type IN ('experiment', 'optimization') OR (data_type = 'event' AND rich)
+    OR (data_type = 'user_data' AND list_contains(k, 'behavior')) AS ai_enhanced,
+  rich AS rich_context,
+  least(1.0, 0.5 + CASE WHEN data_type = 'unknown' THEN 0 ELSE 0.3 END + 0.2 * CASE data_type
+       WHEN 'experiment' THEN len(list_intersect(k, ['experiment_id', 'variants', 'hypothesis'])) / 3.0
+       WHEN 'event' THEN len(list_intersect(k, ['event_type', 'event_name', 'timestamp'])) / 3.0
+       WHEN 'user_data' THEN len(list_intersect(k, ['user_id', 'profile', 'preferences'])) / 3.0
+       WHEN 'assignment' THEN len(list_intersect(k, ['assignment_id', 'variant_id'])) / 2.0
+       WHEN 'optimization' THEN len(list_intersect(k, ['optimization_type', 'improvement_percentage'])) / 2.0
+       ELSE 0 END) AS confidence
+FROM t
+"""
+
+ROUTE_DESTINATIONS_SQL = f"""
+WITH t AS ({_TYPED_RECORDS}),
+d AS (SELECT topic, kafka_partition, kafka_offset, data_type, list_filter([
+        CASE WHEN data_type IN ('experiment', 'assignment', 'user_data')
+                  OR (data_type = 'event' AND et IN ('error', 'failure')) THEN 'postgresql' END,
+        CASE WHEN data_type IN ('assignment', 'user_data') THEN 'redis' END,
+        CASE WHEN data_type IN ('event', 'analytics') THEN 'clickhouse' END,
+        CASE WHEN data_type IN ('experiment', 'optimization') OR (data_type = 'event' AND rich)
+                  OR (data_type = 'user_data' AND list_contains(k, 'behavior')) THEN 'chromadb' END],
+        lambda x: x IS NOT NULL) AS destinations FROM t)
+SELECT topic, kafka_partition, kafka_offset, data_type, destinations, CAST(len(destinations) AS INTEGER) AS destination_count
+FROM d
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -734,4 +803,6 @@ ORACLE_SQL: dict[str, str] = {
     "storage_distribution": STORAGE_DISTRIBUTION_SQL,
     "ingest_cdc_assignments": INGEST_CDC_ASSIGNMENTS_SQL,
     "experiment_results": EXPERIMENT_RESULTS_SQL,
+    "classify_records": CLASSIFY_RECORDS_SQL,
+    "route_destinations": ROUTE_DESTINATIONS_SQL,
 }
