@@ -750,6 +750,52 @@ SELECT topic, kafka_partition, kafka_offset, data_type, destinations, CAST(len(d
 FROM d
 """
 
+PARSE_JSON_OR_RAW_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, value
+           FROM stream_records),
+c AS (SELECT *, value IS NULL OR COALESCE(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false) AS ok
+      FROM m)
+SELECT topic, kafka_partition, kafka_offset, ok AS is_valid,
+       CASE WHEN value IS NULL THEN '{}' WHEN ok THEN CAST(json(CASE WHEN ok THEN value END) AS VARCHAR) END AS data,
+       CASE WHEN NOT ok THEN value END AS raw_data, NOT ok AS deserialization_error
+FROM c
+"""
+
+UPSERT_ASSIGNMENTS_SQL = """
+WITH m AS (
+  SELECT kafka_ts, kafka_offset, value FROM cdc_messages
+  WHERE topic = 'experiments.public.assignments' AND value IS NOT NULL AND json_valid(value)
+    AND json_extract_string(value, '$.op') IN ('r', 'c', 'u') AND json_type(value, '$.after') = 'OBJECT'),
+a AS (
+  SELECT CAST(json_extract(value, '$.after.experiment_id') AS BIGINT) AS experiment_id,
+         json_extract_string(value, '$.after.user_id') AS user_id,
+         TRY_CAST(json_extract_string(value, '$.after.id') AS BIGINT) AS id,
+         CAST(json_extract(value, '$.after.variant_id') AS BIGINT) AS variant_id,
+         CAST(json_extract(value, '$.after.version') AS INTEGER) AS version,
+         json_extract_string(value, '$.after.source') AS source,
+         json_extract_string(value, '$.after.context') AS context,
+         TRY_CAST(json_extract_string(value, '$.after.assigned_at') AS TIMESTAMPTZ) AS assigned_at,
+         TRY_CAST(json_extract_string(value, '$.after.enrolled_at') AS TIMESTAMPTZ) AS enrolled_at,
+         TRY_CAST(json_extract_string(value, '$.after.updated_at') AS TIMESTAMPTZ) AS updated_at,
+         kafka_ts, kafka_offset
+  FROM m),
+b AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY version DESC NULLS LAST,
+                                     updated_at DESC NULLS LAST, kafka_ts DESC, kafka_offset DESC) AS rn
+        FROM a WHERE experiment_id IS NOT NULL AND user_id IS NOT NULL) WHERE rn = 1)
+SELECT COALESCE(s.experiment_id, b.experiment_id) AS experiment_id, COALESCE(s.user_id, b.user_id) AS user_id,
+       CASE WHEN s.id IS NOT NULL THEN s.id ELSE b.id END AS id,
+       CASE WHEN b.experiment_id IS NOT NULL THEN b.variant_id ELSE s.variant_id END AS variant_id,
+       CASE WHEN b.experiment_id IS NOT NULL THEN b.source ELSE s.source END AS source,
+       CASE WHEN b.experiment_id IS NOT NULL THEN b.context ELSE s.context END AS context,
+       CASE WHEN s.id IS NOT NULL THEN s.version ELSE b.version END AS version,
+       timezone('UTC', CASE WHEN s.id IS NOT NULL THEN s.assigned_at ELSE b.assigned_at END) AS assigned_at,
+       timezone('UTC', CASE WHEN s.id IS NOT NULL THEN s.enrolled_at ELSE b.enrolled_at END) AS enrolled_at,
+       timezone('UTC', CASE WHEN b.experiment_id IS NOT NULL THEN b.updated_at ELSE s.updated_at END) AS updated_at,
+       CASE WHEN s.id IS NULL THEN 'inserted' WHEN b.experiment_id IS NULL THEN 'unchanged' ELSE 'updated' END AS action
+FROM assignments s FULL OUTER JOIN b ON s.experiment_id = b.experiment_id AND s.user_id = b.user_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -805,4 +851,6 @@ ORACLE_SQL: dict[str, str] = {
     "experiment_results": EXPERIMENT_RESULTS_SQL,
     "classify_records": CLASSIFY_RECORDS_SQL,
     "route_destinations": ROUTE_DESTINATIONS_SQL,
+    "parse_json_or_raw": PARSE_JSON_OR_RAW_SQL,
+    "upsert_assignments": UPSERT_ASSIGNMENTS_SQL,
 }
