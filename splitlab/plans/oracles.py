@@ -796,6 +796,65 @@ SELECT COALESCE(s.experiment_id, b.experiment_id) AS experiment_id, COALESCE(s.u
 FROM assignments s FULL OUTER JOIN b ON s.experiment_id = b.experiment_id AND s.user_id = b.user_id
 """
 
+_CAPTURED_EVENTS = """
+  WITH m AS (
+    SELECT topic, kafka_ts, kafka_offset, value FROM cdc_messages
+    WHERE topic IN ('experiments.public.events', 'experiments.public.outbox_events') AND value IS NOT NULL
+      AND json_valid(value) AND json_extract_string(value, '$.op') IN ('r', 'c', 'u')
+      AND json_type(value, '$.after') = 'OBJECT'),
+  r AS (
+    SELECT topic, kafka_ts, kafka_offset,
+           CASE WHEN topic = 'experiments.public.events' THEN json_extract(value, '$.after')
+                WHEN lower(json_extract_string(value, '$.after.aggregate_type')) = 'event'
+                     AND json_valid(json_extract_string(value, '$.after.payload'))
+                THEN CAST(json_extract_string(value, '$.after.payload') AS JSON) END AS row_json,
+           json_extract_string(value, '$.after.aggregate_id') AS aggregate_id
+    FROM m
+    WHERE topic = 'experiments.public.events' OR lower(json_extract_string(value, '$.after.aggregate_type')) = 'event'),
+  e AS (
+    SELECT COALESCE(json_extract_string(row_json, '$.id'), json_extract_string(row_json, '$.event_id'),
+                    CASE WHEN topic = 'experiments.public.outbox_events' THEN aggregate_id END) AS id,
+           TRY_CAST(json_extract(row_json, '$.experiment_id') AS BIGINT) AS experiment_id,
+           json_extract_string(row_json, '$.user_id') AS user_id,
+           TRY_CAST(json_extract_string(row_json, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+           kafka_ts, kafka_offset
+    FROM r)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_ts DESC, kafka_offset DESC) AS rn
+                 FROM e WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH c AS ({_CAPTURED_EVENTS}),
+f AS (SELECT COALESCE(ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ts,
+             COALESCE(ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') < TIMESTAMPTZ '1971-01-01 00:00:00+00' AS epoch,
+             user_id IS NULL OR trim(user_id) = '' AS empty_user, experiment_id IS NULL OR experiment_id = 0 AS zero_exp
+      FROM c),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE epoch) AS ep, count(*) FILTER (WHERE empty_user) AS eu,
+             count(*) FILTER (WHERE zero_exp) AS ze,
+             count(*) FILTER (WHERE NOT (epoch OR empty_user OR zero_exp)) AS valid, max(ts) AS latest FROM f)
+SELECT CAST(total AS BIGINT) AS total_events, CAST(ep AS BIGINT) AS epoch_timestamps, CAST(eu AS BIGINT) AS empty_user_ids,
+       CAST(ze AS BIGINT) AS zero_experiment_ids, CAST(valid AS BIGINT) AS valid_events,
+       round(100.0 * valid / total, 2) AS valid_pct, timezone('UTC', latest) AS latest_event,
+       CASE WHEN round(100.0 * valid / total, 2) >= 99 THEN 'healthy'
+            WHEN round(100.0 * valid / total, 2) >= 90 THEN 'degraded' ELSE 'unhealthy' END AS health
+FROM a
+"""
+
+RECONCILE_SOURCE_SINK_SQL = f"""
+WITH k AS (SELECT id, experiment_id FROM ({_CAPTURED_EVENTS})),
+s AS (SELECT DISTINCT ON (id) id, experiment_id FROM exp_events),
+j AS (SELECT COALESCE(s.id, k.id) AS id, CASE WHEN s.id IS NOT NULL THEN s.experiment_id ELSE k.experiment_id END AS exp,
+             s.id IS NOT NULL AS in_s, k.id IS NOT NULL AS in_k
+      FROM s FULL OUTER JOIN k ON s.id = k.id)
+SELECT exp AS experiment_id, CAST(count(*) FILTER (WHERE in_s) AS BIGINT) AS source_events,
+       CAST(count(*) FILTER (WHERE in_k) AS BIGINT) AS sink_events,
+       CAST(count(*) FILTER (WHERE in_s AND NOT in_k) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE in_k AND NOT in_s) AS BIGINT) AS extra,
+       CASE WHEN count(*) FILTER (WHERE in_s) > 0
+            THEN round(100.0 * count(*) FILTER (WHERE in_s AND NOT in_k) / count(*) FILTER (WHERE in_s), 2) END AS loss_pct
+FROM j GROUP BY exp
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -853,4 +912,6 @@ ORACLE_SQL: dict[str, str] = {
     "route_destinations": ROUTE_DESTINATIONS_SQL,
     "parse_json_or_raw": PARSE_JSON_OR_RAW_SQL,
     "upsert_assignments": UPSERT_ASSIGNMENTS_SQL,
+    "data_quality_report": DATA_QUALITY_REPORT_SQL,
+    "reconcile_source_sink": RECONCILE_SOURCE_SINK_SQL,
 }
