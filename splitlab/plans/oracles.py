@@ -817,6 +817,12 @@ _CAPTURED_EVENTS = """
            TRY_CAST(json_extract(row_json, '$.experiment_id') AS BIGINT) AS experiment_id,
            json_extract_string(row_json, '$.user_id') AS user_id,
            TRY_CAST(json_extract_string(row_json, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+           TRY_CAST(json_extract(row_json, '$.variant_id') AS BIGINT) AS variant_id,
+           json_extract_string(row_json, '$.variant_key') AS variant_key,
+           json_extract_string(row_json, '$.event_type') AS event_type,
+           TRY_CAST(json_extract_string(row_json, '$.assignment_at') AS TIMESTAMPTZ) AS assignment_at,
+           json_extract_string(row_json, '$.properties') AS properties,
+           json_extract_string(row_json, '$.session_id') AS session_id,
            kafka_ts, kafka_offset
     FROM r)
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_ts DESC, kafka_offset DESC) AS rn
@@ -855,6 +861,22 @@ SELECT exp AS experiment_id, CAST(count(*) FILTER (WHERE in_s) AS BIGINT) AS sou
 FROM j GROUP BY exp
 """
 
+INGEST_CDC_EVENTS_SQL = f"""
+WITH c AS ({_CAPTURED_EVENTS}),
+t AS (SELECT id, experiment_id, NULLIF(user_id, '') AS user_id, variant_id, variant_key, event_type, ts AS "timestamp",
+             assignment_at, properties, session_id FROM c)
+SELECT id, experiment_id, user_id, variant_id, variant_key, event_type, timezone('UTC', "timestamp") AS "timestamp",
+       timezone('UTC', assignment_at) AS assignment_at, properties, session_id,
+       {UTC_DATE.format(c='"timestamp"')} AS event_date, CAST({UTC_HOUR.format(c='"timestamp"')} AS INTEGER) AS event_hour,
+       NULLIF(CASE WHEN json_valid(properties) THEN json_extract_string(properties, '$.page') END, '') AS page,
+       NULLIF(CASE WHEN json_valid(properties) THEN json_extract_string(properties, '$.device') END, '') AS device,
+       {_num('value')} AS value, {_num('score', True)} AS score, {_num('duration', True)} AS duration,
+       {_num('session_duration', True)} AS session_duration,
+       {ETYPE} = 'conversion' AS is_conversion, {ETYPE} = 'exposure' AS is_exposure, {ETYPE} = 'click' AS is_click,
+       {ETYPE} = 'page_view' AS is_pageview, {VALID} AS is_valid
+FROM t
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -914,4 +936,6 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_assignments": UPSERT_ASSIGNMENTS_SQL,
     "data_quality_report": DATA_QUALITY_REPORT_SQL,
     "reconcile_source_sink": RECONCILE_SOURCE_SINK_SQL,
+    "ingest_cdc_events": INGEST_CDC_EVENTS_SQL,
+    "stream_cdc_events": INGEST_CDC_EVENTS_SQL,
 }
