@@ -877,6 +877,125 @@ SELECT id, experiment_id, user_id, variant_id, variant_key, event_type, timezone
 FROM t
 """
 
+STREAM_HOURLY_COUNTERS_SQL = f"""
+SELECT experiment_id, variant_id, {ETYPE} AS event_type, date_trunc('hour', timezone('UTC', "timestamp")) AS hour,
+       CAST(count(*) AS BIGINT) AS count
+FROM exp_events GROUP BY 1, 2, 3, 4
+"""
+
+STREAM_ENRICH_VALIDITY_SQL = """
+SELECT e.id, e.experiment_id, e.user_id, a.variant_id AS assigned_variant_id,
+       timezone('UTC', a.assigned_at) AS assigned_at,
+       CASE WHEN a.assigned_at IS NULL THEN 'no_assignment' WHEN e."timestamp" < a.assigned_at THEN 'pre_assignment'
+            ELSE 'post_assignment' END AS flag,
+       COALESCE(e.variant_id IS NOT NULL AND e.variant_id IS DISTINCT FROM a.variant_id, false) AS variant_mismatch
+FROM exp_events e LEFT JOIN assignments a ON a.experiment_id = e.experiment_id AND a.user_id = e.user_id
+"""
+
+USER_JOURNEYS_SQL = f"""
+WITH g AS (
+  SELECT experiment_id, user_id, list({ETYPE} ORDER BY "timestamp", id) AS journey, count(*) AS n,
+         sum({_num('value')}) AS total_value, count(DISTINCT session_id) AS sessions, max(variant_id) AS vid
+  FROM exp_events GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT g.experiment_id, g.user_id, v.key AS variant_key, g.journey, CAST(n AS BIGINT) AS event_count, total_value,
+       CAST(sessions AS BIGINT) AS sessions
+FROM g LEFT JOIN variants v ON v.id = g.vid
+"""
+
+USER_TIMELINE_SQL = """
+WITH who AS (SELECT user_id FROM exp_events GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1),
+r AS (SELECT e.*, row_number() OVER (ORDER BY "timestamp" DESC, id) AS rank
+      FROM exp_events e WHERE user_id = (SELECT user_id FROM who))
+SELECT r.id, r.experiment_id, v.key AS variant_key, r.event_type, timezone('UTC', r."timestamp") AS "timestamp",
+       r.properties, CAST(rank AS INTEGER) AS rank
+FROM r LEFT JOIN variants v ON v.id = r.variant_id WHERE rank <= 100
+"""
+
+FUNNEL_METRICS_SQL = f"""
+WITH q AS (SELECT experiment_id, variant_id, user_id, "timestamp" AS ts, {ETYPE} AS t FROM exp_events
+           WHERE variant_id IS NOT NULL AND {POST}),
+g AS (SELECT DISTINCT experiment_id, variant_id FROM q),
+s1 AS (SELECT experiment_id, variant_id, user_id, min(ts) AS t1 FROM q WHERE t = 'exposure' GROUP BY 1, 2, 3),
+s2 AS (SELECT s1.experiment_id, s1.variant_id, s1.user_id, min(q.ts) AS t2 FROM s1 JOIN q USING (experiment_id, variant_id, user_id)
+       WHERE q.t = 'click' AND q.ts >= s1.t1 GROUP BY 1, 2, 3),
+s3 AS (SELECT s2.experiment_id, s2.variant_id, s2.user_id, min(q.ts) AS t3 FROM s2 JOIN q USING (experiment_id, variant_id, user_id)
+       WHERE q.t = 'conversion' AND q.ts >= s2.t2 GROUP BY 1, 2, 3),
+c AS (SELECT g.experiment_id, g.variant_id,
+             (SELECT count(*) FROM s1 WHERE s1.experiment_id = g.experiment_id AND s1.variant_id = g.variant_id) AS r1,
+             (SELECT count(*) FROM s2 WHERE s2.experiment_id = g.experiment_id AND s2.variant_id = g.variant_id) AS r2,
+             (SELECT count(*) FROM s3 WHERE s3.experiment_id = g.experiment_id AND s3.variant_id = g.variant_id) AS r3
+      FROM g),
+u AS (SELECT experiment_id, variant_id, 1 AS step_order, 'exposure' AS step, r1 AS reached, r1 FROM c
+      UNION ALL SELECT experiment_id, variant_id, 2, 'click', r2, r1 FROM c
+      UNION ALL SELECT experiment_id, variant_id, 3, 'conversion', r3, r1 FROM c)
+SELECT u.experiment_id, u.variant_id, v.key AS variant_key, CAST(step_order AS INTEGER) AS step_order, step,
+       CAST(reached AS BIGINT) AS users_reached,
+       CASE WHEN r1 > 0 THEN round(100.0 * reached / r1, 2) ELSE 0 END AS conversion_rate
+FROM u LEFT JOIN variants v ON v.id = u.variant_id
+"""
+
+FILTER_EVENTS_BY_PROPERTIES_SQL = f"""
+SELECT id, user_id, variant_id, event_type, timezone('UTC', "timestamp") AS "timestamp"
+FROM exp_events
+WHERE experiment_id = 1 AND {POST} AND json_valid(properties)
+  AND json_extract_string(properties, '$.device') = 'mobile' AND json_extract_string(properties, '$.page') = '/checkout'
+"""
+
+_CURRENT_PAST = """
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY created_at DESC, outcome) AS rn
+                 FROM past_experiments) WHERE rn = 1
+"""
+
+SIMILAR_EXPERIMENTS_SQL = f"""
+WITH cur AS ({_CURRENT_PAST}),
+ok AS (SELECT * FROM cur WHERE embedding IS NOT NULL AND len(embedding) > 0
+       AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+pairs AS (SELECT q.experiment_id AS query_id, c.experiment_id AS neighbor_id, c.outcome,
+                 list_cosine_similarity(CAST(q.embedding AS DOUBLE[]), CAST(c.embedding AS DOUBLE[])) AS similarity
+          FROM ok q JOIN ok c ON c.experiment_id <> q.experiment_id
+          WHERE c.outcome IN ('success', 'failure', 'neutral')),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, neighbor_id) AS rank FROM pairs)
+SELECT query_id, neighbor_id, similarity, CAST(rank AS INTEGER) AS rank, outcome FROM r
+WHERE rank <= 20 AND similarity >= 0.7
+"""
+
+SIMILAR_OPTIMIZATIONS_SQL = f"""
+WITH cur AS ({_CURRENT_PAST}),
+q AS (SELECT * FROM cur WHERE embedding IS NOT NULL AND len(embedding) > 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+c AS (SELECT * FROM optimization_patterns WHERE outcome = 'success' AND improvement_percentage >= 10
+      AND embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+pairs AS (SELECT q.experiment_id AS query_id, c.optimization_id, c.improvement_percentage,
+                 list_cosine_similarity(CAST(q.embedding AS DOUBLE[]), CAST(c.embedding AS DOUBLE[])) AS similarity
+          FROM q, c),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, optimization_id) AS rank FROM pairs)
+SELECT query_id, optimization_id, similarity, CAST(rank AS INTEGER) AS rank, improvement_percentage FROM r WHERE rank <= 30
+"""
+
+CDC_LAG_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_ts, value FROM cdc_messages
+  WHERE value IS NOT NULL AND json_valid(value) AND json_extract_string(value, '$.op') IN ('r', 'c', 'u')
+    AND json_type(value, '$.after') = 'OBJECT'),
+c AS (
+  SELECT json_extract_string(value, '$.source.table') AS source_table, kafka_ts,
+         CASE WHEN topic = 'experiments.public.events'
+                THEN TRY_CAST(json_extract_string(value, '$.after.timestamp') AS TIMESTAMPTZ)
+              WHEN topic = 'experiments.public.outbox_events'
+                THEN TRY_CAST(json_extract_string(CASE WHEN json_valid(json_extract_string(value, '$.after.payload'))
+                     THEN json_extract_string(value, '$.after.payload') END, '$.timestamp') AS TIMESTAMPTZ)
+              WHEN topic = 'experiments.public.assignments'
+                THEN TRY_CAST(json_extract_string(value, '$.after.updated_at') AS TIMESTAMPTZ) END AS change_ts
+  FROM m),
+l AS (SELECT source_table, CAST(timezone('UTC', kafka_ts) AS DATE) AS day,
+             (epoch_us(kafka_ts) - epoch_us(change_ts)) / 1e6 AS lag_s
+      FROM c WHERE change_ts IS NOT NULL AND change_ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00')
+SELECT source_table, day, CAST(count(*) AS BIGINT) AS messages, max(lag_s) AS max_lag_s,
+       quantile_cont(lag_s, 0.95) AS p95_lag_s, CAST(count(*) FILTER (WHERE lag_s > 300) AS BIGINT) AS late_messages,
+       max(lag_s) > 300 AS alert
+FROM l GROUP BY 1, 2
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -938,4 +1057,14 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_source_sink": RECONCILE_SOURCE_SINK_SQL,
     "ingest_cdc_events": INGEST_CDC_EVENTS_SQL,
     "stream_cdc_events": INGEST_CDC_EVENTS_SQL,
+    "stream_latest_assignments": INGEST_CDC_ASSIGNMENTS_SQL,
+    "stream_hourly_counters": STREAM_HOURLY_COUNTERS_SQL,
+    "stream_enrich_validity": STREAM_ENRICH_VALIDITY_SQL,
+    "user_journeys": USER_JOURNEYS_SQL,
+    "user_timeline": USER_TIMELINE_SQL,
+    "funnel_metrics": FUNNEL_METRICS_SQL,
+    "filter_events_by_properties": FILTER_EVENTS_BY_PROPERTIES_SQL,
+    "similar_experiments": SIMILAR_EXPERIMENTS_SQL,
+    "similar_optimizations": SIMILAR_OPTIMIZATIONS_SQL,
+    "cdc_lag": CDC_LAG_SQL,
 }
