@@ -996,6 +996,142 @@ SELECT source_table, day, CAST(count(*) AS BIGINT) AS messages, max(lag_s) AS ma
 FROM l GROUP BY 1, 2
 """
 
+CLASSIFY_PROCESSING_AND_STORAGE_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, data_type, processing_type, storage_types
+FROM ({CLASSIFY_RECORDS_SQL})
+"""
+
+_NEIGHBOURS = f"""
+  SELECT cur.experiment_id, cur.duration_days, cur.industry,
+         count(n.neighbor_id) AS total, count(*) FILTER (WHERE n.outcome = 'success') AS successes,
+         count(*) FILTER (WHERE n.outcome = 'failure') AS failures
+  FROM ({_CURRENT_PAST}) cur LEFT JOIN ({SIMILAR_EXPERIMENTS_SQL}) n ON n.query_id = cur.experiment_id
+  GROUP BY 1, 2, 3
+"""
+
+OUTCOME_PREDICTION_SQL = f"""
+WITH x AS ({_NEIGHBOURS}),
+p AS (SELECT *, CASE WHEN total > 0 THEN 0.7 * successes / total + 0.15 END AS p FROM x)
+SELECT experiment_id,
+       CASE WHEN total = 0 THEN 'unknown' WHEN p > 0.6 THEN 'success' WHEN p > 0.4 THEN 'neutral' ELSE 'failure' END
+         AS predicted_outcome,
+       round(p, 3) AS success_probability,
+       CASE WHEN total > 0 THEN least(0.9, total / 10.0) ELSE 0.0 END AS confidence,
+       CAST(total AS BIGINT) AS based_on_similar_experiments
+FROM p
+"""
+
+RISK_FLAGS_SQL = f"""
+WITH x AS ({_NEIGHBOURS}),
+r AS (SELECT experiment_id, list_filter([CASE WHEN duration_days < 7 THEN 'sample_size' END,
+                                         CASE WHEN industry = 'ecommerce' THEN 'seasonality' END,
+                                         CASE WHEN total > 0 AND failures > 0.4 * total THEN 'historical_failure' END],
+                                        lambda v: v IS NOT NULL) AS risk_types,
+             total > 0 AND failures > 0.4 * total AS hist
+      FROM x)
+SELECT experiment_id, risk_types, CAST(len(risk_types) AS INTEGER) AS risk_count,
+       CASE WHEN hist THEN 'high' WHEN len(risk_types) > 0 THEN 'medium' ELSE 'low' END AS overall_risk_level
+FROM r
+"""
+
+CONFIDENCE_SCORES_SQL = f"""
+WITH x AS ({_NEIGHBOURS}),
+m AS (SELECT query_id, count(*) AS m FROM ({SIMILAR_OPTIMIZATIONS_SQL}) GROUP BY 1),
+j AS (SELECT x.*, COALESCE(m.m, 0) AS m FROM x LEFT JOIN m ON m.query_id = x.experiment_id)
+SELECT experiment_id, CAST(total AS BIGINT) AS similar_count, CAST(m AS BIGINT) AS pattern_count,
+       least(1.0, 0.4 + least(0.4, 0.04 * total) + 0.2 * CASE WHEN total > 0 THEN least(0.9, total / 10.0) ELSE 0 END)
+         AS prediction_confidence,
+       least(1.0, 0.5 + least(0.3, 0.03 * m) + least(0.2, 0.02 * successes)) AS optimization_confidence
+FROM j
+"""
+
+EXPECTED_IMPACT_SQL = f"""
+WITH cur AS ({_CURRENT_PAST}),
+s AS (SELECT query_id, count(*) AS n, avg(improvement_percentage) AS mean, stddev_samp(improvement_percentage) AS sd
+      FROM ({SIMILAR_OPTIMIZATIONS_SQL}) WHERE improvement_percentage > 0 GROUP BY 1),
+j AS (SELECT cur.experiment_id, COALESCE(s.n, 0) AS n, s.mean, CASE WHEN s.n = 1 THEN 10.0 ELSE s.sd END AS sd
+      FROM cur LEFT JOIN s ON s.query_id = cur.experiment_id)
+SELECT experiment_id, CASE WHEN n > 0 THEN round(mean, 1) ELSE 0.0 END AS expected_lift_percentage,
+       CASE WHEN n > 0 THEN round(mean - sd, 1) END AS lower, CASE WHEN n > 0 THEN round(mean + sd, 1) END AS upper,
+       CASE WHEN n > 0 THEN least(0.9, n / 10.0) ELSE 0.0 END AS confidence, CAST(n AS BIGINT) AS based_on_experiments
+FROM j
+"""
+
+EXPERIMENT_STATS_SIMPLE_SQL = """
+WITH u AS (SELECT DISTINCT experiment_id, user_id FROM assignments),
+e AS (SELECT experiment_id, user_id, count(*) AS n FROM exp_events GROUP BY 1, 2),
+j AS (SELECT u.experiment_id, COALESCE(e.n, 0) AS n FROM u LEFT JOIN e USING (experiment_id, user_id))
+SELECT experiment_id, CAST(count(*) AS BIGINT) AS total_assignments, CAST(sum(n) AS BIGINT) AS total_events,
+       round(sum(n) * 100.0 / count(*), 2) AS events_per_user_pct
+FROM j GROUP BY 1
+"""
+
+RESULTS_SUMMARY_SQL = f"""
+WITH r AS ({EXPERIMENT_RESULTS_SQL}),
+best AS (SELECT experiment_id, arg_max(variant_key, conversion_rate * 1e6 - variant_id) AS best_variant,
+                max(conversion_rate) AS best_rate, count(*) AS total_variants,
+                count(*) FILTER (WHERE is_significant) AS sig FROM r GROUP BY 1),
+win AS (SELECT experiment_id, arg_max(variant_key, conversion_rate * 1e6 - variant_id) AS deploy FROM r
+        WHERE NOT is_control AND is_significant AND lift_vs_control > 0 GROUP BY 1)
+SELECT b.experiment_id, CAST(total_variants AS BIGINT) AS total_variants, best_variant, best_rate AS best_conversion_rate,
+       CAST(sig AS BIGINT) AS significant_improvements,
+       CASE WHEN w.deploy IS NOT NULL THEN 'Deploy ' || w.deploy || ' - significant improvement detected'
+            ELSE 'Continue experiment - no significant difference detected yet' END AS recommendation
+FROM best b LEFT JOIN win w USING (experiment_id)
+"""
+
+_TREATMENT_ROWS = f"""
+  WITH ev AS (SELECT variant_id, user_id, {ETYPE} = 'conversion' AS conv FROM exp_events
+              WHERE variant_id IS NOT NULL AND {POST}),
+  agg AS (SELECT variant_id, count(DISTINCT user_id) AS n, count(DISTINCT CASE WHEN conv THEN user_id END) AS x
+          FROM ev GROUP BY 1),
+  rows AS (SELECT v.experiment_id, v.id AS variant_id, v.is_control, COALESCE(agg.n, 0) AS n, COALESCE(agg.x, 0) AS x
+           FROM variants v LEFT JOIN agg ON agg.variant_id = v.id),
+  ctrl AS (SELECT experiment_id, arg_min(n, variant_id) AS c_n, arg_min(x, variant_id) AS c_x FROM rows
+           WHERE is_control GROUP BY 1)
+  SELECT r.*, c.c_n, c.c_x, CASE WHEN r.n > 0 THEN r.x * 1.0 / r.n ELSE 0 END AS p,
+         CASE WHEN c.c_n > 0 THEN c.c_x * 1.0 / c.c_n ELSE 0 END AS c_p
+  FROM rows r JOIN ctrl c USING (experiment_id) WHERE NOT r.is_control
+"""
+
+STATISTICAL_ANALYSIS_SQL = f"""
+WITH t AS ({_TREATMENT_ROWS}),
+z AS (SELECT *, (c_x + x) * 1.0 / NULLIF(c_n + n, 0) AS pool FROM t),
+zz AS (SELECT *, CASE WHEN c_n > 0 AND n > 0 THEN sqrt(pool * (1 - pool) * (1.0 / c_n + 1.0 / n)) END AS se FROM z),
+pv AS (SELECT *, CASE WHEN se IS NULL OR se = 0 THEN 1.0
+                      ELSE least(1.0, 2 * ({_normal_tail('abs((x * 1.0 / n - c_x * 1.0 / c_n) / se)')})) END AS p_value
+       FROM zz)
+SELECT experiment_id, variant_id,
+       CASE WHEN c_p = 0 THEN 0.0 ELSE round((p - c_p) / c_p * 100, 2) END AS lift_percentage,
+       round(p - c_p, 4) AS absolute_lift,
+       round(least(0.99, greatest(0.05, (n + c_n) / 10000.0)), 3) AS statistical_power, p_value,
+       p_value < 0.05 AS is_significant, CAST(n + c_n AS BIGINT) AS sample_size_total,
+       CASE WHEN n + c_n > 1000 THEN 'adequate' ELSE 'insufficient' END AS sample_size_adequacy,
+       CASE WHEN p_value < 0.05 AND (CASE WHEN c_p = 0 THEN 0.0 ELSE round((p - c_p) / c_p * 100, 2) END) > 0
+            THEN 'implement' ELSE 'continue_testing' END AS recommendation
+FROM pv
+"""
+
+RULE_RECOMMENDATIONS_SQL = f"""
+WITH a AS ({STATISTICAL_ANALYSIS_SQL})
+SELECT experiment_id, variant_id, 'implementation' AS type, 'high' AS priority, 0.9 AS confidence FROM a
+WHERE is_significant AND lift_percentage > 0
+UNION ALL
+SELECT experiment_id, variant_id, 'sample_size', 'medium', 0.8 FROM a WHERE sample_size_total < 1000
+"""
+
+STATISTICAL_POWER_SQL = f"""
+WITH t AS ({_TREATMENT_ROWS}),
+h AS (SELECT *, 2 * (asin(sqrt(p)) - asin(sqrt(c_p))) AS h,
+             CASE WHEN c_n + n > 0 THEN 2.0 * c_n * n / (c_n + n) END AS nh FROM t),
+w AS (SELECT *, abs(h) * sqrt(nh / 2) - 1.959963984540054 AS zb FROM h)
+SELECT experiment_id, variant_id, CAST(c_n AS BIGINT) AS n_control, CAST(n AS BIGINT) AS n_treatment,
+       CASE WHEN c_n = 0 OR n = 0 OR p = c_p THEN 0.0
+            ELSE round(100 * CASE WHEN zb > 0 THEN 1 - ({_normal_tail('abs(zb)')}) ELSE {_normal_tail('abs(zb)')} END, 2)
+       END AS power
+FROM w
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -1067,4 +1203,14 @@ ORACLE_SQL: dict[str, str] = {
     "similar_experiments": SIMILAR_EXPERIMENTS_SQL,
     "similar_optimizations": SIMILAR_OPTIMIZATIONS_SQL,
     "cdc_lag": CDC_LAG_SQL,
+    "classify_processing_and_storage": CLASSIFY_PROCESSING_AND_STORAGE_SQL,
+    "outcome_prediction": OUTCOME_PREDICTION_SQL,
+    "risk_flags": RISK_FLAGS_SQL,
+    "confidence_scores": CONFIDENCE_SCORES_SQL,
+    "expected_impact": EXPECTED_IMPACT_SQL,
+    "experiment_stats_simple": EXPERIMENT_STATS_SIMPLE_SQL,
+    "results_summary": RESULTS_SUMMARY_SQL,
+    "statistical_analysis": STATISTICAL_ANALYSIS_SQL,
+    "rule_recommendations": RULE_RECOMMENDATIONS_SQL,
+    "statistical_power": STATISTICAL_POWER_SQL,
 }
