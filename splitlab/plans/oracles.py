@@ -1132,6 +1132,79 @@ SELECT experiment_id, variant_id, CAST(c_n AS BIGINT) AS n_control, CAST(n AS BI
 FROM w
 """
 
+EXPERIMENT_RESULTS_V1_SQL = f"""
+WITH ev AS (SELECT variant_id, user_id, {UTC_DATE.format(c='"timestamp"')} AS d, {ETYPE} AS t FROM exp_events
+            WHERE variant_id IS NOT NULL AND {POST}),
+g AS (SELECT variant_id, d, t, count(*) AS event_count, count(DISTINCT user_id) AS uu FROM ev GROUP BY 1, 2, 3
+      HAVING count(DISTINCT user_id) >= 100),
+pv AS (SELECT variant_id, sum(uu) AS users, sum(CASE WHEN t = 'conversion' THEN event_count ELSE 0 END) AS conversions
+       FROM g GROUP BY 1),
+rows AS (SELECT v.experiment_id, v.id AS variant_id, v.key AS variant_key, v.is_control,
+                CAST(COALESCE(pv.users, 0) AS BIGINT) AS users, CAST(COALESCE(pv.conversions, 0) AS BIGINT) AS conversions
+         FROM variants v LEFT JOIN pv ON pv.variant_id = v.id WHERE v.experiment_id IN (SELECT id FROM experiments)),
+r2 AS (SELECT *, CASE WHEN users > 0 THEN conversions * 1.0 / users ELSE 0.0 END AS rate FROM rows),
+ci AS (SELECT *, CASE WHEN users > 0 THEN (rate + 3.841458820694124 / (2 * users)) / (1 + 3.841458820694124 / users) END AS center,
+              CASE WHEN users > 0 AND conversions <= users
+                   THEN 1.959963984540054 * sqrt((rate * (1 - rate) + 3.841458820694124 / (4 * users)) / users)
+                        / (1 + 3.841458820694124 / users) END AS margin
+       FROM r2),
+ctrl AS (SELECT experiment_id, arg_min(variant_id, variant_id) AS c_id, arg_min(rate, variant_id) AS c_rate,
+                arg_min(conversions, variant_id) AS c_x, arg_min(users, variant_id) AS c_n FROM r2 WHERE is_control GROUP BY 1),
+tot AS (SELECT experiment_id, sum(users) AS exp_users FROM r2 GROUP BY 1),
+j AS (SELECT ci.*, c.c_id, c.c_rate, c.c_x, c.c_n, tot.exp_users,
+             COALESCE(c.c_id IS NOT NULL AND ci.variant_id <> c.c_id AND c.c_rate > 0, false) AS treat
+      FROM ci LEFT JOIN ctrl c USING (experiment_id) LEFT JOIN tot USING (experiment_id)),
+z AS (SELECT *, CASE WHEN treat AND users > 0 AND c_n > 0 THEN (c_x + conversions) * 1.0 / (c_n + users) END AS pool FROM j),
+zz AS (SELECT *, sqrt(pool * (1 - pool) * (1.0 / c_n + 1.0 / users)) AS se FROM z),
+pv2 AS (SELECT *, CASE WHEN NOT treat THEN NULL WHEN users = 0 OR c_n = 0 OR se = 0 THEN 1.0
+                       ELSE least(1.0, 2 * ({_normal_tail('abs((conversions * 1.0 / users - c_x * 1.0 / c_n) / se)')})) END
+                  AS p_value
+        FROM zz),
+pw AS (SELECT *, CASE WHEN exp_users < 1000 THEN 0.2 WHEN exp_users < 5000 THEN 0.5 WHEN exp_users < 10000 THEN 0.8
+                      ELSE 0.95 END AS power FROM pv2),
+best AS (SELECT experiment_id, arg_max(variant_key, rate * 1e6 - variant_id) AS k FROM pw WHERE p_value < 0.05 GROUP BY 1)
+SELECT pw.experiment_id, variant_id, variant_key, users, conversions, rate,
+       CASE WHEN users >= 100 AND conversions <= users THEN greatest(0.0, center - margin) END AS ci_lower,
+       CASE WHEN users >= 100 AND conversions <= users THEN least(1.0, center + margin) END AS ci_upper,
+       CASE WHEN treat THEN round((rate - c_rate) / c_rate * 100, 2) END AS lift, p_value,
+       CASE WHEN p_value IS NOT NULL THEN p_value < 0.05 END AS is_significant, power,
+       CASE WHEN power < 0.8 THEN 'Continue experiment - insufficient statistical power'
+            WHEN best.k IS NOT NULL
+            THEN 'Deploy variant ' || chr(39) || best.k || chr(39) || ' - statistically significant improvement'
+            ELSE 'No significant difference detected - consider stopping experiment' END AS recommendation
+FROM pw LEFT JOIN best USING (experiment_id)
+"""
+
+TREATMENT_LIFT_VS_CONTROL_SQL = f"""
+WITH ev AS (SELECT * FROM exp_events WHERE {UTC_DATE.format(c='"timestamp"')} >= DATE '2025-03-25' AND variant_id IS NOT NULL),
+agg AS (SELECT experiment_id, variant_id, count(DISTINCT user_id) AS users,
+               avg(CASE WHEN {ETYPE} = 'conversion' THEN 1.0 ELSE 0.0 END) AS rate FROM ev GROUP BY 1, 2),
+rows AS (SELECT agg.*, v.name AS variant_name, v.is_control FROM agg JOIN variants v ON v.id = agg.variant_id),
+ctrl AS (SELECT experiment_id, arg_min(rate, variant_id) AS c_rate, arg_min(users, variant_id) AS c_users FROM rows
+         WHERE is_control GROUP BY 1)
+SELECT r.experiment_id, x.name AS experiment_name, r.variant_id, r.variant_name, r.rate AS conversion_rate,
+       c.c_rate AS control_rate, CAST(r.users AS BIGINT) AS users, CAST(c.c_users AS BIGINT) AS control_users,
+       CASE WHEN c.c_rate > 0 THEN (r.rate - c.c_rate) / c.c_rate * 100 ELSE 0.0 END AS lift_percentage
+FROM rows r JOIN ctrl c USING (experiment_id) LEFT JOIN experiments x ON x.id = r.experiment_id WHERE NOT r.is_control
+"""
+
+SOURCE_COUNTS_SQL = f"""
+SELECT 'Events processed' AS metric, CAST(count(*) AS BIGINT) AS value FROM ({_CAPTURED_EVENTS})
+UNION ALL SELECT 'Events stored', count(*) FROM exp_events
+UNION ALL SELECT 'Assignments created', count(*) FROM assignments
+"""
+
+ROUTE_STREAM_RECORDS_SQL = f"""
+WITH d AS ({ROUTE_DESTINATIONS_SQL}),
+r AS (SELECT topic, kafka_partition, kafka_offset, json_extract_string(value, '$.id') AS record_id
+      FROM (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM stream_records)
+      WHERE value IS NULL OR (json_valid(value) AND json_type(value) = 'OBJECT')),
+c AS (SELECT topic, kafka_partition, kafka_offset, priority FROM ({CLASSIFY_RECORDS_SQL}))
+SELECT d.topic, d.kafka_partition, d.kafka_offset, unnest(d.destinations) AS destination, r.record_id, d.data_type,
+       c.priority
+FROM d JOIN r USING (topic, kafka_partition, kafka_offset) JOIN c USING (topic, kafka_partition, kafka_offset)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -1213,4 +1286,8 @@ ORACLE_SQL: dict[str, str] = {
     "statistical_analysis": STATISTICAL_ANALYSIS_SQL,
     "rule_recommendations": RULE_RECOMMENDATIONS_SQL,
     "statistical_power": STATISTICAL_POWER_SQL,
+    "experiment_results_v1": EXPERIMENT_RESULTS_V1_SQL,
+    "treatment_lift_vs_control": TREATMENT_LIFT_VS_CONTROL_SQL,
+    "source_counts": SOURCE_COUNTS_SQL,
+    "route_stream_records": ROUTE_STREAM_RECORDS_SQL,
 }
