@@ -1205,6 +1205,39 @@ SELECT d.topic, d.kafka_partition, d.kafka_offset, unnest(d.destinations) AS des
 FROM d JOIN r USING (topic, kafka_partition, kafka_offset) JOIN c USING (topic, kafka_partition, kafka_offset)
 """
 
+CLASSIFY_METADATA_SQL = f"""
+WITH r AS ({_RECORDS}),
+t AS (SELECT *, CASE WHEN list_contains(k, 'timestamp')
+                     THEN TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) END AS ts FROM r)
+SELECT topic, kafka_partition, kafka_offset, list_contains(k, 'timestamp') AS has_timestamp,
+       CASE WHEN NOT list_contains(k, 'timestamp') THEN NULL WHEN ts IS NULL THEN 'unknown'
+            WHEN epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(ts) < 60000000 THEN 'very_recent'
+            WHEN epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(ts) < 3600000000 THEN 'recent'
+            WHEN epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(ts) < 86400000000 THEN 'today'
+            ELSE 'older' END AS data_recency,
+       list_contains(k, 'user_id') AS has_user_context, list_contains(k, 'experiment_id') AS has_experiment_context,
+       CAST(length(COALESCE(value, '{{}}')) AS INTEGER) AS estimated_size, CAST(len(k) AS INTEGER) AS field_count,
+       list_filter(k, lambda key: json_type(value, '$."' || key || '"') IN ('OBJECT', 'ARRAY')) AS nested_fields,
+       len(list_filter(k, lambda key: json_type(value, '$."' || key || '"') IN ('OBJECT', 'ARRAY'))) > 0 AS has_nested_data
+FROM t
+"""
+
+EXPLODE_METRICS_SQL = f"""
+WITH c AS (SELECT topic, kafka_partition, kafka_offset FROM ({CLASSIFY_RECORDS_SQL}) WHERE data_type = 'analytics'),
+r AS (SELECT r.*, json_extract(r.value, '$.metrics') AS mj FROM ({_RECORDS}) r JOIN c USING (topic, kafka_partition, kafka_offset)),
+m AS (SELECT *, CASE WHEN mj IS NULL OR json_type(mj) <> 'OBJECT' OR len(json_keys(mj)) = 0
+                     THEN CAST('{{"count": 1}}' AS JSON) ELSE mj END AS metrics,
+             COALESCE(CAST(json_extract(value, '$.dimensions') AS VARCHAR), '{{}}') AS dimensions,
+             TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS ts
+      FROM r WHERE mj IS NULL OR json_type(mj) = 'OBJECT'),
+e AS (SELECT topic, kafka_partition, kafka_offset, unnest(json_keys(metrics)) AS metric_name, metrics, dimensions, ts FROM m),
+v AS (SELECT *, json_type(metrics, '$."' || metric_name || '"') AS jt,
+             TRY_CAST(json_extract_string(metrics, '$."' || metric_name || '"') AS DOUBLE) AS value FROM e),
+bad AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM v WHERE jt NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+SELECT topic, kafka_partition, kafka_offset, metric_name, value, dimensions, timezone('UTC', ts) AS "timestamp"
+FROM v WHERE (topic, kafka_partition, kafka_offset) NOT IN (SELECT * FROM bad)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -1290,4 +1323,6 @@ ORACLE_SQL: dict[str, str] = {
     "treatment_lift_vs_control": TREATMENT_LIFT_VS_CONTROL_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
     "route_stream_records": ROUTE_STREAM_RECORDS_SQL,
+    "classify_metadata": CLASSIFY_METADATA_SQL,
+    "explode_metrics": EXPLODE_METRICS_SQL,
 }
