@@ -1238,6 +1238,31 @@ SELECT topic, kafka_partition, kafka_offset, metric_name, value, dimensions, tim
 FROM v WHERE (topic, kafka_partition, kafka_offset) NOT IN (SELECT * FROM bad)
 """
 
+FUNNEL_ANY_ORDER_SQL = f"""
+WITH q AS (SELECT experiment_id, variant_id, user_id, {ETYPE} AS t FROM exp_events WHERE variant_id IS NOT NULL AND {POST}),
+u AS (SELECT experiment_id, variant_id, user_id, bool_or(t = 'exposure') AS s1, bool_or(t = 'click') AS s2,
+             bool_or(t = 'conversion') AS s3 FROM q GROUP BY 1, 2, 3),
+c AS (SELECT experiment_id, variant_id, count(*) FILTER (WHERE s1) AS r1, count(*) FILTER (WHERE s2) AS r2,
+             count(*) FILTER (WHERE s3) AS r3 FROM u GROUP BY 1, 2),
+s AS (SELECT experiment_id, variant_id, 1 AS step_order, 'exposure' AS step, r1 AS reached, r1 FROM c
+      UNION ALL SELECT experiment_id, variant_id, 2, 'click', r2, r1 FROM c
+      UNION ALL SELECT experiment_id, variant_id, 3, 'conversion', r3, r1 FROM c)
+SELECT s.experiment_id, s.variant_id, v.key AS variant_key, CAST(step_order AS INTEGER) AS step_order, step,
+       CAST(reached AS BIGINT) AS users_reached,
+       CASE WHEN r1 > 0 THEN round(100.0 * reached / r1, 2) ELSE 0 END AS conversion_rate
+FROM s LEFT JOIN variants v ON v.id = s.variant_id
+"""
+
+INDEX_EVENT_MEMORY_SQL = """
+SELECT 'event_' || id || '_' || strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%f') AS doc_id, id,
+       experiment_id, user_id, event_type,
+       concat_ws('. ', CASE WHEN event_type <> '' THEN 'Event: ' || event_type END,
+                 CASE WHEN user_id <> '' THEN 'User: ' || user_id END,
+                 CASE WHEN experiment_id IS NOT NULL THEN 'Experiment: ' || CAST(experiment_id AS VARCHAR) END,
+                 CASE WHEN properties <> '' THEN 'Context: ' || properties END) AS description
+FROM exp_events
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
@@ -1325,4 +1350,6 @@ ORACLE_SQL: dict[str, str] = {
     "route_stream_records": ROUTE_STREAM_RECORDS_SQL,
     "classify_metadata": CLASSIFY_METADATA_SQL,
     "explode_metrics": EXPLODE_METRICS_SQL,
+    "funnel_any_order": FUNNEL_ANY_ORDER_SQL,
+    "index_event_memory": INDEX_EVENT_MEMORY_SQL,
 }
