@@ -9,8 +9,8 @@ VECTORS = {"": 0, "foo": 4138058784, "user123:seed-1:s": 299385813, "user456:see
            "a": 1009084850}
 
 
-def reference_murmur3(data: bytes) -> int:
-    """Straightforward MurmurHash3 x86 32 (seed 0) used as the test's reference."""
+def plain_murmur3(data: bytes) -> int:
+    """Straightforward MurmurHash3 x86 32 (seed 0) used as the independent check."""
     c1, c2, h, n = 0xCC9E2D51, 0x1B873593, 0, len(data)
 
     def rotl(x, r):
@@ -31,8 +31,8 @@ def reference_murmur3(data: bytes) -> int:
     return h ^ (h >> 16)
 
 
-def test_reference_matches_vectors():
-    assert {k: reference_murmur3(k.encode()) for k in VECTORS} == VECTORS
+def test_plain_version_matches_vectors():
+    assert {k: plain_murmur3(k.encode()) for k in VECTORS} == VECTORS
 
 
 def test_spark_expression(spark):
@@ -43,7 +43,7 @@ def test_spark_expression(spark):
     by_key = {r.k: r.h for r in got}
     assert by_key[None] is None
     for k in keys:
-        assert by_key[k] == reference_murmur3(k.encode("utf-8")), k
+        assert by_key[k] == plain_murmur3(k.encode("utf-8")), k
     for k, v in VECTORS.items():
         assert by_key[k] == v
 
