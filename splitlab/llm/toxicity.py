@@ -22,7 +22,7 @@ from .words import FOLDED_VALUE, NOT_ALNUM, U, mix, word_hashes, word_spans
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 2000, 6000  # texts that the model is fitted on, at most about
 MOST_FEATURES = 2048
 BEGINNING = 5  # bytes
-STEPS, RATE, DECAY = 400, 0.05, 1e-4
+STEPS, RATE, DECAY = 400, 0.05, 1e-5
 LEAST_SHARE = 0.01
 
 
@@ -49,8 +49,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.bias + self.weights[known].sum()))))
 
 
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], share: float) -> ToxicityModel:
-    """Minimise the non-negative risk; ``share`` is the part of all documents that is toxic."""
+    """Minimise the non-negative risk under the sigmoid loss, which no single text dominates; ``share`` is the part of all documents that is toxic."""
     prior = float(np.log(share / (1 - share)))
     if not toxic or not unlabelled:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
@@ -69,19 +73,16 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], share: float) ->
         return np.array([np.isin(features, t, assume_unique=True) for t in texts], dtype=np.float32)
 
     x, u = matrix(toxic), matrix(unlabelled)
-    w = np.zeros(len(features) + 1)  # the last is the bias
-    w[-1] = prior
+    w = np.zeros(len(features) + 1, dtype=np.float32)  # the last is the bias
+    w[-1] = -1
     moment, square = np.zeros_like(w), np.zeros_like(w)
-    sigmoid = lambda z: 1 / (1 + np.exp(-z))
     for step in range(1, STEPS + 1):
-        zx, zu = x @ w[:-1] + w[-1], u @ w[:-1] + w[-1]
-        clean_risk = np.logaddexp(0, zu).mean() - share * np.logaddexp(0, zx).mean()
-        gx, gu = -share * sigmoid(-zx) / len(x), np.zeros(len(u))
-        if clean_risk >= 0:
-            gu += sigmoid(zu) / len(u)
-            gx -= share * sigmoid(zx) / len(x)
-        else:  # the unlabelled risk is overfitted: step back
-            gx, gu = share * sigmoid(zx) / len(x), -sigmoid(zu) / len(u)
+        px, pu = _sigmoid(x @ w[:-1] + w[-1]), _sigmoid(u @ w[:-1] + w[-1])
+        slope_x, slope_u = share * px * (1 - px) / len(x), pu * (1 - pu) / len(u)
+        if pu.mean() >= share * px.mean():
+            gx, gu = -2 * slope_x, slope_u
+        else:  # the clean part of the risk fell below zero, so the sample is overfitted: step back
+            gx, gu = slope_x, -slope_u
         gradient = np.append(x.T @ gx + u.T @ gu + DECAY * w[:-1], gx.sum() + gu.sum())
         moment = 0.9 * moment + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
