@@ -9,8 +9,10 @@ Banding: documents that agree in all bins of one band are candidates. At a simil
 miss a pair with a probability of 2e-5. Candidates are confirmed on their full shingle sets.
 
 Large groups: documents with equal shingle sets are one class from the start, and a bucket never gives all its pairs.
-First each member is compared with the bucket's smallest one. Only in buckets that still span several components
-is every member then compared with one document of each other component, round after round, until no pair is new.
+Each member is compared with the smallest set of its bucket only. If members are left that this does not join, they can
+only be similar to another member, whose set is at least as large, by sharing a shingle that the smallest set lacks: what
+they have in common with that set alone was not enough. So the shingles beyond it are the buckets of the next round.
+Copies with edits of their own share hardly any, which keeps the work close to the size of a group.
 """
 
 from __future__ import annotations
@@ -68,25 +70,58 @@ def _describe(words: int):
     return of_text
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    left = texts.select(F.col("rep").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("rep").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+
+
+def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingle sets of both sides of each pair; that of ``a`` is kept while it repeats."""
+    last, known = None, None
+    rows = zip(batch.column("a").to_pylist(), utf8_rows(batch.column("text_a")), utf8_rows(batch.column("text_b")), strict=True)
+    for a, left, right in rows:
+        if known is None or a != last:
+            last, known = a, shingles(left, words)
+        yield known, shingles(right, words)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets share at least ``percent`` of their union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, None
         for batch in batches:
-            ids, keep = batch.column("a").to_pylist(), []
-            for a, left, right in zip(ids, utf8_rows(batch.column("text_a")), utf8_rows(batch.column("text_b")), strict=True):
-                if a != last:
-                    last, known = a, shingles(left, words)
-                other = shingles(right, words)
+            keep = []
+            for known, other in _sets(batch, words):
                 shared = len(np.intersect1d(known, other, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(known) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
-    sides = pairs.join(texts.select(F.col("rep").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("rep").alias("a"), F.col("text").alias("text_a")), "a"
-    )
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(run, pairs.select("a", "b").schema)
+    return _with_texts(pairs, texts).mapInArrow(run, pairs.select("a", "b").schema)
+
+
+def _beyond(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(rep, bucket) for each shingle that ``b`` has and ``a`` lacks; buckets are those of ``a`` alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # a hash of the whole set of a sets its buckets apart from those of others
+            more = [
+                mix(np.setdiff1d(other, known, assume_unique=True) ^ np.bitwise_xor.reduce(mix(known))).view(np.int64)
+                for known, other in _sets(batch, words)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("b"), pa.array(more, pa.list_(pa.int64()))], names=["rep", "buckets"])
+
+    kind = pairs.schema["b"].dataType.simpleString()
+    found = _with_texts(pairs, texts).mapInArrow(run, f"rep {kind}, buckets array<bigint>")
+    return found.select("rep", F.explode("buckets").alias("bucket"))
+
+
+def _shared(member: DataFrame) -> DataFrame:
+    """The members of buckets that hold several documents, with the bucket's smallest set as ``first``."""
+    each = F.struct("n_shingles", "rep")
+    first = member.groupBy("bucket").agg(F.min(each).alias("first"), F.max(each).alias("last")).where("first != last")
+    return member.join(first.select("bucket", "first"), "bucket")
 
 
 def near_duplicates(
@@ -104,51 +139,33 @@ def near_duplicates(
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = cut_lineage(map_texts(source, "text", "n_shingles long, same binary, bands array<long>", _describe(words)))
     classes = described.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("rep"))
-    reps = described.select("id", "n_shingles", "bands", "same").join(
-        classes.select(F.col("rep").alias("id"), "same"), ["id", "same"], "left_semi"
-    )
-    member = reps.dropDuplicates(["id"]).select(F.col("id").alias("rep"), "n_shingles", F.explode("bands").alias("bucket"))
-    shared = member.groupBy("bucket").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first != last")
-    member = cut_lineage(member.join(shared.select("bucket", "first"), "bucket"))
-    involved = member.select("rep").distinct()
+    reps = described.join(classes.select(F.col("rep").alias("id"), "same"), ["id", "same"], "left_semi")
+    reps = reps.dropDuplicates(["id"])
+    sizes = reps.select(F.col("id").alias("rep"), "n_shingles").distinct()
+    member = reps.select(F.col("id").alias("rep"), F.explode("bands").alias("bucket")).join(sizes, "rep")
+    member = cut_lineage(_shared(member))
     texts = cut_lineage(
-        source.withColumnRenamed("id", "rep").join(involved, "rep").groupBy("rep").agg(F.first("text").alias("text"))
-    )
-
-    def alike_in_size(a: str, b: str):
-        return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-
-    sizes = described.select(F.col("id").alias("first"), F.col("n_shingles").alias("n_first")).dropDuplicates(["first"])
-    pairs = member.where("rep != first").select(F.col("first"), "rep", "n_shingles").distinct().join(sizes, "first")
-    tried = cut_lineage(
-        pairs.where(alike_in_size("n_shingles", "n_first")).select(F.col("first").alias("a"), F.col("rep").alias("b"))
+        source.withColumnRenamed("id", "rep").join(member.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep"])
     )
-    links = cut_lineage(_confirm(tried, texts, words, percent))
+    tried = links = None
     while True:
-        component = connected_components(links, "a", "b")
-        now = member.join(component.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "component", F.coalesce("component", "rep")
-        )
-        split = now.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        open_ = cut_lineage(now.join(split.select("bucket"), "bucket", "left_semi"))
-        # another member speaks for its component in each round
-        speaker = open_.groupBy("bucket", "component").agg(
-            F.min_by(F.struct("rep", "n_shingles"), F.xxhash64("rep", "bucket")).alias("s")
+        pairs = member.where("rep != first.rep").select(
+            F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.n_shingles").alias("n_a"), "n_shingles"
         )
-        speaker = speaker.select("bucket", F.col("component").alias("other"), F.col("s.rep").alias("s"), F.col("s.n_shingles").alias("n_s"))
-        new = (
-            open_.join(speaker, "bucket")
-            .where(F.col("component") != F.col("other"))
-            .where(alike_in_size("n_shingles", "n_s"))
-            .select(F.least("rep", "s").alias("a"), F.greatest("rep", "s").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        new = cut_lineage(new)
-        if new.isEmpty():
+        new = pairs.where(100 * F.col("n_a") >= percent * F.col("n_shingles")).select("a", "b").distinct()
+        new = cut_lineage(new if tried is None else new.join(tried, ["a", "b"], "left_anti"))
+        found = _confirm(new, texts, words, percent)
+        tried, links = (new, found) if tried is None else (tried.union(new), links.union(found))
+        links = cut_lineage(links)
+        component = connected_components(links, "a", "b")
+        rest = member.where("rep != first.rep").join(component.withColumnRenamed("node", "rep"), "rep", "left")
+        rest = rest.withColumn("component", F.coalesce("component", "rep"))
+        split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+        open_ = rest.join(split.select("bucket"), "bucket", "left_semi")
+        stars = cut_lineage(open_.select(F.col("first.rep").alias("a"), F.col("rep").alias("b")).distinct())
+        if stars.isEmpty():
             break
-        tried = tried.union(new)
-        links = cut_lineage(links.union(_confirm(new, texts, words, percent)))
+        member = cut_lineage(_shared(_beyond(stars, texts, words).distinct().join(sizes, "rep")))
     named = classes.join(component.withColumnRenamed("node", "rep"), "rep", "left").select(
         "same", F.coalesce("component", "rep").alias("component_id")
     )
