@@ -105,8 +105,8 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, t
     some = rows.where(draw < UNLABELLED_SAMPLE / max(n, 1))
     sets = [
         [
-            np.array(r.found, dtype=np.int64).view(np.uint64)
-            for r in map_texts(t, "text", "found array<long>", lambda d: (text_features(d).view(np.int64),)).collect()
+            np.frombuffer(r.found, dtype=np.uint64)
+            for r in map_texts(t, "text", "found binary", lambda d: (text_features(d).tobytes(),)).collect()
         ]
         for t in (toxic, some)
     ]
