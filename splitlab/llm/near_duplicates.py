@@ -9,10 +9,10 @@ Banding: documents that agree in all bins of one band are candidates. At a simil
 miss a pair with a probability of 2e-5. Candidates are confirmed on their full shingle sets.
 
 Large groups: documents with equal shingle sets are one class from the start, and a bucket never gives all its pairs.
-Each member is compared with the smallest set of its bucket only. If members are left that this does not join, they can
-only be similar to another member, whose set is at least as large, by sharing a shingle that the smallest set lacks: what
-they have in common with that set alone was not enough. So the shingles beyond it are the buckets of the next round.
-Copies with edits of their own share hardly any, which keeps the work close to the size of a group.
+Each member is compared with the smallest set of its bucket only. Where this leaves members apart, two of them can only
+be similar if they share shingles that the smallest set lacks: what each has in common with that set was not enough, and
+no member is smaller. How many they must share is known, so a member need only be looked up by its rarest such shingles
+(all but that number less one). Copies with edits of their own then meet few others, and no link is lost.
 """
 
 from __future__ import annotations
@@ -100,21 +100,43 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return _with_texts(pairs, texts).mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _beyond(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(rep, bucket) for each shingle that ``b`` has and ``a`` lacks; buckets are those of ``a`` alone."""
+def _beyond(stars: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(a, b, more): the shingles that ``b`` has and ``a`` lacks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # a hash of the whole set of a sets its buckets apart from those of others
-            more = [
-                mix(np.setdiff1d(other, known, assume_unique=True) ^ np.bitwise_xor.reduce(mix(known))).view(np.int64)
-                for known, other in _sets(batch, words)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("b"), pa.array(more, pa.list_(pa.int64()))], names=["rep", "buckets"])
-
-    kind = pairs.schema["b"].dataType.simpleString()
-    found = _with_texts(pairs, texts).mapInArrow(run, f"rep {kind}, buckets array<bigint>")
-    return found.select("rep", F.explode("buckets").alias("bucket"))
+            more = [np.setdiff1d(y, x, assume_unique=True).view(np.int64) for x, y in _sets(batch, words)]
+            columns = [batch.column("a"), batch.column("b"), pa.array(more, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "more"])
+
+    kind = stars.schema["a"].dataType.simpleString()
+    return _with_texts(stars, texts).mapInArrow(run, f"a {kind}, b {kind}, more array<bigint>")
+
+
+def _indirect(stars: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of members of the same star (a, b, n_a, n_b, component) that may be similar although ``a`` joins them not."""
+    needed = f"ceil({percent} * ({{}} + {{}}) / {100 + percent}D)"  # shingles in common of two sets of these sizes
+    found = stars.join(_beyond(stars.select("a", "b"), texts, words), ["a", "b"])
+    found = found.withColumn("common", F.expr("n_b - size(more)"))
+    found = found.withColumn("missing", F.expr(f"{needed.format('n_a', 'n_b')} - common")).where("missing <= size(more)")
+    found = cut_lineage(found)
+    each = found.select("a", "b", F.explode("more").alias("s"))
+    often = each.groupBy("a", "s").count().where("count > 1")
+    rare_first = each.join(often, ["a", "s"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "s"))).alias("m"))
+    # shingles of no other member come first in the order; they take up places but lead nowhere
+    places = F.expr("size(m) - greatest(missing - 1, 0)")
+    looked_up = found.join(rare_first, ["a", "b"]).where(places > 0).select(
+        "a", "b", "n_b", "common", "component", (F.col("missing") > 0).alias("apart"),
+        F.explode(F.slice("m", F.lit(1), places.cast("int"))).alias("m"),
+    )
+    looked_up = looked_up.select("*", "m.s").drop("m")
+    other = looked_up.select("a", "s", *(F.col(c).alias(f"{c}_2") for c in ("b", "n_b", "common", "component")))
+    enough = (
+        f"least(common, common_2) + least(n_b - common, n_b_2 - common_2) >= {needed.format('n_b', 'n_b_2')}"
+        f" and 100 * least(n_b, n_b_2) >= {percent} * greatest(n_b, n_b_2) and component != component_2"
+    )
+    pairs = looked_up.where("apart").join(other, ["a", "s"]).where(enough)
+    return pairs.select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct()
 
 
 def _shared(member: DataFrame) -> DataFrame:
@@ -147,25 +169,20 @@ def near_duplicates(
     texts = cut_lineage(
         source.withColumnRenamed("id", "rep").join(member.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep"])
     )
-    tried = links = None
-    while True:
-        pairs = member.where("rep != first.rep").select(
-            F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.n_shingles").alias("n_a"), "n_shingles"
-        )
-        new = pairs.where(100 * F.col("n_a") >= percent * F.col("n_shingles")).select("a", "b").distinct()
-        new = cut_lineage(new if tried is None else new.join(tried, ["a", "b"], "left_anti"))
-        found = _confirm(new, texts, words, percent)
-        tried, links = (new, found) if tried is None else (tried.union(new), links.union(found))
-        links = cut_lineage(links)
-        component = connected_components(links, "a", "b")
-        rest = member.where("rep != first.rep").join(component.withColumnRenamed("node", "rep"), "rep", "left")
-        rest = rest.withColumn("component", F.coalesce("component", "rep"))
-        split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        open_ = rest.join(split.select("bucket"), "bucket", "left_semi")
-        stars = cut_lineage(open_.select(F.col("first.rep").alias("a"), F.col("rep").alias("b")).distinct())
-        if stars.isEmpty():
-            break
-        member = cut_lineage(_shared(_beyond(stars, texts, words).distinct().join(sizes, "rep")))
+    pairs = member.where("rep != first.rep").select(
+        F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")
+    )
+    pairs = cut_lineage(pairs.distinct())
+    links = cut_lineage(_confirm(pairs.where(100 * F.col("n_a") >= percent * F.col("n_b")).select("a", "b"), texts, words, percent))
+    component = connected_components(links, "a", "b")
+    # what is left: stars whose members, the smallest set aside, are still in several components
+    rest = member.where("rep != first.rep").select("bucket", F.col("first.rep").alias("a"), F.col("rep").alias("b"))
+    rest = rest.join(component.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    stars = rest.join(split.select("bucket"), "bucket", "left_semi").select("a", "b", "component").distinct()
+    more = cut_lineage(_indirect(cut_lineage(stars.join(pairs, ["a", "b"])), texts, words, percent))
+    links = links.union(_confirm(more, texts, words, percent))
+    component = connected_components(links, "a", "b")
     named = classes.join(component.withColumnRenamed("node", "rep"), "rep", "left").select(
         "same", F.coalesce("component", "rep").alias("component_id")
     )
