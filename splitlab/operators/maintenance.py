@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 
 PAIR = ["experiment_id", "user_id"]
 
@@ -135,7 +134,7 @@ def cascade_delete(keys: DataFrame, tables: dict[str, tuple[DataFrame, str]]) ->
     ``tables`` maps name -> (df, key column). Returns ({name: remaining df}, per-table counts). The key set
     is broadcast only when counted small; otherwise the anti-joins shuffle.
     """
-    ids = bounded_broadcast(keys.select(F.col(keys.columns[0]).alias("_k")).distinct())
+    ids = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
     remaining, counts = {}, None
     for name, (df, key) in tables.items():
         flagged = df.join(ids.withColumn("_d", F.lit(True)), F.col(key) == F.col("_k"), "left")

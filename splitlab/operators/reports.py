@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.events import CONVERSION, filter_events, norm_type, post_assignment, prepare_events
-from ..functions.joins import bounded_broadcast
 from ..functions.stats import Z95, pooled_z_pvalue, wilson_bounds
 from .results import with_control
 from .rollups import daily_stats_direct
@@ -68,10 +67,10 @@ def experiments_with_variants(experiments: DataFrame, variants: DataFrame) -> Da
 
 
 def assignments_enriched(assignments: DataFrame, experiments: DataFrame, variants: DataFrame) -> DataFrame:
-    e = bounded_broadcast(experiments.select(F.col("id").alias("experiment_id"), F.col("key").alias("experiment_key"),
-                                             F.col("name").alias("experiment_name")))
-    v = bounded_broadcast(variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key"),
-                                          F.col("name").alias("variant_name")))
+    e = experiments.select(F.col("id").alias("experiment_id"), F.col("key").alias("experiment_key"),
+                                             F.col("name").alias("experiment_name"))
+    v = variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key"),
+                                          F.col("name").alias("variant_name"))
     out = assignments.join(e, "experiment_id", "left").join(v, "variant_id", "left")
     return out.select("id", "experiment_id", "experiment_key", "experiment_name", "user_id", "variant_id",
                       "variant_key", "variant_name", "source", "assigned_at", "enrolled_at")
@@ -257,8 +256,8 @@ def experiment_user_wide(experiments: DataFrame, variants: DataFrame, assignment
     v = variants.select(F.col("id").alias("variant_id"), F.col("experiment_id").alias("v_exp"),
                         F.col("key").alias("variant_key"), "is_control")
     u = users.select("user_id", F.col("email").alias("user_email"), F.col("is_active").alias("user_active"))
-    out = (assignments.join(bounded_broadcast(e), "experiment_id")
-           .join(bounded_broadcast(v), "variant_id").filter(F.col("v_exp") == F.col("experiment_id"))
+    out = (assignments.join(e, "experiment_id")
+           .join(v, "variant_id").filter(F.col("v_exp") == F.col("experiment_id"))
            .join(u, "user_id"))
     return out.select(F.col("id").alias("assignment_id"), "experiment_key", "experiment_name", "experiment_status",
                       "variant_key", "is_control", "user_id", "user_email", "user_active", "assigned_at",
@@ -270,7 +269,7 @@ def user_profile_wide(users: DataFrame, assignments: DataFrame, experiments: Dat
     e = experiments.select(F.col("id").alias("experiment_id"), F.col("name").alias("experiment_name"),
                            F.col("status").alias("experiment_status"))
     out = users.select("user_id", "name", "email", "is_active").join(a, "user_id", "left").join(
-        bounded_broadcast(e), "experiment_id", "left")
+        e, "experiment_id", "left")
     return out.select("user_id", "name", "email", "is_active", "assignment_id", "experiment_id", "experiment_name",
                       "experiment_status", "variant_id", "assigned_at")
 
@@ -401,7 +400,7 @@ def filter_events_by_properties(events: DataFrame, experiment_id: int, filters:
 
 def validate_batch_events(events: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
     """Accept or reject submitted events with ordered error codes."""
-    known = bounded_broadcast(experiments.select(F.col("id").alias("experiment_id"), F.lit(True).alias("_known")))
+    known = experiments.select(F.col("id").alias("experiment_id"), F.lit(True).alias("_known"))
     a = assignments.select("experiment_id", "user_id", F.lit(True).alias("_assigned")).dropDuplicates(
         ["experiment_id", "user_id"])
     ev = events.join(known, "experiment_id", "left").join(a, ["experiment_id", "user_id"], "left")

@@ -3,9 +3,8 @@
 Scale notes
 * Counts and sums aggregate partially on the map side, so a hot experiment or a bot user only adds rows to
   the partial aggregation buffers, not to one reducer.
-* The hourly table keeps distinct users and sessions as theta sketches (binary columns). Days, weeks or any
-  period are answered by ``theta_union_agg`` over the stored hours without rereading events. The sketches are
-  exact while a group has at most 2^lg_nom_entries distinct values (65 536 by default) and estimates beyond.
+* The hourly state keeps users and sessions as keys. Days, weeks or any period are answered by adding up stored
+  hours without rereading events, and distinct counts stay exact at any size.
 * Exact distinct counts straight from events use ``count_distinct`` (Spark plans them as a two-level
   aggregation keyed by the distinct value, which spreads a hot group over all reducers).
 """
@@ -16,26 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events, ratio_or_null, share
-from ..functions.joins import bounded_broadcast
 
-THETA_LG_NOM = 16
 HLL_LG_K = 16
 BOUNCE_MS = 5000
 GROUP = ["experiment_id", "variant_id"]
 
 
 # --------------------------------------------------------------------------------------------- hourly / daily
-def hourly_state(events: DataFrame, lg_nom_entries: int = THETA_LG_NOM) -> DataFrame:
-    """Mergeable hourly state of valid events per (experiment, variant, UTC date, hour)."""
+_SUMS = ["total_events", "exposures", "conversions", "clicks", "pageviews", "total_value", "total_score",
+         "session_duration_sum", "bounces"]
+MEMBER = ["user_id", "session_id"]
+
+
+def hourly_state(events: DataFrame) -> DataFrame:
+    """Mergeable hourly state of valid events: sums per (experiment, variant, UTC date, hour, user, session).
+
+    Keeping users and sessions as keys makes distinct counts over any period exact at any size, and spreads a hot
+    group over all tasks.
+    """
     ev = prepare_events(events).filter(F.col("is_valid"))
-    return ev.groupBy(*GROUP, "event_date", "event_hour").agg(
+    return ev.groupBy(*GROUP, "event_date", "event_hour", *MEMBER).agg(
         F.count("*").alias("total_events"),
         F.count_if("is_exposure").alias("exposures"),
         F.count_if("is_conversion").alias("conversions"),
         F.count_if("is_click").alias("clicks"),
         F.count_if("is_pageview").alias("pageviews"),
-        F.theta_sketch_agg("user_id", lg_nom_entries).alias("users_sketch"),
-        F.theta_sketch_agg("session_id", lg_nom_entries).alias("sessions_sketch"),
         F.sum("value").alias("total_value"),
         F.sum("score").alias("total_score"),
         F.sum("session_duration").alias("session_duration_sum"),
@@ -43,14 +47,20 @@ def hourly_state(events: DataFrame, lg_nom_entries: int = THETA_LG_NOM) -> DataF
     ).withColumn("event_month", F.date_format("event_date", "yyyy-MM"))
 
 
+def _merge(state: DataFrame, *period: str) -> DataFrame:
+    """Totals and exact distinct users and sessions of each period."""
+    return state.groupBy(*GROUP, *period).agg(
+        *[F.sum(c).alias(c) for c in _SUMS],
+        F.count_distinct("user_id").alias("unique_users"), F.count_distinct("session_id").alias("unique_sessions"),
+    )
+
+
 def finalize_hourly(state: DataFrame) -> DataFrame:
     n = F.col("total_events").cast("double")
-    return state.select(
+    return _merge(state, "event_date", "event_hour").select(
         *GROUP, "event_date", "event_hour",
         F.col("total_events").cast("long"), F.col("exposures").cast("long"), F.col("conversions").cast("long"),
-        F.col("clicks").cast("long"), F.col("pageviews").cast("long"),
-        F.theta_sketch_estimate("users_sketch").cast("long").alias("unique_users"),
-        F.theta_sketch_estimate("sessions_sketch").cast("long").alias("unique_sessions"),
+        F.col("clicks").cast("long"), F.col("pageviews").cast("long"), "unique_users", "unique_sessions",
         F.col("total_value").cast("double"), (F.col("total_value") / n).alias("avg_value"),
         F.col("total_score").cast("long"), (F.col("total_score") / n).alias("avg_score"),
         (F.col("session_duration_sum") / n).alias("avg_session_duration"),
@@ -58,15 +68,9 @@ def finalize_hourly(state: DataFrame) -> DataFrame:
     )
 
 
-def daily_from_hourly(state: DataFrame, lg_nom_entries: int = THETA_LG_NOM) -> DataFrame:
+def daily_from_hourly(state: DataFrame) -> DataFrame:
     """Daily report rows by merging the stored hourly state (no event reread)."""
-    day = state.groupBy(*GROUP, "event_date").agg(
-        *[F.sum(c).alias(c) for c in ("total_events", "exposures", "conversions", "clicks", "pageviews",
-                                       "total_value", "session_duration_sum", "bounces")],
-        F.theta_sketch_estimate(F.theta_union_agg("users_sketch", lg_nom_entries)).cast("long").alias("unique_users"),
-        F.theta_sketch_estimate(F.theta_union_agg("sessions_sketch", lg_nom_entries)).cast("long").alias("unique_sessions"),
-    )
-    return _finalize_daily(day)
+    return _finalize_daily(_merge(state, "event_date"))
 
 
 def _finalize_daily(day: DataFrame) -> DataFrame:
@@ -318,7 +322,7 @@ def hourly_breakdown(events: DataFrame) -> DataFrame:
 
 
 def _with_variant_key(events: DataFrame, variants: DataFrame) -> DataFrame:
-    v = bounded_broadcast(variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key")))
+    v = variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key"))
     return events.join(v, "variant_id", "left")
 
 

@@ -3,6 +3,8 @@ derived from neighbours (expected impact, outcome prediction, risks, confidence)
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,13 +90,18 @@ def similar_experiments(past: DataFrame, k: int = 20, min_sim: float = 0.7) -> D
                       F.col("payload").alias("outcome"))
 
 
-def similar_experiments_approx(past: DataFrame, k: int = 20, min_sim: float = 0.7, bands: int = 24,
-                               rows_per_band: int = 8, seed: int = 17, max_bucket: int = 1024) -> DataFrame:
+def signature_shape(corpus_rows: int, min_sim: float, recall: float = 0.95) -> tuple[int, int]:
+    """(bands, bits per band): enough bits to keep average buckets near 64 rows, and enough bands for the recall of
+    pairs at ``min_sim``."""
+    bits = max(6, math.ceil(math.log2(max(corpus_rows, 1) / 64 + 1)))
+    agree = (1 - math.acos(min_sim) / math.pi) ** bits
+    return math.ceil(math.log(1 - recall) / math.log(1 - agree)), bits
+
+
+def similar_experiments_approx(past: DataFrame, k: int = 20, min_sim: float = 0.7, seed: int = 17) -> DataFrame:
     """SimHash LSH candidates (pairs sharing a band bucket), verified with the exact cosine.
 
-    A bucket holding more than ``max_bucket`` corpus rows would turn into a quadratic pair set; queries that
-    fall into such a bucket in any band are answered by the exact blocked search instead, and the LSH join
-    only uses small buckets. No candidate list is truncated.
+    The signature grows with the corpus, so buckets stay small and the search works alike at every size.
     """
     cur = current_experiments(past).filter(usable_embedding())
     first = cur.select("embedding").limit(1).collect()
@@ -102,26 +109,16 @@ def similar_experiments_approx(past: DataFrame, k: int = 20, min_sim: float = 0.
     q = cur.select(F.col("experiment_id").alias("qid"), F.col("embedding").alias("vec"))
     c = cur.filter(F.col("outcome").isin(*FINISHED)).select(
         F.col("experiment_id").alias("cid"), F.col("embedding").alias("cvec"), F.col("outcome"))
-    qb = lsh_bands(q, "qid", dim, bands, rows_per_band, seed)
-    cb = lsh_bands(c.withColumnRenamed("cvec", "vec"), "cid", dim, bands, rows_per_band, seed)
-    sizes = cb.groupBy("band", "bucket").agg(F.count("*").alias("n"))
-    big = sizes.filter(F.col("n") > max_bucket).select("band", "bucket")
-    crowded = qb.join(big, ["band", "bucket"], "left_semi").select("qid").distinct()
-    small = sizes.filter(F.col("n") <= max_bucket).select("band", "bucket")
-    qb_small = qb.join(crowded, "qid", "left_anti").join(small, ["band", "bucket"], "left_semi")
-    pairs = qb_small.join(cb, ["band", "bucket"]).filter(F.col("qid") != F.col("cid")).select("qid", "cid").distinct()
+    bands, bits = signature_shape(c.count(), min_sim)
+    qb = lsh_bands(q, "qid", dim, bands, bits, seed)
+    cb = lsh_bands(c.withColumnRenamed("cvec", "vec"), "cid", dim, bands, bits, seed)
+    pairs = qb.join(cb, ["band", "bucket"]).filter(F.col("qid") != F.col("cid")).select("qid", "cid").distinct()
     scored = pairs.join(q, "qid").join(c, "cid").withColumn("similarity", cosine_sql("vec", "cvec")).filter(
         F.col("similarity") >= min_sim)
     w = Window.partitionBy("qid").orderBy(F.col("similarity").desc(), F.col("cid").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         F.col("qid").alias("query_id"), F.col("cid").alias("neighbor_id"), "similarity",
         F.col("rank").cast("int").alias("rank"), "outcome")
-    exact = cosine_top_k(q.join(crowded, "qid", "left_semi"), c.select("cid", F.col("cvec").alias("vec"),
-                                                                       F.col("outcome").alias("payload")),
-                         k, min_sim=min_sim, exclude_self=True).select(
-        "query_id", "neighbor_id", "similarity", F.col("rank").cast("int").alias("rank"),
-        F.col("payload").alias("outcome"))
-    return ranked.unionByName(exact)
 
 
 def similar_optimizations(past: DataFrame, patterns: DataFrame, k: int = 30, min_improvement: float = 10.0) -> DataFrame:

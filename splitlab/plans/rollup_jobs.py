@@ -25,8 +25,12 @@ def build_hourly_stats(spark: SparkSession, base_dir: str, path: str | None = No
 
 def build_daily_stats(spark: SparkSession, base_dir: str, hourly_path: str | None = None,
                       path: str | None = None) -> DataFrame:
-    """Daily rollup merged from the stored hourly state; written partitioned by month."""
-    daily = R.daily_from_hourly(hourly_state_table(spark, base_dir, hourly_path))
+    """Daily rollup merged from hourly state; written partitioned by month.
+
+    ``hourly_path`` names state that ``hourly_state_table`` stored earlier; then no event is reread.
+    """
+    state = spark.read.parquet(hourly_path) if hourly_path else hourly_state_table(spark, base_dir)
+    daily = R.daily_from_hourly(state)
     out = output_dir(spark, "daily_stats", path)
     write_table(daily.withColumn("event_month", F.date_format("event_date", "yyyy-MM")), out, ["event_month"],
                 ["experiment_id", "variant_id", "event_date"])

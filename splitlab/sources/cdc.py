@@ -22,29 +22,29 @@ OUTBOX_TOPIC = "experiments.public.outbox_events"
 ASSIGNMENTS_TOPIC = "experiments.public.assignments"
 ACCEPTED_OPS = ("r", "c", "u")
 
-S, L, I = T.StringType(), T.LongType(), T.IntegerType()
+S = T.StringType()
 
 
 def _struct(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-# The ``after`` row of all three captured tables, typed as one struct (ids as text: events use UUIDs, the
-# outbox and assignments use numbers; a JSON number read as text keeps its digits).
+# The ``after`` row of all three captured tables, as one struct of text: producers write numbers as numbers or as
+# text, and a type mismatch would make a well-formed message look malformed. ``whole_number`` converts them later.
 AFTER_SCHEMA = _struct(
-    ("id", S), ("event_id", S), ("experiment_id", L), ("user_id", S), ("variant_id", L), ("variant_key", S),
+    ("id", S), ("event_id", S), ("experiment_id", S), ("user_id", S), ("variant_id", S), ("variant_key", S),
     ("event_type", S), ("timestamp", S), ("assignment_at", S), ("properties", S), ("session_id", S),
     ("aggregate_id", S), ("aggregate_type", S), ("payload", S), ("created_at", S), ("processed_at", S),
-    ("version", I), ("source", S), ("context", S), ("assigned_at", S), ("enrolled_at", S), ("updated_at", S),
+    ("version", S), ("source", S), ("context", S), ("assigned_at", S), ("enrolled_at", S), ("updated_at", S),
 )
 ENVELOPE_SCHEMA = _struct(
-    ("after", AFTER_SCHEMA), ("source", _struct(("table", S), ("ts_ms", L), ("snapshot", S))),
-    ("op", S), ("ts_ms", L), ("_corrupt", S),
+    ("after", AFTER_SCHEMA), ("source", _struct(("table", S), ("ts_ms", S), ("snapshot", S))),
+    ("op", S), ("ts_ms", S), ("_corrupt", S),
 )
 # Malformed or truncated values land in _corrupt instead of failing the batch.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 EVENT_ROW_SCHEMA = _struct(
-    ("id", S), ("event_id", S), ("experiment_id", L), ("user_id", S), ("variant_id", L), ("variant_key", S),
+    ("id", S), ("event_id", S), ("experiment_id", S), ("user_id", S), ("variant_id", S), ("variant_key", S),
     ("event_type", S), ("timestamp", S), ("assignment_at", S), ("properties", S), ("session_id", S),
 )
 EVENT_FIELDS = ["experiment_id", "user_id", "variant_id", "variant_key", "event_type", "timestamp",
@@ -67,13 +67,9 @@ def parse_ts(col: Column | str) -> Column:
     return F.try_to_timestamp(c)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than cores (few large files), so the JSON
-    parsing below runs on all cores. Inputs that already have enough partitions pass unchanged."""
-    if df.isStreaming:
-        return df
-    par = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(par) if df.rdd.getNumPartitions() < par else df
+def whole_number(col: Column, kind: str = "long") -> Column:
+    """A number written as ``2``, ``2.0`` or text; NULL when it is none."""
+    return F.coalesce(col.try_cast(kind), col.try_cast("double").try_cast(kind))
 
 
 def parse_barrier(df: DataFrame) -> DataFrame:
@@ -89,7 +85,7 @@ def parse_barrier(df: DataFrame) -> DataFrame:
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Messages with ``env`` (the parsed envelope) and ``parsable``, parsed once per message."""
     env = F.from_json("value", ENVELOPE_SCHEMA, JSON_OPTIONS)
-    parsed = parse_barrier(spread(messages).withColumn("env", env))
+    parsed = parse_barrier(messages.withColumn("env", env))
     # Converters that emit ``after`` as JSON text instead of an object: that text is parsed with the same row
     # schema (only for messages whose ``after`` did not come out as an object).
     after_text = F.get_json_object("value", "$.after")
@@ -119,7 +115,8 @@ def event_candidates_from(enveloped: DataFrame) -> DataFrame:
     m = parse_barrier(m.withColumn("_p", payload))
 
     def field(name: str) -> Column:
-        return F.when(is_outbox, F.col(f"_p.{name}")).otherwise(F.col(f"env.after.{name}"))
+        value = F.when(is_outbox, F.col(f"_p.{name}")).otherwise(F.col(f"env.after.{name}"))
+        return whole_number(value) if name in ("experiment_id", "variant_id") else value
 
     ident = F.when(is_outbox, F.coalesce(F.col("_p.id"), F.col("_p.event_id"), F.col("env.after.aggregate_id"))) \
         .otherwise(F.coalesce(F.col("env.after.id"), F.col("env.after.event_id")))
@@ -189,9 +186,9 @@ def cdc_assignment_candidates(messages: DataFrame) -> DataFrame:
     m = with_envelope(messages.filter(F.col("topic") == ASSIGNMENTS_TOPIC))
     m = m.filter(usable(m)).withColumn("_a", F.col("env.after"))
     return m.select(
-        F.col("_a.experiment_id").alias("experiment_id"), F.col("_a.user_id").alias("user_id"),
-        F.col("_a.id").try_cast("long").alias("id"), F.col("_a.variant_id").alias("variant_id"),
-        F.col("_a.version").alias("version"), F.col("_a.source").alias("source"),
+        whole_number(F.col("_a.experiment_id")).alias("experiment_id"), F.col("_a.user_id").alias("user_id"),
+        whole_number(F.col("_a.id")).alias("id"), whole_number(F.col("_a.variant_id")).alias("variant_id"),
+        whole_number(F.col("_a.version"), "int").alias("version"), F.col("_a.source").alias("source"),
         F.col("_a.context").alias("context"),
         parse_ts(F.col("_a.assigned_at")).alias("assigned_at"), parse_ts(F.col("_a.enrolled_at")).alias("enrolled_at"),
         parse_ts(F.col("_a.updated_at")).alias("updated_at"), "kafka_ts", "kafka_offset",
@@ -246,9 +243,8 @@ def _iso(col: str) -> Column:
 def outbox_messages(events: DataFrame, assignments: DataFrame, variants: DataFrame) -> DataFrame:
     """Outbox change records: EVENT_CREATED per event, ASSIGNMENT_CREATED per assignment, and
     ASSIGNMENT_ENROLLED per enrolled assignment (payloads are compact JSON objects)."""
-    from ..functions.joins import bounded_broadcast
 
-    v = bounded_broadcast(variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key")))
+    v = variants.select(F.col("id").alias("variant_id"), F.col("key").alias("variant_key"))
     ev = events.join(v, "variant_id", "left")
     ev_payload = F.to_json(F.struct(
         "id", "experiment_id", "user_id", "variant_id", "variant_key", "event_type",

@@ -1,33 +1,24 @@
 """Writing job outputs.
 
-Tables are written as Parquet below a folder the caller names. Time-partitioned tables use dynamic partition
-overwrite, so a rerun replaces only the months it touches and leaves the rest of the table as it is; rows are
-sorted by partition and key columns inside each task so that scans can skip row groups.
+Tables are written as Parquet below a folder the caller names. A job hands over its complete table, so a rerun
+replaces the stored one as a whole: a partition that lost its rows disappears with them. Rows are sorted by partition
+and key columns inside each task so that scans can skip row groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write ``df`` to ``path`` (dynamic overwrite of the touched partitions when partitioned)."""
+                sort_by: list[str] | None = None) -> str:
+    """Replace the table at ``path`` by ``df``."""
     # No repartition by the partition column: that would funnel a whole month into one task. Each task sorts
     # its own rows by (partition, key) and writes one file per partition value it holds.
     order = [*(partition_by or []), *(sort_by or [])]
     out = df.sortWithinPartitions(*order) if order else df
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def month_of(col: str) -> F.Column:
-    return F.date_format(F.col(col), "yyyy-MM")

@@ -111,11 +111,3 @@ def test_memory_description_rules(spark):
     import hashlib
 
     assert got[1].doc_id == "exp_1_" + hashlib.md5(got[1].description.encode()).hexdigest()[:8]
-
-
-def test_crowded_buckets_fall_back_to_exact(spark, sf001):
-    past = open_tables(spark, sf001).past_experiments
-    exact = {(r.query_id, r.neighbor_id) for r in S.similar_experiments(past).collect()}
-    # a bucket limit of 1 sends every query through the exact search
-    forced = {(r.query_id, r.neighbor_id) for r in S.similar_experiments_approx(past, max_bucket=1).collect()}
-    assert forced == exact
