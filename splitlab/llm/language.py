@@ -71,8 +71,9 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> Lan
     """Fit a model on at most about ``SAMPLE_PER_LANGUAGE`` texts of each language, chosen by a hash of their id."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rates = rows.groupBy(lang_col).agg((SAMPLE_PER_LANGUAGE * 1e6 / F.count("*")).alias("rate"))
-    chosen = rows.join(rates, lang_col).where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(10**6)) < F.col("rate"))
-    sample = chosen.select(text_col, lang_col, id_col).toPandas().sort_values(id_col)
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(10**6)) < F.col("rate")
+    chosen = rows.select(id_col, lang_col).join(rates, lang_col).where(drawn).select(id_col)
+    sample = rows.join(chosen, id_col, "left_semi").select(text_col, lang_col, id_col).toPandas().sort_values(id_col)
     if sample.empty:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros((0, 0), np.float32))
     return fit(sample[text_col].tolist(), sample[lang_col].tolist())
