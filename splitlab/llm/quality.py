@@ -25,6 +25,7 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 NEAREST, CORRECTION = 0.75, 1.41  # share kept in each step, and what makes its covariance fit a normal distribution
 STEPS = 3
+MOST_BROADCAST = 20_000  # groups whose estimates (about 300 bytes each) are sent to every task; more are joined by key
 MIN_GROUP = 100  # smaller groups of a language are judged together
 # Transformed statistics and the smallest spread that each is taken to have, so that rare symbols aren't outliers alone
 FEATURES = {
@@ -79,8 +80,10 @@ def group_estimates(rows: DataFrame, spreads: list[float]) -> DataFrame:
     """(grp, centre, inverse) for the vectors ``x`` of each ``grp``, hardly moved by its outliers."""
     p = len(spreads)
     x = [F.col("x")[i] for i in range(p)]
+    few = rows.select("grp").distinct().count() <= MOST_BROADCAST
+    sent = F.broadcast if few else lambda table: table  # rows of a large group stay where they are
     middle = rows.groupBy("grp").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("centre"))
-    spread = rows.join(middle, "grp").groupBy("grp", "centre").agg(
+    spread = rows.join(sent(middle), "grp").groupBy("grp", "centre").agg(
         F.array(*[F.percentile_approx(F.abs(v - F.col("centre")[i]), 0.5, 1000) for i, v in enumerate(x)]).alias("mad")
     )
     inverse = [
@@ -89,9 +92,9 @@ def group_estimates(rows: DataFrame, spreads: list[float]) -> DataFrame:
     ]
     now = cut_lineage(spread.select("grp", "centre", F.array(*inverse).alias("inverse")))
     for _ in range(STEPS):
-        far = rows.join(now, "grp").select("grp", "x", _distance(p).alias("d2"))
+        far = rows.join(sent(now), "grp").select("grp", "x", _distance(p).alias("d2"))
         limit = far.groupBy("grp").agg(F.percentile_approx("d2", NEAREST, 1000).alias("limit"))
-        near = far.join(limit, "grp").where("d2 <= limit")
+        near = far.join(sent(limit), "grp").where("d2 <= limit")
         sums = near.groupBy("grp").agg(
             F.array(*[F.avg(v) for v in x]).alias("mean"),
             F.array(*[F.avg(a * b) for a in x for b in x]).alias("products"),
