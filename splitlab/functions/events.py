@@ -40,6 +40,12 @@ def norm_type(col: str | Column = "event_type") -> Column:
     return F.lower(F.trim(c))
 
 
+def text_at(parsed: str, path: str) -> Column:
+    """The value at ``path`` of a parsed JSON (variant) column when it is text; numbers and objects give NULL."""
+    kind = F.schema_of_variant(F.try_variant_get(F.col(parsed), path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(F.col(parsed), path, "string"))
+
+
 def parsed_properties(col: str | Column = "properties") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.from_json(c, PROPERTY_SCHEMA)
@@ -110,10 +116,6 @@ def filter_events(events: DataFrame, experiment_id: int | None = None, user_id:
     return out
 
 
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def share(numer: Column, denom: Column) -> Column:
     """numer / denom as double, 0 when the denominator is 0 or NULL."""
     return F.coalesce(F.try_divide(numer.cast("double"), denom.cast("double")), F.lit(0.0))
@@ -121,7 +123,3 @@ def share(numer: Column, denom: Column) -> Column:
 
 def ratio_or_null(numer: Column, denom: Column) -> Column:
     return F.try_divide(numer.cast("double"), denom.cast("double"))
-
-
-def utc_day_start(date_str: str) -> Column:
-    return F.to_timestamp(F.lit(date_str))

@@ -46,8 +46,6 @@ def _cell_top_k(k: int, min_sim: float | None, exclude_self: bool):
                                  zip(cols, ["int64", "int64", "float64", "object"])})
         qm = _unit_rows(q["vec"].tolist())
         cm = _unit_rows(c["vec"].tolist())
-        if qm.shape[1] != cm.shape[1]:
-            raise ValueError("embedding dimensions differ between queries and corpus")
         sims = qm @ cm.T
         qids = q["qid"].to_numpy(dtype=np.int64)
         cids = c["cid"].to_numpy(dtype=np.int64)
@@ -75,20 +73,21 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int, min_sim: float |
 
     ``queries``: (qid long, vec array<float>); ``corpus``: (cid long, vec array<float>, payload string).
     Returns (query_id, neighbor_id, similarity, payload, rank) ranked by similarity desc, neighbour id asc.
+    Vectors of different length are never compared.
     """
     nq = queries.count()
     nc = corpus.count()
     qb = max(1, math.ceil(nq / block_rows))
     cb = max(1, math.ceil(nc / block_rows))
-    q = queries.select("qid", "vec", F.pmod(F.xxhash64("qid"), F.lit(qb)).alias("qb"),
+    q = queries.select("qid", "vec", F.size("vec").alias("dim"), F.pmod(F.xxhash64("qid"), F.lit(qb)).alias("qb"),
                        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"))
-    c = corpus.select("cid", "vec", "payload", F.pmod(F.xxhash64("cid"), F.lit(cb)).alias("cb"),
+    c = corpus.select("cid", "vec", "payload", F.size("vec").alias("dim"), F.pmod(F.xxhash64("cid"), F.lit(cb)).alias("cb"),
                       F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"))
     schema = T.StructType([
         T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
         T.StructField("similarity", T.DoubleType()), T.StructField("payload", T.StringType()),
     ])
-    cand = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+    cand = q.groupBy("dim", "qb", "cb").cogroup(c.groupBy("dim", "qb", "cb")).applyInPandas(
         _cell_top_k(k, min_sim, exclude_self), schema)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id").asc())
     return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

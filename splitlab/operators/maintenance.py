@@ -79,6 +79,20 @@ def bulk_create_experiments(definitions: DataFrame) -> DataFrame:
                       F.col("v.allocation_pct").alias("allocation_pct"), F.col("v.is_control").alias("is_control"))
 
 
+def created_tables(definitions: DataFrame) -> DataFrame:
+    """The rows to insert for ``bulk_create_experiments``: those of both tables in one frame, told apart by ``table``,
+    so that one write commits experiments and variants together."""
+    flat = bulk_create_experiments(definitions)
+    experiments = definitions.select(F.lit("experiments").alias("table"), F.col("key").alias("experiment_key"), "name",
+                                     "description").join(
+        flat.select("experiment_key", "status", "seed", "version").distinct(), "experiment_key")
+    named = definitions.select(F.explode("variants").alias("v"), F.col("key").alias("experiment_key"))
+    variants = named.select(F.lit("variants").alias("table"), "experiment_key", F.col("v.key").alias("variant_key"),
+                            F.col("v.name").alias("name"), F.col("v.allocation_pct").alias("allocation_pct"),
+                            F.col("v.is_control").alias("is_control"))
+    return experiments.unionByName(variants, allowMissingColumns=True)
+
+
 def validate_experiments(experiments: DataFrame, variants: DataFrame) -> DataFrame:
     """Rule violations per experiment, in a fixed order."""
     vs = variants.groupBy("experiment_id").agg(
@@ -192,9 +206,9 @@ def retention_plan(tables: dict[str, tuple[DataFrame, str, int, Column | None]],
 
 
 def tier_events(events: DataFrame, as_of: str) -> DataFrame:
-    """hot (>= as_of - 1 month), warm (>= - 6 months), cold (>= - 2 years), else expired; by UTC date."""
+    """The events with ``event_date`` and ``tier``: hot (>= as_of - 1 month), warm (>= - 6 months), cold (>= - 2 years), else expired; by UTC date."""
     d = F.to_date("timestamp")
     base = F.to_date(F.lit(as_of))
     tier = (F.when(d >= F.add_months(base, -1), "hot").when(d >= F.add_months(base, -6), "warm")
             .when(d >= F.add_months(base, -24), "cold").otherwise("expired"))
-    return events.select("id", "experiment_id", d.alias("event_date"), tier.alias("tier"))
+    return events.withColumns({"event_date": d, "tier": tier})

@@ -191,6 +191,18 @@ def list_page(df: DataFrame, order: list[Column], limit: int, offset: int = 0, f
     return page
 
 
+def user_listing_page(users: DataFrame, is_active: bool | None = None, limit: int = 20, offset: int = 0) -> DataFrame:
+    """A page of users, newest first, with the total and the page number."""
+    return list_page(users.select("user_id", "email", "name", "is_active", "created_at"),
+                     [F.col("created_at").desc(), F.col("user_id").asc()], limit, offset, {"is_active": is_active})
+
+
+def report_listing_page(reports: DataFrame, experiment_id: int | None = None, limit: int = 100, offset: int = 0) -> DataFrame:
+    """A page of the daily reports, newest day first."""
+    order = [F.col("report_date").desc(), F.col("experiment_id").asc(), F.col("variant_id").asc()]
+    return list_page(reports, order, limit, offset, {"experiment_id": experiment_id}, with_total=False)
+
+
 def event_listing_page(events: DataFrame, experiment_id: int, event_type: str | None = None, limit: int = 100,
                        offset: int = 0) -> DataFrame:
     ev = filter_events(events, experiment_id=experiment_id, event_types=[event_type] if event_type else None)
@@ -399,7 +411,7 @@ def filter_events_by_properties(events: DataFrame, experiment_id: int, filters:
 
 
 def validate_batch_events(events: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Accept or reject submitted events with ordered error codes."""
+    """The submitted events with ``accepted`` and the ordered codes of their ``errors``."""
     known = experiments.select(F.col("id").alias("experiment_id"), F.lit(True).alias("_known"))
     a = assignments.select("experiment_id", "user_id", F.lit(True).alias("_assigned")).dropDuplicates(
         ["experiment_id", "user_id"])
@@ -418,5 +430,4 @@ def validate_batch_events(events: DataFrame, experiments: DataFrame, assignments
         F.when(F.coalesce(F.char_length("request_id") > 255, F.lit(False)), F.lit("bad_request_id")),
         F.when(F.col("_assigned").isNull(), F.lit("no_assignment")),
     ))
-    return ev.select("id", "experiment_id", "user_id", (F.size(errors) == 0).alias("accepted"),
-                     errors.alias("errors"))
+    return ev.select(*events.columns, (F.size(errors) == 0).alias("accepted"), errors.alias("errors"))

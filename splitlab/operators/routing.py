@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.events import share
 from ..sources.cdc import parse_ts
 from ..sources.topics import MESSAGE_KEY, distinct_messages, object_keys
 
@@ -42,9 +43,9 @@ def _any(*ks: str) -> Column:
 
 
 def with_keys(records: DataFrame) -> DataFrame:
-    """Distinct messages whose value is a JSON object (NULL = {}), with ``keys``."""
-    m = distinct_messages(records).withColumn("keys", object_keys("value"))
-    return m.filter(F.col("keys").isNotNull())
+    """Messages whose value is a JSON object (NULL = {}), with ``keys``. Redelivered copies are still in; callers
+    drop them from their narrow results, so that no message text is shuffled."""
+    return records.withColumn("keys", object_keys("value")).filter(F.col("keys").isNotNull())
 
 
 def classify(records_with_keys: DataFrame) -> DataFrame:
@@ -106,8 +107,8 @@ def classify(records_with_keys: DataFrame) -> DataFrame:
 
 def classify_records(records: DataFrame) -> DataFrame:
     c = classify(with_keys(records))
-    return c.select(*MESSAGE_KEY, "data_type", "processing_type", "storage_types", "priority", "ai_enhanced",
-                    "rich_context", "confidence")
+    return distinct_messages(c.select(*MESSAGE_KEY, "data_type", "processing_type", "storage_types", "priority",
+                                      "ai_enhanced", "rich_context", "confidence"))
 
 
 def classify_metadata(records: DataFrame, as_of: str) -> DataFrame:
@@ -124,11 +125,12 @@ def classify_metadata(records: DataFrame, as_of: str) -> DataFrame:
     typed = F.from_json(F.coalesce(F.col("value"), F.lit("{}")), "map<string,variant>")
     nested = F.map_keys(F.map_filter(typed, lambda k, v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)")))
     nested = F.coalesce(nested, F.array().cast("array<string>"))
-    return m.select(*MESSAGE_KEY, _has("timestamp").alias("has_timestamp"), recency.alias("data_recency"),
+    facts = m.select(*MESSAGE_KEY, _has("timestamp").alias("has_timestamp"), recency.alias("data_recency"),
                     _has("user_id").alias("has_user_context"), _has("experiment_id").alias("has_experiment_context"),
                     F.char_length(F.coalesce(F.col("value"), F.lit("{}"))).cast("int").alias("estimated_size"),
                     F.size("keys").cast("int").alias("field_count"), nested.alias("nested_fields"),
                     (F.size(nested) > 0).alias("has_nested_data"))
+    return distinct_messages(facts)
 
 
 def destinations(store_loads: dict[str, float] | None = None, overload: float = 0.9) -> Column:
@@ -153,7 +155,8 @@ def destinations(store_loads: dict[str, float] | None = None, overload: float =
 
 def route_destinations(records: DataFrame, store_loads: dict[str, float] | None = None) -> DataFrame:
     c = classify(with_keys(records)).withColumn("destinations", destinations(store_loads))
-    return c.select(*MESSAGE_KEY, "data_type", "destinations", F.size("destinations").cast("int").alias("destination_count"))
+    return distinct_messages(c.select(*MESSAGE_KEY, "data_type", "destinations",
+                                      F.size("destinations").cast("int").alias("destination_count")))
 
 
 def routed_rows(records: DataFrame, store_loads: dict[str, float] | None = None) -> DataFrame:
@@ -172,11 +175,12 @@ def normalise_client_records(records: DataFrame, as_of: str) -> DataFrame:
     event_id = F.coalesce(F.get_json_object("value", "$.event_id"),
                           F.concat_ws(":", "topic", F.col("kafka_partition").cast("string"),
                                       F.col("kafka_offset").cast("string")))
-    return c.select(*MESSAGE_KEY, event_id.alias("event_id"),
+    rows = c.select(*MESSAGE_KEY, event_id.alias("event_id"),
                     F.coalesce(F.get_json_object("value", "$.user_id"), F.lit("")).alias("user_id"),
                     F.coalesce(F.get_json_object("value", "$.experiment_id"), F.lit("")).alias("experiment_id"),
                     F.coalesce(F.get_json_object("value", "$.event_type"), F.lit("unknown")).alias("event_type"),
                     ts.alias("timestamp"), props.alias("properties"))
+    return distinct_messages(rows)
 
 
 def explode_metrics(records: DataFrame) -> DataFrame:
@@ -190,40 +194,21 @@ def explode_metrics(records: DataFrame) -> DataFrame:
     out = c.select(*MESSAGE_KEY, metrics.alias("m"), dims.alias("dimensions"),
                    parse_ts(F.get_json_object("value", "$.timestamp")).alias("timestamp")).filter(
         F.coalesce(all_numeric, F.lit(False)))
-    return out.select(*MESSAGE_KEY, F.explode("m").alias("metric_name", "value"), "dimensions", "timestamp")
-
-
-def routing_analytics(route_log: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
-    """Routing statistics over the last ``hours`` of broker time from a route log with columns
-    (topic, kafka_partition, kafka_offset, kafka_ts, destination, success).
-
-    One row per destination plus an ``all`` row: routings (messages routed), deliveries, successful
-    deliveries, success rate, destinations per routing and the destination's share of deliveries.
-    """
-    return routing_analytics_until(route_log, F.to_timestamp(F.lit(as_of)), hours)
-
-
-def routing_analytics_until(route_log: DataFrame, end: Column, hours: int = 24) -> DataFrame:
-    """``routing_analytics`` for the window ending at the timestamp Column ``end``."""
-    log = route_log.filter((F.col("kafka_ts") >= end - F.make_interval(hours=F.lit(hours))) & (F.col("kafka_ts") < end))
-    per_msg = log.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("n_dest"), F.min(F.col("success").cast("int")).alias("ok"))
-    overall = per_msg.agg(
-        F.count("*").alias("routings"), F.sum("n_dest").alias("deliveries"),
-        F.sum(F.col("n_dest") * F.col("ok")).alias("ok_deliveries"),
-        F.avg("n_dest").alias("destinations_per_routing"), F.avg("ok").alias("routing_success_rate"),
-    )
-    per_dest = log.groupBy("destination").agg(
-        F.count("*").alias("deliveries"), F.count_if("success").alias("successful"))
-    total = overall.select("deliveries").scalar()
-    dest_rows = per_dest.select(
-        "destination", F.col("deliveries").alias("routings"), F.col("deliveries").cast("long"),
-        F.col("successful").cast("long"), (F.col("successful") / F.col("deliveries")).alias("success_rate"),
-        F.lit(None).cast("double").alias("destinations_per_routing"),
-        F.try_divide(F.col("deliveries").cast("double"), total.cast("double")).alias("usage_share"))
-    all_row = overall.select(
-        F.lit("all").alias("destination"), "routings", F.col("deliveries").cast("long"),
-        F.col("ok_deliveries").cast("long").alias("successful"), F.col("routing_success_rate").alias("success_rate"),
-        "destinations_per_routing", F.lit(1.0).alias("usage_share"))
-    return dest_rows.unionByName(all_row.withColumn("routings", F.col("routings").cast("long"))).select(
-        "destination", F.col("routings").cast("long"), "deliveries", "successful", "success_rate",
-        "destinations_per_routing", "usage_share")
+    return distinct_messages(out).select(*MESSAGE_KEY, F.explode("m").alias("metric_name", "value"), "dimensions", "timestamp")
+
+
+def routing_analytics(deliveries: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Per destination: deliveries of the last ``hours``, success rate among those with a known result and mean
+    response time, next to the figures over all routings (a routing is one message sent to several stores)."""
+    end = F.to_timestamp(F.lit(as_of))
+    recent = deliveries.filter((F.col("routed_at") > end - F.make_interval(hours=F.lit(hours))) & (F.col("routed_at") <= end))
+    successes, results = F.count_if(F.col("status") == "success"), F.count("status")
+    per_routing = recent.groupBy("routing_id").agg(F.count("*").alias("n"), share(successes, results).alias("rate"))
+    overall = per_routing.agg(F.struct(F.count("*").alias("routings"), F.avg("rate").alias("rate"),
+                                       F.avg("n").alias("n")).alias("all")).scalar()
+    out = recent.groupBy("destination").agg(
+        F.count("*").alias("deliveries"), successes.alias("successes"), share(successes, results).alias("success_rate"),
+        F.avg("response_ms").alias("average_response_ms")).withColumn("all", overall)
+    return out.select("destination", "deliveries", "successes", "success_rate", "average_response_ms",
+                      F.col("all.routings").alias("total_routings"), F.col("all.rate").alias("average_success_rate"),
+                      F.col("all.n").alias("average_destinations"))

@@ -81,11 +81,14 @@ def _queries(cur: DataFrame) -> DataFrame:
     return cur.filter(usable_embedding()).select(F.col("experiment_id").alias("qid"), F.col("embedding").alias("vec"))
 
 
+def _finished(cur: DataFrame) -> DataFrame:
+    return cur.filter(F.col("outcome").isin(*FINISHED) & usable_embedding()).select(
+        F.col("experiment_id").alias("cid"), F.col("embedding").alias("vec"), F.col("outcome").alias("payload"))
+
+
 def similar_experiments(past: DataFrame, k: int = 20, min_sim: float = 0.7) -> DataFrame:
     cur = current_experiments(past)
-    corpus = cur.filter(F.col("outcome").isin(*FINISHED) & usable_embedding()).select(
-        F.col("experiment_id").alias("cid"), F.col("embedding").alias("vec"), F.col("outcome").alias("payload"))
-    res = cosine_top_k(_queries(cur), corpus, k, min_sim=min_sim, exclude_self=True)
+    res = cosine_top_k(_queries(cur), _finished(cur), k, min_sim=min_sim, exclude_self=True)
     return res.select("query_id", "neighbor_id", "similarity", F.col("rank").cast("int"),
                       F.col("payload").alias("outcome"))
 
@@ -194,6 +197,18 @@ def confidence_scores(past: DataFrame, neighbours: DataFrame, matches: DataFrame
                     pred.alias("prediction_confidence"), opt.alias("optimization_confidence"))
 
 
+def analysis_confidence(analysis: DataFrame, embeddings: DataFrame, past: DataFrame, k: int = 20,
+                        min_sim: float = 0.7) -> DataFrame:
+    """Confidence of each row of ``statistical_analysis`` from its power, its sample and how many finished
+    experiments of the past resemble the experiment (at most ``k`` count)."""
+    near = cosine_top_k(_queries(embeddings), _finished(current_experiments(past)), k, min_sim=min_sim)
+    similar = near.groupBy(F.col("query_id").alias("experiment_id")).agg(F.count("*").alias("similar_count"))
+    x = analysis.join(similar, "experiment_id", "left").withColumn("similar_count", F.coalesce("similar_count", F.lit(0)))
+    score = confidence_score(F.col("statistical_power"), F.col("sample_size_total"), F.col("similar_count"))
+    return x.select("experiment_id", "variant_id", "sample_size_total", "statistical_power", "similar_count",
+                    score.alias("confidence"))
+
+
 def journey_documents(journeys: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
     """Searchable descriptions of user journeys (one per experiment and user with a journey).
 
@@ -235,7 +250,7 @@ def event_documents(events: DataFrame) -> DataFrame:
         "id", "experiment_id", "user_id", F.col("event_type"), desc.alias("description"))
 
 
-def analysis_confidence(power: Column, sample_size_total: Column, similar_count: Column) -> Column:
+def confidence_score(power: Column, sample_size_total: Column, similar_count: Column) -> Column:
     """Confidence of an analysis from its power, total sample and number of similar experiments."""
     stat = F.when(power > 0.8, 0.3).when(power > 0.5, 0.2).otherwise(0.1)
     size = F.when(sample_size_total > 5000, 0.3).when(sample_size_total > 1000, 0.2).otherwise(0.1)

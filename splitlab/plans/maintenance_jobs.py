@@ -32,9 +32,7 @@ def cascade_delete_experiments(spark: SparkSession, base_dir: str, status: str =
         "experiments": (t.experiments, "id"), "variants": (t.variants, "experiment_id"),
         "assignments": (t.assignments, "experiment_id"), "exp_events": (t.exp_events, "experiment_id"),
     })
-    out = output_dir(spark, "cascade_delete", path)
-    for name, df in remaining.items():
-        write_table(df, f"{out}/{name}")
+    _store_remaining(remaining, output_dir(spark, "cascade_delete", path))
     return counts
 
 
@@ -69,13 +67,12 @@ def retention_cleanup(spark: SparkSession, base_dir: str, as_of: str = RETENTION
 
 def tier_events(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
     """Label events hot/warm/cold/expired and write each non-expired tier to its folder by month."""
-    t = open_tables(spark, base_dir)
-    tiers = M.tier_events(t.exp_events, as_of)
+    tiers = M.tier_events(open_tables(spark, base_dir).exp_events, as_of)
     out = output_dir(spark, "event_tiers", path)
-    kept = t.exp_events.join(tiers.select("id", "tier"), "id").filter(F.col("tier") != "expired")
+    kept = tiers.filter(F.col("tier") != "expired").drop("event_date")
     write_table(kept.withColumn("event_month", F.date_format("timestamp", "yyyy-MM")), out,
                 ["tier", "event_month"], ["experiment_id", "timestamp"])
-    return tiers
+    return tiers.select("id", "experiment_id", "event_date", "tier")
 
 
 def update_assignments(spark: SparkSession, base_dir: str, updates: DataFrame,
@@ -104,8 +101,29 @@ def apply_status_transitions(spark: SparkSession, base_dir: str, requests: DataF
 
 
 def bulk_create_experiments(spark: SparkSession, definitions: DataFrame, path: str | None = None) -> DataFrame:
-    """Create draft experiments and their variants from definitions; both tables are written in one job
-    (a single commit of one partitioned table), so a failed batch leaves nothing behind."""
-    created = M.bulk_create_experiments(definitions)
-    out = output_dir(spark, "experiments_created", path)
-    return store(created, out)
+    """Create draft experiments and their variants from definitions. One write commits both tables
+    (``table=experiments`` and ``table=variants`` below ``path``), so a failed batch leaves nothing behind."""
+    write_table(M.created_tables(definitions), output_dir(spark, "experiments_created", path), ["table"])
+    return M.bulk_create_experiments(definitions)
+
+
+def _store_remaining(tables: dict[str, DataFrame], out: str) -> None:
+    for name, df in tables.items():
+        write_table(df, f"{out}/{name}")
+
+
+def cascade_delete_users(spark: SparkSession, base_dir: str, user_ids: DataFrame, path: str | None = None) -> DataFrame:
+    """Delete users with their assignments and events: the remaining tables are written, counts returned."""
+    t = open_tables(spark, base_dir)
+    remaining, counts = M.cascade_delete_users(user_ids, t.app_users, t.assignments, t.exp_events)
+    _store_remaining(remaining, output_dir(spark, "users_deleted", path))
+    return counts
+
+
+def delete_variants(spark: SparkSession, base_dir: str, ids: DataFrame, path: str | None = None) -> DataFrame:
+    """Delete variants but for the last one of an experiment: the remaining table is written, decisions returned."""
+    variants = open_tables(spark, base_dir).variants
+    decided = M.delete_variants(variants, ids)
+    remaining = variants.join(decided.filter("deleted").select("id"), "id", "left_anti")
+    _store_remaining({"variants": remaining}, output_dir(spark, "variants_deleted", path))
+    return decided

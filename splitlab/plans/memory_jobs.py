@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import funnels as FN
+from ..operators import results as RS
 from ..operators import similarity as S
 from ..sources.sinks import write_table
 from .common import open_tables, output_dir
@@ -56,6 +57,11 @@ def confidence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.confidence_scores(past, S.similar_experiments(past), S.similar_optimizations(past, t.optimization_patterns))
 
 
+def analysis_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = open_tables(spark, base_dir)
+    return S.analysis_confidence(RS.statistical_analysis(t.variants, t.exp_events), t.experiment_embeddings, t.past_experiments)
+
+
 def index_journey_memory(spark: SparkSession, base_dir: str, min_len: int = 3) -> DataFrame:
     t = open_tables(spark, base_dir)
     return S.journey_documents(FN.user_journeys(t.exp_events, t.variants, min_len), t.exp_events, t.app_users)

@@ -1263,7 +1263,80 @@ SELECT 'event_' || id || '_' || strftime(timezone('UTC', "timestamp"), '%Y-%m-%d
 FROM exp_events
 """
 
+_REVENUE = r"""COALESCE(CASE WHEN regexp_full_match(json_extract_string(properties, '$.value'),
+  '\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*') THEN TRY_CAST(json_extract_string(properties, '$.value') AS DOUBLE) END, 0)"""
+
+MULTI_TOUCH_ATTRIBUTION_SQL = f"""
+WITH e AS (SELECT user_id, "timestamp" AS ts, id, {ETYPE} = 'conversion' AS converts, {_REVENUE} AS revenue,
+    CASE WHEN json_type(properties, '$.source') = 'VARCHAR'
+         THEN NULLIF(lower(trim(json_extract_string(properties, '$.source'))), '') END AS source FROM exp_events),
+pairs AS (SELECT c.id AS cid, c.revenue, t.source,
+    row_number() OVER (PARTITION BY c.id ORDER BY t.ts, t.id) AS pos, count(*) OVER (PARTITION BY c.id) AS n
+  FROM e c JOIN e t ON t.user_id = c.user_id AND t.source IS NOT NULL AND (t.ts, t.id) <= (c.ts, c.id) WHERE c.converts),
+credit AS (SELECT source, 0 AS touches, (pos = 1)::INT AS f, (pos = n)::INT AS l, 1.0::DOUBLE / n AS lin, revenue FROM pairs
+  UNION ALL SELECT '(none)', 0, 1, 1, 1.0, revenue FROM e WHERE converts AND id NOT IN (SELECT cid FROM pairs)
+  UNION ALL SELECT source, 1, 0, 0, 0.0, 0.0 FROM e WHERE source IS NOT NULL)
+SELECT source, sum(touches)::BIGINT AS touches, sum(f)::BIGINT AS first_conversions, sum(l)::BIGINT AS last_conversions,
+       sum(lin) AS linear_conversions, sum(f * revenue) AS first_revenue, sum(l * revenue) AS last_revenue,
+       sum(lin * revenue) AS linear_revenue
+FROM credit GROUP BY source
+"""
+
+REVENUE_IMPACT_SQL = f"""
+WITH u AS (SELECT variant_id, user_id, sum({_REVENUE}) AS r FROM exp_events WHERE {POST} GROUP BY ALL),
+s AS (SELECT variant_id, count(*) AS n, avg(r) AS m, var_samp(r) AS v FROM u WHERE variant_id IS NOT NULL GROUP BY 1),
+c AS (SELECT experiment_id, min(id) AS cid FROM variants WHERE is_control GROUP BY 1),
+d AS (SELECT v.experiment_id, v.id AS variant_id, t.n, t.m, k.m AS km,
+             CASE WHEN t.n > 1 AND k.n > 1 THEN 1.959963984540054 * sqrt(t.v / t.n + k.v / k.n) END AS err
+      FROM variants v JOIN c USING (experiment_id) JOIN s t ON t.variant_id = v.id JOIN s k ON k.variant_id = c.cid
+      WHERE NOT v.is_control)
+SELECT experiment_id, variant_id, n AS users, m AS revenue_per_user, km AS control_revenue_per_user, m - km AS difference,
+       m - km - err AS ci_lower, m - km + err AS ci_upper, m - km - err > 0 OR m - km + err < 0 AS is_significant,
+       (m - km) * n AS attributed_revenue
+FROM d
+"""
+
+ROUTING_ANALYTICS_SQL = """
+WITH d AS (SELECT *, (status = 'success')::INT AS ok FROM routing_log
+  WHERE routed_at > TIMESTAMPTZ '2025-03-31 00:00:00+00' AND routed_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00'),
+r AS (SELECT routing_id, count(*) AS n, COALESCE(avg(ok), 0) AS rate FROM d GROUP BY 1)
+SELECT destination, count(*) AS deliveries, count(*) FILTER (ok = 1) AS successes, COALESCE(avg(ok), 0) AS success_rate,
+       avg(response_ms) AS average_response_ms, (SELECT count(*) FROM r) AS total_routings,
+       (SELECT avg(rate) FROM r) AS average_success_rate, (SELECT avg(n) FROM r) AS average_destinations
+FROM d GROUP BY destination
+"""
+
+USER_LISTING_PAGE_SQL = """
+SELECT user_id, email, name, is_active, created_at, row_number() OVER (ORDER BY created_at DESC, user_id) AS position,
+       count(*) OVER () AS total, 2 AS page
+FROM app_users WHERE is_active QUALIFY position BETWEEN 21 AND 40
+"""
+
+ANALYSIS_CONFIDENCE_SQL = f"""
+WITH cur AS (SELECT * FROM past_experiments
+  QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY created_at DESC, outcome) = 1),
+near AS (SELECT e.experiment_id, count(*) AS n FROM experiment_embeddings e JOIN cur p
+  ON len(p.embedding) = len(e.embedding) AND p.outcome IN ('success', 'failure', 'neutral')
+  AND list_cosine_similarity(p.embedding::DOUBLE[], e.embedding::DOUBLE[]) >= 0.7 GROUP BY 1),
+u AS (SELECT variant_id, count(DISTINCT user_id) AS n FROM exp_events WHERE {POST} GROUP BY 1),
+c AS (SELECT experiment_id, min(id) AS cid FROM variants WHERE is_control GROUP BY 1),
+x AS (SELECT v.experiment_id, v.id AS variant_id, COALESCE(t.n, 0) + COALESCE(k.n, 0) AS size, least(COALESCE(near.n, 0), 20) AS sim
+  FROM variants v JOIN c USING (experiment_id) LEFT JOIN u t ON t.variant_id = v.id LEFT JOIN u k ON k.variant_id = c.cid
+  LEFT JOIN near ON near.experiment_id = v.experiment_id WHERE NOT v.is_control),
+p AS (SELECT *, round(least(0.99, greatest(0.05, size / 10000)), 3)::DOUBLE AS power FROM x)
+SELECT experiment_id, variant_id, size AS sample_size_total, power AS statistical_power, sim AS similar_count,
+  (CASE WHEN power > 0.8 THEN 0.3 WHEN power > 0.5 THEN 0.2 ELSE 0.1 END
+   + CASE WHEN size > 5000 THEN 0.3 WHEN size > 1000 THEN 0.2 ELSE 0.1 END
+   + CASE WHEN sim > 10 THEN 0.4 WHEN sim > 5 THEN 0.3 ELSE 0.2 END)::DOUBLE AS confidence
+FROM p
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "analysis_confidence": ANALYSIS_CONFIDENCE_SQL,
+    "multi_touch_attribution": MULTI_TOUCH_ATTRIBUTION_SQL,
+    "revenue_impact": REVENUE_IMPACT_SQL,
+    "routing_analytics": ROUTING_ANALYTICS_SQL,
+    "user_listing_page": USER_LISTING_PAGE_SQL,
     "experiment_metrics": EXPERIMENT_METRICS_SQL,
     "variant_performance": VARIANT_PERFORMANCE_SQL,
     "variant_event_counts": VARIANT_EVENT_COUNTS_SQL,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import funnels as FN
 from ..operators import reports as RP
+from ..operators import revenue as RV
 from ..operators import rollups as R
 from ..sources import cdc as C
 from ..sources.sinks import write_table
@@ -123,6 +124,27 @@ def report_performance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.report_performance_summary(RP.experiment_reports(t.experiments, t.variants, t.exp_events))
 
 
+def report_listing_page(spark: SparkSession, base_dir: str, experiment_id: int | None = None, limit: int = 100,
+                        offset: int = 100) -> DataFrame:
+    t = open_tables(spark, base_dir)
+    reports = RP.experiment_reports(t.experiments, t.variants, t.exp_events)
+    return RP.report_listing_page(reports, experiment_id, limit, offset)
+
+
+def user_listing_page(spark: SparkSession, base_dir: str, is_active: bool | None = True, limit: int = 20,
+                      offset: int = 20) -> DataFrame:
+    return RP.user_listing_page(open_tables(spark, base_dir).app_users, is_active, limit, offset)
+
+
+def multi_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RV.multi_touch_attribution(open_tables(spark, base_dir).exp_events)
+
+
+def revenue_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = open_tables(spark, base_dir)
+    return RV.revenue_impact(t.variants, t.exp_events)
+
+
 def platform_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = open_tables(spark, base_dir)
     return RP.platform_summary(t.experiments, t.variants, t.assignments, t.app_users, t.exp_events)
@@ -151,7 +173,7 @@ def filter_events_by_properties(spark: SparkSession, base_dir: str, experiment_i
 
 
 def validate_batch_events(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Validate submitted events; accepted rows and the quarantine (with codes) are written separately."""
+    """Validate submitted events; accepted events and the quarantine (with codes) are written separately, whole."""
     t = open_tables(spark, base_dir)
     checked = RP.validate_batch_events(t.exp_events, t.experiments, t.assignments)
     out = output_dir(spark, "validated_events", path)
@@ -190,7 +212,7 @@ def treatment_lift_vs_control(spark: SparkSession, base_dir: str, as_of: str = D
 def source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events captured and processed, events stored, assignments created."""
     t = open_tables(spark, base_dir)
-    return RP.source_counts({"Events processed": C.cdc_event_rows(t.cdc_messages), "Events stored": t.exp_events,
+    return RP.source_counts({"Events processed": C.captured_events(t.cdc_messages), "Events stored": t.exp_events,
                              "Assignments created": t.assignments})
 
 

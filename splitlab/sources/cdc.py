@@ -68,8 +68,9 @@ def parse_ts(col: Column | str) -> Column:
 
 
 def whole_number(col: Column, kind: str = "long") -> Column:
-    """A number written as ``2``, ``2.0`` or text; NULL when it is none."""
-    return F.coalesce(col.try_cast(kind), col.try_cast("double").try_cast(kind))
+    """A whole number written as ``2``, ``2.0`` or text; NULL when it is none."""
+    number = col.try_cast("double")
+    return F.coalesce(col.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
 
 
 def parse_barrier(df: DataFrame) -> DataFrame:
@@ -134,24 +135,23 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-def cdc_event_rows(messages: DataFrame, clean: bool = True) -> DataFrame:
-    """Latest message per event id (kafka_ts, then offset), typed. ``clean=False`` keeps '' user ids and maps
-    unparsable or missing timestamps to 1970-01-01 (the raw view used by data-quality checks)."""
-    latest = latest_by(event_candidates(messages), ["id"], ["kafka_ts", "kafka_offset"])
-    ts = parse_ts("ts_text")
-    if clean:
-        user = F.nullif(F.col("user_id"), F.lit(""))
-    else:
-        user = F.col("user_id")
-        ts = F.coalesce(ts, F.to_timestamp(F.lit("1970-01-01 00:00:00")))
-    return latest.withColumns(
-        {"user_id": user, "timestamp": ts, "assignment_at": parse_ts("assignment_at_text")}
-    ).drop("ts_text", "assignment_at_text")
+def captured_events(messages: DataFrame, *columns: str) -> DataFrame:
+    """Latest message per event id with only the named candidate columns, so that no event text is shuffled."""
+    order = ["kafka_ts", "kafka_offset"]
+    return latest_by(event_candidates(messages).select("id", *columns, *order), ["id"], order).drop(*order)
+
+
+def raw_event_rows(messages: DataFrame) -> DataFrame:
+    """Identity and time of the captured events before any clean-up, for data-quality checks: '' user ids stay, and
+    unparsable or missing timestamps are 1970-01-01."""
+    rows = captured_events(messages, "experiment_id", "user_id", "ts_text")
+    epoch = F.to_timestamp(F.lit("1970-01-01 00:00:00"))
+    return rows.withColumn("timestamp", F.coalesce(parse_ts("ts_text"), epoch)).drop("ts_text")
 
 
 def cdc_events(messages: DataFrame) -> DataFrame:
     """The cleaned, typed event table with derived columns (one row per event id)."""
-    return prepare_events(cdc_event_rows(messages)).select(*EVENT_COLUMNS)
+    return typed_events(latest_by(event_candidates(messages), ["id"], ["kafka_ts", "kafka_offset"]))
 
 
 def typed_events(latest_candidates: DataFrame) -> DataFrame:
@@ -215,25 +215,70 @@ def cdc_assignments(messages: DataFrame) -> DataFrame:
     return finalize_assignments(latest_assignments(cdc_assignment_candidates(messages)))
 
 
+# Outbox records of the assignment life cycle.
+ASSIGNMENT_RECORDS = ("ASSIGNMENT_CREATED", "ASSIGNMENT_ENROLLED")
+
+
+def outbox_assignment_records(outbox: DataFrame) -> DataFrame:
+    """Assignment records of the outbox with their typed payload and ``reason``, which is NULL for usable ones."""
+    m = outbox.filter((F.lower("aggregate_type") == "assignment") & F.col("event_type").isin(*ASSIGNMENT_RECORDS))
+    m = parse_barrier(m.withColumn("_p", F.try_parse_json("payload")))
+
+    def field(name: str) -> Column:
+        return F.try_variant_get("_p", f"$.{name}", "string")
+
+    rows = m.select("id", "created_at", "payload", F.schema_of_variant("_p").startswith("OBJECT").alias("_object"),
+                    whole_number(field("experiment_id")).alias("experiment_id"),
+                    F.nullif(field("user_id"), F.lit("")).alias("user_id"),
+                    whole_number(field("variant_id")).alias("variant_id"), field("variant_key").alias("variant_key"),
+                    parse_ts(field("assigned_at")).alias("assigned_at"), parse_ts(field("enrolled_at")).alias("enrolled_at"))
+    reason = (F.when(~F.coalesce("_object", F.lit(False)), "payload is no JSON object")
+              .when(F.col("experiment_id").isNull(), "no experiment id").when(F.col("user_id").isNull(), "no user id"))
+    return rows.withColumn("reason", reason).drop("_object")
+
+
+def outbox_assignments(records: DataFrame) -> DataFrame:
+    """Current assignment per (experiment, user) from usable ``outbox_assignment_records``.
+
+    The last record that names a variant decides; times are the earliest ones reported. Records are reduced per
+    variant first, because the variant's key may come from an older record than its id.
+    """
+    pair = ["experiment_id", "user_id"]
+    order = F.struct("created_at", "id")
+    per_variant = records.filter(F.col("reason").isNull()).groupBy(*pair, "variant_id").agg(
+        F.max(order).alias("at"), F.max_by("variant_key", F.when(F.col("variant_key").isNotNull(), order)).alias("variant_key"),
+        F.min("assigned_at").alias("assigned_at"), F.min("enrolled_at").alias("enrolled_at"),
+        F.max("created_at").alias("updated_at"))
+    named = F.when(F.col("variant_id").isNotNull(), F.col("at"))
+    out = per_variant.groupBy(*pair).agg(
+        F.max_by(F.struct("variant_id", "variant_key"), named).alias("v"), F.min("assigned_at").alias("assigned_at"),
+        F.min("enrolled_at").alias("enrolled_at"), F.max("updated_at").alias("updated_at"))
+    return out.select(*pair, "v.variant_id", "v.variant_key", "assigned_at", "enrolled_at", "updated_at",
+                      F.to_date("assigned_at").alias("assignment_date"), F.col("enrolled_at").isNotNull().alias("is_enrolled"))
+
+
 def cdc_route_tables(messages: DataFrame) -> DataFrame:
-    m = with_envelope(messages.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
+    m = with_envelope(messages)
     captured = F.regexp_extract("topic", r"^experiments\.public\.(.*)$", 1)
     target = F.when(F.col("topic").rlike(r"^experiments\.public\."), F.concat(F.lit("experiments_"), captured)) \
         .otherwise(F.col("topic"))
     ok = F.col("parsable")
     return m.select("topic", "kafka_partition", "kafka_offset", target.alias("target_table"),
-                    F.when(ok, F.col("env.op")).alias("op"), F.when(ok, F.col("env.source.table")).alias("source_table"))
+                    F.when(ok, F.col("env.op")).alias("op"), F.when(ok, F.col("env.source.table")).alias("source_table")) \
+        .dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
 
 
 def cdc_change_times(messages: DataFrame) -> DataFrame:
     """Per usable message: source table, broker time and the change time it carries."""
-    m = with_envelope(messages.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
+    m = with_envelope(messages)
     m = m.filter(usable(m))
     payload_ts = F.get_json_object(F.col("env.after.payload"), "$.timestamp")
     change = (F.when(F.col("topic") == EVENTS_TOPIC, parse_ts(F.col("env.after.timestamp")))
               .when(F.col("topic") == OUTBOX_TOPIC, parse_ts(payload_ts))
               .when(F.col("topic") == ASSIGNMENTS_TOPIC, parse_ts(F.col("env.after.updated_at"))))
-    return m.select(F.col("env.source.table").alias("source_table"), "kafka_ts", change.alias("change_ts"))
+    key = ["topic", "kafka_partition", "kafka_offset"]
+    return m.select(*key, F.col("env.source.table").alias("source_table"), "kafka_ts", change.alias("change_ts")) \
+        .dropDuplicates(key).drop(*key)
 
 
 def _iso(col: str) -> Column:

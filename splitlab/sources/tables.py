@@ -68,6 +68,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("statistical_significance", DBL), ("created_at", TS), ("description", STR),
         ("embedding", T.ArrayType(T.FloatType())),
     ),
+    "experiment_embeddings": _schema(
+        ("experiment_id", LONG), ("experiment_type", STR), ("industry", STR), ("embedded_at", TS),
+        ("embedding", T.ArrayType(T.FloatType())),
+    ),
+    "routing_log": _schema(
+        ("id", LONG), ("routing_id", LONG), ("routed_at", TS), ("destination", STR), ("status", STR),
+        ("response_ms", DBL), ("error", STR),
+    ),
 }
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from splitlab.session import SESSION_CONF
 
 TABLES = ["experiments", "variants", "app_users", "assignments", "exp_events", "outbox_events", "cdc_messages",
-          "stream_records", "past_experiments", "optimization_patterns"]
+          "stream_records", "past_experiments", "optimization_patterns", "experiment_embeddings",
+          "routing_log"]
 
 
 def data_root() -> str:
