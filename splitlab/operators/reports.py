@@ -200,7 +200,11 @@ def user_listing_page(users: DataFrame, is_active: bool | None = None, limit: in
 def report_listing_page(reports: DataFrame, experiment_id: int | None = None, limit: int = 100, offset: int = 0) -> DataFrame:
     """A page of the daily reports, newest day first."""
     order = [F.col("report_date").desc(), F.col("experiment_id").asc(), F.col("variant_id").asc()]
-    return list_page(reports, order, limit, offset, {"experiment_id": experiment_id}, with_total=False)
+    page = list_page(reports, order, limit, offset, {"experiment_id": experiment_id}, with_total=False)
+    return page.select(
+        "experiment_id", "variant_id", "report_date", "position", "experiment_name", "variant_name", "is_control",
+        "total_events", "unique_users", "total_score", "avg_score", "conversion_rate", "statistical_significance",
+        "ci_lower", "ci_upper")
 
 
 def event_listing_page(events: DataFrame, experiment_id: int, event_type: str | None = None, limit: int = 100,

@@ -4,11 +4,21 @@ import pandas as pd
 import pytest
 
 from splitlab.operators import reports as RP
+from splitlab.plans import report_jobs
 from splitlab.plans.common import open_tables
 
 from .test_stats import py_pvalue, py_wilson
 
 
+def test_report_pages_follow_each_other(spark, sf001):
+    reports = report_jobs.experiment_reports(spark, sf001).toPandas()
+    want = reports.sort_values(["report_date", "experiment_id", "variant_id"], ascending=[False, True, True])
+    keys = ["experiment_id", "variant_id", "report_date"]
+    pages = [report_jobs.report_listing_page(spark, sf001, limit=60, offset=o).toPandas().sort_values("position") for o in (0, 60)]
+    got = [tuple(r) for p in pages for r in p[keys].itertuples(index=False)]
+    assert got == [tuple(r) for r in want[keys].head(120).itertuples(index=False)]
+
+
 def test_experiment_reports_brute_force(spark, sf001):
     t = open_tables(spark, sf001)
     got = {(r.experiment_id, r.variant_id, r.report_date): r
