@@ -76,6 +76,13 @@ def _estimates(sums: DataFrame, spreads: list[float]) -> DataFrame:
     return sums.mapInPandas(run, "grp string, centre array<double>, inverse array<double>")
 
 
+def _for_rows(groups: DataFrame) -> DataFrame:
+    """A written table of groups to join to rows. While it is small it goes to every task, so that the rows of a large
+    group stay where they are."""
+    groups = cut_lineage(groups)
+    return F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
+
+
 def group_estimates(rows: DataFrame, spreads: list[float]) -> DataFrame:
     """(grp, centre, inverse) for the vectors ``x`` of each ``grp``, hardly moved by its outliers."""
     p = len(spreads)
@@ -123,15 +130,15 @@ def judge_quality(docs: DataFrame, text_col: str = "text", by: tuple[str, str] =
     sizes = stats.where("not base_failed").groupBy(*by).count().where(F.col("count") >= MIN_GROUP)
     large = sizes.select(F.concat_ws("/", lang, source).alias("own"))
     rows = stats.withColumn("own", F.concat_ws("/", lang, source)).join(
-        large.withColumn("is_large", F.lit(True)), "own", "left"
+        _for_rows(large.withColumn("is_large", F.lit(True))), "own", "left"
     )
     rows = rows.withColumn("grp", F.when(F.col("is_large"), F.col("own")).otherwise(lang)).drop("own", "is_large")
     vector = F.when(~F.col("base_failed"), F.array(*[F.expr(f"double({f})") for f in FEATURES]))
     rows = cut_lineage(rows.withColumn("x", vector))
     judged = rows.where("x is not null").select("grp", "x")
     enough = judged.groupBy("grp").count().where(F.col("count") >= MIN_GROUP).select("grp")
-    estimates = group_estimates(judged.join(enough, "grp", "left_semi"), list(FEATURES.values()))
-    return rows.join(estimates, "grp", "left").select(
+    estimates = group_estimates(judged.join(_for_rows(enough), "grp", "left_semi"), list(FEATURES.values()))
+    return rows.join(_for_rows(estimates), "grp", "left").select(
         *stats.columns,
         _distance(len(FEATURES)).alias("distance"),
         (~F.col("base_failed") & (F.coalesce(_distance(len(FEATURES)), F.lit(0.0)) <= CUTOFF)).alias("kept"),
