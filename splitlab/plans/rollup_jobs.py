@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rollups as R
 from ..sources.sinks import write_table
-from .common import DEFAULT_AS_OF, open_tables, output_dir
+from .common import DEFAULT_AS_OF, open_tables, output_dir, store
 
 
 def hourly_state_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -70,8 +70,14 @@ def daily_score_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.daily_score_stats(open_tables(spark, base_dir).exp_events)
 
 
-def daily_unique_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.finalize_unique_users(R.daily_unique_users_state(open_tables(spark, base_dir).exp_events))
+def unique_user_sketches(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Mergeable sketches of the distinct users per experiment and day, written for longer periods to build on."""
+    state = R.daily_unique_users_state(open_tables(spark, base_dir).exp_events)
+    return store(state, output_dir(spark, "daily_unique_users", path), sort_by=["experiment_id", "event_date"])
+
+
+def daily_unique_users_approx(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    return R.finalize_unique_users(unique_user_sketches(spark, base_dir, path))
 
 
 def bucketed_event_counts(spark: SparkSession, base_dir: str, granularity: str = "day",
@@ -120,6 +126,9 @@ def experiment_stats_simple(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.experiment_stats_simple(t.assignments, t.exp_events)
 
 
-def weekly_unique_users_approx(spark: SparkSession, base_dir: str, unit: str = "week") -> DataFrame:
-    """Distinct users per experiment and week, merged from the daily HLL sketches (no event reread)."""
-    return R.merge_unique_users(R.daily_unique_users_state(open_tables(spark, base_dir).exp_events), unit)
+def weekly_unique_users_approx(spark: SparkSession, base_dir: str, unit: str = "week",
+                               sketches_path: str | None = None) -> DataFrame:
+    """Distinct users per experiment and week, merged from daily sketches. ``sketches_path`` names those that
+    ``unique_user_sketches`` stored earlier; then no event is reread."""
+    sketches = spark.read.parquet(sketches_path) if sketches_path else unique_user_sketches(spark, base_dir)
+    return R.merge_unique_users(sketches, unit)

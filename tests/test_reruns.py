@@ -10,8 +10,11 @@ from splitlab.functions.stats import pooled_z_pvalue
 from splitlab.operators import rollups as R
 from splitlab.operators.similarity import signature_shape
 from splitlab.plans import maintenance_jobs as MJ
+from splitlab.plans import rollup_jobs as ROJ
+from splitlab.plans import routing_jobs as RTJ
 from splitlab.plans.common import open_tables
 from splitlab.sources import cdc as C
+from splitlab.sources import topics as TP
 from splitlab.sources.tables import SCHEMAS
 from splitlab.streaming import jobs as SJ
 from splitlab.streaming.sources import table_stream
@@ -78,3 +81,20 @@ def test_distinct_counts_are_exact_in_large_groups(spark):
 
 def test_signatures_grow_with_the_corpus():
     assert signature_shape(10**6, 0.7)[1] > signature_shape(1000, 0.7)[1]
+
+
+def test_topic_messages_go_on_after_a_restart(spark, sf001, scratch):
+    records = open_tables(spark, sf001).stream_records
+    first = F.col("kafka_offset") % 2 == 0
+    for k, part in enumerate([first, ~first]):
+        records.where(part).write.parquet(f"{scratch}/in/stream_records_{k}.parquet")
+        got = RTJ.read_topic_messages(spark, f"{scratch}/in", f"{scratch}/out")
+    key = ["source_topic", "kafka_partition", "kafka_offset"]
+    want = TP.read_topic_messages(records)
+    assert got.count() == want.count() and got.select(key).exceptAll(want.select(key)).isEmpty()
+
+
+def test_weeks_are_merged_from_stored_sketches(spark, sf001, scratch):
+    ROJ.unique_user_sketches(spark, sf001, f"{scratch}/days")
+    stored = ROJ.weekly_unique_users_approx(spark, f"{scratch}/no-tables", sketches_path=f"{scratch}/days")
+    assert sorted(stored.collect()) == sorted(ROJ.weekly_unique_users_approx(spark, sf001).collect())
