@@ -9,6 +9,7 @@ mergeable quantile for each group over all documents, so a very large source nee
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,30 @@ FEATURES = {
     "n_dup_lines / greatest(n_lines, 1)": 0.1,
     "n_repeat_words / n_words": 0.1,
 }
-CUTOFF = 60.0  # squared distance; a normal group of any realistic size has no member beyond it
+FALSE_REJECTIONS = 1e-5  # share of a normally distributed group that lies beyond the cut-off
+
+
+def chi_square_limit(freedom: int, beyond: float) -> float:
+    """What a chi-square variable with ``freedom`` degrees exceeds with probability ``beyond``."""
+
+    def within(x: float) -> float:
+        a, x = freedom / 2, x / 2
+        term = total = math.exp(a * math.log(x) - x - math.lgamma(a + 1))
+        k = 1
+        while term > 1e-17 or k < x:
+            term *= x / (a + k)
+            total += term
+            k += 1
+        return total
+
+    low, high = 0.0, 10.0 * freedom - 10 * math.log(beyond)
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if within(middle) < 1 - beyond else (low, middle)
+    return high
+
+
+CUTOFF = chi_square_limit(len(FEATURES), FALSE_REJECTIONS)  # squared distance
 
 
 def text_statistics(data: np.ndarray) -> tuple[int, ...]:
