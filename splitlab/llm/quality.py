@@ -2,7 +2,9 @@
 
 For each (language, source) the minimum covariance determinant estimate is approached by concentration steps: start at
 medians and absolute deviations, keep the three quarters of the documents that lie nearest, take their mean and
-covariance, and repeat. Outliers cannot draw such an estimate towards themselves. Documents whose transformed
+covariance, and repeat. Outliers cannot draw such an estimate towards themselves. The same estimate over all documents
+counts in every group like ``PRIOR`` more documents, so a small group is judged mostly by what is usual everywhere and a
+large one by its own. Documents whose transformed
 statistics lie too far from their group by Mahalanobis distance are rejected. Each step is a few sums and one
 mergeable quantile for each group over all documents, so a very large source needs no task of its own.
 """
@@ -28,6 +30,7 @@ NEAREST, CORRECTION = 0.75, 1.41  # share kept in each step, and what makes its
 STEPS = 3
 MOST_BROADCAST = 20_000  # groups whose estimates (about 300 bytes each) are sent to every task; more are joined by key
 MIN_GROUP = 100  # smaller groups of a language are judged together
+PRIOR = 300  # documents that the estimate over all groups counts for in each, so that a few alike set no standard
 # Transformed statistics and the smallest spread that each is taken to have, so that rare symbols aren't outliers alone
 FEATURES = {
     "ln(n_words)": 0.5,
@@ -85,8 +88,8 @@ def _distance(p: int) -> Column:
     return sum(away[i] * away[j] * F.col("inverse")[i * p + j] for i in range(p) for j in range(p))
 
 
-def _estimates(sums: DataFrame, spreads: list[float]) -> DataFrame:
-    """Centre and inverse covariance of each group from its means and mean products."""
+def _estimates(sums: DataFrame, spreads: list[float], usual: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
+    """Centre and inverse covariance of each group from its means and mean products, mixed with the ``usual`` ones."""
     p, least = len(spreads), np.diag(np.square(spreads))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,6 +97,12 @@ def _estimates(sums: DataFrame, spreads: list[float]) -> DataFrame:
             mean = np.array(part["mean"].tolist(), dtype=float).reshape(-1, p)
             products = np.array(part["products"].tolist(), dtype=float).reshape(-1, p, p)
             covariance = CORRECTION * (products - mean[:, :, None] * mean[:, None, :]) + least
+            if usual:
+                own = part["n"].to_numpy(dtype=float)[:, None] / (part["n"].to_numpy(dtype=float)[:, None] + PRIOR)
+                away, share = mean - usual[0], own[:, :, None]
+                between = share * (1 - share) * away[:, :, None] * away[:, None, :]
+                covariance = share * covariance + (1 - share) * usual[1] + between
+                mean = own * mean + (1 - own) * usual[0]
             inverse = np.linalg.inv(covariance).reshape(-1, p * p)
             yield pd.DataFrame({"grp": part["grp"], "centre": list(mean), "inverse": list(inverse)})
 
@@ -107,8 +116,13 @@ def _for_rows(groups: DataFrame) -> DataFrame:
     return F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
 
 
-def group_estimates(rows: DataFrame, spreads: list[float]) -> DataFrame:
-    """(grp, centre, inverse) for the vectors ``x`` of each ``grp``, hardly moved by its outliers."""
+def group_estimates(
+    rows: DataFrame, spreads: list[float], usual: tuple[np.ndarray, np.ndarray] | None = None
+) -> DataFrame:
+    """(grp, centre, inverse) for the vectors ``x`` of each ``grp``, hardly moved by its outliers.
+
+    ``usual`` is a centre and covariance that each group is drawn towards, the more the smaller it is.
+    """
     p = len(spreads)
     x = [F.col("x")[i] for i in range(p)]
     few = rows.select("grp").distinct().count() <= MOST_BROADCAST
@@ -127,10 +141,11 @@ def group_estimates(rows: DataFrame, spreads: list[float]) -> DataFrame:
         limit = far.groupBy("grp").agg(F.percentile_approx("d2", NEAREST, 1000).alias("limit"))
         near = far.join(sent(limit), "grp").where("d2 <= limit")
         sums = near.groupBy("grp").agg(
+            F.count("*").alias("n"),
             F.array(*[F.avg(v) for v in x]).alias("mean"),
             F.array(*[F.avg(a * b) for a in x for b in x]).alias("products"),
         )
-        now = cut_lineage(_estimates(sums, spreads))
+        now = cut_lineage(_estimates(sums, spreads, usual))
     return now
 
 
@@ -140,8 +155,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", by: tuple[str, str] =
     A document fails the base rules with fewer than 50 words, or if more than half of its words lie in repeated
     three-word runs. Others are rejected if they lie beyond ``CUTOFF`` from their group. Null and empty texts have no
     words and fail. A null language or source counts as a value of its own; a language's small groups are judged
-    together, and where even these have under ``MIN_GROUP`` documents the rules alone decide. Rows with equal ids are
-    judged each. Columns named like the new ones are replaced.
+    together. Rows with equal ids are judged each. Columns named like the new ones are replaced.
     """
     new = ["base_failed", "distance", "kept", "grp", "x", *(c.split()[0] for c in STATS.split(", "))]
     free = docs.drop(*{*new} - {text_col, *by})
@@ -160,10 +174,12 @@ def judge_quality(docs: DataFrame, text_col: str = "text", by: tuple[str, str] =
     vector = F.when(~F.col("base_failed"), F.array(*[F.expr(f"double({f})") for f in FEATURES]))
     rows = cut_lineage(rows.withColumn("x", vector))
     judged = rows.where("x is not null").select("grp", "x")
-    enough = judged.groupBy("grp").count().where(F.col("count") >= MIN_GROUP).select("grp")
-    estimates = group_estimates(judged.join(_for_rows(enough), "grp", "left_semi"), list(FEATURES.values()))
+    spreads = list(FEATURES.values())
+    everywhere = group_estimates(judged.withColumn("grp", F.lit("")), spreads).first()
+    usual = everywhere and (np.array(everywhere["centre"]), np.linalg.inv(np.reshape(everywhere["inverse"], (len(spreads), -1))))
+    estimates = group_estimates(judged, spreads, usual)
     return rows.join(_for_rows(estimates), "grp", "left").select(
         *stats.columns,
         _distance(len(FEATURES)).alias("distance"),
-        (~F.col("base_failed") & (F.coalesce(_distance(len(FEATURES)), F.lit(0.0)) <= CUTOFF)).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(_distance(len(FEATURES)) <= CUTOFF, F.lit(False))).alias("kept"),
     )
