@@ -1,11 +1,8 @@
 """Benchmark items that leaked into documents, found although a few words differ.
 
-Edit distance is turned into positionwise equality (Chakraborty, Goldenberg and Koucký, 2016): a walk reads a word
-sequence and, at each step, stays or moves on by a random bit of the word it stands on. Two walks over similar
-sequences fall into step again after an edit. Keys made of a few sampled steps therefore collide for an item and the
-passage it was copied from, and repeated samples reach the wanted recall. The walks start at every ``STRIDE``-th word
-of a document and at each of the first ``STRIDE`` words of an item, so some start always fits. Sampled steps span the
-size of the item. Every collision is confirmed by the exact word edit distance between the item and the text there.
+An item is cut into one piece more than the edits that it may have, so at least one piece stands unchanged wherever the
+item does. Pieces have up to five words. Those found in a document show where the item could stand, and the exact word
+edit distance between the item and the text there decides. No leak within the allowed edits is missed.
 """
 
 from __future__ import annotations
@@ -19,10 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import small_batches, utf8_rows
-from .words import FOLDED_VALUE, NOT_ALNUM, U, mix, word_hashes, word_spans
+from .words import FOLDED_VALUE, NOT_ALNUM, U, windows, word_hashes, word_spans
 
-STRIDE = 4
-SAMPLES, REPEATS = 5, 10
 MOST_EDITS = 0.2  # of an item's words
 ITEMS_PER_PASS = 2000  # items searched at once: what a task holds of them doesn't grow with their number
 
@@ -32,34 +27,9 @@ def words_of(data: np.ndarray) -> np.ndarray:
     return word_hashes(data, *word_spans(data, NOT_ALNUM), FOLDED_VALUE)
 
 
-def size_class(n_words: int) -> int:
-    """The largest power of two within an item's length."""
-    return 1 << (max(n_words, 1).bit_length() - 1)
-
-
-def sampled_steps(size: int) -> np.ndarray:
-    """The steps of the walk that make up each key, for items of a size class: REPEATS rows."""
-    steps = max(1, size * 5 // 4)
-    chance = np.random.default_rng(size)
-    return np.sort(np.array([chance.choice(steps, min(SAMPLES, steps), replace=False) for _ in range(REPEATS)]), axis=1)
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
-    """For each size class, REPEATS keys (rows) of the walks that begin at ``starts``; the last word repeats."""
-    plans = {size: sampled_steps(size) for size in sizes}
-    keys = {size: np.full((REPEATS, len(starts)), U(size)) for size in sizes}
-    at, last, bits = starts.copy(), len(words) - 1, words
-    for step in range(max((int(p.max()) for p in plans.values()), default=-1) + 1):
-        if step and step % 64 == 0:
-            bits = mix(bits + U(1))
-        now = None
-        for size, plan in plans.items():
-            for row in np.flatnonzero((plan == step).any(axis=1)).tolist():
-                now = words[at] if now is None else now
-                keys[size][row] = (keys[size][row] ^ now) * U(0x9E3779B97F4A7C15) + U(row + 1)
-        at += ((bits[at] >> U(step % 64)) & U(1)).astype(at.dtype)
-        np.minimum(at, last, out=at)
-    return keys
+def allowed_edits(n_words: int) -> int:
+    """How many words of an item may differ."""
+    return int(MOST_EDITS * n_words)
 
 
 def fewest_edits(item: list[int], text: list[int]) -> int:
@@ -83,55 +53,65 @@ def fewest_edits(item: list[int], text: list[int]) -> int:
 
 
 class ItemIndex:
-    """The keys of a block of benchmark items."""
+    """The pieces of a block of benchmark items."""
 
     def __init__(self, items: list[tuple]):
-        self.items = {k: words_of(np.frombuffer((text or "").encode(), np.uint8)) for k, text in items}
-        self.items = {k: w for k, w in self.items.items() if len(w)}
-        self.table: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
-        self.names = list(self.items)
-        groups: dict[int, list[int]] = defaultdict(list)
-        for n, k in enumerate(self.names):
-            groups[size_class(len(self.items[k]))].append(n)
-        for size, members in groups.items():
-            found = []
-            for n in members:
-                words = self.items[self.names[n]]
-                shifts = np.arange(min(STRIDE, len(words)))
-                found.append((walk_keys(words, shifts, [size])[size], np.full(len(shifts), n), shifts))
-            keys, owner, shift = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
-            self.table[size] = []
-            for row in keys:
-                order = np.argsort(row, kind="stable")
-                maybe = np.zeros(1 << 16, dtype=bool)
-                maybe[row >> U(48)] = True
-                self.table[size].append((row[order], np.stack([owner[order], shift[order]]), maybe))
+        found = {k: words_of(np.frombuffer((text or "").encode(), np.uint8)) for k, text in items}
+        self.names = [k for k, words in found.items() if len(words)]
+        self.items = [found[k] for k in self.names]
+        self.lengths = np.array([len(words) for words in self.items], dtype=np.int64)
+        self.allowed = np.array([allowed_edits(n) for n in self.lengths.tolist()], dtype=np.int64)
+        pieces: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        for n, words in enumerate(self.items):
+            parts = int(self.allowed[n]) + 1
+            cuts = [k * len(words) // parts for k in range(parts + 1)]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                pieces[end - start].append((int(windows(words[start:end], end - start)[0]), n, start))
+        self.table: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size, members in pieces.items():
+            keys, owner, shift = zip(*sorted(members), strict=True)
+            known = np.array(keys, dtype=np.uint64)
+            maybe = np.zeros(1 << 20, dtype=bool)
+            maybe[known >> U(44)] = True
+            self.table[size] = (known, np.array(owner), np.array(shift), maybe)
+
+    def _places(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(document, item, start, end) of the stretches in which an item could stand; those that overlap are joined."""
+        found = [np.zeros((3, 0), dtype=np.int64)]
+        for size, (known, owner, shift, maybe) in self.table.items():
+            if size > len(words):
+                continue
+            keys = windows(words, size)
+            at = np.flatnonzero(maybe[keys >> U(44)])
+            doc = np.searchsorted(begins, at, "right") - 1
+            inside = at + size <= begins[doc + 1]
+            at, doc = at[inside], doc[inside]
+            first = np.searchsorted(known, keys[at], "left")
+            times = np.searchsorted(known, keys[at], "right") - first
+            which = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+            found.append(np.stack([np.repeat(doc, times), owner[which], np.repeat(at, times) - shift[which]]))
+        doc, item, begin = np.concatenate(found, axis=1)
+        order = np.lexsort((begin, item, doc))
+        doc, item, begin = doc[order], item[order], begin[order]
+        low = np.maximum(begins[doc], begin - self.allowed[item])
+        high = np.minimum(begins[doc + 1], begin + self.lengths[item] + self.allowed[item])
+        apart = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+        is_first, is_last = np.ones(len(doc), dtype=bool), np.ones(len(doc), dtype=bool)
+        is_first[1:], is_last[:-1] = apart, apart
+        return doc[is_first], item[is_first], low[is_first], high[is_last]
 
     def search(self, docs: list[np.ndarray]) -> Iterator[tuple[int, object, int]]:
         """(document, item, edits) for each item found in the word lists of a batch."""
-        lengths = np.array([len(d) for d in docs])
-        if not lengths.sum() or not self.table:
+        begins = np.concatenate([[0], np.cumsum([len(d) for d in docs], dtype=np.int64)])
+        if not begins[-1] or not self.items:
             return
-        begins = np.concatenate([[0], np.cumsum(lengths)])
         words = np.concatenate(docs)
-        starts = np.concatenate([np.arange(b, b + n, STRIDE) for b, n in zip(begins[:-1], lengths, strict=True)])
-        doc_of = np.repeat(np.arange(len(docs)), -(-lengths // STRIDE))
-        candidates = set()
-        for size, keys in walk_keys(words, starts, list(self.table)).items():
-            for row, (known, owners, maybe) in zip(keys, self.table[size], strict=True):
-                hits = np.flatnonzero(maybe[row >> U(48)])
-                first, end = np.searchsorted(known, row[hits], "left"), np.searchsorted(known, row[hits], "right")
-                for h, a, b in zip(hits[first < end].tolist(), first[first < end].tolist(), end[first < end].tolist(), strict=True):
-                    candidates |= {(int(doc_of[h]), int(n), int(starts[h] - s)) for n, s in owners[:, a:b].T.tolist()}
         best: dict[tuple[int, int], int] = {}
-        for doc, n, begin in sorted(candidates):
-            item = self.items[self.names[n]]
-            allowed = int(MOST_EDITS * len(item))
+        for doc, n, low, high in zip(*(x.tolist() for x in self._places(words, begins)), strict=True):
             if best.get((doc, n)) == 0:
                 continue
-            low = max(begins[doc], begin - allowed)
-            edits = fewest_edits(item.tolist(), words[low : min(begins[doc + 1], begin + len(item) + allowed)].tolist())
-            if edits <= allowed:
+            edits = fewest_edits(self.items[n].tolist(), words[low:high].tolist())
+            if edits <= self.allowed[n]:
                 best[doc, n] = min(edits, best.get((doc, n), edits))
         for (doc, n), edits in best.items():
             yield doc, self.names[n], edits
