@@ -2,7 +2,7 @@
 
 A candidate string is a long run of characters that keys are written in. Its Shannon entropy is taken in a sliding
 window: each step adds one character and removes one, so only two counts change. How much entropy is suspicious
-depends on the character class (hexadecimal digits, or the wider alphabet of encoded bytes). An allow-list
+depends on the character class, since random strings of a small alphabet repeat more characters. An allow-list
 suppresses strings that are known to be harmless. All of it runs as SQL expressions on the text column.
 """
 
@@ -17,7 +17,11 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-HEX_BITS, ENCODED_BITS = 3.0, 3.9  # entropy of a window from which a string is taken for a secret
+# Entropy of a window from which a string is taken for a secret: what 99 of 100 random strings of the class reach. Words
+# joined by separators reach the same, so other strings need more, unless a run of letters and digits in them is a key.
+CLASS_BITS = {"^[0-9A-Fa-f]+$": 2.9, "^[0-9a-z]+$": 3.4, "^[0-9A-Z]+$": 3.3, "^(?=.*[a-z])(?=.*[A-Z]).*[0-9]": 3.6}
+OTHER_BITS = 3.9
+RUN = "[0-9A-Za-z]{20,}"  # a key within a string that has separators
 # Harmless strings: plain or joined words, numbers with separators, UUIDs
 ALLOWED = (
     r"^[/_=+-]*[A-Za-z]+([/_=+-]+[A-Za-z]+)*[/_=+-]*$",
@@ -88,13 +92,24 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
     assign = F.filter(assign, lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
     base = F.sort_array(F.concat(assign, access, hexes))
 
+    def harmless(s: Column) -> Column:
+        known = F.lit(False)
+        for pattern in allowed:
+            known = known | s.rlike(pattern)
+        return known
+
+    def scattered(s: Column) -> Column:
+        bits = F.lit(OTHER_BITS)
+        for pattern, least in reversed(CLASS_BITS.items()):
+            bits = F.when(s.rlike(pattern), least).otherwise(bits)
+        return window_entropy(s) >= bits
+
     def random_looking(span: Column) -> Column:
         s = span["found"]
-        harmless = F.lit(False)
-        for pattern in allowed:
-            harmless = harmless | s.rlike(pattern)
-        bits = F.when(s.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(ENCODED_BITS)
-        return F.when(harmless, False).otherwise(window_entropy(s) >= bits)
+        runs = F.regexp_extract_all(s, F.lit(RUN), F.lit(0))
+        return F.when(harmless(s), False).otherwise(
+            scattered(s) | F.exists(runs, lambda run: F.when(harmless(run), False).otherwise(scattered(run)))
+        )
 
     found = docs.drop(*{"base_secrets", "secrets"} - {text_col}).withColumn("base_secrets", base)
     apart = F.filter(
