@@ -51,6 +51,19 @@ def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pieces, start, add, lambda s: s["spans"])).otherwise(none)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all positions stay."""
+
+    def cut(state: Column, s: Column) -> Column:
+        start, end = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(F.concat(state["out"], gap, F.repeat(F.lit(" "), end - start)).alias("out"), end.alias("at"))
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    done = F.aggregate(spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def window_entropy(string: Column, width: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits, of ``width`` successive ASCII characters of a string."""
     codes = F.transform(F.split(string, ""), F.ascii)
@@ -83,7 +96,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
     """``docs`` plus ``base_secrets`` and ``secrets``: arrays of (start, rank, kind, end, found) in order of position.
 
     Positions count code points, the end excluded. ``base_secrets`` has the matches of the fixed patterns; ``secrets``
-    also has random-looking strings (kind ``entropy``) that overlap none of these and match no pattern of ``allowed``.
+    also has random-looking strings (kind ``entropy``) in the text around these that match no pattern of ``allowed``.
     Null and empty texts have none. Each row is scanned by itself, so repeated rows get equal results. Columns named
     like the new ones are replaced.
     """
@@ -112,10 +125,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
         )
 
     found = docs.drop(*{"base_secrets", "secrets"} - {text_col}).withColumn("base_secrets", base)
-    apart = F.filter(
-        _spans(text, CANDIDATE, "entropy", len(PATTERNS)),
-        lambda s: ~F.exists("base_secrets", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
+    around = F.array(_blanked(text, F.col("base_secrets")))  # an array, so that the text is blanked once for all uses
+    apart = F.flatten(F.transform(around, lambda t: _spans(t, CANDIDATE, "entropy", len(PATTERNS))))
     return found.withColumn("secrets", F.sort_array(F.concat("base_secrets", F.filter(apart, random_looking))))
 
 
