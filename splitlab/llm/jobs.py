@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_pairs import encode_and_decode
+from .centroids import cluster_vectors
 from .chats import format_chats
-from .common import read_table
+from .common import cut_lineage, read_table
 from .decontamination import find_leaks
+from .filter_audit import audit_filters, has_earlier_copy, text_failures
 from .language import identify_language
 from .near_duplicates import near_duplicates
 from .pages import extract_main_text
@@ -18,6 +20,16 @@ from .quality import judge_quality
 from .secrets import find_secrets
 from .token_counts import count_by_section
 from .toxicity import score_toxicity
+from .url_rules import judge_urls
+
+# Hosts and paths of a crawl that may be used or not.
+CRAWL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -109,3 +121,35 @@ def token_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five simple text filters remove from each language, in every order they could be applied.
+
+    The filters: A too few words, B many repeated words, C many capitals, D symbols, E the same text as a document with a
+    smaller id. Also counted are the good and the toxic documents, by their labels, that each step removes.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    judged = cut_lineage(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "lang", F.unhex(F.sha2(text, 256)).alias("digest"),
+        *(fails.alias(name) for name, fails in text_failures(text).items())))
+    judged = has_earlier_copy(judged, "digest", "doc_id", "row", "E")
+    marks = read_table(spark, base_dir, "labels").filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    found = audit_filters(judged.join(marks, "doc_id", "left"), list("ABCDE"), ["good_lost", "toxic_lost"], "lang", "row")
+    return found.drop("filter")
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its centroid to compare runs by."""
+    found = cluster_vectors(read_table(spark, base_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Whether the rules for hosts and paths allow each crawled page."""
+    table = spark.createDataFrame(rules or CRAWL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(read_table(spark, base_dir, "pages").select("page_id", "url"), table)
+    return judged.select("page_id", "judged.*")
