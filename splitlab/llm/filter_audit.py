@@ -111,20 +111,17 @@ def audit_filters(judged: DataFrame, filters: list[str], marks: list[str], part_
         F.sum("removed").over(same_filter).alias("shapley"))
 
 
-def has_earlier_copy(rows: DataFrame, key: str, id_col: str, row_col: str, into: str) -> DataFrame:
+def has_earlier_copy(rows: DataFrame, key: str, id_col: str, into: str) -> DataFrame:
     """``rows`` with a boolean column ``into``: whether a row of a smaller id has the same ``key``.
 
-    Keys that hold more than a thousandth of all rows are at most a thousand, so their smallest ids go to the rows. Such
-    rows are then spread over the join that serves all other keys.
+    Keys that hold more than a thousandth of all rows are at most a thousand, so their smallest ids go to the rows; only
+    the rows of the other keys are shuffled.
     """
     same = rows.groupBy(key).agg(F.min(id_col).alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
     often = F.col("_n") * 1000 > rows.count()
-    common = same.filter(often).select(key, F.col("_first").alias("_common"))
-    others = same.filter(~often).select(key, F.col("_first").alias("_other"), F.lit(-1).cast("long").alias("_spread"))
-    spread = F.when(F.col("_common").isNotNull(), F.col(row_col)).otherwise(F.lit(-1).cast("long"))
-    found = rows.join(F.broadcast(common), key, "left").withColumn("_spread", spread).join(others, [key, "_spread"], "left")
-    earlier = F.coalesce(F.col(id_col) > F.coalesce("_common", "_other"), F.lit(False))
-    return found.withColumn(into, earlier).drop("_common", "_other", "_spread")
+    common, others = F.broadcast(same.filter(often).drop("_n")), same.filter(~often).drop("_n")
+    found = rows.join(common, key).unionByName(rows.join(common, key, "left_anti").join(others, key, "left"))
+    return found.withColumn(into, F.coalesce(F.col(id_col) > F.col("_first"), F.lit(False))).drop("_first")
 
 
 def text_failures(text: Column) -> dict[str, Column]:

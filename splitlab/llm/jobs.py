@@ -134,7 +134,7 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = cut_lineage(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "lang", F.unhex(F.sha2(text, 256)).alias("digest"),
         *(fails.alias(name) for name, fails in text_failures(text).items())))
-    judged = has_earlier_copy(judged, "digest", "doc_id", "row", "E")
+    judged = has_earlier_copy(judged, "digest", "doc_id", "E")
     marks = read_table(spark, base_dir, "labels").filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
     found = audit_filters(judged.join(marks, "doc_id", "left"), list("ABCDE"), ["good_lost", "toxic_lost"], "lang", "row")
