@@ -3,7 +3,7 @@
 Scale notes
 * Counts and sums aggregate partially on the map side, so a hot experiment or a bot user only adds rows to
   the partial aggregation buffers, not to one reducer.
-* The hourly state keeps users and sessions as keys. Days, weeks or any period are answered by adding up stored
+* The hourly state holds users and sessions as bitmaps. Days, weeks or any period are answered by adding up stored
   hours without rereading events, and distinct counts stay exact at any size.
 * Exact distinct counts straight from events use ``count_distinct`` (Spark plans them as a two-level
   aggregation keyed by the distinct value, which spreads a hot group over all reducers).
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events, ratio_or_null, share
+from .members import KINDS, count_members, member_bits
 
 HLL_LG_K = 16
 BOUNCE_MS = 5000
@@ -24,17 +25,14 @@ GROUP = ["experiment_id", "variant_id"]
 # --------------------------------------------------------------------------------------------- hourly / daily
 _SUMS = ["total_events", "exposures", "conversions", "clicks", "pageviews", "total_value", "total_score",
          "session_duration_sum", "bounces"]
-MEMBER = ["user_id", "session_id"]
+HOUR = ["event_date", "event_hour"]
+STATE_KEYS = ["event_month", *GROUP, *HOUR, "kind", "bucket"]
 
 
-def hourly_state(events: DataFrame) -> DataFrame:
-    """Mergeable hourly state of valid events: sums per (experiment, variant, UTC date, hour, user, session).
-
-    Keeping users and sessions as keys makes distinct counts over any period exact at any size, and spreads a hot
-    group over all tasks.
-    """
+def hourly_visits(events: DataFrame) -> DataFrame:
+    """Valid events summed up per (experiment, variant, UTC date, hour, user, session), which spreads a hot group."""
     ev = prepare_events(events).filter(F.col("is_valid"))
-    return ev.groupBy(*GROUP, "event_date", "event_hour", *MEMBER).agg(
+    return ev.groupBy(*GROUP, *HOUR, "user_id", "session_id").agg(
         F.count("*").alias("total_events"),
         F.count_if("is_exposure").alias("exposures"),
         F.count_if("is_conversion").alias("conversions"),
@@ -44,20 +42,34 @@ def hourly_state(events: DataFrame) -> DataFrame:
         F.sum("score").alias("total_score"),
         F.sum("session_duration").alias("session_duration_sum"),
         F.count_if(F.col("duration") <= BOUNCE_MS).alias("bounces"),
-    ).withColumn("event_month", F.date_format("event_date", "yyyy-MM"))
+    )
 
 
-def _merge(state: DataFrame, *period: str) -> DataFrame:
-    """Totals and exact distinct users and sessions of each period."""
-    return state.groupBy(*GROUP, *period).agg(
+def hourly_state(visits: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Mergeable hourly state: for each (experiment, variant, date, hour) a row of sums, and a bitmap of its users and of
+    its sessions for each bucket of their ``numbers``, so that distinct counts over any period stay exact."""
+    sums = visits.groupBy(*GROUP, *HOUR).agg(*[F.sum(c).alias(c) for c in _SUMS])
+    sums = sums.withColumns({"kind": F.lit("sums"), "bucket": F.lit(0).cast("long")})
+    state = sums.unionByName(member_bits(visits, numbers, [*GROUP, *HOUR]), allowMissingColumns=True)
+    return state.withColumn("event_month", F.date_format("event_date", "yyyy-MM"))
+
+
+def add_states(state: DataFrame, keys: list[str] = STATE_KEYS) -> DataFrame:
+    """One row for each of ``keys``: sums added up, bitmaps united."""
+    return state.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in _SUMS],
-        F.count_distinct("user_id").alias("unique_users"), F.count_distinct("session_id").alias("unique_sessions"),
-    )
+        F.when(F.first("kind") != "sums", F.bitmap_or_agg("members")).alias("members"))
+
+
+def _totals(state: DataFrame, *period: str) -> DataFrame:
+    """Sums and exact distinct users and sessions of each period; ``state`` has one bitmap for each of its buckets."""
+    return state.groupBy(*GROUP, *period).agg(
+        *[F.sum(c).alias(c) for c in _SUMS], *[count_members(k).alias(f"unique_{k}") for k in KINDS])
 
 
 def finalize_hourly(state: DataFrame) -> DataFrame:
     n = F.col("total_events").cast("double")
-    return _merge(state, "event_date", "event_hour").select(
+    return _totals(state, *HOUR).select(
         *GROUP, "event_date", "event_hour",
         F.col("total_events").cast("long"), F.col("exposures").cast("long"), F.col("conversions").cast("long"),
         F.col("clicks").cast("long"), F.col("pageviews").cast("long"), "unique_users", "unique_sessions",
@@ -70,7 +82,7 @@ def finalize_hourly(state: DataFrame) -> DataFrame:
 
 def daily_from_hourly(state: DataFrame) -> DataFrame:
     """Daily report rows by merging the stored hourly state (no event reread)."""
-    return _finalize_daily(_merge(state, "event_date"))
+    return _finalize_daily(_totals(add_states(state, [*GROUP, "event_date", "kind", "bucket"]), "event_date"))
 
 
 def _finalize_daily(day: DataFrame) -> DataFrame:

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rollups as R
-from ..sources.sinks import write_table
+from ..operators.members import NUMBERS_SCHEMA, new_numbers
+from ..sources.sinks import path_exists, write_partitions, write_table
 from .common import DEFAULT_AS_OF, open_tables, output_dir, store
 
 
-def hourly_state_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Compute the mergeable hourly state and write it partitioned by event month; returns the stored table."""
-    t = open_tables(spark, base_dir)
-    out = output_dir(spark, "hourly_stats", path)
-    write_table(R.hourly_state(t.exp_events), out, ["event_month"], ["experiment_id", "variant_id", "event_date"])
+def hourly_state_table(spark: SparkSession, base_dir: str, path: str | None = None,
+                       numbers_path: str | None = None) -> DataFrame:
+    """Compute the mergeable hourly state and write it partitioned by event month; returns the stored table.
+
+    ``numbers_path`` keeps the numbers of users and sessions. States that are to be added up must share it: a run with the
+    same one goes on numbering and replaces only the months it has events for.
+    """
+    out, numbers = output_dir(spark, "hourly_stats", path), output_dir(spark, "member_numbers", numbers_path)
+    visits = R.hourly_visits(open_tables(spark, base_dir).exp_events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = spark.read.schema(NUMBERS_SCHEMA).parquet(numbers) if path_exists(spark, numbers) else None
+        new_numbers(visits, known).write.mode("append").parquet(numbers)
+        state = R.hourly_state(visits, spark.read.schema(NUMBERS_SCHEMA).parquet(numbers))
+        write_partitions(state, out, ["event_month"], ["experiment_id", "variant_id", "event_date"])
+    finally:
+        visits.unpersist()
     return spark.read.parquet(out)
 
 
@@ -25,15 +38,15 @@ def build_hourly_stats(spark: SparkSession, base_dir: str, path: str | None = No
 
 def build_daily_stats(spark: SparkSession, base_dir: str, hourly_path: str | None = None,
                       path: str | None = None) -> DataFrame:
-    """Daily rollup merged from hourly state; written partitioned by month.
+    """Daily rollup merged from hourly state; the months it holds are written, other stored months stay.
 
     ``hourly_path`` names state that ``hourly_state_table`` stored earlier; then no event is reread.
     """
     state = spark.read.parquet(hourly_path) if hourly_path else hourly_state_table(spark, base_dir)
     daily = R.daily_from_hourly(state)
     out = output_dir(spark, "daily_stats", path)
-    write_table(daily.withColumn("event_month", F.date_format("event_date", "yyyy-MM")), out, ["event_month"],
-                ["experiment_id", "variant_id", "event_date"])
+    write_partitions(daily.withColumn("event_month", F.date_format("event_date", "yyyy-MM")), out, ["event_month"],
+                     ["experiment_id", "variant_id", "event_date"])
     return spark.read.parquet(out).drop("event_month")
 
 

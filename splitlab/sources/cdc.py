@@ -154,13 +154,13 @@ def cdc_events(messages: DataFrame) -> DataFrame:
     return typed_events(latest_by(event_candidates(messages), ["id"], ["kafka_ts", "kafka_offset"]))
 
 
-def typed_events(latest_candidates: DataFrame) -> DataFrame:
-    """Typed event table from already reduced candidates (one per id)."""
+def typed_events(latest_candidates: DataFrame, *more: str) -> DataFrame:
+    """Typed event table from already reduced candidates (one per id), with ``more`` of their columns."""
     rows = latest_candidates.withColumns(
         {"user_id": F.nullif(F.col("user_id"), F.lit("")), "timestamp": parse_ts("ts_text"),
          "assignment_at": parse_ts("assignment_at_text")}
     ).drop("ts_text", "assignment_at_text")
-    return prepare_events(rows).select(*EVENT_COLUMNS)
+    return prepare_events(rows).select(*EVENT_COLUMNS, *more)
 
 
 def cdc_quarantine(messages: DataFrame) -> DataFrame:
@@ -200,14 +200,14 @@ def latest_assignments(candidates: DataFrame) -> DataFrame:
     return latest_by(candidates, ["experiment_id", "user_id"], ["version", "updated_at", "kafka_ts", "kafka_offset"])
 
 
-def finalize_assignments(latest: DataFrame) -> DataFrame:
+def finalize_assignments(latest: DataFrame, *more: str) -> DataFrame:
     return latest.withColumns(
         {
             "assignment_date": F.to_date("assigned_at"),
             "assignment_hour": F.hour("assigned_at"),
             "is_enrolled": F.col("enrolled_at").isNotNull(),
         }
-    ).select(*ASSIGNMENT_COLUMNS)
+    ).select(*ASSIGNMENT_COLUMNS, *more)
 
 
 def cdc_assignments(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from splitlab.functions.stats import pooled_z_pvalue
 from splitlab.operators import rollups as R
+from splitlab.operators.members import new_numbers
 from splitlab.operators.similarity import signature_shape
 from splitlab.plans import maintenance_jobs as MJ
 from splitlab.plans import rollup_jobs as ROJ
@@ -75,7 +76,8 @@ def test_distinct_counts_are_exact_in_large_groups(spark):
         F.lit(datetime(2025, 1, 5) - timedelta(days=1)).alias("assignment_at"), F.lit("{}").alias("properties"),
         F.col("id").cast("string").alias("session_id"), F.lit(None).cast("string").alias("request_id"),
     )
-    day = R.daily_from_hourly(R.hourly_state(events)).first()
+    visits = R.hourly_visits(events)
+    day = R.daily_from_hourly(R.hourly_state(visits, new_numbers(visits))).first()
     assert (day.unique_users, day.unique_sessions) == (users, 2 * users)
 
 

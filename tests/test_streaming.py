@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from splitlab.operators import rollups as R
 from splitlab.operators import routing as RT
+from splitlab.operators.members import new_numbers
 from splitlab.plans.common import open_tables
 from splitlab.sources import cdc as C
 from splitlab.streaming import jobs as SJ
@@ -45,7 +46,7 @@ def test_cdc_stream_restart_resumes(spark, sf001, scratch):
     # restart from the same checkpoint: only the new file is read, and the merge ends where one run would
     got = SJ.cdc_events_stream(table_stream(spark, os.path.join(src, "in"), "cdc_messages", 1), out)
     assert rows(got) == rows(C.cdc_events(msgs))
-    assert len([d for d in os.listdir(os.path.join(out, "log")) if d.startswith("batch_id=")]) == 2
+    assert len([d for d in os.listdir(os.path.join(out, "quarantine")) if d.startswith("batch_id=")]) == 2
 
 
 def test_latest_assignments_stream(spark, sf001, scratch):
@@ -150,5 +151,6 @@ def test_dedup_restart_keeps_state(spark, sf001, scratch):
 
 def test_hourly_state_merges_like_direct(spark, sf001):
     ev = open_tables(spark, sf001).exp_events
-    merged = R.daily_from_hourly(R.hourly_state(ev))
+    visits = R.hourly_visits(ev)
+    merged = R.daily_from_hourly(R.hourly_state(visits, new_numbers(visits)))
     assert rows(merged) == rows(R.daily_stats_direct(ev), merged.columns)
