@@ -1,8 +1,9 @@
 """Ordered funnels, user journeys and assignment-date retention cohorts.
 
-The ordered funnel is a chain of joins: step 1 is each user's earliest step-1 event; step k is the earliest
-event of type k at or after the time step k-1 was reached. Every step is an aggregation keyed by
-(experiment, variant, user) followed by a join on the same key, so no per-user event list is ever built.
+A user goes through an ordered funnel by taking each step at or after the time of the one before. What a minute of events
+does is a small table: how far a user gets who entered it with 0, 1, 2 ... steps behind them. Minutes are summed up in
+parallel, also those of one very active user, and then applied in order of time. Funnels of any length take the same
+two aggregations.
 """
 
 from __future__ import annotations
@@ -16,48 +17,35 @@ DEFAULT_STEPS = ("exposure", "click", "conversion")
 KEY = ["experiment_id", "variant_id", "user_id"]
 
 
-def funnel_reach(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True, cut_lineage: bool = False) -> DataFrame:
-    """One row per (experiment, variant, user) with qualifying events, with t1..tn = the time each step was
-    reached (NULL when not reached).
+def steps_reached(events: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
+    """For each (experiment, variant, user) with qualifying events, how many of ``steps`` were taken in order."""
+    kinds = [F.when(F.col("etype") == s, F.struct("timestamp", F.lit(i).alias("step"))) for i, s in enumerate(steps)]
+    taken = F.explode_outer(F.array_compact(F.array(*kinds)))  # a row without a step for other events, so that every user stays
+    minutes = events.select(*KEY, taken.alias("e")).groupBy(*KEY, F.date_trunc("minute", "e.timestamp").alias("minute"))
+    # sorted, so that steps taken at the same time count in their order
+    in_order = F.transform(F.sort_array(F.collect_list("e")), lambda e: e["step"])
+    onward = F.aggregate(in_order, F.sequence(F.lit(0), F.lit(len(steps))),
+                         lambda reached, step: F.transform(reached, lambda n: F.when(n == step, n + 1).otherwise(n)))
+    users = minutes.agg(onward.alias("onward")).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("minute", "onward"))).alias("m"))
+    return users.select(*KEY, F.aggregate("m", F.lit(0), lambda n, m: F.get(m["onward"], n)).alias("reached"))
 
-    Step 1 comes from one aggregation over all qualifying events. Step k inner-joins the step-k events with
-    the users who reached step k-1 on the user key and ``ts >= t(k-1)`` -- an inner join, so adaptive
-    execution can split a hot user's events across tasks -- takes the minimum per user (partial aggregation
-    first) and left-joins that one-row-per-user result back. ``cut_lineage`` checkpoints the user table after
-    each step so no step is computed twice. ``ordered=False`` takes each step's earliest event regardless of
-    the previous steps.
-    """
+
+def funnel_counts(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    """Per (experiment, variant) with qualifying events: users who reached each step (r1..rn). Without ``ordered``, a step
+    counts whenever it was taken."""
     q = events.filter(F.col("variant_id").isNotNull() & post_assignment()).select(
         *KEY, "timestamp", norm_type("event_type").alias("etype"))
-    if not ordered:
-        return q.groupBy(*KEY).agg(*[F.min(F.when(F.col("etype") == s, F.col("timestamp"))).alias(f"t{i}")
-                                     for i, s in enumerate(steps, start=1)])
-    wide = q.groupBy(*KEY).agg(F.min(F.when(F.col("etype") == steps[0], F.col("timestamp"))).alias("t1"))
-    for i, step in enumerate(steps[1:], start=2):
-        prev = wide.select(*KEY, F.col(f"t{i - 1}").alias("_t")).filter(F.col("_t").isNotNull())
-        # inner join (AQE may split a hot user's events over several tasks), then a partially aggregated minimum
-        reached = (q.filter(F.col("etype") == step).join(prev, KEY)
-                   .filter(F.col("timestamp") >= F.col("_t"))
-                   .groupBy(*KEY).agg(F.min("timestamp").alias(f"t{i}")))
-        wide = wide.join(reached, KEY, "left")
-        if cut_lineage:
-            # the per-user table feeds both the next step and the result: store it once (reliable
-            # checkpoint in spark.checkpoint.dir) instead of recomputing earlier steps
-            wide = wide.checkpoint()
-    return wide
-
-
-def funnel_counts(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True,
-                  cut_lineage: bool = False) -> DataFrame:
-    """Per (experiment, variant) with qualifying events: users who reached each step (r1..rn)."""
-    reach = funnel_reach(events, steps, ordered, cut_lineage)
-    return reach.groupBy("experiment_id", "variant_id").agg(
-        *[F.count(f"t{i}").alias(f"r{i}") for i in range(1, len(steps) + 1)])
-
-
-def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True,
-                   cut_lineage: bool = False) -> DataFrame:
-    counts = funnel_counts(events, steps, ordered, cut_lineage)
+    if ordered:
+        reach = steps_reached(q, steps)
+        taken = [F.col("reached") > i for i in range(len(steps))]
+    else:
+        reach = q.groupBy(*KEY).agg(*[F.max(F.col("etype") == s).alias(f"s{i}") for i, s in enumerate(steps)])
+        taken = [F.col(f"s{i}") for i in range(len(steps))]
+    return reach.groupBy("experiment_id", "variant_id").agg(*[F.count_if(t).alias(f"r{i}") for i, t in enumerate(taken, start=1)])
+
+
+def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    counts = funnel_counts(events, steps, ordered)
     per_step = F.array(*[F.struct(F.lit(i).alias("step_order"), F.lit(s).alias("step"),
                                   F.col(f"r{i}").alias("users_reached"))
                          for i, s in enumerate(steps, start=1)])
@@ -70,9 +58,8 @@ def funnel_metrics(events: DataFrame, variants: DataFrame, steps=DEFAULT_STEPS,
                       F.col("s.step").alias("step"), reached.alias("users_reached"), rate.alias("conversion_rate"))
 
 
-def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True,
-                   cut_lineage: bool = False) -> DataFrame:
-    counts = funnel_counts(events, steps, ordered, cut_lineage)
+def funnel_summary(events: DataFrame, steps=DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
+    counts = funnel_counts(events, steps, ordered)
     ent = F.col("r1").cast("long")
     comp = F.col(f"r{len(steps)}").cast("long")
     return counts.select("experiment_id", "variant_id", ent.alias("entered"), comp.alias("completed"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import exact_quantiles
+
 
 def data_quality_report(raw_events: DataFrame) -> DataFrame:
     """One-row health summary of event rows as captured (before clean-up)."""
@@ -51,10 +53,12 @@ def cdc_lag(change_times: DataFrame, alert_seconds: float = 300.0) -> DataFrame:
     ok = change_times.filter(F.col("change_ts").isNotNull()
                              & (F.col("change_ts") >= F.to_timestamp(F.lit("2000-01-01 00:00:00"))))
     lag = (F.unix_micros("kafka_ts") - F.unix_micros("change_ts")) / F.lit(1e6)
-    agg = ok.withColumn("lag_s", lag).groupBy("source_table", F.to_date("kafka_ts").alias("day")).agg(
+    keys = ["source_table", "day"]
+    lags = ok.select("source_table", F.to_date("kafka_ts").alias("day"), lag.alias("lag_s"))
+    agg = lags.groupBy(*keys).agg(
         F.count("*").alias("messages"), F.max("lag_s").alias("max_lag_s"),
-        F.percentile("lag_s", 0.95).alias("p95_lag_s"),
         F.count_if(F.col("lag_s") > alert_seconds).alias("late_messages"),
-    )
+    ).withColumn("_key", F.struct(*keys)).join(exact_quantiles(lags, keys, "lag_s", [0.95]), "_key", "left")
+    agg = agg.withColumn("p95_lag_s", F.col("q")[0])
     return agg.select("source_table", "day", F.col("messages").cast("long"), "max_lag_s", "p95_lag_s",
                       F.col("late_messages").cast("long"), (F.col("max_lag_s") > alert_seconds).alias("alert"))

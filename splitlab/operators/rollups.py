@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events, ratio_or_null, share
+from ..functions.quantiles import exact_quantiles
 from .members import KINDS, count_members, member_bits
 
 HLL_LG_K = 16
@@ -186,24 +187,21 @@ def hourly_type_metrics(events: DataFrame) -> DataFrame:
 def daily_type_quantiles(events: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Value quantiles per (experiment, variant, type, UTC day) of valid events.
 
-    Exact mode uses ``percentile`` (linear interpolation between closest ranks; its buffer holds one entry per
-    distinct value of a group). Approximate mode uses ``percentile_approx`` whose rank error is at most
-    n / accuracy, for groups too large to sort.
+    Exact mode ranks the values of a group in parallel (linear interpolation between closest ranks). Approximate mode
+    uses ``percentile_approx``, whose rank error is at most n / accuracy, in a single aggregation.
     """
-    ev = prepare_events(events).filter(F.col("is_valid"))
+    keys = [*GROUP, "event_type", "day"]
+    ev = prepare_events(events).filter(F.col("is_valid")).select(
+        *GROUP, F.col("etype").alias("event_type"), F.col("event_date").alias("day"), "user_id", "value")
     qs = [0.5, 0.95, 0.99]
-    q = F.percentile_approx("value", qs, accuracy) if approximate else F.percentile("value", qs)
-    agg = ev.groupBy(*GROUP, F.col("etype").alias("event_type"), F.col("event_date").alias("day")).agg(
-        F.count("*").alias("event_count"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.avg("value").alias("avg_value"),
-        q.alias("q"),
-    )
-    return agg.select(
-        *GROUP, "event_type", "day", "event_count", "unique_users", "avg_value",
-        F.col("q")[0].cast("double").alias("median_value"), F.col("q")[1].cast("double").alias("p95_value"),
-        F.col("q")[2].cast("double").alias("p99_value"),
-    )
+    counts = [F.count("*").alias("event_count"), F.count_distinct("user_id").alias("unique_users"), F.avg("value").alias("avg_value")]
+    if approximate:
+        found = ev.groupBy(*keys).agg(*counts, F.percentile_approx("value", qs, accuracy).alias("q"))
+    else:
+        found = ev.groupBy(*keys).agg(*counts).withColumn("_key", F.struct(*keys)).join(
+            exact_quantiles(ev, keys, "value", qs), "_key", "left")
+    return found.select(*keys, "event_count", "unique_users", "avg_value", *[
+        F.col("q")[k].cast("double").alias(c) for k, c in enumerate(["median_value", "p95_value", "p99_value"])])
 
 
 def daily_score_stats(events: DataFrame) -> DataFrame:

@@ -183,8 +183,13 @@ def quarantine_from(enveloped: DataFrame) -> DataFrame:
 
 
 def cdc_assignment_candidates(messages: DataFrame) -> DataFrame:
-    m = with_envelope(messages.filter(F.col("topic") == ASSIGNMENTS_TOPIC))
-    m = m.filter(usable(m)).withColumn("_a", F.col("env.after"))
+    """One candidate row per usable assignment message, with message ordering."""
+    return assignment_candidates_from(with_envelope(messages.filter(F.col("topic") == ASSIGNMENTS_TOPIC)))
+
+
+def assignment_candidates_from(enveloped: DataFrame) -> DataFrame:
+    """``cdc_assignment_candidates`` over messages already parsed by ``with_envelope``."""
+    m = enveloped.filter(usable(enveloped)).withColumn("_a", F.col("env.after"))
     return m.select(
         whole_number(F.col("_a.experiment_id")).alias("experiment_id"), F.col("_a.user_id").alias("user_id"),
         whole_number(F.col("_a.id")).alias("id"), whole_number(F.col("_a.variant_id")).alias("variant_id"),

@@ -1,6 +1,7 @@
 """Ordered funnels and journeys on hand-built events."""
 
 import datetime as dt
+import random
 
 from splitlab.operators import funnels as FN
 from splitlab.sources.tables import SCHEMAS
@@ -41,6 +42,24 @@ def test_ordered_funnel(spark):
     assert (s.entered, s.completed, s.overall_rate) == (2, 1, 50.0)
 
 
+def test_funnel_equals_a_walk_through_each_users_events(spark):
+    rng = random.Random(3)
+    steps = ["exposure", "click", "click", "conversion"]  # a step may ask for the same type again
+    rows = [(str(k), 1, f"u{rng.randrange(80)}", 10, rng.choice([*steps, "error"]), ts(0) + dt.timedelta(seconds=rng.randrange(0, 400, 20)),
+             ts(0), "{}", None, None) for k in range(600)]
+    reached = []
+    for user in {r[2] for r in rows}:
+        at, n = ts(0), 0
+        for step in steps:
+            times = [r[5] for r in rows if r[2] == user and r[4] == step and r[5] >= at]
+            if not times:
+                break
+            at, n = min(times), n + 1
+        reached.append(n)
+    found = FN.funnel_metrics(spark.createDataFrame(rows, SCHEMAS["exp_events"]), variants(spark), steps).collect()
+    assert {r.step_order: r.users_reached for r in found} == {k: sum(n >= k for n in reached) for k in (1, 2, 3, 4)}
+
+
 def test_journeys(spark):
     got = {r.user_id: r for r in FN.user_journeys(events(spark), variants(spark)).collect()}
     assert set(got) == {"u1", "u2"}
