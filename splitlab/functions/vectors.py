@@ -1,20 +1,21 @@
-"""Vector helpers: exact blocked cosine top-k and random-hyperplane signatures.
+"""Vector helpers: exact cosine top-k and its approximation by random hyperplanes.
 
-Exact top-k without building a pair table: both sides are cut into hash blocks of about ``block_rows``
-rows; every (query block, corpus block) cell is cogrouped and scored with one NumPy matrix product, and
-only each query's best ``k`` (at or above ``min_sim``) leave the cell. A final per-query ranking merges at
-most ``k`` candidates per corpus block. Memory per task is bounded by the block sizes, whatever the data.
+The exact search builds no table of pairs. The corpus is split into groups around sampled vectors (pivots), of which only
+the angles they span are kept. By the triangle inequality these tell which groups can hold a query's best ``k``; the query
+meets the vectors of no others. What is left is scored in cells of at most ``block_rows`` queries and vectors with one
+matrix product each, and only each query's best ``k`` leave a cell, so memory per task is bounded whatever the data.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,58 +68,148 @@ def _cell_top_k(k: int, min_sim: float | None, exclude_self: bool):
     return score
 
 
-def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int, min_sim: float | None = None,
-                 exclude_self: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+MOST_PIVOTS = 256
+SLACK = 1e-6  # rounding of angles
+
+
+def _sampled_pivots(corpus: DataFrame, n: int) -> dict[int, np.ndarray]:
+    """Up to ``n`` unit vectors of the corpus for each length of vectors."""
+    by_lot = Window.partitionBy("dim").orderBy(F.xxhash64("cid"), "cid")
+    rows = corpus.select("cid", "vec", "dim").withColumn("lot", F.row_number().over(by_lot)).filter(F.col("lot") <= n)
+    vectors: dict[int, list] = {}
+    for r in rows.select("dim", "vec").collect():
+        vectors.setdefault(r.dim, []).append(r.vec)
+    return {dim: _unit_rows(v) for dim, v in vectors.items()}
+
+
+def _by_dim(vecs: pd.Series, pivots: dict[int, np.ndarray]):
+    """For each length of vectors: their positions and their angles to the pivots of that length."""
+    dims = vecs.map(len).to_numpy()
+    for dim in np.unique(dims):
+        at = np.flatnonzero(dims == dim)
+        if dim in pivots:
+            yield int(dim), at, np.arccos(np.clip(_unit_rows(vecs.iloc[at].tolist()) @ pivots[dim].T, -1, 1))
+
+
+def _nearest_pivot(pivots: dict[int, np.ndarray]):
+    @F.pandas_udf("grp int, angle double")
+    def nearest(vecs: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"grp": np.zeros(len(vecs), dtype=np.int32), "angle": np.zeros(len(vecs))})
+        for _, at, angles in _by_dim(vecs, pivots):
+            out.loc[at, "grp"] = angles.argmin(axis=1)
+            out.loc[at, "angle"] = angles.min(axis=1)
+        return out
+
+    return nearest
+
+
+def _reachable_groups(pivots: dict[int, np.ndarray], groups: dict[int, np.ndarray], k: int, min_sim: float | None):
+    """The groups that may hold one of a query's best ``k``. ``groups`` has the size, smallest and largest angle of each."""
+    @F.pandas_udf("array<int>")
+    def reach(vecs: pd.Series) -> pd.Series:
+        out = pd.Series([[]] * len(vecs), dtype=object)
+        for dim, at, angles in _by_dim(vecs, pivots):
+            size, low, high = groups[dim]
+            # k vectors lie within this angle for sure, so the k-th best does
+            within = np.sort(angles + high, axis=1)
+            enough = np.cumsum(size[np.argsort(angles + high, axis=1)], axis=1) >= k
+            limit = np.where(enough.any(axis=1), within[np.arange(len(at)), enough.argmax(axis=1)], np.pi)
+            if min_sim is not None:
+                limit = np.minimum(limit, np.arccos(np.clip(min_sim, -1, 1)))
+            near = np.maximum(angles - high, low - angles) <= limit[:, None] + SLACK
+            for row, hit in zip(at, near & (size > 0), strict=True):
+                out.iloc[row] = np.flatnonzero(hit).tolist()
+        return out
+
+    return reach
+
+
+def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int, min_sim: float | None = None, exclude_self: bool = False,
+                 block_rows: int = DEFAULT_BLOCK_ROWS, observation: Observation | None = None) -> DataFrame:
     """Exact cosine top-k per query.
 
     ``queries``: (qid long, vec array<float>); ``corpus``: (cid long, vec array<float>, payload string).
     Returns (query_id, neighbor_id, similarity, payload, rank) ranked by similarity desc, neighbour id asc.
-    Vectors of different length are never compared.
+    Vectors of different length are never compared. ``observation`` counts the ``compared`` pairs of vectors.
     """
-    nq = queries.count()
-    nc = corpus.count()
-    qb = max(1, math.ceil(nq / block_rows))
-    cb = max(1, math.ceil(nc / block_rows))
-    q = queries.select("qid", "vec", F.size("vec").alias("dim"), F.pmod(F.xxhash64("qid"), F.lit(qb)).alias("qb"),
-                       F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"))
-    c = corpus.select("cid", "vec", "payload", F.size("vec").alias("dim"), F.pmod(F.xxhash64("cid"), F.lit(cb)).alias("cb"),
-                      F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"))
+    q, c = queries.withColumn("dim", F.size("vec")), corpus.withColumn("dim", F.size("vec"))
+    n_pivots = min(MOST_PIVOTS, math.ceil(corpus.count() / block_rows))
+    if n_pivots > 1:
+        pivots = _sampled_pivots(c, n_pivots)
+        nearest = _nearest_pivot(pivots)
+        c = c.withColumn("_n", nearest("vec")).select("*", "_n.grp", "_n.angle").drop("_n")
+        sizes = c.groupBy("dim", "grp").agg(F.count("*").alias("rows"), F.min("angle"), F.max("angle")).collect()
+        groups = {dim: np.zeros((3, len(p))) for dim, p in pivots.items()}
+        for r in sizes:
+            groups[r.dim][:, r.grp] = r[2:]
+        reach = _reachable_groups(pivots, groups, k + exclude_self, min_sim)
+        q = q.withColumn("home", nearest("vec").grp).withColumn("grp", F.explode(reach("vec")))
+    else:  # a single block of vectors
+        c = c.withColumn("grp", F.lit(0))
+        q = q.withColumns({"home": F.lit(0), "grp": F.lit(0)})
+
+    # Which groups of queries meet which groups of vectors, and into how many blocks each is cut: bounded by the pivots
+    homes = q.groupBy("dim", "home", "grp").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("q_blocks"))
+    blocks = c.groupBy("dim", "grp").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / block_rows).cast("int").alias("c_blocks"))
+    cells = F.broadcast(homes.join(blocks, ["dim", "grp"]))
+    q = q.join(cells, ["dim", "home", "grp"])
+    if observation:
+        q = q.observe(observation, F.sum("rows").alias("compared"))
+    cell = ["dim", "home", "grp", "qb", "cb"]
+    q = q.select("qid", "vec", *cell[:3], F.pmod(F.xxhash64("qid"), "q_blocks").cast("int").alias("qb"),
+                 F.explode(F.sequence(F.lit(0), F.col("c_blocks") - 1)).alias("cb"))
+    # both sides may come from the same table, so one of them gets columns of its own
+    c = c.join(cells, ["dim", "grp"]).select(
+        *(F.col(x).alias(x) for x in ("cid", "vec", "payload", *cell[:3])), F.pmod(F.xxhash64("cid"), "c_blocks").cast("int").alias("cb"),
+        F.explode(F.sequence(F.lit(0), F.col("q_blocks") - 1)).alias("qb"))
     schema = T.StructType([
         T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
         T.StructField("similarity", T.DoubleType()), T.StructField("payload", T.StringType()),
     ])
-    cand = q.groupBy("dim", "qb", "cb").cogroup(c.groupBy("dim", "qb", "cb")).applyInPandas(
-        _cell_top_k(k, min_sim, exclude_self), schema)
+    cand = q.groupBy(*cell).cogroup(c.groupBy(*cell)).applyInPandas(_cell_top_k(k, min_sim, exclude_self), schema)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id").asc())
     return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
 # ------------------------------------------------------------------------------ approximate (SimHash LSH)
-def _signature_udf(dim: int, n_bits: int, seed: int):
-    planes = np.random.default_rng(seed).standard_normal((dim, n_bits))
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def sig(vecs: pd.Series) -> pd.Series:
-        m = np.asarray([np.asarray(v, dtype=np.float64) for v in vecs.tolist()], dtype=np.float64)
-        bits = (m @ planes) >= 0
-        return pd.Series(list(bits.astype(np.int64)))
-
-    return sig
-
-
-def lsh_bands(df: DataFrame, id_col: str, dim: int, bands: int, rows_per_band: int, seed: int = 17) -> DataFrame:
-    """(id, band, bucket) per band: ``bands`` tables of ``rows_per_band`` sign bits each."""
-    n_bits = bands * rows_per_band
-    sig = _signature_udf(dim, n_bits, seed)(F.col("vec"))
-    weights = F.array(*[F.lit(1 << i) for i in range(rows_per_band)])
-    out = df.select(id_col, sig.alias("sig"))
-    buckets = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.aggregate(
-            F.zip_with(F.slice("sig", b * rows_per_band + 1, rows_per_band), weights, lambda x, y: x * y),
-            F.lit(0).cast("long"), lambda acc, x: acc + x).alias("bucket")),
-    )
-    return out.select(id_col, F.explode(buckets).alias("b")).select(id_col, "b.band", "b.bucket")
+class HashTables:
+    """Tables of random hyperplanes: a vector's bucket in a table is which side of its planes the vector lies on.
+
+    A similar vector is on the other side of a few planes, mostly those that the query lies close to. A query therefore also
+    looks into the buckets beyond its ``flips`` closest planes, which takes far fewer tables than one bucket each.
+    """
+
+    def __init__(self, corpus_rows: int, min_sim: float, recall: float = 0.95, seed: int = 17):
+        self.bits, self.seed = max(6, math.ceil(math.log2(max(corpus_rows, 1) / 64 + 1))), seed  # about 64 vectors a bucket
+        # How many of the closest planes cover all that separate a pair of the least similarity, in 20,000 random pairs
+        x, noise = np.random.default_rng(seed).standard_normal((2, 20_000, self.bits))
+        apart = x * (min_sim * x + math.sqrt(1 - min_sim**2) * noise) < 0
+        closeness = np.abs(x).argsort(axis=1).argsort(axis=1) + 1
+        needed = np.where(apart, closeness, 0).max(axis=1)
+        found = [np.mean(needed <= flips) for flips in range(min(self.bits, 8) + 1)]
+        tables = [math.ceil(math.log(1 - recall) / math.log(1 - p)) if 0 < p < 1 else (1 if p else math.inf) for p in found]
+        self.flips = min(range(len(tables)), key=lambda m: tables[m] * (1 + 2**m))
+        self.tables = tables[self.flips]
+
+    def buckets(self, df: DataFrame, id_col: str, dim: int, probe: bool) -> DataFrame:
+        """(id, tab, bucket) of each vector ``vec``; with ``probe``, also of the buckets next to its own."""
+        bits, tables, flips, seed = self.bits, self.tables, self.flips if probe else 0, self.seed
+
+        def look(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            planes = np.random.default_rng(seed).standard_normal((dim, tables * bits))
+            subsets = (np.arange(2**flips)[:, None] >> np.arange(flips)) & 1
+            for part in parts:
+                for start in range(0, len(part), 256):
+                    rows = part.iloc[start : start + 256]
+                    side = (np.asarray(rows["vec"].tolist(), dtype=np.float64) @ planes).reshape(len(rows), tables, bits)
+                    own = ((side >= 0) << np.arange(bits)).sum(axis=2)
+                    close = 1 << np.abs(side).argsort(axis=2)[:, :, :flips]
+                    found = own[:, :, None] ^ (close @ subsets.T)
+                    row, tab, _ = np.indices(found.shape)
+                    yield pd.DataFrame({id_col: rows[id_col].to_numpy()[row.ravel()], "tab": tab.ravel(), "bucket": found.ravel()})
+
+        kind = df.schema[id_col].dataType.simpleString()
+        return df.select(id_col, "vec").mapInPandas(look, f"{id_col} {kind}, tab int, bucket long")
 
 
 def cosine_sql(a: str, b: str):

@@ -3,16 +3,12 @@ derived from neighbours (expected impact, outcome prediction, risks, confidence)
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.events import prepare_events
 
-from ..functions.vectors import (
-    cosine_sql, cosine_top_k, format_one_decimal_udf, lsh_bands, usable_embedding,
-)
+from ..functions.vectors import HashTables, cosine_sql, cosine_top_k, format_one_decimal_udf, usable_embedding
 
 FINISHED = ("success", "failure", "neutral")
 
@@ -93,35 +89,38 @@ def similar_experiments(past: DataFrame, k: int = 20, min_sim: float = 0.7) -> D
                       F.col("payload").alias("outcome"))
 
 
-def signature_shape(corpus_rows: int, min_sim: float, recall: float = 0.95) -> tuple[int, int]:
-    """(bands, bits per band): enough bits to keep average buckets near 64 rows, and enough bands for the recall of
-    pairs at ``min_sim``."""
-    bits = max(6, math.ceil(math.log2(max(corpus_rows, 1) / 64 + 1)))
-    agree = (1 - math.acos(min_sim) / math.pi) ** bits
-    return math.ceil(math.log(1 - recall) / math.log(1 - agree)), bits
-
-
 def similar_experiments_approx(past: DataFrame, k: int = 20, min_sim: float = 0.7, seed: int = 17) -> DataFrame:
-    """SimHash LSH candidates (pairs sharing a band bucket), verified with the exact cosine.
+    """Like ``similar_experiments``, among candidates that share a bucket of random hyperplanes, verified exactly.
 
-    The signature grows with the corpus, so buckets stay small and the search works alike at every size.
+    Experiments with the same embedding are searched for once and found once; of those found, the first ``k`` + 1 ids can
+    be among a query's best. The number of buckets grows with the corpus, so they stay small at every size.
     """
-    cur = current_experiments(past).filter(usable_embedding())
-    first = cur.select("embedding").limit(1).collect()
+    cur = current_experiments(past).filter(usable_embedding()).select(
+        "experiment_id", "outcome", F.col("embedding").alias("vec"),
+        F.struct(F.xxhash64("embedding"), F.xxhash64(F.reverse("embedding"))).alias("same"))
+    is_finished = F.col("outcome").isin(*FINISHED)
+    # every step reads the distinct vectors again, so they are stored once
+    vectors = cur.groupBy("same").agg(F.any_value("vec").alias("vec"), F.max(is_finished).alias("finished")).select(
+        "*", F.to_json("same").alias("id")).checkpoint()
+    first = vectors.select("vec").limit(1).collect()
     dim = len(first[0][0]) if first else 1
-    q = cur.select(F.col("experiment_id").alias("qid"), F.col("embedding").alias("vec"))
-    c = cur.filter(F.col("outcome").isin(*FINISHED)).select(
-        F.col("experiment_id").alias("cid"), F.col("embedding").alias("cvec"), F.col("outcome"))
-    bands, bits = signature_shape(c.count(), min_sim)
-    qb = lsh_bands(q, "qid", dim, bands, bits, seed)
-    cb = lsh_bands(c.withColumnRenamed("cvec", "vec"), "cid", dim, bands, bits, seed)
-    pairs = qb.join(cb, ["band", "bucket"]).filter(F.col("qid") != F.col("cid")).select("qid", "cid").distinct()
-    scored = pairs.join(q, "qid").join(c, "cid").withColumn("similarity", cosine_sql("vec", "cvec")).filter(
-        F.col("similarity") >= min_sim)
-    w = Window.partitionBy("qid").orderBy(F.col("similarity").desc(), F.col("cid").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        F.col("qid").alias("query_id"), F.col("cid").alias("neighbor_id"), "similarity",
-        F.col("rank").cast("int").alias("rank"), "outcome")
+    corpus = vectors.filter("finished")
+    cur = cur.drop("vec")
+    finished = cur.filter(is_finished)
+    tables = HashTables(corpus.count(), min_sim, seed=seed)
+    pairs = tables.buckets(vectors, "id", dim, probe=True).join(
+        tables.buckets(corpus, "id", dim, probe=False).withColumnRenamed("id", "cid"), ["tab", "bucket"]).select("id", "cid").distinct()
+    scored = pairs.join(vectors, "id").join(corpus.select(F.col("id").alias("cid"), F.col("same").alias("c_same"), F.col("vec").alias("c_vec")), "cid")
+    scored = scored.select("same", "c_same", cosine_sql("vec", "c_vec").alias("similarity")).filter(F.col("similarity") >= min_sim)
+
+    by_id = Window.partitionBy("same").orderBy("experiment_id")
+    members = finished.select("same", "experiment_id", "outcome").withColumn("nth", F.row_number().over(by_id)).filter(F.col("nth") <= k + 1)
+    found = scored.join(members.select(F.col("same").alias("c_same"), F.col("experiment_id").alias("neighbor_id"), "outcome"), "c_same")
+    order = [F.col("similarity").desc(), F.col("neighbor_id").asc()]
+    best = found.withColumn("rank", F.row_number().over(Window.partitionBy("same").orderBy(*order))).filter(F.col("rank") <= k + 1)
+    each = cur.select(F.col("experiment_id").alias("query_id"), "same").join(best.drop("rank"), "same").filter("query_id != neighbor_id")
+    return each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).filter(F.col("rank") <= k).select(
+        "query_id", "neighbor_id", "similarity", "rank", "outcome")
 
 
 def similar_optimizations(past: DataFrame, patterns: DataFrame, k: int = 30, min_improvement: float = 10.0) -> DataFrame:

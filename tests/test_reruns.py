@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from splitlab.functions.stats import pooled_z_pvalue
+from splitlab.functions.vectors import HashTables
 from splitlab.operators import rollups as R
 from splitlab.operators.members import new_numbers
-from splitlab.operators.similarity import signature_shape
 from splitlab.plans import maintenance_jobs as MJ
 from splitlab.plans import rollup_jobs as ROJ
 from splitlab.plans import routing_jobs as RTJ
@@ -82,7 +82,8 @@ def test_distinct_counts_are_exact_in_large_groups(spark):
 
 
 def test_signatures_grow_with_the_corpus():
-    assert signature_shape(10**6, 0.7)[1] > signature_shape(1000, 0.7)[1]
+    small, large = HashTables(1000, 0.7), HashTables(10**8, 0.7)
+    assert large.bits > small.bits and large.tables * 2**large.flips < 3000
 
 
 def test_topic_messages_go_on_after_a_restart(spark, sf001, scratch):

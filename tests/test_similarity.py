@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 
 from splitlab.functions.vectors import cosine_top_k
 from splitlab.operators import similarity as S
@@ -57,6 +58,54 @@ def test_blocked_top_k_independent_of_block_size(spark):
         assert r.similarity == pytest.approx(float(n[r.query_id] @ n[r.neighbor_id]), rel=1e-6)
 
 
+def clustered(n, dim=24, clusters=30, seed=5):
+    rng = np.random.default_rng(seed)
+    centers = rng.standard_normal((clusters, dim))
+    return (centers[rng.integers(0, clusters, n)] + 0.15 * rng.standard_normal((n, dim))).astype(np.float32)
+
+
+@pytest.mark.parametrize("min_sim", [None, 0.8])
+def test_groups_out_of_reach_are_skipped(spark, min_sim):
+    vecs = clustered(3000)
+    other = [(5000 + k, [float(k + 1), 1.0], "two numbers") for k in range(3)]  # never compared with longer ones
+    c = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vecs)] + other, "cid long, vec array<float>, payload string")
+    q = c.filter("cid % 5 = 0").select(c.cid.alias("qid"), "vec")
+    seen = Observation()
+    found = cosine_top_k(q, c, 7, min_sim, exclude_self=True, block_rows=50, observation=seen).collect()
+    n = vecs.astype(np.float64) / np.linalg.norm(vecs.astype(np.float64), axis=1, keepdims=True)
+    want = set()
+    for k in range(0, 3000, 5):
+        sims = n @ n[k]
+        sims[k] = -2
+        want |= {(k, int(i)) for i in np.argsort(-sims, kind="stable")[:7] if min_sim is None or sims[i] >= min_sim}
+    assert {(r.query_id, r.neighbor_id) for r in found if r.query_id < 5000} == want
+    assert {(r.query_id, r.neighbor_id) for r in found if r.query_id >= 5000} == {(5000, 5001), (5000, 5002)}
+    assert seen.get["compared"] < 0.2 * 600 * 3000
+
+
+def test_approximate_search_among_equal_embeddings(spark):
+    vecs = clustered(2000, dim=32)
+    rows = [(i, vecs[i if i < 2000 else 7].tolist()) for i in range(22_000)]  # 20,000 equal ones
+    past = spark.createDataFrame(rows, "experiment_id long, embedding array<float>").selectExpr(
+        "*", "timestamp'2025-01-01' AS created_at", "'success' AS outcome")
+    found = S.similar_experiments_approx(past).filter("query_id < 2000 OR query_id % 1000 = 0").collect()
+    n = vecs.astype(np.float64) / np.linalg.norm(vecs.astype(np.float64), axis=1, keepdims=True)
+    of = {}
+    for r in found:
+        of.setdefault(r.query_id, []).append(r.neighbor_id)
+    same = [7, *range(2000, 2022)]
+    assert sorted(of[21_000]) == same[:20] and sorted(of[7]) == same[1:21]
+    hits = total = 0
+    for k in range(100, 2000, 10):
+        sims = n @ n[k]
+        if sims[7] > 0.7:
+            continue  # its best may be among the equal ones
+        sims[k] = -2
+        want = [int(i) for i in np.argsort(-sims, kind="stable")[:20] if sims[i] >= 0.7]
+        hits, total = hits + len(set(want) & set(of.get(k, []))), total + len(want)
+    assert total > 1000 and hits >= 0.9 * total
+
+
 def test_approximate_search_recall_and_truth(spark, sf001):
     past = open_tables(spark, sf001).past_experiments
     exact = {(r.query_id, r.neighbor_id): r.similarity for r in S.similar_experiments(past).collect()}
