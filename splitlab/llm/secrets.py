@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import let
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kinds in the order in which spans with the same start are listed. A minimum length within a pattern picks the same
 # runs as one applied to its matches.
@@ -24,10 +26,13 @@ OTHER_BITS = 3.9
 RUN = "[0-9A-Za-z]{20,}"  # a key within a string that has separators
 # Harmless strings: plain or joined words, numbers with separators, UUIDs
 ALLOWED = (
-    r"^[/_=+-]*[A-Za-z]+([/_=+-]+[A-Za-z]+)*[/_=+-]*$",
+    r"^(?=.*[A-Za-z])[A-Za-z/_=+-]+$",
     r"^[0-9/_=+-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 )
+GROUP = 256
+BLOCK = 10_000  # characters in which spans are blanked out together
+PIECE = 500  # characters of a long string that are taken together
 SPAN = "struct<start:int,rank:int,kind:string,end:int,found:string>"
 
 
@@ -44,24 +49,42 @@ def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
             piece["found"].alias("found"),
         )
         more = F.when(piece["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), more.cast(f"array<{SPAN}>").alias("spans"))
+        return F.struct(end.alias("at"), more.alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, start, add, lambda s: s["spans"])).otherwise(none)
+
+    def add_all(pieces: Column) -> Column:
+        # A list is copied when it grows, so matches are listed in groups
+        def add_group(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), none.alias("spans"))
+            group = F.aggregate(F.slice(pieces, first, F.lit(GROUP)), start, add)
+            return let(group, lambda g: F.struct(g["at"].alias("at"), F.concat(state["groups"], F.array(g["spans"])).alias("groups")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("groups"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(pieces), F.lit(GROUP)), start, add_group, lambda s: F.flatten(s["groups"]))
+
+    return F.when(F.size(found) > 0, let(pieces, add_all)).otherwise(none)
 
 
 def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of the spans, so that all positions stay."""
+    """The text with spaces in place of the spans, so that all positions stay. Finding a position takes a walk through the
+    text, so it is done block by block."""
 
-    def cut(state: Column, s: Column) -> Column:
-        start, end = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
-        gap = F.substring(text, state["at"] + 1, start - state["at"])
-        return F.struct(F.concat(state["out"], gap, F.repeat(F.lit(" "), end - start)).alias("out"), end.alias("at"))
+    def blank(at: Column) -> Column:
+        block = F.substring(text, at + 1, F.lit(BLOCK))
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    done = F.aggregate(spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+        def cut(state: Column, s: Column) -> Column:
+            start, end = F.greatest(s["start"] - at, state["at"]), F.greatest(F.least(s["end"] - at, F.lit(BLOCK)), state["at"])
+            gap = F.substring(state["block"], state["at"] + 1, start - state["at"])
+            out = F.concat(state["out"], gap, F.repeat(F.lit(" "), end - start))
+            return F.struct(state["block"].alias("block"), out.alias("out"), end.alias("at"))
+
+        here = F.filter(spans, lambda s: (s["end"] > at) & (s["start"] < at + BLOCK))
+        start = F.struct(block.alias("block"), F.lit("").alias("out"), F.lit(0).alias("at"))
+        return F.aggregate(here, start, cut, lambda s: F.concat(s["out"], F.substring(s["block"], s["at"] + 1, F.lit(BLOCK))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(BLOCK)), blank)
+    return F.when(F.size(spans) > 0, F.array_join(blocks, "")).otherwise(text)
 
 
 def window_entropy(string: Column, width: int = WINDOW) -> Column:
@@ -92,6 +115,12 @@ def window_entropy(string: Column, width: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, slide, lambda s: s["best"])
 
 
+def any_window_reaches(string: Column, bits: Column) -> Column:
+    """Whether ``WINDOW`` successive characters reach an entropy, looking at a long string piece by piece until one does."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(string) - WINDOW + 1, F.lit(1)), F.lit(PIECE))
+    return F.exists(starts, lambda at: window_entropy(F.substring(string, at, F.lit(PIECE + WINDOW - 1))) >= bits)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` plus ``base_secrets`` and ``secrets``: arrays of (start, rank, kind, end, found) in order of position.
 
@@ -115,7 +144,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
         bits = F.lit(OTHER_BITS)
         for pattern, least in reversed(CLASS_BITS.items()):
             bits = F.when(s.rlike(pattern), least).otherwise(bits)
-        return window_entropy(s) >= bits
+        return any_window_reaches(s, bits)
 
     def random_looking(span: Column) -> Column:
         s = span["found"]
