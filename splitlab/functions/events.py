@@ -67,13 +67,14 @@ def with_properties(df: DataFrame, missing_as_zero: bool = True, col: str = "pro
 
 
 def with_event_flags(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Add etype, event_date, event_hour and the is_* type flags."""
+    """Add etype, event_date, event_hour, event_minute and the is_* type flags."""
     etype = norm_type("event_type")
     return df.withColumns(
         {
             "etype": etype,
             "event_date": F.to_date(F.col(ts)),
             "event_hour": F.hour(F.col(ts)),
+            "event_minute": F.minute(F.col(ts)),
             "is_conversion": etype == F.lit(CONVERSION),
             "is_exposure": etype == F.lit(EXPOSURE),
             "is_click": etype == F.lit(CLICK),
