@@ -12,7 +12,7 @@ from ..operators import reports as RP
 from ..operators import revenue as RV
 from ..operators import rollups as R
 from ..sources import cdc as C
-from ..sources.sinks import write_table
+from ..sources.sinks import write_partitions, write_table
 from .common import DEFAULT_AS_OF, open_tables, output_dir
 
 log = logging.getLogger(__name__)
@@ -110,12 +110,12 @@ def user_profile_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def experiment_reports(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Daily report rows, written partitioned by report month (touched months replaced)."""
+    """Daily report rows, written partitioned by report month. Months without events keep what is stored."""
     t = open_tables(spark, base_dir)
     reports = RP.experiment_reports(t.experiments, t.variants, t.exp_events)
     out = output_dir(spark, "experiment_reports", path)
-    write_table(reports.withColumn("report_month", F.date_format("report_date", "yyyy-MM")), out, ["report_month"],
-                ["experiment_id", "variant_id", "report_date"])
+    write_partitions(reports.withColumn("report_month", F.date_format("report_date", "yyyy-MM")), out, ["report_month"],
+                     ["experiment_id", "variant_id", "report_date"])
     return spark.read.parquet(out).drop("report_month")
 
 
