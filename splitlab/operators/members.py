@@ -41,16 +41,26 @@ def new_numbers(visits: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return numbered.select(*member, (F.col("start") + F.col("rank")).cast("long").alias("number"))
 
 
+def by_group(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with those of a group together. Small partitions are not merged, since few bytes are much work here."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def member_bits(visits: DataFrame, numbers: DataFrame, keys: list[str]) -> DataFrame:
     """The members of each group of ``keys``, as one bitmap for each kind and bucket of numbers."""
-    numbered = with_members(visits).join(numbers, ["scope", "kind", "member"])
-    position = F.bitmap_bit_position("number")
-    bits = numbered.groupBy(*keys, "kind", F.bitmap_bucket_number("number").alias("bucket")).agg(
-        F.bitmap_construct_agg(position).alias("members"), F.max(position).alias("last"))
-    # without the empty end: most experiments have far fewer members than a bucket has room for
+    by = [*keys, "kind", "bucket"]
+    numbered = with_members(visits).join(numbers, ["scope", "kind", "member"]).select(
+        *keys, "kind", F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("bit"))
+    # positions are shuffled, not bitmaps: until it is cut to its members, a bitmap takes four kilobytes
+    bits = by_group(numbered, by).groupBy(*by).agg(F.bitmap_construct_agg("bit").alias("members"), F.max("bit").alias("last"))
     return bits.withColumn("members", F.substring("members", F.lit(1), F.floor(F.col("last") / 8).cast("int") + 1)).drop("last")
 
 
+def united_members() -> Column:
+    """Aggregate: the union of a group's bitmaps."""
+    return F.substring(F.bitmap_or_agg("members"), F.lit(1), F.max(F.length("members")))
+
+
 def count_members(kind: str) -> Column:
     """Aggregate: how many members of ``kind`` the merged bitmaps of a group hold."""
     return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.bitmap_count("members"))), F.lit(0)).cast("long")

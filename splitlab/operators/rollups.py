@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.events import CONVERSION, norm_type, post_assignment, prepare_events, ratio_or_null, share
 from ..functions.quantiles import exact_quantiles
-from .members import KINDS, count_members, member_bits
+from .members import KINDS, by_group, count_members, member_bits, united_members
 
 HLL_LG_K = 16
 BOUNCE_MS = 5000
@@ -57,9 +57,7 @@ def hourly_state(visits: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def add_states(state: DataFrame, keys: list[str] = STATE_KEYS) -> DataFrame:
     """One row for each of ``keys``: sums added up, bitmaps united."""
-    return state.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in _SUMS],
-        F.when(F.first("kind") != "sums", F.bitmap_or_agg("members")).alias("members"))
+    return by_group(state, keys).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUMS], united_members().alias("members"))
 
 
 def _totals(state: DataFrame, *period: str) -> DataFrame:
