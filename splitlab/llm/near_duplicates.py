@@ -9,10 +9,11 @@ Banding: documents that agree in all bins of one band are candidates. At a simil
 miss a pair with a probability of 2e-5. Candidates are confirmed on their full shingle sets.
 
 Large groups: documents with equal shingle sets are one class from the start, and a bucket never gives all its pairs.
-Each member is compared with the smallest set of its bucket only. Where this leaves members apart, two of them can only
-be similar if they share shingles that the smallest set lacks: what each has in common with that set was not enough, and
-no member is smaller. How many they must share is known, so a member need only be looked up by its rarest such shingles
-(all but that number less one). Copies with edits of their own then meet few others, and no link is lost.
+Each member is compared with the smallest set of its bucket only. Where this leaves members apart, each is known by its
+difference: the shingles that only it or only the smallest set has. Two sets differ by exactly what their differences
+differ by. A member that the smallest set does not join has a large difference, so a set similar to it must share more
+than half of its own difference with it. Members are therefore looked up by the rarer half of their differences, which
+copies with edits of their own share with few others, and no link is lost.
 """
 
 from __future__ import annotations
@@ -100,40 +101,47 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return _with_texts(pairs, texts).mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _beyond(stars: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(a, b, more): the shingles that ``b`` has and ``a`` lacks."""
+def _differences(stars: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(a, b, only): the shingles that only one of ``a`` and ``b`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            more = [np.setdiff1d(y, x, assume_unique=True).view(np.int64) for x, y in _sets(batch, words)]
-            columns = [batch.column("a"), batch.column("b"), pa.array(more, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "more"])
+            only = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in _sets(batch, words)]
+            columns = [batch.column("a"), batch.column("b"), pa.array(only, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "only"])
 
-    kind = stars.schema["a"].dataType.simpleString()
-    return _with_texts(stars, texts).mapInArrow(run, f"a {kind}, b {kind}, more array<bigint>")
+    return _with_texts(stars, texts).mapInArrow(run, "a long, b long, only array<bigint>")
 
 
 def _indirect(stars: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of members of the same star (a, b, n_a, n_b, component) that may be similar although ``a`` joins them not."""
-    needed = f"ceil({percent} * ({{}} + {{}}) / {100 + percent}D)"  # shingles in common of two sets of these sizes
-    found = stars.join(_beyond(stars.select("a", "b"), texts, words), ["a", "b"])
-    found = found.withColumn("common", F.expr("n_b - size(more)"))
-    found = found.withColumn("missing", F.expr(f"{needed.format('n_a', 'n_b')} - common")).where("missing <= size(more)")
-    found = cut_lineage(found)
-    each = found.select("a", "b", F.explode("more").alias("s"))
+    """Pairs of members of the same star that may be similar although ``a`` joins at most one of them.
+
+    Sets of n and m shingles are linked if they differ in at most (n + m) * ``near`` / ``whole`` of them. So differences of
+    d and e shingles must have at least (d + e - (n + m) * near / whole) / 2 in common. With the differences ordered by
+    rarity, the first common shingle then has at least that many less one after it, on both sides.
+    """
+    near, whole = 100 - percent, 100 + percent
+    found = stars.join(_differences(stars.select("a", "b"), texts, words), ["a", "b"]).withColumn("d", F.size("only"))
+    found = cut_lineage(found.withColumn("apart", F.expr(f"{whole} * d > {near} * (n_a + n_b)")))
+    each = found.select("a", "b", F.explode("only").alias("s"))
     often = each.groupBy("a", "s").count().where("count > 1")
+    # shingles of one difference only come first in the order; they take up places but lead nowhere
     rare_first = each.join(often, ["a", "s"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "s"))).alias("m"))
-    # shingles of no other member come first in the order; they take up places but lead nowhere
-    places = F.expr("size(m) - greatest(missing - 1, 0)")
-    looked_up = found.join(rare_first, ["a", "b"]).where(places > 0).select(
-        "a", "b", "n_b", "common", "component", (F.col("missing") > 0).alias("apart"),
-        F.explode(F.slice("m", F.lit(1), places.cast("int"))).alias("m"),
+    # shingles that follow the first common one at least: if the other member is apart, and if ``a`` joins it
+    after_apart = f"floor(({whole} * d - {near} * (n_b - n_a)) / {2 * whole}D)"
+    after_joined = f"greatest(ceil(({whole} * d - {near} * (n_b + n_a)) / {2 * whole}D) - 1, 0)"
+    places = found.join(rare_first, ["a", "b"]).select(
+        "a", "b", "n_b", "d", "component", "apart", F.size("m").alias("size"),
+        F.expr(f"size(m) - {after_apart}").alias("to_apart"),
+        F.posexplode(F.expr(f"slice(m, 1, int(greatest(size(m) - if(apart, {after_joined}, {after_apart}), 0)))")).alias("at", "m"),
     )
-    looked_up = looked_up.select("*", "m.s").drop("m")
-    other = looked_up.select("a", "s", *(F.col(c).alias(f"{c}_2") for c in ("b", "n_b", "common", "component")))
+    looked_up = cut_lineage(places.select("a", "m.s", "b", "n_b", "d", "component", "apart", (F.col("size") - F.col("at")).alias("left"),
+                                          (F.col("at") < F.col("to_apart")).alias("early")))
+    other = looked_up.where("early").select("a", "s", *(F.col(c).alias(f"{c}_2") for c in ("b", "n_b", "d", "component", "apart", "left")))
     enough = (
-        f"least(common, common_2) + least(n_b - common, n_b_2 - common_2) >= {needed.format('n_b', 'n_b_2')}"
-        f" and 100 * least(n_b, n_b_2) >= {percent} * greatest(n_b, n_b_2) and component != component_2"
+        f"component != component_2 and (not apart_2 or early and b < b_2)"
+        f" and {2 * whole} * least(left, left_2) >= {whole} * (d + d_2) - {near} * (n_b + n_b_2)"
+        f" and 100 * least(n_b, n_b_2) >= {percent} * greatest(n_b, n_b_2)"
     )
     pairs = looked_up.where("apart").join(other, ["a", "s"]).where(enough)
     return pairs.select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct()
@@ -153,22 +161,23 @@ def near_duplicates(
 
     A text's set holds its distinct lower-cased runs of ``words`` words; a shorter text is one run. Two documents are
     linked if their sets share at least ``percent`` of their union; a component is named by its smallest id.
-    Null and blank texts have no shingles and stay alone. Rows that repeat an id are kept alike. A null id never
-    names a component: its row is kept only if no other document with an id is linked to it. An empty table gives
+    Null and blank texts have no shingles and stay alone. Rows that repeat an id are linked each by its own text. A null
+    id never names a component: its row is kept only if no document with an id is linked to it. An empty table gives
     an empty result; other columns are ignored.
     """
     small_batches(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     described = cut_lineage(map_texts(source, "text", "n_shingles long, same binary, bands array<long>", _describe(words)))
-    classes = described.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("rep"))
-    reps = described.join(classes.select(F.col("rep").alias("id"), "same"), ["id", "same"], "left_semi")
-    reps = reps.dropDuplicates(["id"])
-    sizes = reps.select(F.col("id").alias("rep"), "n_shingles").distinct()
-    member = reps.select(F.col("id").alias("rep"), F.explode("bands").alias("bucket")).join(sizes, "rep")
-    member = cut_lineage(_shared(member))
-    texts = cut_lineage(
-        source.withColumnRenamed("id", "rep").join(member.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep"])
+    # one row stands for all with the same set; sets are numbered, as ids may repeat or be missing
+    classes = described.where("same is not null").groupBy("same").agg(
+        F.min("id").alias("id"), F.min(F.struct("id", "digest")).alias("row"), F.any_value("n_shingles").alias("n_shingles"),
+        F.any_value("bands").alias("bands"),
     )
+    classes = cut_lineage(classes.withColumn("rep", F.monotonically_increasing_id()))
+    member = cut_lineage(_shared(classes.select("rep", "n_shingles", F.explode("bands").alias("bucket"))))
+    wanted = classes.join(member.select("rep").distinct(), "rep", "left_semi").select("rep", "row")
+    texts = source.join(wanted, F.col("id").eqNullSafe(F.col("row.id")) & (F.col("digest") == F.col("row.digest")))
+    texts = cut_lineage(texts.select("rep", "text").dropDuplicates(["rep"]))
     pairs = member.where("rep != first.rep").select(
         F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")
     )
@@ -183,12 +192,15 @@ def near_duplicates(
     more = cut_lineage(_indirect(cut_lineage(stars.join(pairs, ["a", "b"])), texts, words, percent))
     links = links.union(_confirm(more, texts, words, percent))
     component = connected_components(links, "a", "b")
-    named = classes.join(component.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "same", F.coalesce("component", "rep").alias("component_id")
+    joined = classes.join(component.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "same", "id", F.coalesce("component", "rep").alias("component")
     )
+    smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = joined.join(smallest, "component").select("same", "component_id", F.lit(True).alias("has_words"))
+    smallest_id = F.when(F.col("has_words"), F.col("component_id")).otherwise(F.col("id"))
     return described.join(named, "same", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.col("component_id").isNull()).alias("kept"),
+        smallest_id.alias("component_id"),
+        F.coalesce(F.col("id") == smallest_id, smallest_id.isNull()).alias("kept"),
     )
