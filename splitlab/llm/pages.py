@@ -3,7 +3,8 @@
 Tags cut a page into blocks. The first pass drops blocks that stand in menus, footers, adverts and the like, then
 decides by length, share of linked text and share of stop words: running text has many stop words and few links.
 Blocks that are too short to tell stay undecided; in the second pass they inherit the label of their nearest decided
-neighbour, so a short paragraph within an article is kept and a stray link list is not.
+neighbour, so a short paragraph within an article is kept and a stray link list is not. On a page in a language whose stop
+words aren't known, length and links alone decide.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from .common import map_texts
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
@@ -33,6 +34,8 @@ ASIDE_WORDS = set(
     "disqus footer form login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "related reply replies search share sharing sidebar social sponsor sponsored subscribe tags toolbar widget".split()
 )
+# With one of these in it, a class name tells what an element has or is about, not what it is: "has-sidebar", "tag-social"
+ABOUT_WORDS = set("has with without no not tag category cat topic type format section layout page post article content entry main".split())
 MAIN = {"article", "main"}
 
 # The most frequent function words of English, German, French and Spanish
@@ -65,10 +68,14 @@ class Block:
 def _is_aside(tag: str, attributes: str, within_main: bool) -> bool:
     if tag in ASIDE or (tag == "header" and not within_main):
         return True
-    if tag in ("html", "body") or tag in MAIN and not attributes:
+    if tag in ("html", "body") or not attributes:
         return False
-    named = (w for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()))
-    return any(w in ASIDE_WORDS for w in named)
+    for marks in MARKS.finditer(attributes):
+        for name in (marks[1] or marks[2] or marks[3] or "").lower().split():
+            words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+            if any(w in ASIDE_WORDS for w in words) and (len(words) == 1 or tag not in MAIN and not ABOUT_WORDS & set(words[:-1])):
+                return True
+    return False
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -110,14 +117,16 @@ def main_text(page: str) -> str:
     found = [(b, t) for b in page_blocks(page) if (t := b.text())]
     if any(b.main for b, _ in found):
         found = [(b, t) for b, t in found if b.main]
+    stops = [sum(w in STOP_WORDS for w in words) / max(len(words), 1) for words in (WORD.findall(t.lower()) for _, t in found)]
+    linked = [b.linked > LINK_SHARE * len(t) for b, t in found]
+    known = any(s >= STOP_SHARE and len(t) >= SURE_LENGTH and not k for s, (_, t), k in zip(stops, found, linked, strict=True))
     labels: list[bool | None] = []
-    for block, text in found:
-        words = WORD.findall(text.lower())
-        stops = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-        if block.linked > LINK_SHARE * len(text):
-            labels.append(False)
+    for (block, text), share, mostly_links in zip(found, stops, linked, strict=True):
+        if mostly_links:  # a sentence of the article around a long link isn't a list of links
+            sentence = block.main and share >= STOP_SHARE and block.linked < len(text) - 1
+            labels.append(None if sentence else False)
         else:
-            labels.append(True if len(text) >= SURE_LENGTH and stops >= STOP_SHARE else None)
+            labels.append(True if len(text) >= SURE_LENGTH and (share >= STOP_SHARE or not known) else None)
     decided = np.array([k for k, label in enumerate(labels) if label is not None])
     kept = []
     for k, (_, text) in enumerate(found):

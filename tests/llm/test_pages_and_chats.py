@@ -19,6 +19,17 @@ def test_main_text():
     assert main_text("<p>a < b <unclosed") != ""
 
 
+def test_articles_survive_common_markup():
+    for mark in ('main class="has-sidebar"', 'article class="post tag-social"', 'div class="content-with-comments"'):
+        assert main_text(f"<body><{mark}><p>{PROSE}</p></{mark.split()[0]}></body>") == PROSE
+    assert main_text(f'<nav><svg/></nav><p>{PROSE}<svg width="1"/></p><div class="site-comments"><p>{PROSE}</p></div>') == PROSE
+    finnish = "Kaupungin tarina on sellainen, jonka monet laakson asukkaat ovat kuulleet vanhemmiltaan ja ystäviltään."
+    links = "<ul><li><a href=1>Etusivu</a><li><a href=2>Uutiset</a></ul>"
+    assert main_text(f"<body>{links}<p>{finnish}</p>{links}</body>") == finnish
+    report = "See <a href=1>the full report on the state of the valley and its people</a>."
+    assert main_text(f"<article><p>{PROSE}</p><p>{report}</p></article>").endswith("its people.")
+
+
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, PAGE, "y"), (2, "", None)], "page_id long, html string, text string")
     assert sorted(len(r.text) > 0 for r in extract_main_text(pages).collect()) == [False, False, True]
