@@ -29,7 +29,6 @@ STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repe
 NEAREST, CORRECTION = 0.75, 1.41  # share kept in each step, and what makes its covariance fit a normal distribution
 STEPS = 3
 MOST_BROADCAST = 20_000  # groups whose estimates (about 300 bytes each) are sent to every task; more are joined by key
-MIN_GROUP = 100  # smaller groups of a language are judged together
 PRIOR = 300  # documents that the estimate over all groups counts for in each, so that a few alike set no standard
 # Transformed statistics and the smallest spread that each is taken to have, so that rare symbols aren't outliers alone
 FEATURES = {
@@ -154,8 +153,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", by: tuple[str, str] =
 
     A document fails the base rules with fewer than 50 words, or if more than half of its words lie in repeated
     three-word runs. Others are rejected if they lie beyond ``CUTOFF`` from their group. Null and empty texts have no
-    words and fail. A null language or source counts as a value of its own; a language's small groups are judged
-    together. Rows with equal ids are judged each. Columns named like the new ones are replaced.
+    words and fail. A null language or source counts as a value of its own. Rows with equal ids are judged each. Columns named like the new ones are replaced.
     """
     new = ["base_failed", "distance", "kept", "grp", "x", *(c.split()[0] for c in STATS.split(", "))]
     free = docs.drop(*{*new} - {text_col, *by})
@@ -165,12 +163,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", by: tuple[str, str] =
         )
     )
     lang, source = (F.coalesce(F.xxhash64(c), F.lit(0)).cast("string") for c in by)
-    sizes = stats.where("not base_failed").groupBy(*by).count().where(F.col("count") >= MIN_GROUP)
-    large = sizes.select(F.concat_ws("/", lang, source).alias("own"))
-    rows = stats.withColumn("own", F.concat_ws("/", lang, source)).join(
-        _for_rows(large.withColumn("is_large", F.lit(True))), "own", "left"
-    )
-    rows = rows.withColumn("grp", F.when(F.col("is_large"), F.col("own")).otherwise(lang)).drop("own", "is_large")
+    rows = stats.withColumn("grp", F.concat_ws("/", lang, source))
     vector = F.when(~F.col("base_failed"), F.array(*[F.expr(f"double({f})") for f in FEATURES]))
     rows = cut_lineage(rows.withColumn("x", vector))
     judged = rows.where("x is not null").select("grp", "x")
