@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlab.llm.byte_pairs import encode_and_decode
@@ -19,22 +19,31 @@ from splitlab.llm.jobs import tokenizer_file
 from splitlab.llm.near_duplicates import near_duplicates
 from splitlab.llm.secrets import find_secrets, redact
 from splitlab.llm.toxicity import score_toxicity
+from splitlab.sources.sinks import remove_made
 
 TOXIC_FROM = 0.3  # score
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a row as one, so that none is mistaken for an operator's own."""
+    return F.struct(*docs.columns).alias("_whole")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below ``TOXIC_FROM``."""
-    scored = score_toxicity(
-        docs.withColumn("_scored", F.col("text")), read_table(spark, base_dir, "labels"), F.lit(True), text_col="_scored"
-    )
-    return scored.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    scored = score_toxicity(docs.select(_whole(docs), "doc_id", "text"), read_table(spark, base_dir, "labels"), F.lit(True))
+    return scored.where(F.col("score") < TOXIC_FROM).select("_whole.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    copies = near_duplicates(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id, and one only where rows repeat it.
+
+    Rows are told apart by their place in the table, so ``docs`` must be a stored one.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    named = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc"), "text")
+    copies = near_duplicates(named, "doc").where(~F.col("kept")).select("doc._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,16 +54,21 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with credentials and random-looking keys replaced by a mark; n_chars follows the text."""
-    clean = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", changed).select(*docs.columns)
+    clean = find_secrets(docs.select(_whole(docs), "text")).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    n_chars = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("_whole.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return clean.select(*(changed.get(c, F.col("_whole")[c]).alias(c) for c in docs.columns))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of every document, without texts that don't survive decoding."""
-    coded = encode_and_decode(docs.withColumn("_coded", F.col("text")), tokenizer_file("byte_bpe_50k.json"), "_coded")
+    """The token ids of every document, without texts that don't survive decoding.
+
+    Columns named ``n_tokens`` or ``token_ids`` are replaced.
+    """
+    coded = encode_and_decode(docs.select(_whole(docs), "text", F.col("text").alias("_coded")), tokenizer_file("byte_bpe_50k.json"), "_coded")
+    kept = [F.col("_whole")[c].alias(c) for c in docs.columns if c not in ("n_tokens", "token_ids")]
     same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return coded.where(same).select(*docs.columns, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return coded.where(same).select(*kept, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -67,9 +81,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is stored in the shared folder and read again."""
-    docs, folder = read_table(spark, base_dir, "documents"), shared_folder(spark, "corpus")
+    """Apply all stages to the documents table. Each result is stored in the shared folder and read by the next stage;
+    once that has stored its own, it is removed, so that two copies of the corpus exist at most."""
+    docs, folder, before = read_table(spark, base_dir, "documents"), shared_folder(spark, "corpus"), None
     for name, stage in STAGES:
         stage(spark, docs, base_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            remove_made(spark, f"{folder}/{before}")
+        before = name
     return docs
