@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import cut_lineage, map_texts, small_batches, utf8_rows
@@ -32,6 +32,7 @@ from .words import U, mix, shingles
 
 BANDS, ROWS = 40, 5
 SKETCH = BANDS * ROWS
+PARITIES = 512  # bits that rule out most pairs of edited copies before their texts are compared
 _BAND_SEED = np.arange(1, BANDS + 1, dtype=np.uint64) * U(0xD6E8FEB86659FD93)
 
 
@@ -101,16 +102,23 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return _with_texts(pairs, texts).mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _parities(items: np.ndarray) -> np.ndarray:
+    """Whether an odd number of items falls on each of ``PARITIES`` bits. Two sets differ in at least as many items as
+    their parities differ in bits."""
+    odd = np.bincount((items % U(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _differences(stars: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(a, b, only): the shingles that only one of ``a`` and ``b`` has."""
+    """(a, b, only, parities): the shingles that only one of ``a`` and ``b`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            only = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in _sets(batch, words)]
-            columns = [batch.column("a"), batch.column("b"), pa.array(only, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "only"])
+            only = [np.setxor1d(x, y, assume_unique=True) for x, y in _sets(batch, words)]
+            lists = [pa.array(v, pa.list_(pa.int64())) for v in ([x.view(np.int64) for x in only], [_parities(x) for x in only])]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *lists], names=["a", "b", "only", "parities"])
 
-    return _with_texts(stars, texts).mapInArrow(run, "a long, b long, only array<bigint>")
+    return _with_texts(stars, texts).mapInArrow(run, "a long, b long, only array<bigint>, parities array<bigint>")
 
 
 def _indirect(stars: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -118,32 +126,31 @@ def _indirect(stars: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     Sets of n and m shingles are linked if they differ in at most (n + m) * ``near`` / ``whole`` of them. So differences of
     d and e shingles must have at least (d + e - (n + m) * near / whole) / 2 in common. With the differences ordered by
-    rarity, the first common shingle then has at least that many less one after it, on both sides.
+    rarity, that many are left on both sides from the first common shingle on. Shingles that the same members have, such
+    as those around one changed word, count as one place with a weight.
     """
     near, whole = 100 - percent, 100 + percent
     found = stars.join(_differences(stars.select("a", "b"), texts, words), ["a", "b"]).withColumn("d", F.size("only"))
     found = cut_lineage(found.withColumn("apart", F.expr(f"{whole} * d > {near} * (n_a + n_b)")))
     each = found.select("a", "b", F.explode("only").alias("s"))
-    often = each.groupBy("a", "s").count().where("count > 1")
-    # shingles of one difference only come first in the order; they take up places but lead nowhere
-    rare_first = each.join(often, ["a", "s"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "s"))).alias("m"))
-    # shingles that follow the first common one at least: if the other member is apart, and if ``a`` joins it
-    after_apart = f"floor(({whole} * d - {near} * (n_b - n_a)) / {2 * whole}D)"
-    after_joined = f"greatest(ceil(({whole} * d - {near} * (n_b + n_a)) / {2 * whole}D) - 1, 0)"
-    places = found.join(rare_first, ["a", "b"]).select(
-        "a", "b", "n_b", "d", "component", "apart", F.size("m").alias("size"),
-        F.expr(f"size(m) - {after_apart}").alias("to_apart"),
-        F.posexplode(F.expr(f"slice(m, 1, int(greatest(size(m) - if(apart, {after_joined}, {after_apart}), 0)))")).alias("at", "m"),
-    )
-    looked_up = cut_lineage(places.select("a", "m.s", "b", "n_b", "d", "component", "apart", (F.col("size") - F.col("at")).alias("left"),
-                                          (F.col("at") < F.col("to_apart")).alias("early")))
-    other = looked_up.where("early").select("a", "s", *(F.col(c).alias(f"{c}_2") for c in ("b", "n_b", "d", "component", "apart", "left")))
+    often = each.groupBy("a", "s").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("b")).alias("members")).where("n > 1")
+    weighed = each.join(often, ["a", "s"]).groupBy("a", "b", "n", "members").agg(F.count("*").alias("weight"))
+    from_here = Window.partitionBy("a", "b").orderBy(F.desc("n"), "members").rowsBetween(Window.unboundedPreceding, 0)
+    # more must be left than this: if the other member is apart, and if ``a`` joins it
+    if_apart = F.expr(f"floor(({whole} * d - {near} * (n_b - n_a)) / {2 * whole}D)")
+    if_joined = F.expr(f"greatest(ceil(({whole} * d - {near} * (n_b + n_a)) / {2 * whole}D) - 1, 0)")
+    places = weighed.withColumn("left", F.sum("weight").over(from_here)).join(found.drop("only"), ["a", "b"])
+    places = places.where(F.col("left") > F.when(F.col("apart"), if_joined).otherwise(if_apart))
+    sides = ["b", "n_b", "d", "component", "apart", "left", "parities"]
+    looked_up = cut_lineage(places.select("a", "n", "members", *sides, (F.col("left") > if_apart).alias("early")))
+    other = looked_up.where("early").select("a", "n", "members", *(F.col(c).alias(f"{c}_2") for c in sides))
+    differ = " + ".join(f"bit_count(parities[{k}] ^ parities_2[{k}])" for k in range(PARITIES // 64))
     enough = (
         f"component != component_2 and (not apart_2 or early and b < b_2)"
         f" and {2 * whole} * least(left, left_2) >= {whole} * (d + d_2) - {near} * (n_b + n_b_2)"
-        f" and 100 * least(n_b, n_b_2) >= {percent} * greatest(n_b, n_b_2)"
+        f" and {whole} * ({differ}) <= {near} * (n_b + n_b_2)"
     )
-    pairs = looked_up.where("apart").join(other, ["a", "s"]).where(enough)
+    pairs = looked_up.where("apart").join(other, ["a", "n", "members"]).where(enough)
     return pairs.select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct()
 
 
