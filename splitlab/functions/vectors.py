@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BLOCK_ROWS = 4096
+SLICE = 256  # vectors handled at once within a task, which bounds its matrices
 
 
 def usable_embedding(col: str = "embedding"):
@@ -39,32 +42,37 @@ def _unit_rows(vectors: list) -> np.ndarray:
     return m / norms
 
 
+def _unit_matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
+    m = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    norms = np.sqrt(np.einsum("ij,ij->i", m, m, dtype=np.float64))[:, None]
+    norms[norms == 0] = 1.0
+    return m / norms
+
+
 def _cell_top_k(k: int, min_sim: float | None, exclude_self: bool):
-    def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        cols = ["query_id", "neighbor_id", "similarity", "payload"]
-        if q.empty or c.empty:
-            return pd.DataFrame({n: pd.Series(dtype=t) for n, t in
-                                 zip(cols, ["int64", "int64", "float64", "object"])})
-        qm = _unit_rows(q["vec"].tolist())
-        cm = _unit_rows(c["vec"].tolist())
-        sims = qm @ cm.T
-        qids = q["qid"].to_numpy(dtype=np.int64)
-        cids = c["cid"].to_numpy(dtype=np.int64)
+    def score(q: pa.Table, c: pa.Table) -> pa.Table:
+        if not len(q) or not len(c):
+            return pa.table({"query_id": pa.array([], "int64"), "neighbor_id": pa.array([], "int64"),
+                             "similarity": pa.array([], "float64"), "payload": pa.array([], "string")})
+        cm, cids, payload = _unit_matrix(c["vec"].combine_chunks()), c["cid"].to_numpy(), c["payload"].cast("string")
+        return pa.concat_tables([best(q.slice(at, SLICE), cm, cids, payload) for at in range(0, len(q), SLICE)])
+
+    def best(q: pa.Table, cm: np.ndarray, cids: np.ndarray, payload: pa.ChunkedArray) -> pa.Table:
+        sims = _unit_matrix(q["vec"].combine_chunks()) @ cm.T
+        qids = q["qid"].to_numpy()
         if exclude_self:
-            sims = np.where(qids[:, None] == cids[None, :], -np.inf, sims)
-        if min_sim is not None:
-            sims = np.where(sims >= min_sim, sims, -np.inf)
-        kk = min(k, sims.shape[1])
-        # order by similarity desc, then neighbour id asc: sort by (-sim, id) per row
-        order = np.lexsort((np.broadcast_to(cids, sims.shape), -sims), axis=1)[:, :kk]
-        top = np.take_along_axis(sims, order, axis=1)
-        keep = np.isfinite(top)
-        qi, pos = np.nonzero(keep)
-        ci = order[qi, pos]
-        return pd.DataFrame({
-            "query_id": qids[qi], "neighbor_id": cids[ci], "similarity": top[qi, pos],
-            "payload": c["payload"].to_numpy(dtype=object)[ci],
-        })
+            sims[qids[:, None] == cids[None, :]] = -np.inf
+        sims[~(sims >= (-np.inf if min_sim is None else min_sim))] = -np.inf
+        near = np.isfinite(sims)
+        if sims.shape[1] > k:
+            near &= sims >= np.partition(sims, -k, axis=1)[:, -k, None]
+        qi, ci = np.nonzero(near)  # each query's best k, and those equal to the k-th
+        order = np.lexsort((cids[ci], -sims[qi, ci], qi))
+        order = order[np.arange(len(qi)) - np.searchsorted(qi, qi) < k]
+        qi, ci = qi[order], ci[order]
+        return pa.table({"query_id": qids[qi], "neighbor_id": cids[ci], "similarity": sims[qi, ci], "payload": payload.take(pa.array(ci))})
+
     return score
 
 
@@ -82,33 +90,39 @@ def _sampled_pivots(corpus: DataFrame, n: int) -> dict[int, np.ndarray]:
     return {dim: _unit_rows(v) for dim, v in vectors.items()}
 
 
-def _by_dim(vecs: pd.Series, pivots: dict[int, np.ndarray]):
-    """For each length of vectors: their positions and their angles to the pivots of that length."""
-    dims = vecs.map(len).to_numpy()
-    for dim in np.unique(dims):
+def _by_dim(vecs: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of vectors of one length: the length, their positions and their unit vectors."""
+    dims = pc.list_value_length(vecs).fill_null(0).to_numpy(zero_copy_only=False)
+    for dim in np.unique(dims[dims > 0]):
         at = np.flatnonzero(dims == dim)
+        for part in np.split(at, range(SLICE, len(at), SLICE)):
+            yield int(dim), part, _unit_matrix(vecs.take(pa.array(part)))
+
+
+def _angles(vecs: pa.Array, pivots: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of vectors of one length: the length, their positions and their angles to the pivots of that length."""
+    for dim, at, unit in _by_dim(vecs):
         if dim in pivots:
-            yield int(dim), at, np.arccos(np.clip(_unit_rows(vecs.iloc[at].tolist()) @ pivots[dim].T, -1, 1))
+            yield dim, at, np.arccos(np.clip(unit @ pivots[dim].T, -1, 1))
 
 
 def _nearest_pivot(pivots: dict[int, np.ndarray]):
-    @F.pandas_udf("grp int, angle double")
-    def nearest(vecs: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"grp": np.zeros(len(vecs), dtype=np.int32), "angle": np.zeros(len(vecs))})
-        for _, at, angles in _by_dim(vecs, pivots):
-            out.loc[at, "grp"] = angles.argmin(axis=1)
-            out.loc[at, "angle"] = angles.min(axis=1)
-        return out
+    @F.arrow_udf("grp int, angle double")
+    def nearest(vecs: pa.Array) -> pa.Array:
+        grp, angle = np.zeros(len(vecs), dtype=np.int32), np.zeros(len(vecs))
+        for _, at, angles in _angles(vecs, pivots):
+            grp[at], angle[at] = angles.argmin(axis=1), angles.min(axis=1)
+        return pa.StructArray.from_arrays([pa.array(grp), pa.array(angle)], names=["grp", "angle"])
 
     return nearest
 
 
 def _reachable_groups(pivots: dict[int, np.ndarray], groups: dict[int, np.ndarray], k: int, min_sim: float | None):
     """The groups that may hold one of a query's best ``k``. ``groups`` has the size, smallest and largest angle of each."""
-    @F.pandas_udf("array<int>")
-    def reach(vecs: pd.Series) -> pd.Series:
-        out = pd.Series([[]] * len(vecs), dtype=object)
-        for dim, at, angles in _by_dim(vecs, pivots):
+    @F.arrow_udf("array<int>")
+    def reach(vecs: pa.Array) -> pa.Array:
+        out = [[]] * len(vecs)
+        for dim, at, angles in _angles(vecs, pivots):
             size, low, high = groups[dim]
             # k vectors lie within this angle for sure, so the k-th best does
             within = np.sort(angles + high, axis=1)
@@ -118,8 +132,8 @@ def _reachable_groups(pivots: dict[int, np.ndarray], groups: dict[int, np.ndarra
                 limit = np.minimum(limit, np.arccos(np.clip(min_sim, -1, 1)))
             near = np.maximum(angles - high, low - angles) <= limit[:, None] + SLACK
             for row, hit in zip(at, near & (size > 0), strict=True):
-                out.iloc[row] = np.flatnonzero(hit).tolist()
-        return out
+                out[row] = np.flatnonzero(hit)
+        return pa.array(out, pa.list_(pa.int32()))
 
     return reach
 
@@ -148,7 +162,19 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int, min_sim: float |
         c = c.withColumn("grp", F.lit(0))
         q = q.withColumns({"home": F.lit(0), "grp": F.lit(0)})
 
-    # Which groups of queries meet which groups of vectors, and into how many blocks each is cut: bounded by the pivots
+    cand = best_in_groups(q, c, k, min_sim, exclude_self, block_rows, observation)
+    w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id").asc())
+    return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def best_in_groups(q: DataFrame, c: DataFrame, k: int, min_sim: float | None = None, exclude_self: bool = False,
+                   block_rows: int = DEFAULT_BLOCK_ROWS, observation: Observation | None = None) -> DataFrame:
+    """Each query's best ``k`` or more among the vectors of its groups, as (query_id, neighbor_id, similarity, payload).
+
+    Besides the columns of ``cosine_top_k``, both sides have ``dim`` and ``grp``, and the queries ``home``. A query in
+    several groups may find the same vector in each.
+    """
+    # Which groups of queries meet which groups of vectors, and into how many blocks each is cut
     homes = q.groupBy("dim", "home", "grp").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("q_blocks"))
     blocks = c.groupBy("dim", "grp").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / block_rows).cast("int").alias("c_blocks"))
     cells = F.broadcast(homes.join(blocks, ["dim", "grp"]))
@@ -166,9 +192,7 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int, min_sim: float |
         T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
         T.StructField("similarity", T.DoubleType()), T.StructField("payload", T.StringType()),
     ])
-    cand = q.groupBy(*cell).cogroup(c.groupBy(*cell)).applyInPandas(_cell_top_k(k, min_sim, exclude_self), schema)
-    w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id").asc())
-    return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return q.groupBy(*cell).cogroup(c.groupBy(*cell)).applyInArrow(_cell_top_k(k, min_sim, exclude_self), schema)
 
 
 # ------------------------------------------------------------------------------ approximate (SimHash LSH)
@@ -180,7 +204,7 @@ class HashTables:
     """
 
     def __init__(self, corpus_rows: int, min_sim: float, recall: float = 0.95, seed: int = 17):
-        self.bits, self.seed = max(6, math.ceil(math.log2(max(corpus_rows, 1) / 64 + 1))), seed  # about 64 vectors a bucket
+        self.bits, self.seed = max(6, math.ceil(math.log2(max(corpus_rows, 1) / 1024 + 1))), seed  # about 1024 vectors a bucket
         # How many of the closest planes cover all that separate a pair of the least similarity, in 20,000 random pairs
         x, noise = np.random.default_rng(seed).standard_normal((2, 20_000, self.bits))
         apart = x * (min_sim * x + math.sqrt(1 - min_sim**2) * noise) < 0
@@ -191,34 +215,24 @@ class HashTables:
         self.flips = min(range(len(tables)), key=lambda m: tables[m] * (1 + 2**m))
         self.tables = tables[self.flips]
 
-    def buckets(self, df: DataFrame, id_col: str, dim: int, probe: bool) -> DataFrame:
-        """(id, tab, bucket) of each vector ``vec``; with ``probe``, also of the buckets next to its own."""
+    def buckets(self, probe: bool):
+        """The buckets of a vector, one per table; with ``probe``, also those next to its own. Numbers differ between tables."""
         bits, tables, flips, seed = self.bits, self.tables, self.flips if probe else 0, self.seed
 
-        def look(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            planes = np.random.default_rng(seed).standard_normal((dim, tables * bits))
+        @F.arrow_udf("array<long>")
+        def look(vecs: pa.Array) -> pa.Array:
             subsets = (np.arange(2**flips)[:, None] >> np.arange(flips)) & 1
-            for part in parts:
-                for start in range(0, len(part), 256):
-                    rows = part.iloc[start : start + 256]
-                    side = (np.asarray(rows["vec"].tolist(), dtype=np.float64) @ planes).reshape(len(rows), tables, bits)
-                    own = ((side >= 0) << np.arange(bits)).sum(axis=2)
-                    close = 1 << np.abs(side).argsort(axis=2)[:, :, :flips]
-                    found = own[:, :, None] ^ (close @ subsets.T)
-                    row, tab, _ = np.indices(found.shape)
-                    yield pd.DataFrame({id_col: rows[id_col].to_numpy()[row.ravel()], "tab": tab.ravel(), "bucket": found.ravel()})
-
-        kind = df.schema[id_col].dataType.simpleString()
-        return df.select(id_col, "vec").mapInPandas(look, f"{id_col} {kind}, tab int, bucket long")
-
-
-def cosine_sql(a: str, b: str):
-    """Exact cosine similarity of two array<float> columns as a Spark expression."""
-    dot = F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x.cast("double") * y.cast("double")),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(F.col(a), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    nb = F.sqrt(F.aggregate(F.col(b), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return dot / (na * nb)
+            first = np.arange(tables)[None, :, None] << bits
+            out = np.zeros((len(vecs), tables * 2**flips), dtype=np.int64)
+            for dim, at, unit in _by_dim(vecs):
+                planes = np.random.default_rng(seed).standard_normal((dim, tables * bits))
+                side = (unit @ planes).reshape(len(at), tables, bits)
+                own = ((side >= 0) << np.arange(bits)).sum(axis=2)
+                close = 1 << np.abs(side).argsort(axis=2)[:, :, :flips]
+                out[at] = (first + (own[:, :, None] ^ (close @ subsets.T))).reshape(len(at), -1)
+            return pa.ListArray.from_arrays(np.arange(len(vecs) + 1, dtype=np.int32) * out.shape[1], out.ravel())
+
+        return look
 
 
 def format_one_decimal_udf():

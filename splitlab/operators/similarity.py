@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.events import prepare_events
 
-from ..functions.vectors import HashTables, cosine_sql, cosine_top_k, format_one_decimal_udf, usable_embedding
+from ..functions.vectors import HashTables, best_in_groups, cosine_top_k, format_one_decimal_udf, usable_embedding
 
 FINISHED = ("success", "failure", "neutral")
 
@@ -90,36 +90,43 @@ def similar_experiments(past: DataFrame, k: int = 20, min_sim: float = 0.7) -> D
 
 
 def similar_experiments_approx(past: DataFrame, k: int = 20, min_sim: float = 0.7, seed: int = 17) -> DataFrame:
-    """Like ``similar_experiments``, among candidates that share a bucket of random hyperplanes, verified exactly.
+    """Like ``similar_experiments``, among candidates that share a bucket of random hyperplanes, compared exactly.
 
-    Experiments with the same embedding are searched for once and found once; of those found, the first ``k`` + 1 ids can
-    be among a query's best. The number of buckets grows with the corpus, so they stay small at every size.
+    Buckets are compared in blocks, and only each experiment's best leave a block, so no table of candidate pairs is built
+    however many experiments are alike. Those with the same embedding are searched for once and found once; of those
+    found, the first ``k`` + 1 ids can be among a query's best.
     """
-    cur = current_experiments(past).filter(usable_embedding()).select(
+    cur = current_experiments(past).filter(usable_embedding() & F.col("experiment_id").isNotNull()).select(
         "experiment_id", "outcome", F.col("embedding").alias("vec"),
         F.struct(F.xxhash64("embedding"), F.xxhash64(F.reverse("embedding"))).alias("same"))
     is_finished = F.col("outcome").isin(*FINISHED)
     # every step reads the distinct vectors again, so they are stored once
-    vectors = cur.groupBy("same").agg(F.any_value("vec").alias("vec"), F.max(is_finished).alias("finished")).select(
-        "*", F.to_json("same").alias("id")).checkpoint()
-    first = vectors.select("vec").limit(1).collect()
-    dim = len(first[0][0]) if first else 1
-    corpus = vectors.filter("finished")
-    cur = cur.drop("vec")
-    finished = cur.filter(is_finished)
+    vectors = cur.groupBy("same").agg(
+        F.any_value("vec").alias("vec"), F.min("experiment_id").alias("qid"),
+        F.min(F.when(is_finished, F.col("experiment_id"))).alias("cid")).withColumn("dim", F.size("vec")).checkpoint()
+    corpus = vectors.filter("cid IS NOT NULL")
     tables = HashTables(corpus.count(), min_sim, seed=seed)
-    pairs = tables.buckets(vectors, "id", dim, probe=True).join(
-        tables.buckets(corpus, "id", dim, probe=False).withColumnRenamed("id", "cid"), ["tab", "bucket"]).select("id", "cid").distinct()
-    scored = pairs.join(vectors, "id").join(corpus.select(F.col("id").alias("cid"), F.col("same").alias("c_same"), F.col("vec").alias("c_vec")), "cid")
-    scored = scored.select("same", "c_same", cosine_sql("vec", "c_vec").alias("similarity")).filter(F.col("similarity") >= min_sim)
+    found = best_in_groups(
+        vectors.select("qid", "vec", "dim", F.lit(0).alias("home"), F.explode(tables.buckets(probe=True)("vec")).alias("grp")),
+        corpus.select("cid", "vec", "dim", F.lit("").alias("payload"), F.explode(tables.buckets(probe=False)("vec")).alias("grp")),
+        k + 1, min_sim)
+    order = [F.col("similarity").desc(), F.col("neighbor_id").asc()]
+
+    def best(df: DataFrame, query: str, n: int) -> DataFrame:
+        return df.withColumn("rank", F.row_number().over(Window.partitionBy(query).orderBy(*order))).filter(F.col("rank") <= n)
 
+    # a pair may be found in several buckets
+    pairs = best(found.groupBy("query_id", "neighbor_id").agg(F.max("similarity").alias("similarity")), "query_id", k + 1)
+
+    cur = cur.drop("vec")
     by_id = Window.partitionBy("same").orderBy("experiment_id")
-    members = finished.select("same", "experiment_id", "outcome").withColumn("nth", F.row_number().over(by_id)).filter(F.col("nth") <= k + 1)
-    found = scored.join(members.select(F.col("same").alias("c_same"), F.col("experiment_id").alias("neighbor_id"), "outcome"), "c_same")
-    order = [F.col("similarity").desc(), F.col("neighbor_id").asc()]
-    best = found.withColumn("rank", F.row_number().over(Window.partitionBy("same").orderBy(*order))).filter(F.col("rank") <= k + 1)
-    each = cur.select(F.col("experiment_id").alias("query_id"), "same").join(best.drop("rank"), "same").filter("query_id != neighbor_id")
-    return each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).filter(F.col("rank") <= k).select(
+    members = cur.filter(is_finished).withColumn("nth", F.row_number().over(by_id)).filter(F.col("nth") <= k + 1).join(
+        corpus.select("same", "cid"), "same").select("cid", F.col("experiment_id").alias("member"), "outcome")
+    near = best(pairs.join(members, F.col("neighbor_id") == F.col("cid")).select(
+        "query_id", F.col("member").alias("neighbor_id"), "similarity", "outcome"), "query_id", k + 1)
+    near = near.join(vectors.select(F.col("qid").alias("query_id"), "same"), "query_id").drop("query_id", "rank")
+    each = cur.select(F.col("experiment_id").alias("query_id"), "same").join(near, "same")
+    return best(each.filter("query_id != neighbor_id"), "query_id", k).select(
         "query_id", "neighbor_id", "similarity", "rank", "outcome")
 
 

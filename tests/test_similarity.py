@@ -1,11 +1,14 @@
 """Similarity search against NumPy brute force, and the approximate search's recall."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 
-from splitlab.functions.vectors import cosine_top_k
+from splitlab.functions.vectors import DEFAULT_BLOCK_ROWS, _cell_top_k, best_in_groups, cosine_top_k
 from splitlab.operators import similarity as S
 from splitlab.plans.common import open_tables
 
@@ -160,3 +163,23 @@ def test_memory_description_rules(spark):
     import hashlib
 
     assert got[1].doc_id == "exp_1_" + hashlib.md5(got[1].description.encode()).hexdigest()[:8]
+
+
+def test_only_the_best_leave_a_crowded_group(spark):
+    vecs = clustered(500, clusters=1)  # all alike
+    c = spark.createDataFrame([(i, v.tolist(), "", len(v), 0) for i, v in enumerate(vecs)],
+                              "cid long, vec array<float>, payload string, dim int, grp int")
+    q = c.select(c.cid.alias("qid"), "vec", "dim", "grp", c.grp.alias("home"))
+    assert best_in_groups(q, c, 5, min_sim=0.7).count() == 500 * 5
+
+
+def test_scoring_a_full_block_takes_little_memory():
+    vecs = clustered(DEFAULT_BLOCK_ROWS)
+    ids = np.arange(len(vecs))
+    c = pa.table({"cid": ids, "vec": pa.array(list(vecs), pa.list_(pa.float32())), "payload": pa.array([""] * len(vecs))})
+    tracemalloc.start()
+    found = _cell_top_k(5, None, True)(c.rename_columns({"cid": "qid"}), c)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * len(vecs)
+    assert peak < 8 * len(vecs) ** 2  # the size of all similarities
