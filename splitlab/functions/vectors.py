@@ -118,11 +118,12 @@ def _nearest_pivot(pivots: dict[int, np.ndarray]):
 
 
 def _reachable_groups(pivots: dict[int, np.ndarray], groups: dict[int, np.ndarray], k: int, min_sim: float | None):
-    """The groups that may hold one of a query's best ``k``. ``groups`` has the size, smallest and largest angle of each."""
-    @F.arrow_udf("array<int>")
+    """A query's own group (home) and those that may hold one of its best ``k``. ``groups`` has the size, smallest and largest angle of each."""
+    @F.arrow_udf("home int, near array<int>")
     def reach(vecs: pa.Array) -> pa.Array:
-        out = [[]] * len(vecs)
+        home, out = np.zeros(len(vecs), dtype=np.int32), [[]] * len(vecs)
         for dim, at, angles in _angles(vecs, pivots):
+            home[at] = angles.argmin(axis=1)
             size, low, high = groups[dim]
             # k vectors lie within this angle for sure, so the k-th best does
             within = np.sort(angles + high, axis=1)
@@ -133,7 +134,7 @@ def _reachable_groups(pivots: dict[int, np.ndarray], groups: dict[int, np.ndarra
             near = np.maximum(angles - high, low - angles) <= limit[:, None] + SLACK
             for row, hit in zip(at, near & (size > 0), strict=True):
                 out[row] = np.flatnonzero(hit)
-        return pa.array(out, pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([pa.array(home), pa.array(out, pa.list_(pa.int32()))], names=["home", "near"])
 
     return reach
 
@@ -157,7 +158,7 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int, min_sim: float |
         for r in sizes:
             groups[r.dim][:, r.grp] = r[2:]
         reach = _reachable_groups(pivots, groups, k + exclude_self, min_sim)
-        q = q.withColumn("home", nearest("vec").grp).withColumn("grp", F.explode(reach("vec")))
+        q = q.withColumn("_r", reach("vec")).select("*", "_r.home", F.explode("_r.near").alias("grp")).drop("_r")
     else:  # a single block of vectors
         c = c.withColumn("grp", F.lit(0))
         q = q.withColumns({"home": F.lit(0), "grp": F.lit(0)})
