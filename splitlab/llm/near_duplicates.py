@@ -9,11 +9,10 @@ Banding: documents that agree in all bins of one band are candidates. At a simil
 miss a pair with a probability of 2e-5. Candidates are confirmed on their full shingle sets.
 
 Large groups: documents with equal shingle sets are one class from the start, and a bucket never gives all its pairs.
-Each member is compared with the smallest set of its bucket only. Where this leaves members apart, each is known by its
-difference: the shingles that only it or only the smallest set has. Two sets differ by exactly what their differences
-differ by. A member that the smallest set does not join has a large difference, so a set similar to it must share more
-than half of its own difference with it. Members are therefore looked up by the rarer half of their differences, which
-copies with edits of their own share with few others, and no link is lost.
+Each member is compared with the centre of its bucket only: the set that meets most others in all buckets, which among
+edited copies is the text that they were made from. Where this leaves members apart, they are compared with each other
+in blocks. Bits that tell how much two sets differ at least rule out most pairs, those of one component are skipped,
+and only links that join components leave a block. So no table of pairs is built, and no link is lost.
 """
 
 from __future__ import annotations
@@ -32,7 +31,9 @@ from .words import U, mix, shingles
 
 BANDS, ROWS = 40, 5
 SKETCH = BANDS * ROWS
-PARITIES = 512  # bits that rule out most pairs of edited copies before their texts are compared
+PARITIES = 512, 16_384  # fewest and most bits that rule out pairs before their sets are compared
+SPREAD = 24  # blocks into which a large group is cut, so that many tasks share the comparison
+BLOCK_SETS, BLOCK_SHINGLES = 4096, 4_000_000  # what a block holds at most, as its memory allows
 _BAND_SEED = np.arange(1, BANDS + 1, dtype=np.uint64) * U(0xD6E8FEB86659FD93)
 
 
@@ -78,87 +79,87 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The shingle sets of both sides of each pair; that of ``a`` is kept while it repeats."""
-    last, known = None, None
-    rows = zip(batch.column("a").to_pylist(), utf8_rows(batch.column("text_a")), utf8_rows(batch.column("text_b")), strict=True)
-    for a, left, right in rows:
-        if known is None or a != last:
-            last, known = a, shingles(left, words)
-        yield known, shingles(right, words)
+def _linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets share at least ``percent`` of their union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, None  # the set of ``a`` is kept while it repeats
         for batch in batches:
             keep = []
-            for known, other in _sets(batch, words):
-                shared = len(np.intersect1d(known, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(known) + len(other) - shared))
+            rows = zip(batch.column("a").to_pylist(), utf8_rows(batch.column("text_a")), utf8_rows(batch.column("text_b")), strict=True)
+            for a, left, right in rows:
+                if known is None or a != last:
+                    last, known = a, shingles(left, words)
+                keep.append(_linked(known, shingles(right, words), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
     return _with_texts(pairs, texts).mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _parities(items: np.ndarray) -> np.ndarray:
-    """Whether an odd number of items falls on each of ``PARITIES`` bits. Two sets differ in at least as many items as
-    their parities differ in bits."""
-    odd = np.bincount((items % U(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
-def _differences(stars: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(a, b, only, parities): the shingles that only one of ``a`` and ``b`` has."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            only = [np.setxor1d(x, y, assume_unique=True) for x, y in _sets(batch, words)]
-            lists = [pa.array(v, pa.list_(pa.int64())) for v in ([x.view(np.int64) for x in only], [_parities(x) for x in only])]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *lists], names=["a", "b", "only", "parities"])
-
-    return _with_texts(stars, texts).mapInArrow(run, "a long, b long, only array<bigint>, parities array<bigint>")
-
-
-def _indirect(stars: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of members of the same star that may be similar although ``a`` joins at most one of them.
-
-    Sets of n and m shingles are linked if they differ in at most (n + m) * ``near`` / ``whole`` of them. So differences of
-    d and e shingles must have at least (d + e - (n + m) * near / whole) / 2 in common. With the differences ordered by
-    rarity, that many are left on both sides from the first common shingle on. Shingles that the same members have, such
-    as those around one changed word, count as one place with a weight.
+def _parities(items: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of items falls on each of ``bits`` bits. Two sets differ in at least as many items as their
+    parities differ in bits."""
+    odd = np.bincount((items % U(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def joining_links(sets: list[np.ndarray], component: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the sets at the positions ``left`` and ``right`` that join all components with a link between them."""
+    sizes, component, links = np.array([len(x) for x in sets]), component.copy(), []
+    bits = int(np.clip(2 ** np.ceil(np.log2(2 * sizes.max())), *PARITIES))
+    parities = np.stack([_parities(x, bits) for x in sets])
+    for i in left.tolist():
+        others = right[component[right] != component[i]]
+        most = (100 - percent) * (sizes[others] + sizes[i])  # linked sets differ in at most this / (100 + percent)
+        others = others[(100 + percent) * np.abs(sizes[others] - sizes[i]) <= most]
+        differ = np.bitwise_count(parities[others] ^ parities[i]).sum(axis=1, dtype=np.int64)
+        others = others[(100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])]
+        while len(others):
+            j, others = int(others[0]), others[1:]
+            if _linked(sets[i], sets[j], percent):
+                links.append((i, j))
+                component[component == component[j]] = component[i]
+                others = others[component[others] != component[i]]
+    return links
+
+
+def _within_groups(stars: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of members ``b`` of the same group ``a``.
+
+    A group is cut into blocks, and every two blocks meet in a task of their own.
     """
-    near, whole = 100 - percent, 100 + percent
-    found = stars.join(_differences(stars.select("a", "b"), texts, words), ["a", "b"]).withColumn("d", F.size("only"))
-    found = cut_lineage(found.withColumn("apart", F.expr(f"{whole} * d > {near} * (n_a + n_b)")))
-    each = found.select("a", "b", F.explode("only").alias("s"))
-    often = each.groupBy("a", "s").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("b")).alias("members")).where("n > 1")
-    weighed = each.join(often, ["a", "s"]).groupBy("a", "b", "n", "members").agg(F.count("*").alias("weight"))
-    from_here = Window.partitionBy("a", "b").orderBy(F.desc("n"), "members").rowsBetween(Window.unboundedPreceding, 0)
-    # more must be left than this: if the other member is apart, and if ``a`` joins it
-    if_apart = F.expr(f"floor(({whole} * d - {near} * (n_b - n_a)) / {2 * whole}D)")
-    if_joined = F.expr(f"greatest(ceil(({whole} * d - {near} * (n_b + n_a)) / {2 * whole}D) - 1, 0)")
-    places = weighed.withColumn("left", F.sum("weight").over(from_here)).join(found.drop("only"), ["a", "b"])
-    places = places.where(F.col("left") > F.when(F.col("apart"), if_joined).otherwise(if_apart))
-    sides = ["b", "n_b", "d", "component", "apart", "left", "parities"]
-    looked_up = cut_lineage(places.select("a", "n", "members", *sides, (F.col("left") > if_apart).alias("early")))
-    other = looked_up.where("early").select("a", "n", "members", *(F.col(c).alias(f"{c}_2") for c in sides))
-    differ = " + ".join(f"bit_count(parities[{k}] ^ parities_2[{k}])" for k in range(PARITIES // 64))
-    enough = (
-        f"component != component_2 and (not apart_2 or early and b < b_2)"
-        f" and {2 * whole} * least(left, left_2) >= {whole} * (d + d_2) - {near} * (n_b + n_b_2)"
-        f" and {whole} * ({differ}) <= {near} * (n_b + n_b_2)"
-    )
-    pairs = looked_up.where("apart").join(other, ["a", "n", "members"]).where(enough)
-    return pairs.select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct()
+    blocks = f"ceil(greatest(least(count(*) / 64, {SPREAD}), count(*) / {BLOCK_SETS}, sum(n_b) / {BLOCK_SHINGLES}))"
+    cut = stars.groupBy("a").agg(F.expr(blocks).cast("int").alias("blocks"))
+    wanted = texts.join(stars.select(F.col("b").alias("rep")).distinct(), "rep", "left_semi")
+    sets = map_texts(wanted, "text", "items array<long>", lambda data: (shingles(data, words).view(np.int64),))
+    dealt = stars.join(cut, "a").withColumn("own", F.expr("cast(pmod(xxhash64(b), blocks) as int)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("a", "b", "component", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    dealt = dealt.join(sets.withColumnRenamed("rep", "b"), "b")
+
+    def meet(cell: pa.Table) -> pa.Table:
+        ids, own = cell["b"].to_numpy(), cell["own"].to_numpy()
+        items = [np.asarray(x.values).view(np.uint64) for chunk in cell["items"].chunks for x in chunk]
+        x, y = cell["x"][0].as_py(), cell["y"][0].as_py()
+        links = joining_links(items, cell["component"].to_numpy(), np.flatnonzero(own == x), np.flatnonzero(own == y), percent)
+        ends = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return dealt.groupBy("a", "x", "y").applyInArrow(meet, "a long, b long")
 
 
 def _shared(member: DataFrame) -> DataFrame:
-    """The members of buckets that hold several documents, with the bucket's smallest set as ``first``."""
-    each = F.struct("n_shingles", "rep")
-    first = member.groupBy("bucket").agg(F.min(each).alias("first"), F.max(each).alias("last")).where("first != last")
-    return member.join(first.select("bucket", "first"), "bucket")
+    """The members of buckets that hold several documents, with the bucket's centre."""
+    in_bucket = F.count("*").over(Window.partitionBy("bucket"))
+    member = cut_lineage(member.withColumn("size", in_bucket).where("size > 1"))
+    met = member.groupBy("rep").agg(F.sum("size").alias("met"))
+    centre = member.join(met, "rep").groupBy("bucket").agg(F.max(F.struct("met", "rep", "n_shingles")).alias("centre"))
+    return member.join(centre, "bucket").select("bucket", "rep", "n_shingles", "centre")
 
 
 def near_duplicates(
@@ -185,20 +186,17 @@ def near_duplicates(
     wanted = classes.join(member.select("rep").distinct(), "rep", "left_semi").select("rep", "row")
     texts = source.join(wanted, F.col("id").eqNullSafe(F.col("row.id")) & (F.col("digest") == F.col("row.digest")))
     texts = cut_lineage(texts.select("rep", "text").dropDuplicates(["rep"]))
-    pairs = member.where("rep != first.rep").select(
-        F.col("first.rep").alias("a"), F.col("rep").alias("b"), F.col("first.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")
+    pairs = member.where("rep != centre.rep").select(
+        "bucket", F.col("centre.rep").alias("a"), F.col("rep").alias("b"), F.col("centre.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")
     )
-    pairs = cut_lineage(pairs.distinct())
-    links = cut_lineage(_confirm(pairs.where(100 * F.col("n_a") >= percent * F.col("n_b")).select("a", "b"), texts, words, percent))
-    component = connected_components(links, "a", "b")
-    # what is left: stars whose members, the smallest set aside, are still in several components
-    rest = member.where("rep != first.rep").select("bucket", F.col("first.rep").alias("a"), F.col("rep").alias("b"))
-    rest = rest.join(component.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    alike = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
+    component = connected_components(cut_lineage(_confirm(alike, texts, words, percent)), "a", "b")
+    # what is left: buckets whose members, the centre aside, are still in several components
+    rest = pairs.join(component.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
     split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    stars = rest.join(split.select("bucket"), "bucket", "left_semi").select("a", "b", "component").distinct()
-    more = cut_lineage(_indirect(cut_lineage(stars.join(pairs, ["a", "b"])), texts, words, percent))
-    links = links.union(_confirm(more, texts, words, percent))
-    component = connected_components(links, "a", "b")
+    stars = cut_lineage(rest.join(split.select("bucket"), "bucket", "left_semi").select("a", "b", "n_b", "component").distinct())
+    links = component.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    component = connected_components(links.union(_within_groups(stars, texts, words, percent)), "a", "b")
     joined = classes.join(component.withColumnRenamed("node", "rep"), "rep", "left").select(
         "same", "id", F.coalesce("component", "rep").alias("component")
     )
