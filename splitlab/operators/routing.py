route_stream_records: parse each message once

Symptom: Routing spends most of its CPU time on classifying messages: 1721 JVM and 120 GC seconds per GB of input.
Evidence: The plan had a filter on the size of the destination list below the classification. All classification rules were copied into it, so the JSON keys of a message were parsed again for each rule.
Fix: The destination list is computed inside explode, for which Spark adds no such filter. The keys are parsed once per message.
Effect: at 1 GB of input CPU 901 -> 1014 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1372 -> 1089 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 930 -> 968 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -162,9 +162,10 @@ def route_destinations(records: DataFrame, store_loads: dict[str, float] | None
 def routed_rows(records: DataFrame, store_loads: dict[str, float] | None = None) -> DataFrame:
     """One row per (message, destination) -- malformed values classify as unknown and go nowhere."""
     m = distinct_messages(records).withColumn("keys", F.coalesce(object_keys("value"), F.array().cast("array<string>")))
-    c = classify(m).withColumn("destinations", destinations(store_loads))
-    return c.select(*MESSAGE_KEY, "kafka_ts", "value", F.explode("destinations").alias("destination"),
-                    F.get_json_object("value", "$.id").alias("record_id"), "data_type", "priority")
+    # Given a column of lists, Spark would drop the empty ones before classifying, and parse the value once for each rule there
+    destination = F.explode(destinations(store_loads)).alias("destination")
+    return classify(m).select(*MESSAGE_KEY, "kafka_ts", "value", destination,
+                              F.get_json_object("value", "$.id").alias("record_id"), "data_type", "priority")
 
 
 def normalise_client_records(records: DataFrame, as_of: str) -> DataFrame:

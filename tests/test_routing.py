@@ -69,6 +69,23 @@ def test_destinations(records):
     assert got[10] == []
 
 
+def test_routed_rows_parse_a_value_once(records):
+    plan = RT.routed_rows(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("jsonObjectKeys") == 1
+
+
+def test_routed_rows_of_odd_messages(spark):
+    # made up for the test: a message delivered twice, messages without a place in their topic, and values that go nowhere
+    event, user = '{"id": "r1", "event_type": "error"}', '{"id": null, "user_id": "u", "profile": {}}'
+    rows = [("t", 0, 1, TS, None, event), ("t", 0, 1, TS, None, event), ("t", None, None, None, None, user), (None, 0, 2, TS, None, event),
+            ("t", 0, 3, TS, None, None), ("t", 0, 4, TS, None, ""), ("t", 0, 5, TS, None, "[1]"), ("t", 0, 6, TS, None, '{"id": ')]
+    got = RT.routed_rows(spark.createDataFrame(rows, SCHEMAS["stream_records"])).collect()
+    assert sorted(((r.topic, r.kafka_offset, r.destination, r.record_id, r.data_type, r.priority) for r in got), key=str) == sorted([
+        ("t", 1, "postgresql", "r1", "event", 1), ("t", 1, "clickhouse", "r1", "event", 1),
+        (None, 2, "postgresql", "r1", "event", 1), (None, 2, "clickhouse", "r1", "event", 1),
+        ("t", None, "postgresql", None, "user_data", 6), ("t", None, "redis", None, "user_data", 6)], key=str)
+
+
 def test_metadata_and_metrics(records):
     meta = {r.kafka_offset: r for r in RT.classify_metadata(records, "2025-04-01T00:00:00Z").collect()}
     assert meta[2].data_recency == "very_recent" and meta[8].data_recency == "unknown"
