risk_flags: find the latest experiments once for the search

Symptom: The job reads many times its input from shuffles: 28 MB for a table of 4 MB.
Evidence: The similarity search counts, samples and groups the experiments before it compares them. Each of these steps picked the latest row per experiment anew, with its embedding; the plan had 16 exchanges and 16 sort aggregations.
Fix: The latest rows, with only the columns that the search needs, are stored once below the checkpoint folder, as the approximate search does. All steps read them there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 246 -> 240 s, shuffle 0.56 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 1665 -> 1791 s, shuffle 14.93 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 247 -> 245 MB; with hot keys, at 1 GB of input CPU 267 -> 256 s, shuffle 0.56 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -83,7 +83,8 @@ def _finished(cur: DataFrame) -> DataFrame:
 
 
 def similar_experiments(past: DataFrame, k: int = 20, min_sim: float = 0.7) -> DataFrame:
-    cur = current_experiments(past)
+    # the search reads queries and corpus several times, so the latest rows are stored once
+    cur = current_experiments(past.select("experiment_id", "created_at", "outcome", "embedding")).checkpoint()
     res = cosine_top_k(_queries(cur), _finished(cur), k, min_sim=min_sim, exclude_self=True)
     return res.select("query_id", "neighbor_id", "similarity", F.col("rank").cast("int"),
                       F.col("payload").alias("outcome"))

@@ -1,5 +1,6 @@
 """Similarity search against NumPy brute force, and the approximate search's recall."""
 
+import datetime as dt
 import tracemalloc
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import Observation
 from splitlab.functions.vectors import DEFAULT_BLOCK_ROWS, _cell_top_k, best_in_groups, cosine_top_k
 from splitlab.operators import similarity as S
 from splitlab.plans.common import open_tables
+from splitlab.sources.tables import SCHEMAS
 
 
 def brute_neighbours(cur: pd.DataFrame, k=20, min_sim=0.7):
@@ -43,6 +45,33 @@ def test_similar_experiments_exact(spark, sf001):
         assert got[k] == pytest.approx(v, rel=1e-9)
 
 
+def test_latest_rows_are_found_once_for_a_search(spark, sf001):
+    plan = S.similar_experiments(open_tables(spark, sf001).past_experiments)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by" not in plan and "Relation" not in plan
+
+
+def test_evidence_from_odd_rows(spark):
+    old, new = (dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (1, 2))
+    rows = [  # made up for the test: id, industry, outcome, days, created, embedding
+        (1, "saas", "failure", 3, old, [0.0, 1.0]), (1, "saas", "success", 30, new, [1.0, 0.0]),  # the later row counts
+        (2, "ecommerce", "failure", None, new, [2.0, 0.2]), (2, "ecommerce", "failure", None, new, [2.0, 0.2]),  # stored twice
+        (3, None, "success", 30, new, [1.0, 0.1]), (3, None, "failure", 5, None, [1.0, 0.1]),  # a row without a time counts as the latest
+        (4, None, "success", 30, new, None), (5, None, "success", 30, new, []), (6, None, "success", 30, new, [0.0, 0.0]),
+        (7, None, None, 30, new, [1.0, 0.0]), (8, None, "success", 30, new, [1.0, 0.0, 0.0])]
+    past = spark.createDataFrame([(i, None, industry, None, None, None, outcome, None, days, at, None, None, vec)
+                                  for i, industry, outcome, days, at, vec in rows], SCHEMAS["past_experiments"])
+    near = S.similar_experiments(past)
+    assert {(r.query_id, r.neighbor_id, r.outcome) for r in near.collect()} == {
+        (1, 2, "failure"), (1, 3, "failure"), (2, 1, "success"), (2, 3, "failure"), (3, 1, "success"), (3, 2, "failure"),
+        (7, 1, "success"), (7, 2, "failure"), (7, 3, "failure")}
+    risks = {r.experiment_id: (r.risk_types, r.overall_risk_level) for r in S.risk_flags(past, near).collect()}
+    past_failures = ["historical_failure"]
+    assert risks == {1: (past_failures, "high"), 2: (["seasonality", *past_failures], "high"), 3: (["sample_size", *past_failures], "high"),
+                     4: ([], "low"), 5: ([], "low"), 6: ([], "low"), 7: (past_failures, "high"), 8: ([], "low")}
+    predicted = {r.experiment_id: (r.predicted_outcome, r.based_on_similar_experiments) for r in S.outcome_prediction(past, near).collect()}
+    assert predicted == {1: ("failure", 2), 2: ("neutral", 2), 3: ("neutral", 2), 7: ("failure", 3), **dict.fromkeys((4, 5, 6, 8), ("unknown", 0))}
+
+
 def test_blocked_top_k_independent_of_block_size(spark):
     rng = np.random.default_rng(3)
     vecs = rng.standard_normal((300, 16)).astype(np.float32)
@@ -144,10 +173,6 @@ def test_expected_impact_and_prediction_rules(spark, sf001):
 
 
 def test_memory_description_rules(spark):
-    import datetime as dt
-
-    from splitlab.sources.tables import SCHEMAS
-
     ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     later = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
     rows = [
