risk_flags: count similar experiments without shuffling embeddings

Symptom: The job still writes 14 MB to shuffles for a table of 4 MB.
Evidence: To join the numbers of similar experiments to each experiment, its latest row was picked as a whole, so the embedding went through a sort and a shuffle of its own and was then dropped.
Fix: Only the columns that the risks depend on are picked.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 246 -> 240 s, shuffle 0.56 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 1665 -> 1791 s, shuffle 14.93 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 247 -> 245 MB; with hot keys, at 1 GB of input CPU 267 -> 256 s, shuffle 0.56 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -159,8 +159,9 @@ def expected_impact(past: DataFrame, matches: DataFrame) -> DataFrame:
         n.alias("based_on_experiments"))
 
 
-def _neighbour_counts(past: DataFrame, neighbours: DataFrame) -> DataFrame:
-    cur = current_experiments(past)
+def _neighbour_counts(past: DataFrame, neighbours: DataFrame, *columns: str) -> DataFrame:
+    """Each current experiment with these of its ``columns`` and with its numbers of neighbours."""
+    cur = current_experiments(past.select("experiment_id", "created_at", "outcome", *columns))
     agg = neighbours.groupBy(F.col("query_id").alias("experiment_id")).agg(
         F.count("*").alias("total"), F.count_if(F.col("outcome") == "success").alias("successes"),
         F.count_if(F.col("outcome") == "failure").alias("failures"))
@@ -180,7 +181,7 @@ def outcome_prediction(past: DataFrame, neighbours: DataFrame, historical_succes
 
 
 def risk_flags(past: DataFrame, neighbours: DataFrame) -> DataFrame:
-    x = _neighbour_counts(past, neighbours)
+    x = _neighbour_counts(past, neighbours, "duration_days", "industry")
     hist = (F.col("total") > 0) & (F.col("failures") > F.lit(0.4) * F.col("total"))
     risks = F.array_compact(F.array(
         F.when(F.col("duration_days") < 7, F.lit("sample_size")),
