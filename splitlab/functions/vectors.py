outcome_prediction: compare embeddings in larger blocks, tile by tile

Symptom: Beyond one block of experiments, the search for similar ones shuffles many times its input.
Evidence: Every embedding is sent once for each block of the other side. Blocks had at most 4,096 rows, since a task converted a whole block to double precision before comparing it.
Fix: A task keeps a block as it arrives and converts 512 rows at a time. Blocks of 8,192 rows then take no more memory than those of 4,096 did, and each embedding is sent about half as often.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 252 -> 234 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.05 GB, longest task 3 -> 9 s, peak JVM execution memory of a task 203 -> 205 MB; at 6 GB of input CPU 1638 -> 1545 s, shuffle 14.93 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.27 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 270 -> 270 MB; with hot keys, at 1 GB of input CPU 284 -> 207 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.05 GB, longest task 3 -> 9 s, peak JVM execution memory of a task 203 -> 205 MB.

@@ -2,8 +2,9 @@
 
 The exact search builds no table of pairs. The corpus is split into groups around sampled vectors (pivots), of which only
 the angles they span are kept. By the triangle inequality these tell which groups can hold a query's best ``k``; the query
-meets the vectors of no others. What is left is scored in cells of at most ``block_rows`` queries and vectors with one
-matrix product each, and only each query's best ``k`` leave a cell, so memory per task is bounded whatever the data.
+meets the vectors of no others. What is left is scored in cells of at most ``block_rows`` queries and vectors, and only each
+query's best ``k`` leave a cell, so memory per task is bounded whatever the data. A vector is sent to every cell that it
+belongs to. The larger the cells, the fewer these are; so a cell is kept as it arrives, and its matrix product made tile by tile.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_BLOCK_ROWS = 4096
+DEFAULT_BLOCK_ROWS = 8192
+TILE = 512  # rows of a block that are compared at once
 SLICE = 256  # vectors handled at once within a task, which bounds its matrices
 
 
@@ -55,23 +57,31 @@ def _cell_top_k(k: int, min_sim: float | None, exclude_self: bool):
         if not len(q) or not len(c):
             return pa.table({"query_id": pa.array([], "int64"), "neighbor_id": pa.array([], "int64"),
                              "similarity": pa.array([], "float64"), "payload": pa.array([], "string")})
-        cm, cids, payload = _unit_matrix(c["vec"].combine_chunks()), c["cid"].to_numpy(), c["payload"].cast("string")
-        return pa.concat_tables([best(q.slice(at, SLICE), cm, cids, payload) for at in range(0, len(q), SLICE)])
-
-    def best(q: pa.Table, cm: np.ndarray, cids: np.ndarray, payload: pa.ChunkedArray) -> pa.Table:
-        sims = _unit_matrix(q["vec"].combine_chunks()) @ cm.T
-        qids = q["qid"].to_numpy()
+        return pa.concat_tables([best(q.slice(at, TILE), c) for at in range(0, len(q), TILE)])
+
+    def best(q: pa.Table, c: pa.Table) -> pa.Table:
+        qids, cids = q["qid"].to_numpy(), c["cid"].to_numpy()
+        unit = _unit_matrix(q["vec"].combine_chunks())
+        near = [near_in_tile(unit, qids, c["vec"].slice(at, TILE), cids[at:at + TILE], at) for at in range(0, len(c), TILE)]
+        qi, ci, sims = (np.concatenate(x) for x in zip(*near, strict=True))
+        order = np.lexsort((cids[ci], -sims, qi))
+        qi = qi[order]
+        first = np.arange(len(qi)) - np.searchsorted(qi, qi) < k
+        qi, ci, sims = qi[first], ci[order][first], sims[order][first]
+        return pa.table({"query_id": qids[qi], "neighbor_id": cids[ci], "similarity": sims,
+                         "payload": c["payload"].take(pa.array(ci)).cast("string")})
+
+    def near_in_tile(unit: np.ndarray, qids: np.ndarray, vecs: pa.ChunkedArray, cids: np.ndarray, at: int) -> tuple[np.ndarray, ...]:
+        """Each query's best k of a tile, and those equal to the k-th: positions of both and similarities."""
+        sims = unit @ _unit_matrix(vecs.combine_chunks()).T
         if exclude_self:
             sims[qids[:, None] == cids[None, :]] = -np.inf
         sims[~(sims >= (-np.inf if min_sim is None else min_sim))] = -np.inf
         near = np.isfinite(sims)
         if sims.shape[1] > k:
             near &= sims >= np.partition(sims, -k, axis=1)[:, -k, None]
-        qi, ci = np.nonzero(near)  # each query's best k, and those equal to the k-th
-        order = np.lexsort((cids[ci], -sims[qi, ci], qi))
-        order = order[np.arange(len(qi)) - np.searchsorted(qi, qi) < k]
-        qi, ci = qi[order], ci[order]
-        return pa.table({"query_id": qids[qi], "neighbor_id": cids[ci], "similarity": sims[qi, ci], "payload": payload.take(pa.array(ci))})
+        qi, ci = np.nonzero(near)
+        return qi, ci + at, sims[qi, ci]
 
     return score
 

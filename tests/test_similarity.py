@@ -214,3 +214,20 @@ def test_scoring_a_full_block_takes_little_memory():
     tracemalloc.stop()
     assert len(found) == 5 * len(vecs)
     assert peak < 8 * len(vecs) ** 2  # the size of all similarities
+
+
+def test_a_block_is_scored_without_a_second_copy_of_its_vectors():
+    dim, n = 384, DEFAULT_BLOCK_ROWS
+    vecs = np.tile(np.eye(dim, dtype=np.float32), (n // dim + 1, 1))[:n]  # every 384th vector is the same
+    c = pa.table({"cid": np.arange(n)[::-1], "vec": pa.FixedSizeListArray.from_arrays(pa.array(vecs.ravel()), dim).cast(pa.list_(pa.float32())),
+                  "payload": pa.array([""] * n)})
+    tracemalloc.start()
+    found = _cell_top_k(3, 0.5, True)(c.rename_columns({"cid": "qid"}), c)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * n * dim  # the vectors in double precision
+    best = {}
+    for query, neighbour in zip(found["query_id"].to_pylist(), found["neighbor_id"].to_pylist(), strict=True):
+        best.setdefault(query, []).append(neighbour)
+    # of those equally near, the lowest ids
+    assert best == {i: [j for j in range(i % dim, n, dim) if j != i][:3] for i in range(n)}
